@@ -13,7 +13,7 @@ from pricemart.functions.money import CENTS, exact_mean
 from pricemart.models.prices import DAILY_GRAIN, SERIES
 from pricemart.operators.evaluation import materialize
 from pricemart.operators.graph import connected_components, page_rank
-from pricemart.operators.joins import FAN_OUT_ROWS_PER_SALT, join_summary, salted_join
+from pricemart.operators.joins import join_summary, salted_join
 from pricemart.operators.neighbours import nearest_of_other_kinds, neighbourhoods, number_spots
 from pricemart.operators.series import with_previous
 from pricemart.operators.spatial import radius_join
@@ -72,12 +72,7 @@ def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5
     )
     offered = join_summary(histograms, audiences, ["part"]).drop("part")
     around = (
-        salted_join(
-            prices.select("*", block),
-            offered,
-            ["block", *MARKET_DAY],
-            rows_per_salt=FAN_OUT_ROWS_PER_SALT,
-        )
+        salted_join(prices.select("*", block), offered, ["block", *MARKET_DAY], fans_out=True)
         .where(f"audience & {bit} != 0")
         .groupBy(*DAILY_GRAIN, "price")
         # Every station is in its own reach, and is taken out of the figures again.

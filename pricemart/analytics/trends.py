@@ -8,7 +8,7 @@ from pricemart.functions.money import exact_mean, is_sharp_rise, percent_change,
 from pricemart.models.prices import DAILY_GRAIN, SERIES
 from pricemart.models.star import weighted_star, weighted_totals
 from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import MeasuredSide
+from pricemart.operators.joins import lookup_join
 from pricemart.operators.ranking import greatest_per_key
 
 
@@ -23,7 +23,7 @@ def daily_prices_carried_forward(all_daily: DataFrame) -> DataFrame:
     timestamp opens one of centuries.
     """
     prices = materialize(all_daily.select(*DAILY_GRAIN, "price_per_litre_aud"))
-    calendar = MeasuredSide(
+    calendar = materialize(
         prices.select("price_date")
         .distinct()
         .agg(F.expr("sort_array(collect_list(price_date)) AS dates"))
@@ -31,7 +31,7 @@ def daily_prices_carried_forward(all_daily: DataFrame) -> DataFrame:
     )
     until = F.coalesce(F.lead("number").over(_by_date()), "date_count") - 1
     filled = (
-        calendar.join_to(prices.where("fuel_type != ''"), ["price_date"])
+        lookup_join(prices.where("fuel_type != ''"), calendar, ["price_date"])
         .withColumn("until", until)
         .selectExpr(
             *SERIES,
@@ -40,7 +40,7 @@ def daily_prices_carried_forward(all_daily: DataFrame) -> DataFrame:
             "explode(sequence(number, until)) AS number",
         )
     )
-    return calendar.join_to(filled, ["number"]).selectExpr(
+    return lookup_join(filled, calendar, ["number"]).selectExpr(
         *DAILY_GRAIN,
         "price_per_litre_aud",
         "observed_date",

@@ -38,7 +38,7 @@ def segment_stations(habits: DataFrame, segments: int = 5, attempts: int = 4) ->
     K-means can settle on a poor grouping, so the tightest of several ``attempts`` is kept.
     """
     habits = materialize(habits)
-    if habits.isEmpty():
+    if len(habits.select(*HABITS).distinct().take(2)) < 2:
         return habits.withColumn("segment", F.lit(0))
     assembled = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(habits)
     scaled = StandardScaler(inputCol="habits", outputCol="features").fit(assembled).transform(assembled)

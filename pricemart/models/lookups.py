@@ -13,7 +13,7 @@ from pricemart.functions.parsing import try_double
 from pricemart.models.prices import RECENCY, SERIES
 from pricemart.models.staging import coded_prices
 from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import FAN_OUT_ROWS_PER_SALT, join_summary, salted_join
+from pricemart.operators.joins import join_summary, salted_join
 from pricemart.operators.ranking import greatest_per_key, number_rows
 from pricemart.operators.series import with_running_max
 from pricemart.operators.spatial import radius_join
@@ -98,12 +98,15 @@ def cheapest_nearby(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per nearby request: a ``status``, the number of matches and the cheapest of them."""
     asked = read_nearby_requests(requests).select("request_id", "problem", *_SEARCH)
     searches = asked.where("problem IS NULL").select(*_SEARCH).distinct()
+    spots = offers.groupBy("latitude", "longitude", "fuel_type").agg(
+        F.expr("count(*) AS sellers"), F.expr("min(struct(price, station_code)) AS best")
+    )
     answers = (
-        radius_join(searches, offers, ["fuel_type"])
+        radius_join(searches, spots, ["fuel_type"])
         .groupBy(*_SEARCH)
         .agg(
-            F.expr("count(*) AS matches"),
-            F.expr("min(struct(price, station_code, distance_km)) AS cheapest"),
+            F.expr("sum(sellers) AS matches"),
+            F.expr("min(struct(best.price, best.station_code, distance_km)) AS cheapest"),
         )
     )
     return salted_join(asked, answers, _SEARCH, "left").selectExpr(
@@ -141,6 +144,6 @@ def _hand_out(
         *question, "station_code", *shown, f"if(descending, -1, 1) * {sort_by} AS sort_value"
     )
     answers = number_rows(sortable, question, ["sort_value", "station_code"], "position")
-    return salted_join(asked, answers, question, rows_per_salt=FAN_OUT_ROWS_PER_SALT).select(
+    return salted_join(asked, answers, question, fans_out=True).select(
         "request_id", "station_code", "position", *shown
     )

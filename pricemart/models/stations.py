@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.addresses import postcode, suburb
 from pricemart.functions.parsing import normalize_key
 from pricemart.operators.history import extend_versions, versions
-from pricemart.operators.joins import salted_join
+from pricemart.operators.joins import join_summary, lookup_join
 from pricemart.operators.ranking import greatest_per_key
 
 ATTRIBUTES = ("station_name", "brand", "address", "latitude", "longitude")
@@ -48,7 +48,7 @@ def station_entity(stations: DataFrame, brand_entities: DataFrame) -> DataFrame:
     """
     named = stations.select("station_code", "station_name", "brand").distinct()
     lookup = brand_entities.withColumn("brand_key", normalize_key("brand")).drop("brand")
-    matched = salted_join(
+    matched = lookup_join(
         named.withColumn("brand_key", normalize_key("brand")), lookup, ["brand_key"], "left"
     )
     return matched.selectExpr(
@@ -96,5 +96,5 @@ def versions_touched(history: DataFrame, load_times: DataFrame) -> DataFrame:
         *history.columns,
         "stack(2, valid_from, began, valid_to, 'closed') AS (loaded_at, merge_action)",
     )
-    touched = salted_join(events, load_times, ["loaded_at"], "left_semi")
+    touched = join_summary(events, load_times, ["loaded_at"], "left_semi")
     return touched.select(*history.columns, "merge_action")

@@ -11,19 +11,31 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.sources.files import scratch_path
+from pricemart.sources.files import temporary_path
 
 Result = TypeVar("Result")
 
+SMALL_BYTES = 16 * 2**20
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of a DataFrame together take at most ``SMALL_BYTES``. Runs no job.
+
+    It goes by the sizes of the files to be read. An input of unknown size counts as large.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    return sum(sizes) <= SMALL_BYTES
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, by writing them to the shared checkpoint folder.
 
     The copy outlives any executor. Unlike a checkpoint it can be read column by column, and the
     planner sees its true size instead of an estimate that grows with every pass of a loop.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "step")
+    path = temporary_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import cached, materialize
-from pricemart.operators.joins import MeasuredSide
+from pricemart.operators.evaluation import cached, is_small, materialize
+from pricemart.operators.joins import join_summary, lookup_join
 
 _PASSES_PER_WRITE = 5
 
@@ -18,21 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     links = materialize(both_ways.where("node != other").distinct())
-    merges: list[MeasuredSide] = []
+    merges: list[DataFrame] = []
     while not links.isEmpty():
-        merge = MeasuredSide(_lowest_neighbour(links, seed=len(merges)))
+        merge = materialize(_lowest_neighbour(links, seed=len(merges)))
         merges.append(merge)
         for _ in ("one end", "the other end"):
-            links = merge.join_to(links, ["node"]).selectExpr("other AS node", "merged AS other")
+            links = lookup_join(links, merge, ["node"]).selectExpr("other AS node", "merged AS other")
         links = materialize(links.where("node != other").distinct())
     if not merges:
         return links.selectExpr("node", "other AS component")
 
-    trail = merges[0].rows.selectExpr("node AS origin", "merged AS node")
+    trail = merges[0].selectExpr("node AS origin", "merged AS node")
     for merge in merges[1:]:
-        trail = merge.join_to(trail, ["node"], "left")
+        trail = lookup_join(trail, merge, ["node"], "left")
         trail = trail.selectExpr("origin", "coalesce(merged, node) AS node")
-        if not merge.fits_broadcast:
+        if not is_small(merge):
             trail = materialize(trail)
     return trail.selectExpr("origin AS node", "node AS component")
 
@@ -59,7 +59,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     given = edges.groupBy("source").agg(F.expr("sum(weight) AS given"))
-    shares = MeasuredSide(given).join_to(edges, ["source"])
+    shares = join_summary(edges, given, ["source"])
     flows = shares.selectExpr("source AS node", "target", f"{damping}D * weight / given AS share")
     # A node's link to itself, without a share, carries the amounts of earlier steps along.
     links = flows.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share"))

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import materialize
-from pricemart.sources.files import holds_at_most, scratch_path
-
-BROADCAST_BYTES = 10 * 2**20
+from pricemart.operators.evaluation import is_small, materialize
 
 # Rows of one key that a task should take when each finds a few partners, and when each finds many.
 LOOKUP_ROWS_PER_SALT = 500_000
@@ -21,30 +18,31 @@ _MAX_SALTS = 4096
 
 
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = LOOKUP_ROWS_PER_SALT,
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", fans_out: bool = False
 ) -> DataFrame:
     """``rows.join(other, keys, how)``, with each hot key of ``rows`` split over several tasks.
 
     A count finds the hot keys, null included. Their rows are dealt over as many salts as their
-    number calls for, and only their partners in ``other`` are repeated. This also works where
-    adaptive execution can't split a key: after an aggregate, or when it is the output that is large.
-    ``rows`` is read twice, so it should be cheap or materialized.
+    number calls for, more finely if the join ``fans_out``, and only their partners in ``other`` are
+    repeated. This also works where adaptive execution can't split a key: after an aggregate, or when
+    it is the output that is large. ``rows`` is read twice, so it should be cheap or materialized.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated rows of the other side")
-    key_hash = F.xxhash64(*keys)
-    other_key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if is_small(rows) and is_small(other):
+        return rows.join(other, list(keys), how)
+
+    rows_per_salt = FAN_OUT_ROWS_PER_SALT if fans_out else LOOKUP_ROWS_PER_SALT
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(_SALTED_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) AS _salts")
+        materialize(
+            rows.groupBy(key_hash.alias("_key_hash"))
+            .count()
+            .where(f"count > {rows_per_salt}")
+            .orderBy(F.desc("count"))
+            .limit(_SALTED_KEYS)
+            .selectExpr("_key_hash", f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) AS _salts")
+        )
     )
     # The input partition spreads exact copies too, and is the same when a task is retried.
     row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
@@ -55,7 +53,7 @@ def salted_join(
         .drop("_key_hash", "_salts")
     )
     repeated = (
-        other.withColumn("_key_hash", other_key_hash)
+        other.withColumn("_key_hash", key_hash)
         .join(hot_keys, "_key_hash", "left")
         .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
         .drop("_key_hash", "_salts")
@@ -63,23 +61,22 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-class MeasuredSide:
-    """The smaller side of a join, materialized so that its size is known and not guessed."""
-
-    def __init__(self, rows: DataFrame):
-        path = scratch_path(rows.sparkSession, "side")
-        self.rows = materialize(rows, path)
-        self.fits_broadcast = holds_at_most(rows.sparkSession, path, BROADCAST_BYTES)
-
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join this side to ``rows``: by broadcast if it is small, otherwise by salted shuffle."""
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(rows, self.rows, keys, how)
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table to ``rows``: by broadcast if its files are small, else by salted shuffle."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give every row its group's figures, without gathering a group in one task as a window does."""
-    return MeasuredSide(summary).join_to(rows, keys, how)
+    """Give every row its group's figures, without gathering a group in one task as a window does.
+
+    A summary of a large table is written out first, so that its size is measured and not guessed.
+    """
+    if is_small(rows) and is_small(summary):
+        return rows.join(summary, list(keys), how)
+    return lookup_join(rows, materialize(summary), keys, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import geo
 from pricemart.operators.evaluation import materialize, union_all
-from pricemart.operators.joins import FAN_OUT_ROWS_PER_SALT, MeasuredSide, salted_join
+from pricemart.operators.joins import lookup_join, salted_join
 from pricemart.operators.ranking import top_ranked
 from pricemart.operators.spatial import cells_in_reach
 
@@ -60,7 +60,7 @@ def _boxes(members: DataFrame) -> DataFrame:
 
 
 def _descend(
-    searches: DataFrame, cells: MeasuredSide, judge: Callable[[DataFrame], DataFrame]
+    searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Refine pairs of a probe and a ``cell`` until none needs splitting.
 
@@ -68,15 +68,15 @@ def _descend(
     undecided ones as ``split``.
     """
     probe = [column for column in searches.columns if column != "cell"]
-    children = cells.rows.selectExpr("parent AS cell", "cell AS child")
+    children = cells.selectExpr("parent AS cell", "cell AS child")
     decided = []
     while True:
-        judged = materialize(judge(cells.join_to(searches, ["cell"])))
+        judged = materialize(judge(lookup_join(searches, cells, ["cell"])))
         decided.append(judged.where("NOT split"))
         undecided = judged.where("split").select(*probe, "cell")
         if undecided.isEmpty():
             return union_all(decided)
-        searches = salted_join(undecided, children, ["cell"]).selectExpr(*probe, "child AS cell")
+        searches = lookup_join(undecided, children, ["cell"]).selectExpr(*probe, "child AS cell")
 
 
 def number_spots(points: DataFrame) -> DataFrame:
@@ -107,16 +107,15 @@ def neighbourhoods(spots: DataFrame, radius_km: float) -> tuple[DataFrame, DataF
         )
 
     probes = spots.withColumns({"reach_km": F.lit(reach), "level": F.lit(coarsest)})
-    found = _descend(cells_in_reach(probes).drop("reach_km"), MeasuredSide(_boxes(members)), judge)
+    found = _descend(cells_in_reach(probes).drop("reach_km"), materialize(_boxes(members)), judge)
 
     whole = found.where("whole")
     others = members.selectExpr(
         "cell", "spot AS part", "latitude AS other_latitude", "longitude AS other_longitude"
     )
     distance = geo.haversine_km("latitude", "longitude", "other_latitude", "other_longitude")
-    singles = salted_join(
-        found.where("NOT whole"), others, ["cell"], rows_per_salt=FAN_OUT_ROWS_PER_SALT
-    ).where(distance <= radius_km)
+    singles = salted_join(found.where("NOT whole"), others, ["cell"], fans_out=True)
+    singles = singles.where(distance <= radius_km)
     in_whole_cells = members.join(whole.select("cell").distinct(), "cell", "left_semi")
     return (
         singles.select("spot", "part").union(whole.selectExpr("spot", "-cell")),
@@ -141,7 +140,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
         .groupBy("cell")
         .agg(F.expr("max(struct(count, kind)) AS commonest"))
     )
-    cells = MeasuredSide(_boxes(members).join(commonest, "cell"))
+    cells = materialize(_boxes(members).join(commonest, "cell"))
     # At least this many of a cell's points are of another kind than the probe.
     others = "greatest(size - commonest.count, if(kind = commonest.kind, 0, commonest.count))"
     bound = F.min(F.expr(f"if({others} >= {count}, {_TO_FARTHEST}, {geo.ROOT_SIDE_KM}D)"))
@@ -155,7 +154,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
         )
 
     probes = (
-        cells.join_to(_memberships(points, coarsest=0).drop("level", "parent"), ["cell"])
+        lookup_join(_memberships(points, coarsest=0).drop("level", "parent"), cells, ["cell"])
         .groupBy(*points.columns)
         .agg(bound.alias("reach_km"))
         .withColumn("level", geo.level_spanning_column("reach_km"))
@@ -167,7 +166,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
     )
     distance = geo.haversine_km("latitude", "longitude", "other_latitude", "other_longitude")
     measured = (
-        salted_join(found, candidates, ["cell"], rows_per_salt=FAN_OUT_ROWS_PER_SALT)
+        salted_join(found, candidates, ["cell"], fans_out=True)
         .where("kind != other_kind")
         .select("id", "other_id", distance.alias("distance_km"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import materialize
+from pricemart.operators.evaluation import is_small, materialize
 from pricemart.operators.joins import join_summary
 
 WINDOW_ROWS = 1_000_000
@@ -53,12 +53,15 @@ def top_ranked(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number every group's rows from 1. ``order`` must tell a group's rows apart.
 
-    A window does it if a count shows that every group fits in a task. Otherwise the rows are sorted
-    across the cluster, and each piece of a group starts where the pieces before it end.
+    A window does it if every group fits in a task. Otherwise the rows are sorted across the
+    cluster, and each piece of a group starts where the pieces before it end.
     """
+    in_one_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    if is_small(rows):
+        return rows.withColumn(name, in_one_window)
     rows = materialize(rows)
     if rows.groupBy(*keys).count().where(f"count > {WINDOW_ROWS}").isEmpty():
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return rows.withColumn(name, in_one_window)
 
     placed = materialize(
         rows.orderBy(*keys, *order).selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions import geo
-from pricemart.operators.joins import FAN_OUT_ROWS_PER_SALT, salted_join
+from pricemart.operators.joins import salted_join
 
 
 def cells_in_reach(probes: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def radius_join(probes: DataFrame, places: DataFrame, keys: Sequence[str] = ())
     searches = cells_in_reach(sized).select(*probes.columns, "cell")
     distance = geo.haversine_km("from_latitude", "from_longitude", "latitude", "longitude")
     return (
-        salted_join(searches, indexed, ["cell", *keys], rows_per_salt=FAN_OUT_ROWS_PER_SALT)
+        salted_join(searches, indexed, ["cell", *keys], fans_out=True)
         .withColumn("distance_km", distance)
         .where("distance_km <= radius_km")
         .drop("cell")

@@ -20,12 +20,21 @@ from pricemart.operators.evaluation import concurrently, literal_rows, materiali
 from pricemart.operators.merge import not_yet_loaded
 from pricemart.plans.extract import decoded_prices, decoded_station_lists
 from pricemart.plans.incremental import extend_history, merge_fact
+from pricemart.plans.load import load_extracts, load_lookups
 from pricemart.sources import payloads
+from pricemart.sources.csv_files import read_extract_files
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.schemas import PRICE_FIELDS, STATION_FIELDS
 from pricemart.sources.warehouse import Warehouse
 
-__all__ = ["append_and_build", "build_all", "build_gated", "payloads_to_reports"]
+__all__ = [
+    "append_and_build",
+    "build_all",
+    "build_from_csv_files",
+    "build_gated",
+    "extracts_to_reports",
+    "payloads_to_reports",
+]
 
 
 @dataclass(frozen=True)
@@ -234,6 +243,33 @@ def append_and_build(
     return Build(feeds, warehouse, run_date, lookback_days).run()
 
 
+def extracts_to_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the handed-over CSV extracts, bring the warehouse up to date, and return the daily summary."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
+    bronze = feeds.using(**load_extracts(feeds.read_spread("csv_extracts"), warehouse))
+    return Build(bronze, warehouse).store_all()["daily_price_summary"]
+
+
+def build_from_csv_files(
+    spark: SparkSession,
+    csv_dir: str,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Load a folder of plain CSV files, the two lookups included, and build the warehouse from them.
+
+    ``prices.csv`` and ``stations.csv`` may lie in sub-folders, one per delivery.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    lookups = {name: f"{csv_dir}/{name}.csv" for name in ("fuel_types", "brand_entities")}
+    bronze = load_lookups(lookups, warehouse) | load_extracts(read_extract_files(spark, csv_dir), warehouse)
+    return Build(Feeds(spark, csv_dir, bronze), warehouse, run_date, lookback_days, full_refresh).run()
+
+
 def payloads_to_reports(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

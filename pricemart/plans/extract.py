@@ -1,5 +1,6 @@
 """From landed responses to archives and flat extracts. A failed response never stops a run."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,31 @@ from pyspark.sql import functions as F
 
 from pricemart.models import lookups
 from pricemart.models.mart import Mart
-from pricemart.operators.evaluation import concurrently, literal_rows, materialize
+from pricemart.operators.evaluation import concurrently, materialize, union_all
 from pricemart.sources import payloads
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.schemas import PRICE_FIELDS, STATION_FIELDS
+from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
 
-__all__ = ["archive_payloads", "extract_all_endpoints", "extract_prices", "extract_stations"]
+__all__ = [
+    "archive_payloads",
+    "extract_all_endpoints",
+    "extract_new_prices",
+    "extract_prices",
+    "extract_response_files",
+    "extract_stations",
+]
+
+# The outputs of a whole extraction, with their file formats.
+_FORMATS = {
+    "stations": "csv",
+    "prices": "csv",
+    "prices_new": "json",
+    "prices_station": "json",
+    "prices_nearby": "json",
+    "prices_location": "json",
+}
 
 
 def decoded_station_lists(feeds: Feeds) -> DataFrame:
@@ -30,6 +49,10 @@ def decoded_prices(feeds: Feeds, *endpoints: str) -> DataFrame:
     return payloads.decode(landed, payloads.PRICES)
 
 
+def _output(output: Warehouse, name: str) -> Table:
+    return output.table(None, name, _FORMATS[name])
+
+
 def _archive(output: Warehouse, name: str, decoded: DataFrame) -> None:
     output.table("archive", name, "text").replace(payloads.archive_lines(decoded))
 
@@ -40,18 +63,18 @@ def _extract_stations(feeds: Feeds, output: Warehouse) -> DataFrame:
     concurrently(
         feeds.spark,
         partial(_archive, output, "reference", usable),
-        partial(output.table(None, "stations", "csv").replace, records.select(*STATION_FIELDS)),
+        partial(_output(output, "stations").replace, records.select(*STATION_FIELDS)),
     )
     return records
 
 
-def _extract_prices(feeds: Feeds, output: Warehouse, endpoint: str, file_format: str) -> DataFrame:
+def _extract_prices(feeds: Feeds, output: Warehouse, endpoint: str) -> DataFrame:
     usable = materialize(decoded_prices(feeds, endpoint).where("status = 'ok'"))
     records = payloads.flatten_prices(usable)
     concurrently(
         feeds.spark,
         partial(_archive, output, endpoint, usable),
-        partial(output.table(None, endpoint, file_format).replace, records.select(*PRICE_FIELDS)),
+        partial(_output(output, endpoint).replace, records.select(*PRICE_FIELDS)),
     )
     return records
 
@@ -63,7 +86,49 @@ def extract_stations(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def extract_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the usable full price pulls, write their prices as CSV, and return those as raw text."""
-    return _extract_prices(Feeds(spark, data_dir), Warehouse(spark, output_dir), "prices", "csv")
+    return _extract_prices(Feeds(spark, data_dir), Warehouse(spark, output_dir), "prices")
+
+
+def extract_new_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the change feed's usable responses, write their prices as JSON, and return those."""
+    return _extract_prices(Feeds(spark, data_dir), Warehouse(spark, output_dir), "prices_new")
+
+
+def _extract_responses(feeds: Feeds, output: Warehouse) -> None:
+    concurrently(
+        feeds.spark,
+        partial(_extract_stations, feeds, output),
+        partial(_extract_prices, feeds, output, "prices"),
+        partial(_extract_prices, feeds, output, "prices_new"),
+    )
+
+
+def _answer_requests(mart: Mart, output: Warehouse) -> None:
+    current = materialize(mart.current)
+    offers = current.join(mart.directory, "station_code")
+
+    def write(name: str, answer: Callable[..., DataFrame], requests: str, prices: DataFrame) -> None:
+        _output(output, name).replace(answer(mart.feeds.read(requests), prices))
+
+    concurrently(
+        output.spark,
+        partial(write, "prices_station", lookups.prices_for_station, "station_requests", current),
+        partial(write, "prices_nearby", lookups.prices_nearby, "nearby_requests", offers),
+        partial(write, "prices_location", lookups.prices_for_location, "location_requests", offers),
+    )
+
+
+def _count_records(output: Warehouse, *names: str) -> DataFrame:
+    return union_all(
+        [
+            _output(output, name)
+            .read()
+            .selectExpr(
+                f"'{name}' AS output_name", f"'{_FORMATS[name]}' AS file_format", "count(*) AS row_count"
+            )
+            for name in names
+        ]
+    )
 
 
 def extract_all_endpoints(
@@ -74,40 +139,25 @@ def extract_all_endpoints(
     Each replaces its predecessor in ``output_dir``. Returns the record counts as read back.
     """
     mart, output = Mart.over(spark, data_dir), Warehouse(spark, output_dir)
-    feeds = mart.feeds
-
-    def answer_lookups() -> None:
-        current = materialize(mart.current)
-        offers = current.join(mart.directory, "station_code")
-
-        def export(name, answer, requests, prices) -> None:
-            output.table(None, name, "json").replace(answer(feeds.read(requests), prices))
+    concurrently(
+        spark, partial(_extract_responses, mart.feeds, output), partial(_answer_requests, mart, output)
+    )
+    return _count_records(output, *_FORMATS)
 
-        concurrently(
-            spark,
-            partial(export, "prices_station", lookups.prices_for_station, "station_requests", current),
-            partial(export, "prices_nearby", lookups.prices_nearby, "nearby_requests", offers),
-            partial(export, "prices_location", lookups.prices_for_location, "location_requests", offers),
-        )
 
-    def describe(name: str, file_format: str) -> dict:
-        row_count = output.table(None, name, file_format).read().count()
-        return {"output_name": name, "file_format": file_format, "row_count": row_count}
+def extract_response_files(spark: SparkSession, response_dir: str, output_dir: str) -> DataFrame:
+    """Write the stations, all prices and the new prices from responses saved as plain JSON files.
 
-    concurrently(
-        spark,
-        partial(_extract_stations, feeds, output),
-        partial(_extract_prices, feeds, output, "prices", "csv"),
-        partial(_extract_prices, feeds, output, "prices_new", "json"),
-        answer_lookups,
-    )
-    as_json = ("prices_new", "prices_station", "prices_nearby", "prices_location")
-    written = concurrently(
-        spark,
-        *(partial(describe, name, "csv") for name in ("stations", "prices")),
-        *(partial(describe, name, "json") for name in as_json),
+    The files lie in the sub-folders ``reference``, ``prices`` and ``prices_new``.
+    """
+    stations, pulls, changes = (
+        payloads.read_payload_files(spark, f"{response_dir}/{endpoint}", endpoint)
+        for endpoint in ("reference", "prices", "prices_new")
     )
-    return literal_rows(spark, written, "output_name string, file_format string, row_count bigint")
+    landed = {"reference_payloads": stations, "price_payloads": pulls.union(changes)}
+    output = Warehouse(spark, output_dir)
+    _extract_responses(Feeds(spark, response_dir, landed), output)
+    return _count_records(output, "stations", "prices", "prices_new")
 
 
 def archive_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -64,6 +64,12 @@ def load_station_files(extracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return raw.read()
 
 
+def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Load both kinds of files, and return the two raw tables by name."""
+    loads = (partial(load, extracts, warehouse) for load in (load_price_files, load_station_files))
+    return dict(zip(("prices_raw", "stations_raw"), concurrently(warehouse.spark, *loads)))
+
+
 def load_lookups(csv_paths: Mapping[str, str], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace ``fuel_types`` and ``brand_entities`` from the CSV files given under those names.
 

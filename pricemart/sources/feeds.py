@@ -7,12 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.sources.files import holds_at_most
+from pricemart.operators.evaluation import is_small
 from pricemart.sources.schemas import RAW_SCHEMAS
 
-# Spark cuts no split below 4 MiB, so with less than this per core half of the cores would be idle.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-
 # The tables that are costly to parse, with the SQL expressions to deal their rows out by.
 _SPREAD_BY = {
     "prices_raw": ("stationcode", "to_date(loaded_at)"),
@@ -46,11 +43,9 @@ class Feeds:
         A table of any real size is not shuffled.
         """
         rows = self.read(name)
-        if name in self.substitutes or name not in _SPREAD_BY:
+        if name in self.substitutes or name not in _SPREAD_BY or not is_small(rows):
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        if not holds_at_most(self.spark, self._path(name), cores * _SMALL_BYTES_PER_CORE):
-            return rows
         return rows.repartition(cores, *map(F.expr, _SPREAD_BY[name]))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

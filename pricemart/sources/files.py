@@ -19,16 +19,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def holds_at_most(spark: SparkSession, location: str, byte_limit: int) -> bool:
-    """Whether a file or folder is within a size. The listing stops as soon as it is not."""
-    file_system, path = _resolve(spark, location)
-    statuses = file_system.listFiles(path, True)
-    size = 0
-    while size <= byte_limit and statuses.hasNext():
-        size += statuses.next().getLen()
-    return size <= byte_limit
-
-
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, file)
@@ -65,3 +55,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemart-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/pricemart-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def temporary_path(spark: SparkSession) -> str:
+    """A ``scratch_path`` for an intermediate result, which is removed when the application ends."""
+    location = scratch_path(spark, "step")
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{location}/rows"

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricemart.sources.schemas import RAW_SCHEMAS
@@ -26,15 +28,15 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, in a fixed order."""
-    return _in_order(map(tuple, frame.collect()))
+    return _in_order(frame.collect())
 
 
-def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+def _in_order(rows: Iterable[Iterable]) -> list[tuple]:
     def floats_last(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
+        exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(rows, key=floats_last)
+    return sorted(map(tuple, rows), key=floats_last)
 
 
 def _same(one, other) -> bool:
@@ -43,20 +45,34 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
-    """Check that a DataFrame has exactly these rows, in any order."""
-    found, wanted = rows_of(frame), _in_order(map(tuple, expected))
+def _assert_same_rows(found: list[tuple], wanted: list[tuple]) -> None:
     for row, wanted_row in zip(found, wanted):
         alike = row == wanted_row or (len(row) == len(wanted_row) and all(map(_same, row, wanted_row)))
         assert alike, f"found {row}, expected {wanted_row} ({len(found)} and {len(wanted)} rows)"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
+    """Check that a DataFrame has exactly these rows, in any order."""
+    _assert_same_rows(rows_of(frame), _in_order(expected))
+
+
+def _same_column(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
+    if pa.types.is_floating(one.type) and len(one) == len(other):
+        return np.allclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    return one.equals(other)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Check that a DataFrame has the columns, types and rows that a statement gives."""
+    order = ", ".join(f'"{name}"' for name, _ in sorted(frame.dtypes, key=lambda pair: pair[1] == "double"))
     with duckdb_over(data_dir) as database:
         stated = database.sql(sql)
         types = [str(kind).lower() for kind in stated.types]
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(stated.columns, types)]
         assert frame.dtypes == columns, f"found {frame.dtypes}, expected {columns}"
-        assert_rows(frame, stated.fetchall())
+        found = database.from_arrow(frame.toArrow()).order(order).to_arrow_table()
+        wanted = stated.order(order).to_arrow_table()
+    # Comparing whole columns is quick; rows are only built to say where they differ.
+    if not all(map(_same_column, found.columns, wanted.columns)):
+        _assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (found, wanted)))
