@@ -11,9 +11,9 @@ from pricemart.functions import geo
 from pricemart.functions.dates import epoch_seconds
 from pricemart.functions.money import CENTS, exact_mean
 from pricemart.models.prices import DAILY_GRAIN, SERIES
-from pricemart.operators.evaluation import materialize
+from pricemart.operators.evaluation import materialize, materialize_if_large
 from pricemart.operators.graph import connected_components, page_rank
-from pricemart.operators.joins import join_summary, salted_join
+from pricemart.operators.joins import join_summary, lookup_join, salted_join
 from pricemart.operators.neighbours import nearest_of_other_kinds, neighbourhoods, number_spots
 from pricemart.operators.series import with_previous
 from pricemart.operators.spatial import radius_join
@@ -39,7 +39,7 @@ def nearest_rivals(directory: DataFrame, count: int = 3) -> DataFrame:
         "id AS station_code", "position", "other_id AS rival_code", "distance_km"
     )
     brands = stations.selectExpr("station_code AS rival_code", "brand AS rival_brand")
-    return join_summary(nearest, brands, ["rival_code"]).select(
+    return lookup_join(materialize_if_large(nearest), brands, ["rival_code"]).select(
         "station_code", "position", "rival_code", "rival_brand", "distance_km"
     )
 
@@ -55,7 +55,7 @@ def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5
     stations = materialize(_on_the_map(directory))
     spots = number_spots(stations)
     reaches, members = neighbourhoods(spots, radius_km)
-    station_spots = salted_join(stations, spots, _COORDINATES).select("station_code", "spot")
+    station_spots = lookup_join(stations, spots, _COORDINATES).select("station_code", "spot")
     prices = materialize(
         daily.join(station_spots, "station_code").selectExpr(
             *DAILY_GRAIN, "price", "bigint(price * 100) AS own", "spot"
@@ -70,7 +70,7 @@ def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5
         .groupBy("part", *MARKET_DAY, F.col("own").alias("seen"))
         .agg(F.expr("count(*) AS sellers"))
     )
-    offered = join_summary(histograms, audiences, ["part"]).drop("part")
+    offered = lookup_join(histograms, materialize(audiences), ["part"]).drop("part")
     around = (
         salted_join(prices.select("*", block), offered, ["block", *MARKET_DAY], fans_out=True)
         .where(f"audience & {bit} != 0")
@@ -132,11 +132,9 @@ def price_followers(
     span means that a leader's rise meets each follower once at most. The join is on place, fuel and
     period together, so neighbours that never rise close in time never meet.
     """
-    rises = materialize(
-        with_previous(sharp_rises(observations), SERIES, "last_updated", "last_updated", "previous")
-        .select(*SERIES, epoch_seconds("last_updated").alias("rose"), "previous")
-        .transform(join_summary, _on_the_map(directory).drop("brand"), ["station_code"])
-    )
+    rises = with_previous(sharp_rises(observations), SERIES, "last_updated", "last_updated", "previous")
+    rises = materialize(rises.select(*SERIES, epoch_seconds("last_updated").alias("rose"), "previous"))
+    rises = materialize(lookup_join(rises, _on_the_map(directory).drop("brand"), ["station_code"]))
     leads = rises.selectExpr(
         "station_code AS leader_code",
         "fuel_type",
@@ -144,7 +142,6 @@ def price_followers(
         f"floor(rose / {_PERIOD_SECONDS}) AS period",
         "latitude AS from_latitude",
         "longitude AS from_longitude",
-        f"double({radius_km}) AS radius_km",
     )
     since = F.greatest(epoch_seconds("previous"), F.col("rose") - within_hours * 3600)
     periods = f"sequence(floor(since / {_PERIOD_SECONDS}), floor((rose - 1) / {_PERIOD_SECONDS}))"
@@ -157,7 +154,7 @@ def price_followers(
         f"explode({periods}) AS period",
     )
     followed = (
-        radius_join(leads, answers, ["fuel_type", "period"])
+        radius_join(leads, answers, ["fuel_type", "period"], radius_km)
         .where("since <= led AND led < rose AND leader_code != follower_code")
         .groupBy("leader_code", "follower_code")
         .agg(F.expr("count(*) AS followed_rises"), F.expr("avg(rose - led) / 3600 AS mean_lag_hours"))

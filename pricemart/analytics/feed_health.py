@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import LOOKBACK_DAYS
-from pricemart.functions.parsing import loose_code, normalize_key
+from pricemart.functions.addresses import postcode
+from pricemart.functions.dates import LOOKBACK_DAYS, epoch_seconds
+from pricemart.functions.geo import on_the_map
+from pricemart.functions.parsing import loose_code, normalize_key, try_decimal
 from pricemart.models.prices import SERIES, daily_winners
 from pricemart.models.staging import IS_VALID, coded_prices, stage_prices
 from pricemart.models.stations import listed_codes
 from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import salted_join
+from pricemart.operators.joins import join_summary, lookup_join
 
 
 def rejected_prices(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def rejected_prices(raw: DataFrame, stations: DataFrame) -> DataFrame:
         END AS reason"""
     staged = stage_prices(raw, "stationcode", "fueltype", "lastupdated")
     listed = listed_codes(stations).withColumn("listed", F.lit(True))
-    judged = salted_join(staged, listed, ["station_code"], "left").selectExpr(*raw.columns, reason)
+    judged = lookup_join(staged, listed, ["station_code"], "left").selectExpr(*raw.columns, reason)
     return judged.where("reason IS NOT NULL")
 
 
@@ -53,6 +55,34 @@ def load_reconciliation(prices: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def load_volume_alerts(raw: DataFrame, weeks: int = 4) -> DataFrame:
+    """Every hour from the first load to the last, with its rows against the usual number.
+
+    Usual is the mean of the same hour of the week over the ``weeks`` before. An hour is ``missing``
+    without rows, ``low`` below half and ``high`` above twice the usual number, and else ``normal``.
+    Everything after the first count has one row per hour, however large the feed is.
+    """
+    counts = materialize(
+        raw.groupBy(F.floor(epoch_seconds("loaded_at") / 3600).alias("hour")).agg(F.expr("count(*) AS rows"))
+    )
+    hours = counts.agg(F.expr("sequence(min(hour), max(hour)) AS hours")).selectExpr("explode(hours) AS hour")
+    same_hour_before = Window.partitionBy(F.pmod("hour", 7 * 24)).orderBy("hour").rowsBetween(-weeks, -1)
+    return (
+        hours.join(counts, "hour", "left")
+        .selectExpr("hour", "coalesce(rows, 0) AS loaded_rows")
+        .withColumn("usual_rows", F.avg("loaded_rows").over(same_hour_before))
+        .selectExpr(
+            "TIMESTAMP_NTZ'1970-01-01 00:00:00' + hour * INTERVAL 1 HOUR AS hour_start",
+            "loaded_rows",
+            "usual_rows",
+            """CASE WHEN loaded_rows = 0 THEN 'missing'
+                    WHEN loaded_rows < usual_rows / 2 THEN 'low'
+                    WHEN loaded_rows > usual_rows * 2 THEN 'high'
+                    ELSE 'normal' END AS status""",
+        )
+    )
+
+
 def late_arrival_profile(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """Per brand, how many observations first arrived how many days late, and the share by then."""
     delay = F.expr("datediff(to_date(first_loaded_at), to_date(last_updated)) AS delay_days")
@@ -128,6 +158,44 @@ def orphan_code_repair(prices: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def coordinate_repair(raw: DataFrame) -> DataFrame:
+    """The raw station rows that no search by distance can find, with the ``fault`` and a repair.
+
+    Decimal commas and swapped coordinates are put right. A station whose place is lost altogether
+    gets the centre of the other stations in its postcode, if there are any.
+    """
+    readings = raw.select(
+        F.trim("code").alias("station_code"),
+        "latitude",
+        "longitude",
+        postcode(F.trim("address")).alias("postcode"),
+        try_decimal(F.translate("latitude", ",", ".")).alias("north"),
+        try_decimal(F.translate("longitude", ",", ".")).alias("east"),
+    )
+    fault = f"""
+        CASE WHEN {on_the_map("north", "east")}
+                  THEN if(contains(latitude || longitude, ','), 'decimal_comma', NULL)
+             WHEN {on_the_map("east", "north")} THEN 'swapped'
+             WHEN latitude IS NULL OR longitude IS NULL OR north = 0 AND east = 0 THEN 'unknown'
+             ELSE 'unreadable' END"""
+    judged = materialize(readings.withColumn("fault", F.expr(fault)))
+    # Longitudes are averaged as directions, so a postcode may straddle the 180th meridian.
+    mean_east = "degrees(atan2(avg(sin(radians(east))), avg(cos(radians(east)))))"
+    centres = (
+        judged.where("fault IS NULL")
+        .groupBy("postcode")
+        .agg(F.expr("avg(double(north)) AS centre_north"), F.expr(f"{mean_east} AS centre_east"))
+    )
+    return join_summary(judged.where("fault IS NOT NULL"), centres, ["postcode"], "left").selectExpr(
+        "station_code",
+        "latitude",
+        "longitude",
+        "fault",
+        "decode(fault, 'decimal_comma', north, 'swapped', east, centre_north) AS suggested_latitude",
+        "decode(fault, 'decimal_comma', east, 'swapped', north, centre_east) AS suggested_longitude",
+    )
+
+
 def station_freshness(
     directory: DataFrame, current: DataFrame, today: date, stale_after_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -172,6 +240,6 @@ def brand_fuzzy_match(directory: DataFrame, brand_entities: DataFrame, max_edits
         .groupBy("spelling")
         .agg(F.expr("min(struct(edit_distance, matched_brand, abn)) AS nearest"))
     )
-    return salted_join(stations, nearest, ["spelling"], "left").select(
+    return lookup_join(stations, nearest, ["spelling"], "left").select(
         "station_code", "brand", "nearest.matched_brand", "nearest.abn", "nearest.edit_distance"
     )

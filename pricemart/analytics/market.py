@@ -1,5 +1,7 @@
 """How prices and sellers are spread across a market."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from pricemart.models.prices import DAILY_GRAIN
 from pricemart.models.star import weighted_star, weighted_totals
 from pricemart.operators.evaluation import materialize
 from pricemart.operators.joins import join_summary
-from pricemart.operators.quantiles import histogram, nearest_rank, with_median, with_places
-from pricemart.operators.ranking import top_ranked
+from pricemart.operators.quantiles import histogram, medians, nearest_rank, with_median, with_places
+from pricemart.operators.ranking import lowest_with_ties, top_ranked
 
 
 def price_dispersion(daily: DataFrame) -> DataFrame:
@@ -50,6 +52,22 @@ def price_outliers(daily: DataFrame, deviations: int = 6) -> DataFrame:
     )
 
 
+def cheapest_plausible_offers(offers: DataFrame, since: date) -> DataFrame:
+    """Per fuel, the stations whose current price is the lowest one that a motorist can count on.
+
+    The standing report sees only the latest date, and crowns any slipped decimal point. Here a price
+    holds if it was set on or after ``since``, and one below half the fuel's median is passed over.
+    """
+    recent = materialize(
+        offers.where(f"to_date(last_updated) >= DATE'{since}'").select(
+            "fuel_type", "station_code", "station_name", "brand", "address", "price", "last_updated"
+        )
+    )
+    market = medians(recent, ["fuel_type"], "price", "median_price").drop("group_size")
+    plausible = join_summary(recent, market, ["fuel_type"]).where("price * 2 >= median_price")
+    return lowest_with_ties(plausible, ["fuel_type"], "price")
+
+
 def cheapest_by_postcode(daily: DataFrame, places: int = 3) -> DataFrame:
     """The cheapest stations of every postcode, fuel and day, ties sharing a rank."""
     grain = ["postcode", *MARKET_DAY]

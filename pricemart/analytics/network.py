@@ -7,7 +7,7 @@ from pricemart.analytics import MARKET_DAY
 from pricemart.functions.money import CENTS, price_range, rounded_avg
 from pricemart.models.prices import DAILY_GRAIN, daily_winners
 from pricemart.models.stations import ATTRIBUTES, station_states
-from pricemart.operators.evaluation import materialize
+from pricemart.operators.evaluation import materialize, materialize_if_large
 from pricemart.operators.graph import connected_components
 from pricemart.operators.joins import join_summary
 from pricemart.operators.series import with_previous
@@ -137,7 +137,7 @@ def site_lineage(loads: DataFrame) -> DataFrame:
     placeholder address on a million stations makes a million links.
     """
     listings = loads.where("station_code IS NOT NULL")
-    clues = (
+    clues = materialize_if_large(
         listings.selectExpr(
             "station_code AS node",
             "stack(2, 'identifier', station_id, 'address', lower(address)) AS (clue, value)",

@@ -24,6 +24,7 @@ _OPTIONS = {
     "consumer": {"help": "whose cursor to use"},
     "test_days": {"type": int, "help": "days held out of training and predicted"},
     "review_days": {"type": int, "help": "days of loads to score"},
+    "max_age_days": {"type": int, "help": "days after which a price no longer counts"},
     "files_per_batch": {"type": int, "help": "default: all waiting files"},
     "poll_interval": {"help": 'keep running and look for files this often, such as "5 minutes"'},
 }

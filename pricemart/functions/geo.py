@@ -19,12 +19,18 @@ AXES = ("x", "y", "z")
 SLACK_KM = 1e-6
 
 
+def on_the_map(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """SQL for whether two columns name a point on the globe. The source writes 0, 0 for unknown."""
+    return f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)"
+
+
 def haversine_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
     """The great-circle distance between two points whose degrees are in the named columns."""
     north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
     east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
     narrowing = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
-    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least(1D, {north} + {narrowing} * {east})))")
+    # Rounding can push opposite points just past 1, where the arc sine is no number.
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({north} + {narrowing} * {east})), pi() / 2)")
 
 
 def chord_km(surface_km: float) -> float:

@@ -12,7 +12,7 @@ from pricemart.analytics import MARKET_DAY
 from pricemart.functions import geo
 from pricemart.models.prices import DAILY_GRAIN, SERIES
 from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import join_summary, salted_join
+from pricemart.operators.joins import join_summary
 from pricemart.operators.quantiles import medians
 
 REVIEW_SCORE = 5.0
@@ -82,7 +82,7 @@ def score_observations(observations: DataFrame, going: DataFrame, profiles: Data
     )
     off_by_tens = "abs(miss - round(miss / ln(10)) * ln(10)) / scatter"
     return (
-        salted_join(dated, expectations, DAILY_GRAIN)
+        dated.join(expectations, list(DAILY_GRAIN))
         .withColumn("miss", F.expr("ln(price / expected_price)"))
         .withColumn("anomaly_score", F.expr("abs(miss) / scatter"))
         .selectExpr(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pricemart.functions.parsing import try_double
 from pricemart.models.prices import RECENCY, SERIES
 from pricemart.models.staging import coded_prices
-from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import join_summary, salted_join
+from pricemart.operators.evaluation import materialize, materialize_if_large
+from pricemart.operators.joins import join_summary, lookup_join, salted_join
 from pricemart.operators.ranking import greatest_per_key, number_rows
 from pricemart.operators.series import with_running_max
 from pricemart.operators.spatial import radius_join
@@ -26,7 +26,7 @@ _STATION_ANSWER = ("request_id", *SERIES, "price", "last_updated")
 def prices_for_station(requests: DataFrame, current: DataFrame) -> DataFrame:
     """All current prices at each requested station, listed or not."""
     asked = requests.selectExpr("request_id", "trim(stationcode) AS station_code")
-    return salted_join(asked, current, ["station_code"]).select(*_STATION_ANSWER)
+    return lookup_join(asked, current, ["station_code"]).select(*_STATION_ANSWER)
 
 
 def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -39,12 +39,9 @@ def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFram
         "request_id", "trim(stationcode) AS station_code", "requested_at AS moment"
     )
     loads = greatest_per_key(coded_prices(prices), [*SERIES, "loaded_at"], ["last_updated", "price"])
-    loads = materialize(loads.join(asked.select("station_code").distinct(), "station_code"))
-    questions = salted_join(
-        asked.select("station_code", "moment").distinct(),
-        loads.select(*SERIES).distinct(),
-        ["station_code"],
-    )
+    loads = lookup_join(materialize(loads), asked.select("station_code").distinct(), ["station_code"])
+    moments = asked.select("station_code", "moment").distinct()
+    questions = lookup_join(moments, loads.select(*SERIES).distinct(), ["station_code"])
     timeline = loads.select(
         *SERIES, F.col("loaded_at").alias("moment"), F.struct(*RECENCY).alias("loaded")
     ).unionByName(questions, allowMissingColumns=True)
@@ -130,7 +127,8 @@ def prices_for_location(requests: DataFrame, offers: DataFrame) -> DataFrame:
         "trim(fueltype) AS fuel_type",
         f"{_DESCENDING} AS descending",
     )
-    placed = offers.withColumn("place", F.expr("explode(array_distinct(array(postcode, suburb)))"))
+    place = F.expr("explode(array_distinct(array_compact(array(postcode, suburb))))")
+    placed = materialize_if_large(offers).withColumn("place", place)
     matches = join_summary(placed, asked.select(*question).distinct(), ["place", "fuel_type"])
     shown = ["station_name", "brand", "address", "price", "last_updated"]
     return _hand_out(asked, question, matches, "price", shown)

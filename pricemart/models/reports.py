@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import year_month
 from pricemart.functions.money import percent_change, price_change, price_range, rounded_avg
-from pricemart.models.star import on_known_dates, on_latest_date, weighted_avg_price, weighted_star
+from pricemart.models.star import on_known_dates, on_latest_date, weighted_avg_price, weighted_star, with_fuel
 from pricemart.operators.ranking import lowest_with_ties
 
 
@@ -41,8 +41,7 @@ def daily_price_summary(
 def price_movement(fact: DataFrame, fuels: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Each fuel's daily average against its previous one, however far back that is."""
     averages = (
-        on_known_dates(fact, dates)
-        .join(fuels, "fueltype_key")
+        with_fuel(on_known_dates(fact, dates), fuels)
         .groupBy("price_date", "fueltype_name")
         .agg(rounded_avg("price_per_litre_aud").alias("avg_price"))
     )
@@ -74,9 +73,8 @@ def cheapest_station(
 ) -> DataFrame:
     """The stations with each fuel's lowest price on the latest date, all ties included."""
     offers = (
-        on_known_dates(on_latest_date(fact), dates)
-        .join(fuels, "fueltype_key")
-        .join(stations.select("station_key"), "station_key", "left_semi")
+        with_fuel(on_known_dates(on_latest_date(fact), dates), fuels)
+        .join(stations.select("station_key").distinct(), "station_key")
         .select("fueltype_name", "station_key", "price_per_litre_aud")
     )
     return (

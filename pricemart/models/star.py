@@ -7,6 +7,7 @@ from pricemart.functions.dates import calendar_parts
 from pricemart.functions.keys import date_key, surrogate_key
 from pricemart.functions.money import exact_mean
 from pricemart.models.stations import ATTRIBUTES
+from pricemart.operators.joins import lookup_join, salted_join
 
 
 def dim_date(daily: DataFrame) -> DataFrame:
@@ -30,14 +31,10 @@ def dim_station(stations: DataFrame, entities: DataFrame) -> DataFrame:
     """Every staged station with its legal entity and hash key.
 
     Nothing is deduplicated: a repeated code shows here, where the uniqueness check reports it.
-    Rows without a code match nothing, so they bypass the join instead of piling up in one task.
     """
-    keyed = stations.select(
-        surrogate_key("station_code").alias("station_key"), "station_code", *ATTRIBUTES
-    )
-    legal = entities.drop("station_name", "brand")
-    matched = keyed.where("station_code IS NOT NULL").join(legal, "station_code", "left")
-    return keyed.where("station_code IS NULL").unionByName(matched, allowMissingColumns=True)
+    listed, legal = stations.select("station_code", *ATTRIBUTES), entities.drop("station_name", "brand")
+    matched = salted_join(listed, legal, ["station_code"], "left")
+    return matched.select(surrogate_key("station_code").alias("station_key"), "*")
 
 
 def fct_fuel_price(daily: DataFrame) -> DataFrame:
@@ -62,7 +59,12 @@ def on_known_dates(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     A stored fact can outlive the prices that the dimension is rebuilt from. When both come from the
     same prices, pass None to skip the join.
     """
-    return fact if dates is None else fact.join(dates.select("date_key"), "date_key", "left_semi")
+    return fact if dates is None else lookup_join(fact, dates.select("date_key"), ["date_key"], "left_semi")
+
+
+def with_fuel(fact: DataFrame, fuels: DataFrame) -> DataFrame:
+    """The fact rows of mapped fuels, with the fuel dimension's columns."""
+    return lookup_join(fact, fuels, ["fueltype_key"])
 
 
 def on_latest_date(fact: DataFrame) -> DataFrame:
@@ -75,8 +77,7 @@ def price_star_table(
 ) -> DataFrame:
     """The fact joined to all dimensions: a row per fact row and matching station row."""
     return (
-        on_known_dates(fact, dates)
-        .join(fuels, "fueltype_key")
+        with_fuel(on_known_dates(fact, dates), fuels)
         .join(stations.drop("station_code"), "station_key")
         .withColumns(calendar_parts("price_date"))
         .select(
@@ -105,7 +106,7 @@ def weighted_star(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *colum
     is listed many times doesn't multiply the fact.
     """
     weights = stations.groupBy("station_key", *columns).agg(F.expr("count(*) AS weight"))
-    return fact.join(fuels, "fueltype_key").join(weights, "station_key")
+    return with_fuel(fact, fuels).join(weights, "station_key")
 
 
 def weighted_totals() -> list[Column]:

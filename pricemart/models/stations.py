@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.addresses import postcode, suburb
+from pricemart.functions.geo import on_the_map
 from pricemart.functions.parsing import normalize_key
 from pricemart.operators.history import extend_versions, versions
 from pricemart.operators.joins import join_summary, lookup_join
@@ -11,9 +12,6 @@ from pricemart.operators.ranking import greatest_per_key
 
 ATTRIBUTES = ("station_name", "brand", "address", "latitude", "longitude")
 
-# The source writes 0, 0 for an unknown place.
-_ON_THE_MAP = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
-
 
 def listed_codes(stations: DataFrame) -> DataFrame:
     """The distinct non-null codes of the staged station list."""
@@ -35,8 +33,8 @@ def station_directory(stations: DataFrame) -> DataFrame:
         "address",
         suburb("address").alias("suburb"),
         postcode("address").alias("postcode"),
-        F.expr(f"if({_ON_THE_MAP}, latitude, NULL) AS latitude"),
-        F.expr(f"if({_ON_THE_MAP}, longitude, NULL) AS longitude"),
+        F.expr(f"if({on_the_map()}, latitude, NULL) AS latitude"),
+        F.expr(f"if({on_the_map()}, longitude, NULL) AS longitude"),
     )
 
 

@@ -66,7 +66,7 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
     Keys are counted before the join, so a hot key enters it once.
     """
-    return value_counts(child, column).join(parent.select(column), column, "left_anti")
+    return value_counts(child, column).join(parent.select(column).distinct(), column, "left_anti")
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless the inputs are so small that computing the rows again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

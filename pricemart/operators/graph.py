@@ -38,11 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
+    # The first pass goes by the nodes' own order, which folds a star around its least node at once.
+    rank = f"xxhash64({seed}, {{}})" if seed else "{}"
+    lower_end = f"if({rank.format('node')} < {rank.format('other')}, node, other)"
     return (
         links.selectExpr("node", f"{lower_end} AS candidate")
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS merged"))
+        .agg(F.expr(f"min_by(candidate, {rank.format('candidate')}) AS merged"))
     )
 
 

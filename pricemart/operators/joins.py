@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import is_small, materialize
+from pricemart.operators.evaluation import is_small, literal_rows, materialize_if_large
 
 # Rows of one key that a task should take when each finds a few partners, and when each finds many.
 LOOKUP_ROWS_PER_SALT = 500_000
 FAN_OUT_ROWS_PER_SALT = 500
 
-# Only the busiest keys are split, which bounds the broadcast. Any other key holds less than one in
-# this many rows and is joined as it is.
+# Only the busiest keys are split, which bounds what is collected and broadcast. Any other key holds
+# less than one in this many rows and is joined as it is.
 _SALTED_KEYS = 10_000
 _MAX_SALTS = 4096
 
@@ -29,21 +29,13 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated rows of the other side")
-    if is_small(rows) and is_small(other):
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    rows_per_salt = FAN_OUT_ROWS_PER_SALT if fans_out else LOOKUP_ROWS_PER_SALT
+    salts = [] if is_small(rows) and is_small(other) else _count_salts(rows, key_hash, rows_per_salt)
+    if not salts:
         return rows.join(other, list(keys), how)
 
-    rows_per_salt = FAN_OUT_ROWS_PER_SALT if fans_out else LOOKUP_ROWS_PER_SALT
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = F.broadcast(
-        materialize(
-            rows.groupBy(key_hash.alias("_key_hash"))
-            .count()
-            .where(f"count > {rows_per_salt}")
-            .orderBy(F.desc("count"))
-            .limit(_SALTED_KEYS)
-            .selectExpr("_key_hash", f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) AS _salts")
-        )
-    )
+    hot_keys = F.broadcast(literal_rows(rows.sparkSession, salts, "_key_hash bigint, _salts bigint"))
     # The input partition spreads exact copies too, and is the same when a task is retried.
     row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
     dealt = (
@@ -61,22 +53,30 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a stored table to ``rows``: by broadcast if its files are small, else by salted shuffle."""
-    if is_small(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+def _count_salts(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[dict]:
+    busiest = (
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"))
+        .selectExpr("_key_hash", f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) AS _salts")
+    )
+    return [row.asDict() for row in busiest.take(_SALTED_KEYS)]
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``lookup`` to ``rows``: by broadcast if its files are small, otherwise by salted shuffle.
+
+    ``lookup`` must be no larger than the files it is read from, as after a filter or an aggregate.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give every row its group's figures, without gathering a group in one task as a window does.
 
     A summary of a large table is written out first, so that its size is measured and not guessed.
     """
-    if is_small(rows) and is_small(summary):
-        return rows.join(summary, list(keys), how)
-    return lookup_join(rows, materialize(summary), keys, how)
+    return lookup_join(rows, materialize_if_large(summary), keys, how)

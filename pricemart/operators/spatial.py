@@ -19,32 +19,32 @@ def cells_in_reach(probes: DataFrame) -> DataFrame:
     return probes.withColumn("cell", geo.cell_number(slabs, "level")).drop("level", *slabs)
 
 
-def radius_join(probes: DataFrame, places: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def radius_join(
+    probes: DataFrame, places: DataFrame, keys: Sequence[str] = (), radius_km: float | None = None
+) -> DataFrame:
     """Pair each probe with all places that agree on ``keys`` and lie within its radius.
 
-    Probes have ``from_latitude``, ``from_longitude`` and ``radius_km``; places have ``latitude``
-    and ``longitude``. The result has the columns of both and ``distance_km``.
+    Probes have ``from_latitude``, ``from_longitude`` and, unless one is given for all, ``radius_km``.
+    Places have ``latitude`` and ``longitude``. The result has the columns of both and ``distance_km``.
 
-    Each probe searches the grid level that suits its own radius, so it visits at most 27 cells
-    whether it asks for a street or a continent, and the candidates stay in proportion to the
-    matches. Crowded cells are salted. ``probes`` should be cheap or materialized.
+    Each probe searches the grid level that suits its own radius, so it visits about 27 cells at most,
+    whether it asks for a street or a continent, and the area searched stays in proportion to the area
+    asked for. Crowded cells are salted. ``probes`` should be cheap or materialized.
     """
-    sized = probes.withColumns(
-        {
-            **geo.position("from_latitude", "from_longitude"),
-            "reach_km": F.col("radius_km"),
-            "level": geo.level_spanning_column("radius_km"),
-        }
-    ).where("x IS NOT NULL AND radius_km >= 0")
-    levels_in_use = F.broadcast(sized.select("level").distinct())  # One row per grid level at most.
-    indexed = (
-        places.withColumns(geo.position())
-        .where("x IS NOT NULL")
-        .withColumn("level", F.expr(f"explode(sequence(0, {geo.FINEST_LEVEL}))"))
-        .join(levels_in_use, "level", "left_semi")
-        .select(*places.columns, geo.cell_at("level").alias("cell"))
-    )
-    searches = cells_in_reach(sized).select(*probes.columns, "cell")
+    located = places.withColumns(geo.position()).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    if radius_km is None:
+        level = geo.level_spanning_column("radius_km")
+        in_use = F.broadcast(probes.select(level.alias("level")).distinct())  # A row per level at most.
+        every_level = F.expr(f"explode(sequence(0, {geo.FINEST_LEVEL}))")
+        located = located.withColumn("level", every_level).join(in_use, "level", "left_semi")
+    else:
+        level = F.lit(geo.level_spanning(radius_km))
+        probes = probes.withColumn("radius_km", F.lit(float(radius_km)))
+        located = located.withColumn("level", level)
+
+    indexed = located.select(*places.columns, geo.cell_at("level").alias("cell"))
+    search = {**geo.position("from_latitude", "from_longitude"), "reach_km": F.col("radius_km")}
+    searches = cells_in_reach(probes.withColumns({**search, "level": level})).select(*probes.columns, "cell")
     distance = geo.haversine_km("from_latitude", "from_longitude", "latitude", "longitude")
     return (
         salted_join(searches, indexed, ["cell", *keys], fans_out=True)

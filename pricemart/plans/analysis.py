@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.analytics import competition, intraday, market, network, sketches, trends
+from pricemart.functions.dates import lookback_start
 from pricemart.models import staging
 from pricemart.models.mart import Mart
 from pricemart.sources.feeds import Feeds
@@ -14,6 +15,7 @@ __all__ = [
     "approx_price_percentiles",
     "brand_network_churn",
     "cheapest_by_postcode",
+    "cheapest_plausible_offers",
     "daily_prices_carried_forward",
     "entity_market_share",
     "intraday_price_bars",
@@ -101,6 +103,12 @@ def cheapest_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.cheapest_by_postcode(Mart.over(spark, data_dir).market_prices)
 
 
+def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
+    """Find where each fuel is really cheapest now, leaving out stale and mistyped prices."""
+    mart = Mart.over(spark, data_dir)
+    return market.cheapest_plausible_offers(mart.offers, lookback_start(mart.feeds.today(), max_age_days))
+
+
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize prices by month, product category and brand, with all subtotals."""
     mart = Mart.over(spark, data_dir)

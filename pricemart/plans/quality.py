@@ -18,8 +18,10 @@ __all__ = [
     "check_not_null",
     "check_stored_fact",
     "check_unique",
+    "coordinate_repair",
     "late_arrival_profile",
     "load_reconciliation",
+    "load_volume_alerts",
     "orphan_code_repair",
     "rejected_prices",
     "run_checks",
@@ -105,6 +107,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.load_reconciliation(mart.prices, mart.stations)
 
 
+def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the hours in which the price feed delivered nothing, or far less or more than usual."""
+    return feed_health.load_volume_alerts(Feeds(spark, data_dir).read("prices_raw"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days late each brand's prices arrive, to choose a lookback by."""
     mart = Mart.over(spark, data_dir)
@@ -133,6 +140,11 @@ def orphan_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.orphan_code_repair(staged, mart.stations)
 
 
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations that nearby searches miss for bad coordinates, and suggest better ones."""
+    return feed_health.coordinate_repair(Feeds(spark, data_dir).read("stations_raw"))
+
+
 def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which listed stations have stopped reporting prices, or never started."""
     mart = Mart.over(spark, data_dir)

@@ -4,8 +4,8 @@ Spark's overwrite deletes the old files before the new ones are complete, so a j
 would lose the fact or the station history. Here every write goes to a new folder, and a small
 manifest that names the live folders is published last::
 
-    fct_fuel_price/write=3f.../price_date=2024-03-04/part-....parquet
-    fct_fuel_price/write=a1.../price_date=2024-03-05/part-....parquet
+    fct_fuel_price/write=w3f.../price_date=2024-03-04/part-....parquet
+    fct_fuel_price/write=wa1.../price_date=2024-03-05/part-....parquet
     fct_fuel_price/_manifests/0000000002.json
 
 Nothing is ever deleted; ``superseded_folders`` tells a retention job what may go. A table takes one
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemart.sources import files
@@ -52,11 +53,6 @@ class Table:
         """Whether any write has completed."""
         return self._manifest() is not None
 
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether the last completed write was this batch of a stream."""
-        manifest = self._manifest()
-        return manifest is not None and manifest["batch_id"] == batch_id
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes don't change the result."""
         manifest = self._manifest()
@@ -110,11 +106,8 @@ class Table:
         previous = self._manifest() or {"number": 0, "folders": [], "batch_id": None}
         if batch_id is not None and previous["batch_id"] == batch_id:
             return self
-        if self.partition_by:
-            # Gives small dates one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.options(**_FORMAT_OPTIONS[self.file_format]).save(
+        self._arranged(rows).write.options(**_FORMAT_OPTIONS[self.file_format]).save(
             f"{self.path}/{write}", self.file_format, partitionBy=self.partition_by
         )
         added = self._data_folders(write)
@@ -130,6 +123,15 @@ class Table:
         files.publish_text(self.spark, target, json.dumps(manifest))
         return self
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Give small dates one file each, and split large ones over many tasks."""
+        if not self.partition_by:
+            return rows
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self.partition_by)
+        # The batches of a stateful stream run without adaptive execution, and so ignore the hint.
+        return rows.repartitionByRange(self.partition_by, F.xxhash64(*rows.columns))
+
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]

@@ -13,15 +13,15 @@ from pricemart.sources.warehouse import Warehouse
 # A timely price is loaded before the end of the last day of its lookback.
 _LONGEST_DELAY = f"{LOOKBACK_DAYS + 1} days"
 
-_QUERY_SETTINGS = {
-    # State grows with the number of stations, so it is kept on disk and not on the heap.
+# State grows with the number of stations, so unless the session says otherwise it is kept on disk.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 _starting = Lock()
 
 
@@ -43,20 +43,17 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
     """Run a stream from its checkpoint in the warehouse, and raise what made it fail, if anything."""
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.stream_checkpoint(name))
-    # A query copies the session's settings when it starts, so they can be put back right away.
+    # A query copies the session's settings when it starts, so the defaults can go again right away.
     conf = warehouse.spark.conf
     with _starting:
-        earlier = {key: conf.get(key, None) for key in _QUERY_SETTINGS}
+        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
         try:
-            for key, value in _QUERY_SETTINGS.items():
-                conf.set(key, value)
+            for key in unset:
+                conf.set(key, _STATE_DEFAULTS[key])
             query = writer.start()
         finally:
-            for key, value in earlier.items():
-                if value is None:
-                    conf.unset(key)
-                else:
-                    conf.set(key, value)
+            for key in unset:
+                conf.unset(key)
     query.awaitTermination()
 
 
@@ -80,6 +77,8 @@ def held_to_load_time(result: DataFrame, prices: DataFrame) -> DataFrame:
     prices, which Spark would then drop as late. A query follows the slowest of its watermarks, so a
     branch that only watches the load time, and yields no rows, holds it back.
     """
+    if prices.sparkSession.conf.get(_WATERMARK_POLICY) != "min":
+        raise ValueError(f"{_WATERMARK_POLICY} must be 'min', or timely prices would be dropped")
     clock = prices.select(as_instant("loaded_at").alias("_load_time"))
     no_rows = clock.withWatermark("_load_time", _LONGEST_DELAY).where("_load_time IS NULL")
     return result.unionByName(no_rows.drop("_load_time"), allowMissingColumns=True)

@@ -9,6 +9,7 @@ import io
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 from pricemart.sources.schemas import PRICE_FIELDS, STATION_FIELDS
 
@@ -34,7 +35,7 @@ ADDRESSES = [
 ]
 # A town, both sides of the 180th meridian, the north pole, and what can't be used.
 PLACES = [
-    *((f"{-33.86 + north * 0.0131:.4f}", f"{151.2 + east * 0.0173:.4f}") for north in range(4) for east in (0, 1, 4)),
+    *product(("-33.8600", "-33.8469", "-33.8338", "-33.8207"), ("151.2000", "151.2173", "151.2692")),
     ("-33.86", "151.2"),
     (" -3.386e1", "151.20000049"),
     ("-16.5", "179.995"),
@@ -43,11 +44,12 @@ PLACES = [
     ("89.995", "-170"),
     ("0.0", "0.0"),
     ("151.2", "-33.86"),
-    ("-33,86", "12345.6"),
+    ("-33,86", "151,2"),
+    ("unknown", "12345.6"),
     (None, "151.2"),
 ]
 BAD_TIMES = [None, "", "31/02/2024 10:00:00", "2024-10-01T10:00:00", "01/10/2024", "1/10/2024 24:00:00"]
-BAD_BODIES = [None, " \n", "null", "{}", '{"prices": []}', '{"prices": [null]}', "<html></html>", '{"prices": [{']
+BAD_BODIES = [None, " \n", "null", "{}", '{"prices": []}', '{"prices": [null]}', "<html>", '{"prices": [{']
 
 FUEL_TYPES = [
     ("U91", "Unleaded", "Standard"),
@@ -139,10 +141,11 @@ def _reference_payloads(pick: random.Random, loads: list[tuple]) -> list[tuple]:
     fuels = [{"code": " ZZ", "name": "Zed"}, {"code": "H2", "name": None}, {"code": "U91"}, None]
     for fetched_at, chunk in _in_chunks(pick, loads):
         items = [
-            {**dict(zip(STATION_FIELDS, row[:6])), "location": row[6] and {"latitude": row[6], "longitude": row[7]}}
-            for row in chunk
+            {**dict(zip(STATION_FIELDS, text)), "location": north and {"latitude": north, "longitude": east}}
+            for *text, north, east in chunk
         ]
-        landed.append((fetched_at, _as_json(pick, {"fueltypes": {"items": fuels}, "stations": {"items": items}})))
+        document = {"fueltypes": {"items": fuels}, "stations": {"items": items}}
+        landed.append((fetched_at, _as_json(pick, document)))
     return [(number, *response) for number, response in enumerate(landed)]
 
 
@@ -153,7 +156,8 @@ def _csv_extracts(pick: random.Random, prices: list[tuple], loads: list[tuple])
         ("prices.csv", PRICE_FIELDS, [*prices[::20], *unreadable]),
         ("stations.csv", STATION_FIELDS, loads),
     ):
-        files += [(name, loaded_at, _as_csv(pick, fields, chunk)) for loaded_at, chunk in _in_chunks(pick, rows)]
+        for loaded_at, chunk in _in_chunks(pick, rows):
+            files.append((name, loaded_at, _as_csv(pick, fields, chunk)))
     return [(number, *file) for number, file in enumerate(files)]
 
 
@@ -165,7 +169,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     loads = _station_loads(pick)
 
     def requests(*choices) -> list[tuple]:
-        return [(number, _moment(pick), *(value for choose in choices for value in choose())) for number in range(80)]
+        return [
+            (number, _moment(pick), *(value for choose in choices for value in choose()))
+            for number in range(80)
+        ]
 
     def one_of(*values):
         return lambda: [pick.choice(values)]

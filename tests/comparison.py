@@ -26,6 +26,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, in a fixed order."""
     return _in_order(frame.collect())

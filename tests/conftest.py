@@ -18,7 +18,9 @@ _SETTINGS = {
     # A zone with daylight saving, to show that no result depends on the zone.
     "spark.sql.session.timeZone": "Australia/Sydney",
     # On a few thousand rows, optimizing compilation costs far more time than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
 }
 
 
@@ -53,11 +55,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def as_if_large(monkeypatch) -> None:
+@pytest.fixture(scope="class")
+def as_if_large() -> Iterator[None]:
     """Lower every size threshold, so that small inputs take the paths meant for large ones."""
-    monkeypatch.setattr(evaluation, "SMALL_BYTES", -1)
-    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 5)
-    monkeypatch.setattr(joins, "FAN_OUT_ROWS_PER_SALT", 3)
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 2)
-    monkeypatch.setattr(neighbours, "CROWDED_POINTS", 3)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(evaluation, "SMALL_BYTES", -1)
+        patched.setattr(joins, "LOOKUP_ROWS_PER_SALT", 5)
+        patched.setattr(joins, "FAN_OUT_ROWS_PER_SALT", 3)
+        patched.setattr(ranking, "WINDOW_ROWS", 2)
+        patched.setattr(neighbours, "CROWDED_POINTS", 3)
+        yield

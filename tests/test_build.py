@@ -30,8 +30,8 @@ def built(spark, tmp_path_factory) -> Warehouse:
 
 
 def test_sizes_of_the_worked_example(built):
-    sizes = [built.read("gold", name).count() for name in ("fct_fuel_price", "daily_price_summary", "dim_date")]
-    assert sizes == [8, 7, 3]
+    sizes = {"fct_fuel_price": 8, "daily_price_summary": 7, "dim_date": 3}
+    assert {name: built.read("gold", name).count() for name in sizes} == sizes
 
 
 def test_movement_skips_the_day_without_prices(built):
@@ -111,15 +111,19 @@ def test_a_daily_build_that_stopped_is_finished_by_the_next(spark, tmp_path, war
 
     assert warehouse.read("bronze", "prices_raw").count() == 15
     assert warehouse.station_history.read().count() == 4
+    summary = warehouse.read("gold", "daily_price_summary")
     assert_rows(
-        warehouse.read("gold", "daily_price_summary").where("brand = 'Zed'").select("fueltype_name", "avg_price"),
+        summary.where("brand = 'Zed'").select("fueltype_name", "avg_price"),
         [("Ethanol", Decimal("1.599")), ("Unleaded", Decimal("1.609"))],
     )
 
 
 @pytest.mark.parametrize(
     ("job", "raw_tables"),
-    [(build.payloads_to_reports, by_hand.tables_in_payloads), (build.extracts_to_reports, by_hand.tables_in_extracts)],
+    [
+        (build.payloads_to_reports, by_hand.tables_in_payloads),
+        (build.extracts_to_reports, by_hand.tables_in_extracts),
+    ],
 )
 def test_from_landed_files_to_the_summary(spark, awkward, awkward_dir, tmp_path, job, raw_tables):
     unpacked_dir = land(tmp_path, **(awkward | raw_tables(awkward)))

@@ -50,8 +50,8 @@ def test_the_forecast_beats_repeating_the_last_price(spark, sample_dir, daily):
     rows = with_last_days(learning.price_forecast(spark, sample_dir), daily, 7)
     assert np.allclose(rows[["prev_price", "actual_price"]].astype(float), rows[["before", "price"]])
     assert (np.isfinite(rows.predicted_price) & (rows.predicted_price > 0)).all()
-    error, naive_error = ((rows[guess] - rows.price).abs().clip(upper=30).mean() for guess in ("predicted_price", "before"))
-    assert error <= 0.95 * naive_error
+    error = rows[["predicted_price", "before"]].sub(rows.price, axis=0).abs().clip(upper=30).mean()
+    assert error.predicted_price <= 0.95 * error.before
 
 
 def test_rises_get_higher_odds_than_other_days(spark, sample_dir, daily):

@@ -70,7 +70,7 @@ def test_address_parts(spark):
 
 
 def test_hash_keys_treat_null_and_empty_alike(spark):
-    rows = frame(spark, "code string, day date", [("é1", "2026-08-09"), ("", "2026-08-09"), (None, "2026-08-09")])
+    rows = frame(spark, "code string, day date", [(code, "2026-08-09") for code in ("é1", "", None)])
     texts = ["é1-2026-08-09", *[f"{keys.MISSING_PIECE}-2026-08-09"] * 2]
     expected = [(md5(text.encode()).hexdigest(), 20260809) for text in texts]
     assert_rows(rows.select(keys.surrogate_key("code", "day"), keys.date_key("day")), expected)

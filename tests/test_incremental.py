@@ -67,15 +67,16 @@ def test_the_fact_outlives_a_replaced_raw_table(spark, data_dir, tmp_path, wareh
 def test_a_backfill_restates_only_the_dates_that_change(spark, data_dir, warehouse):
     unaffected_files = warehouse.fact.read(["2026-08-06", "2026-08-09"]).inputFiles()
     land(data_dir, prices_raw=NEW_PRICES[:3])
-    assert_rows(incremental.backfill_late_prices(spark, data_dir, warehouse.root), [(date(2026, 8, 7), 1, 1, 3)])
-    assert_rows(incremental.backfill_late_prices(spark, data_dir, warehouse.root), [])
+    for changes in ([(date(2026, 8, 7), 1, 1, 3)], []):
+        assert_rows(incremental.backfill_late_prices(spark, data_dir, warehouse.root), changes)
     assert_matches_sql(warehouse.fact.read(), plain_sql()["fct_fuel_price"], data_dir)
     assert set(unaffected_files) <= set(warehouse.fact.read().inputFiles())
 
 
 def test_merging_loads_into_the_station_history(spark, warehouse):
     def load(day: int, **brands: str | None):
-        rows = [("id", code, brand, str(day), *[None] * 4, datetime(2024, 1, day)) for code, brand in brands.items()]
+        loaded_at = datetime(2024, 1, day)
+        rows = [("id", code, brand, str(day), *[None] * 4, loaded_at) for code, brand in brands.items()]
         return stage_stations(frame(spark, "stations_raw", rows))
 
     def merge(staged):

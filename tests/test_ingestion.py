@@ -46,7 +46,15 @@ def test_bodies_get_their_status(spark):
             usable.replace("1", "01"),
             usable.replace("1", '"raw\nbreak"'),
         ],
-        "empty": ["null", "5", '"text"', f"[{usable}]", '{"prices": 5}', '{"prices": [null]}', usable.title()],
+        "empty": [
+            "null",
+            "5",
+            '"text"',
+            f"[{usable}]",
+            '{"prices": 5}',
+            '{"prices": [null]}',
+            usable.title(),
+        ],
         "ok": [usable, f"\n{usable}\n", '{"prices": [5]}'],
     }
     expected = [(body, status) for status, bodies in statuses.items() for body in bodies]
