@@ -168,9 +168,7 @@ def price_followers(
 def price_leader_rank(followers: DataFrame) -> DataFrame:
     """Score stations by who follows their rises; a follower that leads others counts for more."""
     edges = materialize(
-        followers.selectExpr(
-            "follower_code AS source", "leader_code AS target", "followed_rises AS weight"
-        )
+        followers.selectExpr("follower_code AS source", "leader_code AS target", "followed_rises AS weight")
     )
     audience = edges.groupBy(F.col("target").alias("node")).count()
     return (

@@ -16,9 +16,7 @@ _DAY_SECONDS = 86_400
 
 
 def _dated(observations: DataFrame) -> DataFrame:
-    return observations.selectExpr(
-        *SERIES, "to_date(last_updated) AS price_date", "last_updated", "price"
-    )
+    return observations.selectExpr(*SERIES, "to_date(last_updated) AS price_date", "last_updated", "price")
 
 
 def price_intervals(observations: DataFrame) -> DataFrame:

@@ -77,9 +77,7 @@ def cheapest_by_postcode(daily: DataFrame, places: int = 3) -> DataFrame:
     return top_ranked(offers, grain, ["price_per_litre_aud"], places, "price_rank")
 
 
-def _station_months(
-    fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str
-) -> DataFrame:
+def _station_months(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
     """The star reduced to a row per station, month and category, before subtotals multiply it."""
     month = F.trunc("price_date", "month").alias("month")
     return (

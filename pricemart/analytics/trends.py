@@ -107,9 +107,7 @@ def weekday_price_pattern(daily: DataFrame) -> DataFrame:
     week = Window.partitionBy(*SERIES, "week")
     return (
         daily.where("postcode IS NOT NULL")
-        .selectExpr(
-            *DAILY_GRAIN, "postcode", "double(price) AS cents", "trunc(price_date, 'week') AS week"
-        )
+        .selectExpr(*DAILY_GRAIN, "postcode", "double(price) AS cents", "trunc(price_date, 'week') AS week")
         .withColumns({"days": F.count("cents").over(week), "mean": F.avg("cents").over(week)})
         .where("days > 1")
         .groupBy("postcode", "fuel_type", F.dayname("price_date").alias("day_name"))

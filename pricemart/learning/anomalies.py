@@ -77,9 +77,7 @@ def score_observations(observations: DataFrame, going: DataFrame, profiles: Data
         f"coalesce(scatter, {_PRIOR_SCATTER}D) AS scatter",
         "coalesce(history_days, 0) AS history_days",
     )
-    dated = observations.selectExpr(
-        *SERIES, "last_updated", "price", "to_date(last_updated) AS price_date"
-    )
+    dated = observations.selectExpr(*SERIES, "last_updated", "price", "to_date(last_updated) AS price_date")
     off_by_tens = "abs(miss - round(miss / ln(10)) * ln(10)) / scatter"
     return (
         dated.join(expectations, list(DAILY_GRAIN))

@@ -66,15 +66,11 @@ def with_history(daily: DataFrame) -> DataFrame:
     mistyped = f"back_2 > 0 AND abs(cents - {usual}) > {_PLAUSIBLE_CHANGE} * {usual}"
     state = "day, level, step, slide, low, high, last_rise, mean_cycle, last_cycle, last_trough"
     return (
-        daily.selectExpr(
-            *DAILY_GRAIN, "price", "double(price) AS cents", "unix_date(price_date) AS day"
-        )
+        daily.selectExpr(*DAILY_GRAIN, "price", "double(price) AS cents", "unix_date(price_date) AS day")
         .selectExpr("*", *lags)
         .selectExpr("*", f"if({mistyped}, {usual}, cents) AS level")
         .selectExpr("*", f"lag(level) {so_far} AS before", f"day - lag(day) {so_far} AS gap")
-        .selectExpr(
-            "*", "coalesce(level / before - 1, 0) AS step", f"level >= {SHARP_RISE} * before AS rose"
-        )
+        .selectExpr("*", "coalesce(level / before - 1, 0) AS step", f"level >= {SHARP_RISE} * before AS rose")
         .selectExpr(
             "*",
             f"coalesce(avg(if(rose, NULL, step / gap)) {so_far}, 0) AS slide",

@@ -35,9 +35,7 @@ def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFram
     Loads and requests are merged into one timeline per station and fuel, along which the best price
     so far is carried. Requests are thus never paired with all the prices before them.
     """
-    asked = requests.selectExpr(
-        "request_id", "trim(stationcode) AS station_code", "requested_at AS moment"
-    )
+    asked = requests.selectExpr("request_id", "trim(stationcode) AS station_code", "requested_at AS moment")
     loads = greatest_per_key(coded_prices(prices), [*SERIES, "loaded_at"], ["last_updated", "price"])
     loads = lookup_join(materialize(loads), asked.select("station_code").distinct(), ["station_code"])
     moments = asked.select("station_code", "moment").distinct()

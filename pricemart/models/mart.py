@@ -7,18 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemart.models import prices, staging, star, stations
 from pricemart.operators.evaluation import materialize
 from pricemart.sources.feeds import Feeds
+from pricemart.sources.warehouse import Warehouse
 
 
 class Mart:
-    """Lazy DataFrames over a set of feeds. Spark computes only what a job goes on to use."""
+    """Lazy DataFrames over a set of feeds. Spark computes only what a job goes on to use.
 
-    def __init__(self, feeds: Feeds):
+    Relations that a ``built`` warehouse holds are read from it, which spares the pass over the raw feed.
+    """
+
+    def __init__(self, feeds: Feeds, built: Warehouse | None = None):
         self.feeds = feeds
+        self.built = built
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> "Mart":
-        """The relations over the raw tables in a folder."""
-        return cls(Feeds(spark, data_dir))
+    def over(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> "Mart":
+        """The relations over the raw tables in a folder and, if one is given, a built warehouse."""
+        return cls(Feeds(spark, data_dir), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
+
+    def _stored(self, layer: str, name: str) -> DataFrame | None:
+        table = self.built and self.built.table(layer, name)
+        return table.read() if table and table.exists() else None
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -38,7 +47,7 @@ class Mart:
     @cached_property
     def history(self) -> DataFrame:
         """The type-2 station history over all loads."""
-        return stations.station_history(self.station_loads)
+        return self._stored("silver", "station_snapshot") or stations.station_history(self.station_loads)
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -53,7 +62,7 @@ class Mart:
     @cached_property
     def observations(self) -> DataFrame:
         """One price per station, fuel and instant."""
-        return prices.price_observations(self.prices)
+        return self._stored("silver", "price_observations") or prices.price_observations(self.prices)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -68,18 +77,19 @@ class Mart:
     @cached_property
     def daily(self) -> DataFrame:
         """The last valid price per listed station, fuel and day."""
-        return prices.daily_prices(self.prices, self.stations)
+        return self._stored("silver", "daily_prices") or prices.daily_prices(self.prices, self.stations)
 
     @cached_property
     def market_prices(self) -> DataFrame:
         """The daily prices that name a fuel, with their stations' directory entries."""
-        winners = prices.daily_winners(self.prices.where("fuel_type != ''"))
-        return prices.in_dollars(winners).join(self.directory, "station_code")
+        daily = self._stored("silver", "daily_prices") or prices.in_dollars(prices.daily_winners(self.prices))
+        named = daily.where("fuel_type != ''").select(*prices.DAILY_GRAIN, "price", "price_per_litre_aud")
+        return named.join(self.directory, "station_code")
 
     @cached_property
     def fact(self) -> DataFrame:
         """The price fact."""
-        return star.fct_fuel_price(self.daily)
+        return self._stored("gold", "fct_fuel_price") or star.fct_fuel_price(self.daily)
 
     @cached_property
     def reusable_fact(self) -> DataFrame:
@@ -90,9 +100,9 @@ class Mart:
     @cached_property
     def dim_fuel_type(self) -> DataFrame:
         """The fuel dimension."""
-        return star.dim_fuel_type(self.feeds.read("fuel_types"))
+        return self._stored("gold", "dim_fuel_type") or star.dim_fuel_type(self.feeds.read("fuel_types"))
 
     @cached_property
     def dim_station(self) -> DataFrame:
         """The station dimension."""
-        return star.dim_station(self.stations, self.entities)
+        return self._stored("gold", "dim_station") or star.dim_station(self.stations, self.entities)

@@ -53,10 +53,14 @@ def in_dollars(winners: DataFrame) -> DataFrame:
     return winners.withColumn("price_per_litre_aud", cents_to_dollars(F.col("price")))
 
 
-def at_listed_stations(winners: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ``daily_winners`` of listed stations, in cents and dollars, with station attributes."""
+def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
+    """The last valid price of every listed station, fuel and day. Nothing is carried forward.
+
+    The feed is reduced before it meets the station list, so a station that floods it weighs no more
+    in the join than any other, and station text never passes through the large shuffle.
+    """
     return (
-        in_dollars(winners)
+        in_dollars(daily_winners(prices))
         .join(listed_stations(stations), "station_code")
         .select(
             *SERIES,
@@ -71,12 +75,3 @@ def at_listed_stations(winners: DataFrame, stations: DataFrame) -> DataFrame:
             "price_date",
         )
     )
-
-
-def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
-    """The last valid price of every listed station, fuel and day. Nothing is carried forward.
-
-    The feed is reduced before it meets the station list, so a station that floods it weighs no more
-    in the join than any other, and station text never passes through the large shuffle.
-    """
-    return at_listed_stations(daily_winners(prices), stations)

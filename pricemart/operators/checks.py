@@ -46,9 +46,7 @@ def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
     names = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
     any_null = " OR ".join(f"{column} IS NULL" for column in columns)
-    return rows.where(any_null).selectExpr(
-        f"explode(array_compact(array({names}))) AS column_name", "*"
-    )
+    return rows.where(any_null).selectExpr(f"explode(array_compact(array({names}))) AS column_name", "*")
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Graph algorithms as loops of joins. Every pass is materialized, so lineage stays short."""
+"""Graph algorithms as loops of joins. Passes are materialized, so lineage stays short."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.operators.evaluation import cached, is_small, materialize
-from pricemart.operators.joins import join_summary, lookup_join
+from pricemart.operators.joins import lookup_join
 
+# A node with more edges than this has them dealt over several join keys.
+EDGES_PER_LANE = 500_000
 _PASSES_PER_WRITE = 5
 
 
@@ -59,16 +61,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     after 0, 1, 2, ... steps. Every even share travels the same way, so the final score is a weighted
     sum of those amounts, and their totals give the weights. ``edges`` should be materialized.
     """
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    given = edges.groupBy("source").agg(F.expr("sum(weight) AS given"))
-    shares = join_summary(edges, given, ["source"])
-    flows = shares.selectExpr("source AS node", "target", f"{damping}D * weight / given AS share")
-    # A node's link to itself, without a share, carries the amounts of earlier steps along.
-    links = flows.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share"))
-
-    reached = nodes.selectExpr("node", "0 AS steps", "1D AS amount")
-    walked = reached
-    with cached(materialize(links).repartition("node")) as links:
+    nodes = materialize(_ranked_nodes(edges))
+    reached = walked = nodes.selectExpr("node", "lanes", "0 AS steps", "1D AS amount")
+    with cached(materialize(_links(edges, nodes, damping)).repartition("node", "lane")) as links:
         for start in range(0, iterations, _PASSES_PER_WRITE):
             reached = reached.where(f"steps = {start}")
             for steps in range(start, min(start + _PASSES_PER_WRITE, iterations)):
@@ -86,15 +81,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return walked.groupBy("node").agg(score.alias("score"))
 
 
+def _ranked_nodes(edges: DataFrame) -> DataFrame:
+    """Every node with the weight it has ``given`` and the ``lanes`` that its edges are split over."""
+    return (
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.expr("sum(weight) AS given"), F.expr(f"ceil(count(weight) / {EDGES_PER_LANE}) AS lanes"))
+    )
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges in lanes from 1, and in lane 0 each node's link to itself, which keeps earlier steps."""
+    flows = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+        "node", "1 + pmod(xxhash64(target), lanes) AS lane", "target", f"{damping}D * weight / given AS share"
+    )
+    stays = nodes.selectExpr("node", "0L AS lane", "node AS target", "1D AS share")
+    targets = nodes.selectExpr("node AS target", "lanes AS target_lanes")
+    return lookup_join(flows.unionByName(stays), targets, ["target"])
+
+
 def _walk_on(reached: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     return (
-        reached.join(links, "node")
-        .where(f"share IS NULL OR steps = {steps}")
+        reached.withColumn("lane", F.expr(f"explode(sequence(0L, if(steps = {steps}, lanes, 0)))"))
+        .join(links, ["node", "lane"])
         .selectExpr(
-            "target AS node",
-            "if(share IS NULL, steps, steps + 1) AS steps",
-            "amount * coalesce(share, 1) AS amount",
+            "target AS node", "target_lanes AS lanes", "steps + int(lane > 0) AS steps", "amount", "share"
         )
-        .groupBy("node", "steps")
-        .agg(F.expr("sum(amount) AS amount"))
+        .groupBy("node", "lanes", "steps")
+        .agg(F.expr("sum(amount * share) AS amount"))
     )

@@ -36,9 +36,7 @@ def _memberships(points: DataFrame, coarsest: int) -> DataFrame:
     return points.withColumn("level", F.expr(levels)).withColumns(
         {
             "cell": geo.cell_at("level"),
-            "parent": F.when(
-                F.expr(f"level > {coarsest}"), geo.cell_at(f"level - {_LEVELS_PER_SPLIT}")
-            ),
+            "parent": F.when(F.expr(f"level > {coarsest}"), geo.cell_at(f"level - {_LEVELS_PER_SPLIT}")),
         }
     )
 
@@ -59,9 +57,7 @@ def _boxes(members: DataFrame) -> DataFrame:
     )
 
 
-def _descend(
-    searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _descend(searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Refine pairs of a probe and a ``cell`` until none needs splitting.
 
     ``judge`` gets the pairs with their cells' columns, drops the hopeless ones and marks the
@@ -83,9 +79,7 @@ def number_spots(points: DataFrame) -> DataFrame:
     """The distinct coordinates, each with a ``spot`` number from 0; close spots get close numbers."""
     spots = points.select("latitude", "longitude").distinct().withColumns(geo.position())
     along_the_grid = [geo.cell_at(level) for level in range(4, geo.FINEST_LEVEL, 2)]
-    return materialize(
-        spots.orderBy(*along_the_grid).withColumn("spot", F.monotonically_increasing_id())
-    )
+    return materialize(spots.orderBy(*along_the_grid).withColumn("spot", F.monotonically_increasing_id()))
 
 
 def neighbourhoods(spots: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,7 @@
-"""Jobs that analyse prices over time, across markets and between neighbours."""
+"""Jobs that analyse prices over time, across markets and between neighbours.
+
+Given the ``warehouse_dir`` of a build, they start from its stored tables instead of the raw feed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,64 +46,68 @@ __all__ = [
 
 def price_intervals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the history of the periods during which each price held."""
-    periods = intraday.price_intervals(Mart.over(spark, data_dir).observations)
+    periods = intraday.price_intervals(Mart.over(spark, data_dir, warehouse_dir).observations)
     return Warehouse(spark, warehouse_dir).publish("silver", "price_intervals", periods)
 
 
-def intraday_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def intraday_price_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each day's opening, highest, lowest and closing price and its number of changes."""
-    return intraday.intraday_price_bars(Mart.over(spark, data_dir).observations)
+    return intraday.intraday_price_bars(Mart.over(spark, data_dir, warehouse_dir).observations)
 
 
-def time_weighted_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_weighted_daily_price(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Average each station's prices over the day by how long each was in force."""
-    return intraday.time_weighted_daily_price(Mart.over(spark, data_dir).observations)
+    return intraday.time_weighted_daily_price(Mart.over(spark, data_dir, warehouse_dir).observations)
 
 
-def daily_prices_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_prices_carried_forward(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill the days on which a station sent no update with its last known price."""
-    return trends.daily_prices_carried_forward(Mart.over(spark, data_dir).daily)
+    return trends.daily_prices_carried_forward(Mart.over(spark, data_dir, warehouse_dir).daily)
 
 
-def station_price_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_price_movement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the movement of every station's daily price since its previous one."""
-    return trends.station_price_movement(Mart.over(spark, data_dir).market_prices)
+    return trends.station_price_movement(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def price_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_cycles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cut each station's prices into cycles from one sharp rise to the next."""
-    return trends.price_cycles(Mart.over(spark, data_dir).market_prices)
+    return trends.price_cycles(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def rolling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_price_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Smooth each brand's price per fuel over the trailing 7 and 28 days."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return trends.rolling_price_trend(mart.fact, mart.dim_fuel_type, mart.dim_station)
 
 
-def weekday_price_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_price_pattern(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show which days of the week are cheap for each fuel in each postcode."""
-    return trends.weekday_price_pattern(Mart.over(spark, data_dir).market_prices)
+    return trends.weekday_price_pattern(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_for_like_index(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Chain a price index per fuel that isn't moved by which stations happened to report."""
-    return trends.like_for_like_index(Mart.over(spark, data_dir).market_prices)
+    return trends.like_for_like_index(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_dispersion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the exact spread of prices across stations for each fuel and day."""
-    return market.price_dispersion(Mart.over(spark, data_dir).market_prices)
+    return market.price_dispersion(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Flag daily prices far from their fuel's market, such as slipped decimal points."""
-    return market.price_outliers(Mart.over(spark, data_dir).market_prices)
+    return market.price_outliers(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
-def cheapest_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_by_postcode(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the three cheapest stations of every postcode, fuel and day, keeping ties."""
-    return market.cheapest_by_postcode(Mart.over(spark, data_dir).market_prices)
+    return market.cheapest_by_postcode(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
 def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
@@ -109,32 +116,36 @@ def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days:
     return market.cheapest_plausible_offers(mart.offers, lookback_start(mart.feeds.today(), max_age_days))
 
 
-def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarize prices by month, product category and brand, with all subtotals."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return market.price_rollup(mart.fact, mart.dim_fuel_type, mart.dim_station)
 
 
-def entity_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_market_share(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show each legal entity's share of the stations selling a product category, by month."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return market.entity_market_share(mart.fact, mart.dim_fuel_type, mart.dim_station)
 
 
-def station_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_attribute_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List how each station's name, brand, address and coordinates changed over time."""
-    return network.station_attribute_changes(Mart.over(spark, data_dir).history)
+    return network.station_attribute_changes(Mart.over(spark, data_dir, warehouse_dir).history)
 
 
-def summary_by_historic_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_by_historic_brand(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Report daily prices under the brand of their time, so a rebrand doesn't relabel the past."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return network.summary_by_historic_brand(mart.prices, mart.history)
 
 
-def rebrand_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebrand_price_effect(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure how a station's prices moved against the market after it changed brand."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return network.rebrand_price_effect(mart.market_prices, mart.history)
 
 
@@ -148,9 +159,9 @@ def site_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.site_lineage(Mart.over(spark, data_dir).station_loads)
 
 
-def local_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_price_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare every daily price with those of rivals within 5 km on the same day."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return competition.local_price_gap(mart.market_prices, mart.directory)
 
 
@@ -164,22 +175,20 @@ def local_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.local_markets(Mart.over(spark, data_dir).directory)
 
 
-def price_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_followers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count how often each neighbour follows a station's sharp price rises within a day."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     return competition.price_followers(mart.observations, mart.directory)
 
 
-def price_leader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_leader_rank(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score which stations lead price rises, with more credit for being followed by leaders."""
-    return competition.price_leader_rank(price_followers(spark, data_dir))
+    return competition.price_leader_rank(price_followers(spark, data_dir, warehouse_dir))
 
 
-def approx_brand_coverage(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_brand_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate each brand's stations per fuel in the trailing week, from stored daily sketches."""
-    daily = sketches.daily_station_sketches(Mart.over(spark, data_dir).market_prices)
+    daily = sketches.daily_station_sketches(Mart.over(spark, data_dir, warehouse_dir).market_prices)
     stored = Warehouse(spark, warehouse_dir).publish("silver", "daily_station_sketches", daily)
     return sketches.trailing_station_estimates(stored)
 

@@ -65,9 +65,7 @@ STAGES = (
     ),
     (
         Relation("silver", "daily_prices", prices.daily_prices, ("stage_prices", "stage_stations")),
-        Relation(
-            "silver", "station_entity", stations.station_entity, ("stage_stations", "brand_entities")
-        ),
+        Relation("silver", "station_entity", stations.station_entity, ("stage_stations", "brand_entities")),
         Relation("silver", "station_snapshot", stations.as_one_load, ("stage_stations",), "history"),
         Relation("gold", "dim_fuel_type", star.dim_fuel_type, ("fuel_types",)),
     ),
@@ -79,9 +77,7 @@ STAGES = (
     (
         Relation("gold", "daily_price_summary", reports.daily_price_summary, _WHOLE_STAR),
         Relation("gold", "price_movement", reports.price_movement, (*_FACT_AND_FUELS, "dim_date")),
-        Relation(
-            "gold", "station_coverage", reports.station_coverage, (*_FACT_AND_FUELS, "dim_station")
-        ),
+        Relation("gold", "station_coverage", reports.station_coverage, (*_FACT_AND_FUELS, "dim_station")),
         Relation("gold", "cheapest_station", reports.cheapest_station, _WHOLE_STAR),
     ),
 )
@@ -243,9 +239,7 @@ def append_and_build(
     return Build(feeds, warehouse, run_date, lookback_days).run()
 
 
-def extracts_to_reports(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def extracts_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the handed-over CSV extracts, bring the warehouse up to date, and return the daily summary."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
     bronze = feeds.using(**load_extracts(feeds.read_spread("csv_extracts"), warehouse))
@@ -270,9 +264,7 @@ def build_from_csv_files(
     return Build(Feeds(spark, csv_dir, bronze), warehouse, run_date, lookback_days, full_refresh).run()
 
 
-def payloads_to_reports(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def payloads_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the landed responses alone, and return the daily summary.
 
     The station list is the newest one that has any station, so a call that failed altogether doesn't

@@ -131,9 +131,7 @@ def _count_records(output: Warehouse, *names: str) -> DataFrame:
     )
 
 
-def extract_all_endpoints(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def extract_all_endpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stations, all prices, the new prices and the three kinds of lookup answers.
 
     Each replaces its predecessor in ``output_dir``. Returns the record counts as read back.

@@ -122,9 +122,7 @@ def backfill_late_prices(
     """
     mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).fact
     dated = staging.valid_prices(mart.prices).withColumn("price_date", F.to_date("last_updated"))
-    late_dates = materialize(
-        dated.where(~staging.is_timely(lookback_days)).select("price_date").distinct()
-    )
+    late_dates = materialize(dated.where(~staging.is_timely(lookback_days)).select("price_date").distinct())
     affected = join_summary(dated, late_dates, ["price_date"], "left_semi")
     stored = table.read(table.partitions_of(late_dates))
     recomputed = materialize(star.fct_fuel_price(daily_prices(affected, mart.stations)))

@@ -1,4 +1,7 @@
-"""Jobs that learn from daily prices. Predictions cover days that the model has not seen."""
+"""Jobs that learn from daily prices. Predictions cover days that the model has not seen.
+
+Given the ``warehouse_dir`` of a build, they start from its stored tables instead of the raw feed.
+"""
 
 from collections.abc import Callable
 
@@ -37,7 +40,7 @@ def price_forecast(
     """Learn to predict each station's price a day ahead, and forecast the last ``test_days``."""
     path = Warehouse(spark, warehouse_dir).new_model_path("price_forecast")
     model, held_out = _train_before_test_period(
-        Mart.over(spark, data_dir), test_days, next_price.fit_price_model, path
+        Mart.over(spark, data_dir, warehouse_dir), test_days, next_price.fit_price_model, path
     )
     return next_price.predict_prices(model, held_out)
 
@@ -48,19 +51,20 @@ def price_rise_odds(
     """Learn the chance that a station's next price is a sharp rise, to advise filling up early."""
     path = Warehouse(spark, warehouse_dir).new_model_path("price_rise_odds")
     model, held_out = _train_before_test_period(
-        Mart.over(spark, data_dir), test_days, next_price.fit_rise_model, path
+        Mart.over(spark, data_dir, warehouse_dir), test_days, next_price.fit_rise_model, path
     )
     return next_price.predict_rises(model, held_out)
 
 
-def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cluster stations by price level, how often they undercut the market and how often they report."""
-    return segments.segment_stations(segments.pricing_habits(Mart.over(spark, data_dir).market_prices))
+    daily = Mart.over(spark, data_dir, warehouse_dir).market_prices
+    return segments.segment_stations(segments.pricing_habits(daily))
 
 
-def brand_premium_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_premium_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate each brand's price premium after allowing for place, fuel and day."""
-    return premiums.brand_premiums(Mart.over(spark, data_dir).market_prices)
+    return premiums.brand_premiums(Mart.over(spark, data_dir, warehouse_dir).market_prices)
 
 
 def price_anomaly_scores(
@@ -70,7 +74,7 @@ def price_anomaly_scores(
 
     Each station's profile is learned from the dates before those days, and stored.
     """
-    mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
+    mart, warehouse = Mart.over(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     start = f"DATE'{lookback_start(mart.feeds.today(), review_days - 1)}'"
     going = anomalies.with_going_price(mart.market_prices)
     profiles = anomalies.fit_profiles(going.where(f"price_date < {start}"))

@@ -91,9 +91,7 @@ def load_raw_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return load_price_files(extracts, Warehouse(spark, warehouse_dir))
 
 
-def load_raw_stations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def load_raw_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the raw station table with the newest load of handed-over station files."""
     extracts = Feeds(spark, data_dir).read_spread("csv_extracts")
     return load_station_files(extracts, Warehouse(spark, warehouse_dir))

@@ -40,9 +40,7 @@ def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.publish_view("bronze", "stage_prices", staged)
 
 
-def price_observations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def price_observations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the feed compacted to one price per station, fuel and instant."""
     observations = Mart.over(spark, data_dir).observations.select(
         "station_code",
@@ -98,9 +96,7 @@ def price_star_table(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return Warehouse(spark, warehouse_dir).publish("gold", "price_star_table", wide)
 
 
-def daily_price_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def daily_price_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report station count and average, lowest and highest price per date, fuel and brand."""
     mart = Mart.over(spark, data_dir)
     report = reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.dim_station)

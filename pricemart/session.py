@@ -14,9 +14,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing, and the master unless one is given, are left to ``spark-submit``.
 
     No job depends on these settings or on the session's time zone, so any session will do.

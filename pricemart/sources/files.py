@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,10 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last parts of the paths that match a pattern, greatest first. Each is fetched when needed."""
+    file_system, path = _resolve(spark, pattern)
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(path)))
 
 
 def read_text(spark: SparkSession, file: str) -> str:

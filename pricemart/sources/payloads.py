@@ -119,9 +119,7 @@ def flatten_prices(decoded: DataFrame) -> DataFrame:
 
 def flatten_stations(decoded: DataFrame) -> DataFrame:
     """The station records of decoded responses, with the nested coordinates lifted out."""
-    return flatten(decoded).select(
-        "payload_id", "position", "fetched_at", *_STATION_LABELS, "location.*"
-    )
+    return flatten(decoded).select("payload_id", "position", "fetched_at", *_STATION_LABELS, "location.*")
 
 
 def archive_lines(decoded: DataFrame) -> DataFrame:

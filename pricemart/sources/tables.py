@@ -14,7 +14,7 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from posixpath import basename
 
@@ -92,10 +92,9 @@ class Table:
         """Folders of replaced or unfinished writes, for removal while no job uses the table."""
         manifest = self._manifest()
         live = set(manifest["folders"]) if manifest else set()
-        writes = [name for name in self._children("") if name.startswith("write=")]
         return [
             f"{self.path}/{folder}"
-            for write in writes
+            for write in self._names("write=*")
             for folder in self._data_folders(write) or [write]
             if folder not in live
         ]
@@ -116,7 +115,7 @@ class Table:
         manifest = {
             "number": previous["number"] + 1,
             "folders": kept + added,
-            "batch_id": batch_id,
+            "batch_id": previous["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.jsonValue(),
         }
         target = f"{self.path}/_manifests/{manifest['number']:010d}.json"
@@ -135,14 +134,11 @@ class Table:
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        prefix = f"{self.partition_by}="
-        return [f"{write}/{name}" for name in self._children(write) if name.startswith(prefix)]
+        return [f"{write}/{name}" for name in self._names(f"{write}/{self.partition_by}=*")]
 
     def _manifest(self) -> dict | None:
-        names = [name for name in self._children("_manifests") if name.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{names[-1]}"))
+        newest = next(self._names("_manifests/*.json"), None)
+        return newest and json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{newest}"))
 
-    def _children(self, folder: str) -> list[str]:
-        return files.child_names(self.spark, f"{self.path}/{folder}")
+    def _names(self, pattern: str) -> Iterator[str]:
+        return files.matching_names(self.spark, f"{self.path}/{pattern}")

@@ -5,13 +5,16 @@ greatest, so merging a batch into what is stored gives the same table in any ord
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.functions.dates import LOOKBACK_DAYS
 from pricemart.models import prices, reports, staging, star
 from pricemart.models.mart import Mart
-from pricemart.operators.evaluation import cached, concurrently
+from pricemart.models.stations import listed_codes
+from pricemart.operators.evaluation import materialize_if_large
+from pricemart.operators.merge import merge_partitions
 from pricemart.plans.incremental import extend_history
 from pricemart.sources import payloads
 from pricemart.sources.feeds import Feeds
@@ -67,20 +70,20 @@ def _restate_days(
     older observation replace a newer one. They are derived from the stored daily ``winners``.
     """
 
+    def contest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return prices.daily_winners(stored.unionByName(arrived))
+
     def restate(batch: DataFrame, batch_id: int) -> None:
-        with cached(prices.daily_winners(batch)) as merged:
-            if winners.exists():
-                stored = winners.read(winners.partitions_of(merged))
-                merged = prices.daily_winners(stored.unionByName(merged))
-            concurrently(
-                batch.sparkSession,
-                lambda: winners.replace_partitions(merged, batch_id),
-                lambda: target.replace_partitions(derive(merged), batch_id),
-            )
+        dates = merge_partitions(winners, prices.daily_winners(batch), contest, batch_id)
+        target.replace_partitions(derive(winners.read(dates)), batch_id)
 
     return restate
 
 
+def _as_fact(winners: DataFrame, codes: DataFrame) -> DataFrame:
+    return star.fct_fuel_price(prices.in_dollars(winners).join(codes, "station_code"))
+
+
 def stream_daily_fact(
     spark: SparkSession,
     data_dir: str,
@@ -90,10 +93,7 @@ def stream_daily_fact(
 ) -> DataFrame:
     """Keep the price fact current, ignoring prices that were loaded after their lookback."""
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def as_fact(winners: DataFrame) -> DataFrame:
-        return star.fct_fuel_price(prices.at_listed_stations(winners, mart.stations))
-
+    as_fact = partial(_as_fact, codes=materialize_if_large(listed_codes(mart.stations)))
     sink = _restate_days(warehouse.table("silver", "timely_daily_winners"), warehouse.fact, as_fact)
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))
     timely = staging.valid_prices(staged).where(staging.is_timely(lookback_days))
@@ -107,10 +107,11 @@ def stream_daily_summary(
     """Keep the daily brand and fuel summary live. A price that is replaced leaves no trace in it."""
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     report = warehouse.table("gold", "live_daily_price_summary")
+    stations = materialize_if_large(mart.dim_station.select("station_key", "brand"))
+    codes = materialize_if_large(listed_codes(mart.stations))
 
     def summarize(winners: DataFrame) -> DataFrame:
-        fact = star.fct_fuel_price(prices.at_listed_stations(winners, mart.stations))
-        return reports.daily_price_summary(fact, mart.dim_fuel_type, mart.dim_station)
+        return reports.daily_price_summary(_as_fact(winners, codes), mart.dim_fuel_type, stations)
 
     sink = _restate_days(warehouse.table("silver", "all_daily_winners"), report, summarize)
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))

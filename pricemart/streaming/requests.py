@@ -30,9 +30,7 @@ def stream_nearby_cheapest(
     """
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     answers = warehouse.table("gold", "nearby_cheapest")
-    offers = materialize(
-        mart.offers.select("station_code", "fuel_type", "price", "latitude", "longitude")
-    )
+    offers = materialize(mart.offers.select("station_code", "fuel_type", "price", "latitude", "longitude"))
     writer = mart.feeds.stream("nearby_requests", pace.files_per_batch).writeStream.foreachBatch(
         lambda batch, batch_id: answers.append(cheapest_nearby(batch, offers), batch_id)
     )
@@ -65,9 +63,7 @@ def _updates_after_requests(requests: DataFrame, updates: DataFrame) -> DataFram
         "price",
         "updated_at",
     )
-    in_time = F.expr(
-        f"updated_at > asked_at AND updated_at <= asked_at + INTERVAL {_QUOTE_SECONDS} SECONDS"
-    )
+    in_time = F.expr(f"updated_at > asked_at AND updated_at <= asked_at + INTERVAL {_QUOTE_SECONDS} SECONDS")
     same_key = [asked[key] == updated[key] for key in ("station_code", "hour", "salt")]
     return asked.join(updated, [*same_key, in_time]).select(
         "request_id", asked["station_code"], "requested_at", "fuel_type", "last_updated", "price"

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pricemart.operators import evaluation, joins, neighbours, ranking
+from pricemart.operators import evaluation, graph, joins, neighbours, ranking
 from pricemart.session import build_session
 from pricemart.sources.warehouse import Warehouse
 from tests.awkward_feeds import awkward_tables
@@ -64,4 +64,5 @@ def as_if_large() -> Iterator[None]:
         patched.setattr(joins, "FAN_OUT_ROWS_PER_SALT", 3)
         patched.setattr(ranking, "WINDOW_ROWS", 2)
         patched.setattr(neighbours, "CROWDED_POINTS", 3)
+        patched.setattr(graph, "EDGES_PER_LANE", 2)
         yield
