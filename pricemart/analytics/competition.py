@@ -14,7 +14,12 @@ from pricemart.models.prices import DAILY_GRAIN, SERIES
 from pricemart.operators.evaluation import materialize, materialize_if_large
 from pricemart.operators.graph import connected_components, page_rank
 from pricemart.operators.joins import join_summary, lookup_join, salted_join
-from pricemart.operators.neighbours import nearest_of_other_kinds, neighbourhoods, number_spots
+from pricemart.operators.neighbours import (
+    Neighbourhoods,
+    nearest_of_other_kinds,
+    neighbourhoods,
+    number_spots,
+)
 from pricemart.operators.series import with_previous
 from pricemart.operators.spatial import radius_join
 
@@ -47,52 +52,89 @@ def nearest_rivals(directory: DataFrame, count: int = 3) -> DataFrame:
 def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Every daily price against the same day's prices for that fuel within ``radius_km``.
 
-    The geometry is solved once, not per day. Stations on one spot, or in a crowded cell that is in
-    reach as a whole, count as one histogram of prices. A histogram is then sent once to each block
-    of neighbouring spots, with a bit for every spot in the block that reaches it, so pairs of prices
-    are never shuffled.
+    The geometry is solved once, not per day. A price is then compared with the single spots and the
+    whole cells in its reach, and the tallies of those comparisons are added up.
     """
     stations = materialize(_on_the_map(directory))
     spots = number_spots(stations)
-    reaches, members = neighbourhoods(spots, radius_km)
+    near = neighbourhoods(spots, radius_km)
     station_spots = lookup_join(stations, spots, _COORDINATES).select("station_code", "spot")
-    prices = materialize(
-        daily.join(station_spots, "station_code").selectExpr(
-            *DAILY_GRAIN, "price", "bigint(price * 100) AS own", "spot"
+    located = daily.join(station_spots, "station_code")
+    prices = materialize(located.selectExpr(*DAILY_GRAIN, "bigint(price * 100) AS own", "spot"))
+    tallies = _against_single_spots(prices, near.single_spots)
+    if not near.whole_cells.isEmpty():
+        tallies = tallies.unionByName(_against_whole_cells(prices, near).select(*tallies.columns))
+
+    # Every station is in its own reach, and is taken out of the figures again.
+    rivals = F.expr("sum(sellers) - 1")
+    lowest = F.expr("least(min(lowest_other), if(sum(equal) > 1, own, NULL)) * 0.01")
+    return (
+        tallies.groupBy(*DAILY_GRAIN, "own")
+        .agg(
+            F.expr("own * 0.01").cast(CENTS).alias("price"),
+            rivals.alias("rival_count"),
+            F.expr("sum(cheaper) AS cheaper_rivals"),
+            lowest.cast(CENTS).alias("lowest_rival_price"),
+            exact_mean(F.expr("sum(gap) * 0.01"), rivals, CENTS).alias("gap_to_rivals"),
         )
+        .drop("own")
     )
 
+
+def _against_single_spots(prices: DataFrame, single_spots: DataFrame) -> DataFrame:
+    """Tally each ``own`` price, in hundredths of a cent, against those on single spots in its reach.
+
+    A spot's prices are sent once to each block of neighbouring spots, with a bit set for every spot in
+    the block that reaches them. Pairs of prices arise only inside the join and are never shuffled.
+    """
     block = F.expr(f"spot div {_SPOTS_PER_BLOCK} AS block")
     bit = f"shiftleft(1L, int(spot % {_SPOTS_PER_BLOCK}))"
-    audiences = reaches.groupBy("part", block).agg(F.expr(f"bit_or({bit}) AS audience"))
-    histograms = (
-        join_summary(prices, members, ["spot"])
-        .groupBy("part", *MARKET_DAY, F.col("own").alias("seen"))
-        .agg(F.expr("count(*) AS sellers"))
-    )
-    offered = lookup_join(histograms, materialize(audiences), ["part"]).drop("part")
-    around = (
-        salted_join(prices.select("*", block), offered, ["block", *MARKET_DAY], fans_out=True)
+    audiences = materialize(single_spots.groupBy("other", block).agg(F.expr(f"bit_or({bit}) AS audience")))
+    asked = prices.groupBy(F.expr("spot AS other"), *MARKET_DAY, F.expr("own AS seen")).count()
+    sent = lookup_join(asked, audiences, ["other"]).drop("other")
+    return (
+        salted_join(prices.select("*", block), sent, ["block", *MARKET_DAY], fans_out=True)
         .where(f"audience & {bit} != 0")
-        .groupBy(*DAILY_GRAIN, "price")
-        # Every station is in its own reach, and is taken out of the figures again.
-        .agg(
-            F.expr("sum(sellers) - 1 AS rival_count"),
-            F.expr("sum(if(seen < own, sellers, 0)) AS cheaper_rivals"),
-            F.expr("sum(if(seen = own, sellers, 0)) > 1 AS matched"),
-            F.expr("min(nullif(seen, own)) AS lowest_other"),
-            F.expr("sum((own - seen) * sellers) AS gap_total"),
+        .selectExpr(
+            *DAILY_GRAIN,
+            "own",
+            "count AS sellers",
+            "if(seen < own, count, 0) AS cheaper",
+            "if(seen = own, count, 0) AS equal",
+            "nullif(seen, own) AS lowest_other",
+            "(own - seen) * count AS gap",
         )
     )
-    lowest = F.expr("least(lowest_other * 0.01, if(matched, price, NULL))").cast(CENTS)
-    return around.select(
-        *DAILY_GRAIN,
-        "price",
-        "rival_count",
-        "cheaper_rivals",
-        lowest.alias("lowest_rival_price"),
-        exact_mean(F.expr("gap_total * 0.01"), F.col("rival_count"), CENTS).alias("gap_to_rivals"),
-    )
+
+
+def _against_whole_cells(prices: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """The same tallies against crowded cells, at one row per cell however many stations it holds.
+
+    Each distinct price that is asked in or near a cell is placed in the cell's histogram once.
+    """
+    market = ["cell", *MARKET_DAY]
+    onlookers = lookup_join(prices, near.whole_cells, ["spot"])
+    sellers = join_summary(prices, near.cell_members, ["spot"])
+    histogram = (
+        sellers.selectExpr(*market, "own", "1 AS sells")
+        .union(onlookers.selectExpr(*market, "own", "0 AS sells"))
+        .groupBy(*market, "own")
+        .agg(F.expr("sum(sells) AS equal"))
+    )
+    whole = f"PARTITION BY {', '.join(market)}"
+    below, above = (
+        f"{whole} ORDER BY own {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        for direction in ("ASC", "DESC")
+    )
+    lowest_sold = "min(if(equal > 0, own, NULL))"
+    placed = histogram.selectExpr(
+        "*",
+        f"sum(equal) OVER ({whole}) AS sellers",
+        f"coalesce(sum(equal) OVER ({below}), 0) AS cheaper",
+        f"coalesce({lowest_sold} OVER ({below}), {lowest_sold} OVER ({above})) AS lowest_other",
+        f"own * sum(equal) OVER ({whole}) - sum(own * equal) OVER ({whole}) AS gap",
+    )
+    return salted_join(onlookers, placed, [*market, "own"])
 
 
 def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
@@ -107,11 +149,7 @@ def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
     patch = geo.cell_at(patch_level).alias("node")
     stations = materialize(_on_the_map(directory).withColumns(geo.position()).select("*", patch))
     spots = number_spots(stations)
-    reaching, holding = (
-        pairs.join(spots.select("spot", patch), "spot").select("node", "part").distinct()
-        for pairs in neighbourhoods(spots, link_km)
-    )
-    links = reaching.join(holding.withColumnRenamed("node", "other"), "part")
+    links = _patch_links(neighbourhoods(spots, link_km), spots.select("spot", patch))
     placed = join_summary(stations, connected_components(links), ["node"], "left").selectExpr(
         "station_code", "brand", "coalesce(component, node) AS component"
     )
@@ -123,6 +161,18 @@ def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
     return join_summary(placed, markets, ["component"]).drop("component", "brand")
 
 
+def _patch_links(near: Neighbourhoods, patches: DataFrame) -> DataFrame:
+    """The pairs of patches, as ``node`` and ``other``, with stations in reach of each other."""
+
+    def by_patch(rows: DataFrame, partner: str) -> DataFrame:
+        return rows.join(patches, "spot").select("node", partner).distinct()
+
+    halfway = by_patch(near.single_spots, "other").toDF("other", "spot")
+    holding = by_patch(near.cell_members, "cell").toDF("other", "cell")
+    through_cells = by_patch(near.whole_cells, "cell").join(holding, "cell").drop("cell")
+    return by_patch(halfway, "other").unionByName(through_cells)
+
+
 def price_followers(
     observations: DataFrame, directory: DataFrame, radius_km: float = 5.0, within_hours: int = 24
 ) -> DataFrame:

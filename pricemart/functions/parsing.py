@@ -8,6 +8,7 @@ from pricemart.functions import ColumnOrName
 # Spark's own casts also take "NaN", "5d" and hexadecimal, and stall on enormous exponents.
 _NUMBER = r"^\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?)\s*+\z"
 
+_FULLY_PADDED = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 # The second branch swallows every other form, which is then rewritten to text that no cast takes.
 _DAY_FIRST = r"(?s)^ *(\d\d?)/(\d\d?)/((?!0000)\d{4})( \d\d?:\d\d?:\d\d?) *\z|^.*"
 
@@ -27,13 +28,18 @@ def try_cents(text: ColumnOrName) -> Column:
     return try_decimal(text, precision=10, scale=2)
 
 
-def try_timestamp(text: ColumnOrName) -> Column:
+def try_timestamp(column: str) -> Column:
     """Read a day-first, 24-hour time such as ``5/3/2024 7:04:09`` as a wall-clock value.
 
     The text is reordered and cast, because Spark's pattern parser goes through the session's time
-    zone and would move times that fall in a daylight-saving gap.
+    zone and would move times that fall in a daylight-saving gap. Nearly all times are fully padded, and
+    cutting those by position takes less than half as long as rewriting them by pattern.
     """
-    return F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4").try_cast("timestamp_ntz")
+    day, month, year, time = (f"substr(`{column}`, {span})" for span in ("1, 2", "4, 2", "7, 4", "11"))
+    by_position = F.expr(f"concat({year}, '-', {month}, '-', {day}, {time})")
+    by_pattern = F.regexp_replace(column, _DAY_FIRST, "$3-$2-$1$4")
+    year_first = F.when(F.rlike(column, F.lit(_FULLY_PADDED)), by_position).otherwise(by_pattern)
+    return year_first.try_cast("timestamp_ntz")
 
 
 def normalize_key(text: ColumnOrName) -> Column:

@@ -28,6 +28,12 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= SMALL_BYTES
 
 
+def spread_if_small(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Ahead of costly work, deal out rows whose files are too small for Spark to split over all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if is_small(rows) else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, by writing them to the shared checkpoint folder.
 

@@ -7,17 +7,20 @@ cells that hold few of them.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions import geo
-from pricemart.operators.evaluation import materialize, union_all
-from pricemart.operators.joins import lookup_join, salted_join
+from pricemart.operators.evaluation import materialize, spread_if_small, union_all
+from pricemart.operators.joins import join_summary, lookup_join, salted_join
 from pricemart.operators.ranking import top_ranked
 from pricemart.operators.spatial import cells_in_reach
 
+# A cell with more points than the first is split; one with at least the second is worth taking whole.
 CROWDED_POINTS = 128
+WHOLE_CELL_POINTS = 48
 _LEVELS_PER_SPLIT = 2
 
 
@@ -41,8 +44,8 @@ def _memberships(points: DataFrame, coarsest: int) -> DataFrame:
     )
 
 
-def _boxes(members: DataFrame) -> DataFrame:
-    """One row per occupied cell: its size, the box around its points, and whether to split it."""
+def _boxes(members: DataFrame, size: str) -> DataFrame:
+    """One row per occupied cell: its ``size``, the box around its points, and whether to split it."""
     corners = [
         F.expr(f"{extreme}({axis}) AS {corner}_{axis}")
         for axis in geo.AXES
@@ -51,7 +54,7 @@ def _boxes(members: DataFrame) -> DataFrame:
     splittable = f"level + {_LEVELS_PER_SPLIT} <= {geo.FINEST_LEVEL}"
     return (
         members.groupBy("cell", "parent", "level")
-        .agg(F.expr("count(*) AS size"), *corners)
+        .agg(F.expr(f"{size} AS size"), *corners)
         .withColumn("crowded", F.expr(f"size > {CROWDED_POINTS} AND {splittable}"))
         .drop("level")
     )
@@ -76,24 +79,31 @@ def _descend(searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame],
 
 
 def number_spots(points: DataFrame) -> DataFrame:
-    """The distinct coordinates, each with a ``spot`` number from 0; close spots get close numbers."""
-    spots = points.select("latitude", "longitude").distinct().withColumns(geo.position())
+    """The distinct coordinates, with their ``points`` and a ``spot`` number; near spots get near numbers."""
+    spots = points.groupBy("latitude", "longitude").agg(F.expr("count(*) AS points"))
     along_the_grid = [geo.cell_at(level) for level in range(4, geo.FINEST_LEVEL, 2)]
-    return materialize(spots.orderBy(*along_the_grid).withColumn("spot", F.monotonically_increasing_id()))
+    in_order = spots.withColumns(geo.position()).orderBy(*along_the_grid)
+    return materialize(in_order.withColumn("spot", F.monotonically_increasing_id()))
 
 
-def neighbourhoods(spots: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    """Describe what lies within ``radius_km`` of each of ``number_spots``, itself included.
+class Neighbourhoods(NamedTuple):
+    """What is in reach of each spot, itself included. Every neighbour is named in exactly one way."""
 
-    Returns ``reaches`` and ``members``, both pairs of ``spot`` and ``part``. A part is a single
-    spot, or a crowded cell (numbered below 0) with all of its spots. A spot's neighbours are the
-    members of the parts it reaches, and each of them is in exactly one of those parts.
-    """
+    single_spots: DataFrame
+    """A ``spot`` reaches an ``other``."""
+    whole_cells: DataFrame
+    """A ``spot`` reaches everything in a ``cell``."""
+    cell_members: DataFrame
+    """One of those cells holds a ``spot``."""
+
+
+def neighbourhoods(spots: DataFrame, radius_km: float) -> Neighbourhoods:
+    """Describe what lies within ``radius_km`` of each of ``number_spots``."""
     reach, coarsest = geo.chord_km(radius_km), geo.level_spanning(radius_km)
     members = _memberships(spots, coarsest)
 
     def judge(pairs: DataFrame) -> DataFrame:
-        inside = f"size > {CROWDED_POINTS} AND {_TO_FARTHEST} < {reach - geo.SLACK_KM}D"
+        inside = f"size >= {WHOLE_CELL_POINTS} AND {_TO_FARTHEST} < {reach - geo.SLACK_KM}D"
         return (
             pairs.where(f"{_TO_NEAREST} <= {reach + geo.SLACK_KM}D")
             .withColumn("whole", F.expr(inside))
@@ -101,19 +111,20 @@ def neighbourhoods(spots: DataFrame, radius_km: float) -> tuple[DataFrame, DataF
         )
 
     probes = spots.withColumns({"reach_km": F.lit(reach), "level": F.lit(coarsest)})
-    found = _descend(cells_in_reach(probes).drop("reach_km"), materialize(_boxes(members)), judge)
+    cells = materialize(_boxes(members, "sum(points)"))
+    found = _descend(cells_in_reach(probes).drop("reach_km"), cells, judge)
 
-    whole = found.where("whole")
+    whole = found.where("whole").select("spot", "cell")
     others = members.selectExpr(
-        "cell", "spot AS part", "latitude AS other_latitude", "longitude AS other_longitude"
+        "cell", "spot AS other", "latitude AS other_latitude", "longitude AS other_longitude"
     )
+    one_by_one = spread_if_small(found.where("NOT whole"), "cell")
+    candidates = salted_join(one_by_one, others, ["cell"], fans_out=True)
     distance = geo.haversine_km("latitude", "longitude", "other_latitude", "other_longitude")
-    singles = salted_join(found.where("NOT whole"), others, ["cell"], fans_out=True)
-    singles = singles.where(distance <= radius_km)
-    in_whole_cells = members.join(whole.select("cell").distinct(), "cell", "left_semi")
-    return (
-        singles.select("spot", "part").union(whole.selectExpr("spot", "-cell")),
-        spots.selectExpr("spot", "spot AS part").union(in_whole_cells.selectExpr("spot", "-cell")),
+    return Neighbourhoods(
+        single_spots=candidates.where(distance <= radius_km).select("spot", "other"),
+        whole_cells=whole,
+        cell_members=join_summary(members.select("cell", "spot"), whole.select("cell").distinct(), ["cell"]),
     )
 
 
@@ -134,7 +145,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
         .groupBy("cell")
         .agg(F.expr("max(struct(count, kind)) AS commonest"))
     )
-    cells = materialize(_boxes(members).join(commonest, "cell"))
+    cells = materialize(_boxes(members, "count(*)").join(commonest, "cell"))
     # At least this many of a cell's points are of another kind than the probe.
     others = "greatest(size - commonest.count, if(kind = commonest.kind, 0, commonest.count))"
     bound = F.min(F.expr(f"if({others} >= {count}, {_TO_FARTHEST}, {geo.ROOT_SIDE_KM}D)"))
@@ -160,7 +171,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
     )
     distance = geo.haversine_km("latitude", "longitude", "other_latitude", "other_longitude")
     measured = (
-        salted_join(found, candidates, ["cell"], fans_out=True)
+        salted_join(spread_if_small(found, "id"), candidates, ["cell"], fans_out=True)
         .where("kind != other_kind")
         .select("id", "other_id", distance.alias("distance_km"))
     )

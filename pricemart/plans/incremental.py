@@ -11,7 +11,7 @@ from pricemart.models.mart import Mart
 from pricemart.models.prices import daily_prices
 from pricemart.models.stations import station_history, versions_touched
 from pricemart.operators.evaluation import materialize
-from pricemart.operators.joins import join_summary
+from pricemart.operators.joins import lookup_join
 from pricemart.operators.merge import upsert
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.tables import Table
@@ -51,28 +51,22 @@ def refresh_effects(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def restatement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per date that differs, how many fact rows were added and repriced, and how many there are now.
+    """Per date on which two sets of fact rows differ, how many rows were added and repriced.
 
     A null and an empty fuel code share a key, so a key's prices are compared as a multiset.
     """
-    key = ["price_date", "station_code", "fueltype_key"]
-    tagged = [
-        rows.selectExpr(*key, "price_per_litre_aud", f"{is_new} AS is_new")
-        for rows, is_new in ((before, False), (after, True))
-    ]
+    cell = ["price_date", "price_key", "price_per_litre_aud"]
+    both = before.selectExpr(*cell, "1 AS old", "0 AS new").union(after.selectExpr(*cell, "0", "1"))
+    counts = [F.expr("sum(old) AS old"), F.expr("sum(new) AS new")]
     return (
-        tagged[0]
-        .union(tagged[1])
-        .repartition(*key)
-        .groupBy(*key, "price_per_litre_aud")
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-        .groupBy(*key)
-        .agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"), F.expr("sum(least(old, new)) AS same"))
+        both.groupBy(*cell)
+        .agg(*counts)
+        .groupBy("price_date", "price_key")
+        .agg(*counts, F.expr("sum(least(old, new)) AS same"))
         .groupBy("price_date")
         .agg(
             F.expr("sum(greatest(new - old, 0)) AS rows_added"),
             F.expr("sum(least(old, new) - same) AS rows_repriced"),
-            F.expr("sum(new) AS rows_after"),
         )
         .where("rows_added + rows_repriced > 0")
     )
@@ -117,20 +111,21 @@ def backfill_late_prices(
 ) -> DataFrame:
     """Repair an existing fact for prices that came after the lookback, without a full refresh.
 
-    Only dates with late prices are recomputed, and only those that then differ are rewritten.
-    Returns what changed on each.
+    Only the station days with a late price are recomputed, and only the dates that then differ are
+    rewritten. Returns what changed on each.
     """
     mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).fact
+    station_day = ["station_code", "price_date"]
     dated = staging.valid_prices(mart.prices).withColumn("price_date", F.to_date("last_updated"))
-    late_dates = materialize(dated.where(~staging.is_timely(lookback_days)).select("price_date").distinct())
-    affected = join_summary(dated, late_dates, ["price_date"], "left_semi")
-    stored = table.read(table.partitions_of(late_dates))
+    late = materialize(dated.where(~staging.is_timely(lookback_days)).select(*station_day).distinct())
+    affected = lookup_join(dated, late, station_day)
     recomputed = materialize(star.fct_fuel_price(daily_prices(affected, mart.stations)))
-    restated = stored.join(recomputed, "price_key", "left_anti").unionByName(recomputed)
-    changes = materialize(restatement_changes(stored, restated))
-    changed = join_summary(restated, changes.select("price_date"), ["price_date"], "left_semi")
-    table.replace_partitions(changed.select(*stored.columns))
-    return changes
+
+    stored = lookup_join(table.read(table.partitions_of(recomputed)), recomputed, ["price_key"], "left_semi")
+    changes = materialize(restatement_changes(stored, recomputed))
+    corrections = lookup_join(recomputed, changes, ["price_date"], "left_semi").select(*recomputed.columns)
+    restated = table.read(upsert(table, corrections, ["price_key"]))
+    return changes.join(restated.groupBy("price_date").agg(F.expr("count(*) AS rows_after")), "price_date")
 
 
 def station_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import is_small
+from pricemart.operators.evaluation import spread_if_small
 from pricemart.sources.schemas import RAW_SCHEMAS
 
 # The tables that are costly to parse, with the SQL expressions to deal their rows out by.
@@ -43,10 +43,9 @@ class Feeds:
         A table of any real size is not shuffled.
         """
         rows = self.read(name)
-        if name in self.substitutes or name not in _SPREAD_BY or not is_small(rows):
+        if name in self.substitutes or name not in _SPREAD_BY:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, *map(F.expr, _SPREAD_BY[name]))
+        return spread_if_small(rows, *map(F.expr, _SPREAD_BY[name]))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of its files, oldest first."""

@@ -64,5 +64,6 @@ def as_if_large() -> Iterator[None]:
         patched.setattr(joins, "FAN_OUT_ROWS_PER_SALT", 3)
         patched.setattr(ranking, "WINDOW_ROWS", 2)
         patched.setattr(neighbours, "CROWDED_POINTS", 3)
+        patched.setattr(neighbours, "WHOLE_CELL_POINTS", 3)
         patched.setattr(graph, "EDGES_PER_LANE", 2)
         yield

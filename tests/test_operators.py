@@ -88,11 +88,12 @@ def test_a_radius_join_finds_what_brute_force_finds(spark):
 def test_neighbourhoods_are_exact_and_far_smaller_than_their_pairs(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CROWDED_POINTS", 8)
     spots = neighbours.number_spots(frame(spark, "latitude double, longitude double", scattered_points()))
-    reaches, members = neighbours.neighbourhoods(spots, 5)
+    near = neighbours.neighbourhoods(spots, 5)
     numbers, *coordinates = zip(*rows_of(spots.select("spot", "latitude", "longitude")))
     pairs = np.array(numbers)[np.argwhere(distances(list(zip(*coordinates))) <= 5)].tolist()
-    assert_rows(reaches.join(members.toDF("other", "part"), "part").drop("part"), pairs)
-    assert reaches.count() < len(pairs) / 3
+    through_cells = near.whole_cells.join(near.cell_members.toDF("cell", "other"), "cell").drop("cell")
+    assert_rows(near.single_spots.union(through_cells), pairs)
+    assert near.single_spots.count() + near.whole_cells.count() < len(pairs) / 3
 
 
 def test_nearest_of_other_kinds_equals_brute_force(spark):
