@@ -20,7 +20,7 @@ def daily_prices_carried_forward(all_daily: DataFrame) -> DataFrame:
     """Every named fuel's last known price on every later date on which anything has a price.
 
     Dates are numbered first, so a gap costs as many rows as it has priced dates, even if a stray
-    timestamp opens one of centuries.
+    timestamp opens one of centuries. The list of dates is bounded by the calendar, not by the feed.
     """
     prices = materialize(all_daily.select(*DAILY_GRAIN, "price_per_litre_aud"))
     calendar = materialize(

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         merge = materialize(_lowest_neighbour(links, seed=len(merges)))
         merges.append(merge)
-        for _ in ("one end", "the other end"):
+        for _ in range(2):  # Renames one end and turns the link around.
             links = lookup_join(links, merge, ["node"]).selectExpr("other AS node", "merged AS other")
         links = materialize(links.where("node != other").distinct())
     if not merges:

@@ -1,6 +1,6 @@
 """Upkeep of what accumulates from run to run: the price fact, the station history and cursors."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,18 +143,19 @@ def prices_since(
     stored, so a call that stops midway loses nothing.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
-    layer = f"consumers/{consumer}"
-    stored_cursor = warehouse.table(layer, "cursor")
+    stored_cursor, outbox = (warehouse.table(f"consumers/{consumer}", name) for name in ("cursor", "prices"))
+
+    def move_cursor(moment: datetime) -> None:
+        stored_cursor.replace(spark.range(1, numPartitions=1).select(wall_clock(moment).alias("loaded_at")))
+
     newest = feeds.newest_load("prices_raw")
-    if stored_cursor.exists():
-        cursor = stored_cursor.read().first().loaded_at
-    else:
-        cursor = newest and newest - timedelta(hours=24)
+    if not stored_cursor.exists():
+        move_cursor(newest - timedelta(hours=24) if newest else datetime(1970, 1, 1))
+    cursor = stored_cursor.read().first().loaded_at
 
     loaded_at = F.col("loaded_at")
-    due = (loaded_at > wall_clock(cursor)) & (loaded_at <= wall_clock(newest))
-    rows = staging.stage_prices(feeds.read("prices_raw").where(due))
-    delivered = warehouse.publish(layer, "prices", rows.withColumn("next_cursor", wall_clock(newest)))
-    if newest is not None and newest > cursor:
-        stored_cursor.replace(spark.range(1, numPartitions=1).select(wall_clock(newest).alias("loaded_at")))
-    return delivered
+    due = feeds.read("prices_raw").where((loaded_at > wall_clock(cursor)) & (loaded_at <= wall_clock(newest)))
+    outbox.replace(staging.stage_prices(due).withColumn("next_cursor", wall_clock(newest)))
+    if newest and newest > cursor:
+        move_cursor(newest)
+    return outbox.read()

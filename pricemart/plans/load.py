@@ -70,16 +70,19 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, DataFr
     return dict(zip(("prices_raw", "stations_raw"), concurrently(warehouse.spark, *loads)))
 
 
-def load_lookups(csv_paths: Mapping[str, str], warehouse: Warehouse) -> dict[str, DataFrame]:
+def load_lookups(
+    csv_paths: Mapping[str, str], warehouse: Warehouse, strict: bool = True
+) -> dict[str, DataFrame]:
     """Replace ``fuel_types`` and ``brand_entities`` from the CSV files given under those names.
 
-    If a code or brand is missing or repeated, this raises ValueError and replaces nothing.
+    Codes and brands are checked first for being present and unique, and the results are stored. If a
+    check fails, a ``strict`` load raises ValueError and replaces nothing.
     """
     spark = warehouse.spark
     lookups = {name: read_lookup_csv(spark, path, name) for name, path in csv_paths.items()}
     checks = [check for check in CHECKS if check.relation_name in lookups]
-    failed = count_failures(spark, lookups, checks).where("failures > 0").collect()
-    if failed:
+    results = warehouse.publish("audit", "lookup_checks", count_failures(spark, lookups, checks))
+    if strict and (failed := results.where("failures > 0").collect()):
         faults = (f"{row.relation_name}.{row.column_name} fails {row.check_type}" for row in failed)
         raise ValueError("; ".join(sorted(faults)))
     return {name: warehouse.publish("bronze", name, rows) for name, rows in lookups.items()}

@@ -174,6 +174,16 @@ def test_an_older_station_load_never_replaces_a_newer_one(spark, awkward, wareho
     assert_rows(load.load_station_files(older, warehouse), newest)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_lookup_saved_by_a_spreadsheet(tmp_path, warehouse, line_end):
+    rows = [("#007", ' Gas, "Süper" \\', None), (" E10 ", "two\nlines", "last ")]
+    path = tmp_path / "fuel_types.csv"
+    with open(path, "w", newline="", encoding="utf-8-sig") as file:
+        header = ("fueltype_code", "fueltype_name", "product_category")
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+    assert_rows(load.load_lookups({"fuel_types": str(path)}, warehouse)["fuel_types"], rows)
+
+
 def test_a_lookup_with_a_repeated_code_replaces_nothing(tmp_path, warehouse):
     path = tmp_path / "fuel_types.csv"
     path.write_text("fueltype_code,fueltype_name,product_category\r\nU91,One,A\r\nU91,Two,A\r\n")

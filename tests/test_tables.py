@@ -1,11 +1,13 @@
-"""Stored tables change all at once or not at all."""
+"""Stored tables change all at once or not at all, and scratch files go to the shared folder."""
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricemart.sources.files import scratch_path
 from pricemart.sources.tables import Table
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -50,3 +52,18 @@ def test_an_emptied_table_keeps_its_columns(spark, table):
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "missing")).read()
+
+
+def test_compacting_a_table_does_not_let_a_batch_in_again(spark, table):
+    more = frame(spark, SCHEMA, [(MONDAY, "more")])
+    table.append(more, batch_id=3).replace(table.read()).append(more, batch_id=3)
+    assert_rows(table.read(), [*FIRST_ROWS, (MONDAY, "more")])
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(named, "step").startswith("hdfs:///shared/pricemart-app/step-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
