@@ -13,7 +13,7 @@ from pricemart.models.star import weighted_star, weighted_totals
 from pricemart.operators.evaluation import materialize
 from pricemart.operators.joins import join_summary
 from pricemart.operators.quantiles import histogram, medians, nearest_rank, with_median, with_places
-from pricemart.operators.ranking import lowest_with_ties, top_ranked
+from pricemart.operators.ranking import fits_in_windows, lowest_with_ties, top_ranked, top_ranked_by_histogram
 
 
 def price_dispersion(daily: DataFrame) -> DataFrame:
@@ -68,13 +68,16 @@ def cheapest_plausible_offers(offers: DataFrame, since: date) -> DataFrame:
     return lowest_with_ties(plausible, ["fuel_type"], "price")
 
 
-def cheapest_by_postcode(daily: DataFrame, places: int = 3) -> DataFrame:
-    """The cheapest stations of every postcode, fuel and day, ties sharing a rank."""
-    grain = ["postcode", *MARKET_DAY]
-    offers = daily.where("postcode IS NOT NULL").select(
-        *grain, "station_code", "brand", "price_per_litre_aud"
-    )
-    return top_ranked(offers, grain, ["price_per_litre_aud"], places, "price_rank")
+def cheapest_by_postcode(daily: DataFrame, directory: DataFrame, places: int = 3) -> DataFrame:
+    """The cheapest stations of every postcode, fuel and day, ties sharing a rank.
+
+    The ``directory`` tells, without a pass over the prices, whether a postcode is too large for a window.
+    """
+    grain, price = ["postcode", *MARKET_DAY], "price_per_litre_aud"
+    offers = daily.where("postcode IS NOT NULL").select(*grain, "station_code", "brand", price)
+    if fits_in_windows(directory.where("postcode IS NOT NULL"), ["postcode"]):
+        return top_ranked(offers, grain, [price], places, "price_rank")
+    return top_ranked_by_histogram(offers, grain, price, places, "price_rank")
 
 
 def _station_months(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:

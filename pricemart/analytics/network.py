@@ -40,7 +40,8 @@ def station_attribute_changes(history: DataFrame) -> DataFrame:
 def summary_by_historic_brand(prices: DataFrame, history: DataFrame) -> DataFrame:
     """Daily prices per fuel under the brand that a station had when it set the price.
 
-    A price from before a station was first listed counts under its first brand.
+    A price from before a station was first listed counts under its first brand. The feed is reduced
+    to days before the join, and a station has no more versions than the list has had loads.
     """
     in_order = Window.partitionBy("station_code").orderBy("valid_from")
     periods = history.select(

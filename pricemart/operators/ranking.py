@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import is_small, materialize
+from pricemart.operators.evaluation import is_small, materialize, materialize_if_large
 from pricemart.operators.joins import join_summary
+from pricemart.operators.quantiles import histogram, with_places
 
 WINDOW_ROWS = 1_000_000
 
 
+def fits_in_windows(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every group is small enough to be sorted by one task."""
+    return is_small(rows) or rows.groupBy(*keys).count().where(f"count > {WINDOW_ROWS}").isEmpty()
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -50,18 +56,28 @@ def top_ranked(
     return rows.withColumn(name, F.rank().over(ranking)).where(f"{name} <= {count}")
 
 
+def top_ranked_by_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, count: int, name: str
+) -> DataFrame:
+    """``top_ranked`` for groups in which even the ties may be too many for one task. Keys aren't null."""
+    rows = materialize(rows)
+    ranks = (
+        with_places(histogram(rows, keys, value), keys, value)
+        .where(f"rows_before < {count}")
+        .selectExpr(*keys, value, f"int(rows_before + 1) AS {name}")
+    )
+    return join_summary(rows, ranks, [*keys, value]).select(*rows.columns, name)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number every group's rows from 1. ``order`` must tell a group's rows apart.
 
     A window does it if every group fits in a task. Otherwise the rows are sorted across the
     cluster, and each piece of a group starts where the pieces before it end.
     """
-    in_one_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    if is_small(rows):
-        return rows.withColumn(name, in_one_window)
-    rows = materialize(rows)
-    if rows.groupBy(*keys).count().where(f"count > {WINDOW_ROWS}").isEmpty():
-        return rows.withColumn(name, in_one_window)
+    rows = materialize_if_large(rows)
+    if fits_in_windows(rows, keys):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
     placed = materialize(
         rows.orderBy(*keys, *order).selectExpr(

@@ -107,7 +107,8 @@ def price_outliers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def cheapest_by_postcode(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the three cheapest stations of every postcode, fuel and day, keeping ties."""
-    return market.cheapest_by_postcode(Mart.over(spark, data_dir, warehouse_dir).market_prices)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
+    return market.cheapest_by_postcode(mart.market_prices, mart.directory)
 
 
 def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
