@@ -4,11 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricemart.plans import analysis, build, extract, incremental, learning, load, lookups, marts, quality
+from pricemart.plans import (
+    analysis,
+    build,
+    extract,
+    incremental,
+    learning,
+    load,
+    lookups,
+    marts,
+    quality,
+    stored,
+)
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors, requests
 
-_BATCH = (extract, load, marts, build, incremental, quality, lookups, analysis, learning)
+_BATCH = (extract, load, marts, build, incremental, stored, quality, lookups, analysis, learning)
 _STREAMING = (live_marts, monitors, requests)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

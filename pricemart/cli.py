@@ -21,6 +21,7 @@ _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "default: the date of the newest price load"},
     "lookback_days": {"type": int, "help": "days for which late prices are still merged"},
     "full_refresh": {"action": "store_true", "help": "rebuild the fact instead of merging into it"},
+    "statement": {"help": "a Spark SQL query"},
     "consumer": {"help": "whose cursor to use"},
     "test_days": {"type": int, "help": "days held out of training and predicted"},
     "review_days": {"type": int, "help": "days of loads to score"},

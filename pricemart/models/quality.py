@@ -1,6 +1,6 @@
 """The checks declared on the warehouse's relations, and listings of what fails them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -46,13 +46,18 @@ CHECKS = (
 FACT_KEY_CHECK = unique("fct_fuel_price", "price_key")
 
 
-def failing_not_null(relation_name: str, rows: DataFrame) -> DataFrame:
-    """A relation's rows, once for each of its not-null checks that they fail."""
-    columns = [
-        check.column_name
+def checks_on(relations: Collection[str], available: Collection[str] = ()) -> list[Check]:
+    """The checks declared on some relations, without relationships to a parent that isn't available."""
+    return [
+        check
         for check in CHECKS
-        if (check.relation_name, check.check_type) == (relation_name, NOT_NULL)
+        if check.relation_name in relations and (check.parent is None or check.parent in available)
     ]
+
+
+def failing_not_null(relation_name: str, rows: DataFrame) -> DataFrame:
+    """A relation's rows, once for each of its not-null checks that they fail."""
+    columns = [check.column_name for check in checks_on([relation_name]) if check.check_type == NOT_NULL]
     return null_cells(rows, columns)
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS
 from pricemart.models import prices, reports, staging, star, stations
-from pricemart.models.quality import CHECKS
+from pricemart.models.quality import checks_on
 from pricemart.operators.checks import count_failures
 from pricemart.operators.evaluation import concurrently, literal_rows, materialize, union_all
 from pricemart.operators.merge import not_yet_loaded
 from pricemart.plans.extract import decoded_prices, decoded_station_lists
 from pricemart.plans.incremental import extend_history, merge_fact
-from pricemart.plans.load import load_extracts, load_lookups
+from pricemart.plans.load import checked_lookups, load_extracts
 from pricemart.sources import payloads
 from pricemart.sources.csv_files import read_extract_files
 from pricemart.sources.feeds import Feeds
@@ -83,6 +83,14 @@ STAGES = (
 )
 
 
+def _gate_status(relation: Relation, failed_checks: int | None) -> str:
+    if failed_checks is None:
+        return "skipped"
+    if failed_checks == 0:
+        return "passed"
+    return "warned" if relation.kept_as == "view" else "failed"
+
+
 @dataclass
 class Build:
     """One run that brings a warehouse up to date with a set of feeds."""
@@ -123,19 +131,14 @@ class Build:
             ready = [relation for relation in wanted if blocked.isdisjoint(relation.inputs)]
             self._store_stage(ready)
             names = [relation.name for relation in ready]
-            tallies = self._tally(names, self._check(names)).collect() if ready else []
+            counted = self._tally(names, self._check(names)).collect() if ready else []
+            tallies = {row.relation_name: row.asDict() for row in counted}
             for relation in wanted:
-                tally = next((row for row in tallies if row.relation_name == relation.name), None)
-                if tally is None:
-                    status = "skipped"
-                elif tally.failed_checks == 0:
-                    status = "passed"
-                else:
-                    status = "warned" if relation.kept_as == "view" else "failed"
+                tally = tallies.get(relation.name, {"relation_name": relation.name})
+                status = _gate_status(relation, tally.get("failed_checks"))
+                outcomes.append(tally | {"status": status})
                 if status in ("skipped", "failed"):
                     blocked.add(relation.name)
-                figures = tally.asDict() if tally else {}
-                outcomes.append({"relation_name": relation.name, "status": status, **figures})
         schema = "relation_name string, status string, row_count bigint, failed_checks bigint"
         return self.warehouse.publish(
             "audit", "gated_build", literal_rows(self.feeds.spark, outcomes, schema)
@@ -161,12 +164,7 @@ class Build:
                 return self.warehouse.publish(relation.layer, relation.name, rows)
 
     def _check(self, names: Collection[str]) -> DataFrame:
-        runnable = [
-            check
-            for check in CHECKS
-            if check.relation_name in names and (check.parent is None or check.parent in self.stored)
-        ]
-        return count_failures(self.feeds.spark, self.stored, runnable)
+        return count_failures(self.feeds.spark, self.stored, checks_on(names, available=self.stored))
 
     def _tally(self, names: Collection[str], results: DataFrame) -> DataFrame:
         failures = results.selectExpr(
@@ -186,7 +184,10 @@ class Build:
 
 
 def append_loads(feeds: Feeds, warehouse: Warehouse) -> Feeds:
-    """Append the price loads that the warehouse lacks to its raw table, and read prices from that."""
+    """Append the price loads that the warehouse lacks to its raw table, and read prices from that.
+
+    A load is known by its ``loaded_at``, so it must have landed whole.
+    """
     raw = warehouse.table("bronze", "prices_raw")
     raw.append(not_yet_loaded(raw, feeds.read_spread("prices_raw"), "loaded_at"))
     return feeds.using(prices_raw=raw.read())
@@ -259,9 +260,9 @@ def build_from_csv_files(
     ``prices.csv`` and ``stations.csv`` may lie in sub-folders, one per delivery.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lookups = {name: f"{csv_dir}/{name}.csv" for name in ("fuel_types", "brand_entities")}
-    bronze = load_lookups(lookups, warehouse) | load_extracts(read_extract_files(spark, csv_dir), warehouse)
-    return Build(Feeds(spark, csv_dir, bronze), warehouse, run_date, lookback_days, full_refresh).run()
+    paths = {name: f"{csv_dir}/{name}.csv" for name in ("fuel_types", "brand_entities")}
+    raw = checked_lookups(paths, warehouse) | load_extracts(read_extract_files(spark, csv_dir), warehouse)
+    return Build(Feeds(spark, csv_dir, raw), warehouse, run_date, lookback_days, full_refresh).run()
 
 
 def payloads_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import wall_clock
 from pricemart.functions.parsing import try_cents
-from pricemart.models.quality import CHECKS
+from pricemart.models.quality import checks_on
 from pricemart.operators.checks import count_failures
 from pricemart.operators.evaluation import cached, concurrently
 from pricemart.operators.merge import not_yet_loaded
@@ -70,21 +70,28 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, DataFr
     return dict(zip(("prices_raw", "stations_raw"), concurrently(warehouse.spark, *loads)))
 
 
-def load_lookups(
+def checked_lookups(
     csv_paths: Mapping[str, str], warehouse: Warehouse, strict: bool = True
 ) -> dict[str, DataFrame]:
-    """Replace ``fuel_types`` and ``brand_entities`` from the CSV files given under those names.
+    """Read ``fuel_types`` and ``brand_entities`` from the CSV files given under those names.
 
-    Codes and brands are checked first for being present and unique, and the results are stored. If a
-    check fails, a ``strict`` load raises ValueError and replaces nothing.
+    Codes and brands are checked for being present and unique, and the results are stored. With
+    ``strict``, a failing check raises ValueError.
     """
     spark = warehouse.spark
     lookups = {name: read_lookup_csv(spark, path, name) for name, path in csv_paths.items()}
-    checks = [check for check in CHECKS if check.relation_name in lookups]
-    results = warehouse.publish("audit", "lookup_checks", count_failures(spark, lookups, checks))
+    results = warehouse.publish("audit", "lookup_checks", count_failures(spark, lookups, checks_on(lookups)))
     if strict and (failed := results.where("failures > 0").collect()):
         faults = (f"{row.relation_name}.{row.column_name} fails {row.check_type}" for row in failed)
         raise ValueError("; ".join(sorted(faults)))
+    return lookups
+
+
+def load_lookups(
+    csv_paths: Mapping[str, str], warehouse: Warehouse, strict: bool = True
+) -> dict[str, DataFrame]:
+    """Replace the bronze lookup tables with the ``checked_lookups``, and return them as stored."""
+    lookups = checked_lookups(csv_paths, warehouse, strict)
     return {name: warehouse.publish("bronze", name, rows) for name, rows in lookups.items()}
 
 

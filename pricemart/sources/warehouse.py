@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.sources.files import scratch_path
+from pricemart.sources.files import matching_names, scratch_path
 from pricemart.sources.tables import Table
 
+LAYERS = ("bronze", "silver", "gold", "audit", "quarantine")
+
 # The tables that grow day by day and are restated a few dates at a time, with their date column.
 _PARTITIONED_BY = {
     "fct_fuel_price": "price_date",
@@ -36,6 +38,15 @@ class Warehouse:
         folder = self.root if layer is None else f"{self.root}/{layer.strip()}"
         return Table(self.spark, f"{folder}/{name}", _PARTITIONED_BY.get(name), file_format)
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """The tables that the layers hold, by layer and name."""
+        found = {
+            (layer, name): self.table(layer, name)
+            for layer in LAYERS
+            for name in matching_names(self.spark, f"{self.root}/{layer}/*")
+        }
+        return {key: table for key, table in found.items() if table.exists()}
+
     def read(self, layer: str | None, name: str) -> DataFrame:
         """The rows of a stored table."""
         return self.table(layer, name).read()

@@ -60,7 +60,7 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
 def timely_updates(prices: DataFrame) -> DataFrame:
     """The valid, timely rows of a staged price stream, with a watermark on ``updated_at``.
 
-    A query that uses them must end in ``held_to_load_time``.
+    Loads must land in time order, and a query that uses these rows must end in ``held_to_load_time``.
     """
     return (
         coded_prices(prices)

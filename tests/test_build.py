@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from pricemart.plain_sql import plain_sql
-from pricemart.plans import build
+from pricemart.plans import build, stored
 from pricemart.sources.schemas import RAW_SCHEMAS
 from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
@@ -77,6 +77,18 @@ def test_exactly_the_planted_faults_fail(built):
     )
 
 
+def test_checking_the_stored_tables_again_gives_the_same_results(spark, built, tmp_path):
+    from_the_build = rows_of(built.read("audit", "check_results"))
+    assert_rows(stored.check_warehouse(spark, land(tmp_path, **TABLES), built.root), from_the_build)
+    assert_rows(stored.superseded_folders(spark, built.root).drop("folder"), [("audit", "check_results")])
+
+
+def test_stored_tables_can_be_queried_in_sql(spark, built):
+    statement = """
+        SELECT day_name, count(*) FROM gold_fct_fuel_price JOIN gold_dim_date USING (date_key) GROUP BY ALL"""
+    assert_rows(stored.run_sql(spark, built.root, statement), [("Thu", 2), ("Fri", 2), ("Sun", 4)])
+
+
 def test_a_gated_build_of_sound_data_publishes_everything(spark, tmp_path, warehouse):
     mapped = TABLES | {"fuel_types": [*TABLES["fuel_types"], ("ZZZ", "Other", "Other")]}
     outcome = build.build_gated(spark, land(tmp_path, **mapped), warehouse.root)
