@@ -25,7 +25,9 @@ from pricemart.operators.spatial import radius_join
 
 _COORDINATES = ("latitude", "longitude")
 _SPOTS_PER_BLOCK = 32
-_PERIOD_SECONDS = 6 * 3600
+
+# The lengths, in seconds, of the periods by which rises are joined.
+_PERIOD_LENGTHS = (4, 120, 3600, 86_400)
 
 
 def _on_the_map(directory: DataFrame) -> DataFrame:
@@ -178,43 +180,57 @@ def price_followers(
 ) -> DataFrame:
     """How often, and how soon, each neighbour answers a station's sharp rises with its own.
 
-    A rise is its station's first answer to whatever happened since its previous rise. Giving it that
-    span means that a leader's rise meets each follower once at most. The join is on place, fuel and
-    period together, so neighbours that never rise close in time never meet.
+    The join is on place, fuel and period together, so neighbours that never rise close in time never
+    meet, and a station that rises every few seconds isn't paired with all of its own rises.
     """
     rises = with_previous(sharp_rises(observations), SERIES, "last_updated", "last_updated", "previous")
     rises = materialize(rises.select(*SERIES, epoch_seconds("last_updated").alias("rose"), "previous"))
     rises = materialize(lookup_join(rises, _on_the_map(directory).drop("brand"), ["station_code"]))
-    leads = rises.selectExpr(
+    leads = rises.withColumn("length", F.explode(F.lit(list(_PERIOD_LENGTHS)))).selectExpr(
         "station_code AS leader_code",
         "fuel_type",
         "rose AS led",
-        f"floor(rose / {_PERIOD_SECONDS}) AS period",
-        "latitude AS from_latitude",
-        "longitude AS from_longitude",
-    )
-    since = F.greatest(epoch_seconds("previous"), F.col("rose") - within_hours * 3600)
-    periods = f"sequence(floor(since / {_PERIOD_SECONDS}), floor((rose - 1) / {_PERIOD_SECONDS}))"
-    answers = rises.withColumn("since", since).selectExpr(
-        "station_code AS follower_code",
-        "fuel_type",
-        "rose",
-        "since",
+        "length",
+        "floor(rose / length) AS period",
         *_COORDINATES,
-        f"explode({periods}) AS period",
     )
     followed = (
-        radius_join(leads, answers, ["fuel_type", "period"], radius_km)
+        radius_join(_answer_spans(rises, within_hours), leads, ["fuel_type", "length", "period"], radius_km)
         .where("since <= led AND led < rose AND leader_code != follower_code")
         .groupBy("leader_code", "follower_code")
         .agg(F.expr("count(*) AS followed_rises"), F.expr("avg(rose - led) / 3600 AS mean_lag_hours"))
     )
-    totals = leads.groupBy("leader_code").agg(F.expr("count(*) AS leader_rises"))
+    totals = rises.groupBy(F.expr("station_code AS leader_code")).agg(F.expr("count(*) AS leader_rises"))
     return followed.join(totals, "leader_code").select(
         "leader_code", "follower_code", "leader_rises", "followed_rises", "mean_lag_hours"
     )
 
 
+def _answer_spans(rises: DataFrame, within_hours: int) -> DataFrame:
+    """Each rise with the span that it is the first answer to, once for every period the span touches.
+
+    A span starts at the station's previous rise at the earliest, so a leader's rise falls in one span of
+    each follower at most. It is filed under periods of about its own length, so few share a period.
+    """
+    since = F.greatest(epoch_seconds("previous"), F.col("rose") - within_hours * 3600)
+    *shorter, longest = _PERIOD_LENGTHS
+    fitting = " ".join(f"WHEN rose - since <= {length} THEN {length}" for length in shorter)
+    return (
+        rises.withColumn("since", since)
+        .withColumn("length", F.expr(f"CASE {fitting} ELSE {longest} END"))
+        .selectExpr(
+            "station_code AS follower_code",
+            "fuel_type",
+            "since",
+            "rose",
+            "latitude AS from_latitude",
+            "longitude AS from_longitude",
+            "length",
+            "explode(sequence(floor(since / length), floor((rose - 1) / length))) AS period",
+        )
+    )
+
+
 def price_leader_rank(followers: DataFrame) -> DataFrame:
     """Score stations by who follows their rises; a follower that leads others counts for more."""
     edges = materialize(

@@ -51,6 +51,20 @@ def position(latitude: str = "latitude", longitude: str = "longitude") -> dict[s
     }
 
 
+def _length(offset: str) -> str:
+    return "sqrt(" + " + ".join(f"pow({offset.format(axis=axis)}, 2)" for axis in AXES) + ")"
+
+
+def km_to_nearest(point: str, low: str, high: str) -> str:
+    """SQL for the straight distance from a point to a box. The arguments are SQL with ``{axis}`` in it."""
+    return _length(f"greatest({low} - {point}, {point} - {high}, 0D)")
+
+
+def km_to_farthest(point: str, low: str, high: str) -> str:
+    """Like ``km_to_nearest``, for the box's farthest corner."""
+    return _length(f"greatest({point} - {low}, {high} - {point})")
+
+
 def level_spanning(km: float) -> int:
     """The finest level whose cubes are at least ``km`` wide."""
     return min(max(math.floor(math.log2(ROOT_SIDE_KM / max(km, SLACK_KM))), 0), FINEST_LEVEL)

@@ -36,13 +36,15 @@ def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFram
     so far is carried. Requests are thus never paired with all the prices before them.
     """
     asked = requests.selectExpr("request_id", "trim(stationcode) AS station_code", "requested_at AS moment")
-    loads = greatest_per_key(coded_prices(prices), [*SERIES, "loaded_at"], ["last_updated", "price"])
-    loads = lookup_join(materialize(loads), asked.select("station_code").distinct(), ["station_code"])
+    # Loads after a station's last request can't matter, and those before its first all count alike.
+    periods = asked.groupBy("station_code").agg(F.expr("min(moment) AS first"), F.expr("max(moment) AS last"))
+    relevant = join_summary(prices, periods, ["station_code"]).where("loaded_at <= last")
+    timed = coded_prices(relevant).withColumn("moment", F.greatest("loaded_at", "first"))
+    loads = materialize(greatest_per_key(timed, [*SERIES, "moment"], RECENCY))
     moments = asked.select("station_code", "moment").distinct()
     questions = lookup_join(moments, loads.select(*SERIES).distinct(), ["station_code"])
-    timeline = loads.select(
-        *SERIES, F.col("loaded_at").alias("moment"), F.struct(*RECENCY).alias("loaded")
-    ).unionByName(questions, allowMissingColumns=True)
+    quotes = loads.select(*SERIES, "moment", F.struct(*RECENCY).alias("loaded"))
+    timeline = quotes.unionByName(questions, allowMissingColumns=True)
     answers = (
         with_running_max(timeline, SERIES, ["moment"], "loaded", "known", inclusive=True)
         .where("loaded IS NULL AND known IS NOT NULL")

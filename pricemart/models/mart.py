@@ -106,3 +106,8 @@ class Mart:
     def dim_station(self) -> DataFrame:
         """The station dimension."""
         return self._stored("gold", "dim_station") or star.dim_station(self.stations, self.entities)
+
+    @cached_property
+    def weighted_stations(self) -> DataFrame:
+        """The station dimension, or a shorter form of it that serves aggregates equally."""
+        return self._stored("gold", "dim_station") or star.station_weights(self.stations, self.entities)

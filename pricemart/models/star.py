@@ -37,6 +37,22 @@ def dim_station(stations: DataFrame, entities: DataFrame) -> DataFrame:
     return matched.select(surrogate_key("station_code").alias("station_key"), "*")
 
 
+def station_weights(stations: DataFrame, entities: DataFrame) -> DataFrame:
+    """What aggregates need of ``dim_station``: key, brand, ``abn``, and as ``weight`` their number of rows.
+
+    A code listed under a thousand names has a million rows in the dimension. Here the two counts are
+    multiplied instead.
+    """
+    listed = stations.groupBy("station_code", "brand").agg(F.expr("count(*) AS listings"))
+    legal = entities.groupBy("station_code", "abn").agg(F.expr("count(*) AS matches"))
+    return listed.join(legal, "station_code", "left").select(
+        surrogate_key("station_code").alias("station_key"),
+        "brand",
+        "abn",
+        F.expr("listings * coalesce(matches, 1) AS weight"),
+    )
+
+
 def fct_fuel_price(daily: DataFrame) -> DataFrame:
     """The fact: one row per daily price, with keys computed from its codes and date.
 
@@ -102,10 +118,11 @@ def price_star_table(
 def weighted_star(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
     """The star join for aggregates that need only some station ``columns``.
 
-    Station rows that agree on them are joined once, with their number as ``weight``, so a code that
-    is listed many times doesn't multiply the fact.
+    ``stations`` is the dimension or its ``station_weights``. Rows that agree on the columns are joined
+    once, with their number as ``weight``, so a code that is listed many times doesn't multiply the fact.
     """
-    weights = stations.groupBy("station_key", *columns).agg(F.expr("count(*) AS weight"))
+    rows = "sum(weight)" if "weight" in stations.columns else "count(*)"
+    weights = stations.groupBy("station_key", *columns).agg(F.expr(f"{rows} AS weight"))
     return with_fuel(fact, fuels).join(weights, "station_key")
 
 

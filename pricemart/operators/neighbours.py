@@ -23,14 +23,9 @@ CROWDED_POINTS = 128
 WHOLE_CELL_POINTS = 48
 _LEVELS_PER_SPLIT = 2
 
-
-def _length(offset: str) -> str:
-    return "sqrt(" + " + ".join(f"pow({offset.format(axis)}, 2)" for axis in geo.AXES) + ")"
-
-
-# Straight-line distances from a row's position to the nearest and farthest corner of a cell's box.
-_TO_NEAREST = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
-_TO_FARTHEST = _length("greatest({0} - low_{0}, high_{0} - {0})")
+# Straight-line distances from a row's position to the box around a cell's points.
+_TO_NEAREST = geo.km_to_nearest("{axis}", "low_{axis}", "high_{axis}")
+_TO_FARTHEST = geo.km_to_farthest("{axis}", "low_{axis}", "high_{axis}")
 
 
 def _memberships(points: DataFrame, coarsest: int) -> DataFrame:

@@ -16,7 +16,17 @@ def cells_in_reach(probes: DataFrame) -> DataFrame:
     for axis, name in zip(geo.AXES, slabs):
         first, last = (geo.slab(f"{axis} {sign} {reach}", "level") for sign in "-+")
         probes = probes.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-    return probes.withColumn("cell", geo.cell_number(slabs, "level")).drop("level", *slabs)
+
+    # About half of those cubes are just out of reach, underground or in the air.
+    cube = [f"({geo.ROOT_SIDE_KM}D / shiftleft(1, level) * (_slab_{{axis}} + {face}))" for face in (0, 1)]
+    centre = f"{geo.ROOT_SIDE_KM / 2}D"
+    return (
+        probes.where(f"{geo.km_to_nearest('{axis}', *cube)} <= {reach}")
+        .where(f"{geo.km_to_nearest(centre, *cube)} <= {geo.EARTH_RADIUS_KM + geo.SLACK_KM}D")
+        .where(f"{geo.km_to_farthest(centre, *cube)} >= {geo.EARTH_RADIUS_KM - geo.SLACK_KM}D")
+        .withColumn("cell", geo.cell_number(slabs, "level"))
+        .drop("level", *slabs)
+    )
 
 
 def radius_join(
@@ -46,8 +56,9 @@ def radius_join(
     search = {**geo.position("from_latitude", "from_longitude"), "reach_km": F.col("radius_km")}
     searches = cells_in_reach(probes.withColumns({**search, "level": level})).select(*probes.columns, "cell")
     distance = geo.haversine_km("from_latitude", "from_longitude", "latitude", "longitude")
+    # Spark's size estimates ignore that both sides were repeated, so it must not choose to broadcast one.
     return (
-        salted_join(searches, indexed, ["cell", *keys], fans_out=True)
+        salted_join(searches.hint("merge"), indexed, ["cell", *keys], fans_out=True)
         .withColumn("distance_km", distance)
         .where("distance_km <= radius_km")
         .drop("cell")

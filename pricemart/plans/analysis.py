@@ -82,7 +82,7 @@ def price_cycles(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def rolling_price_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Smooth each brand's price per fuel over the trailing 7 and 28 days."""
     mart = Mart.over(spark, data_dir, warehouse_dir)
-    return trends.rolling_price_trend(mart.fact, mart.dim_fuel_type, mart.dim_station)
+    return trends.rolling_price_trend(mart.fact, mart.dim_fuel_type, mart.weighted_stations)
 
 
 def weekday_price_pattern(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -120,13 +120,13 @@ def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days:
 def price_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarize prices by month, product category and brand, with all subtotals."""
     mart = Mart.over(spark, data_dir, warehouse_dir)
-    return market.price_rollup(mart.fact, mart.dim_fuel_type, mart.dim_station)
+    return market.price_rollup(mart.fact, mart.dim_fuel_type, mart.weighted_stations)
 
 
 def entity_market_share(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show each legal entity's share of the stations selling a product category, by month."""
     mart = Mart.over(spark, data_dir, warehouse_dir)
-    return market.entity_market_share(mart.fact, mart.dim_fuel_type, mart.dim_station)
+    return market.entity_market_share(mart.fact, mart.dim_fuel_type, mart.weighted_stations)
 
 
 def station_attribute_changes(

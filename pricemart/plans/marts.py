@@ -99,7 +99,7 @@ def price_star_table(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def daily_price_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report station count and average, lowest and highest price per date, fuel and brand."""
     mart = Mart.over(spark, data_dir)
-    report = reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.dim_station)
+    report = reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.weighted_stations)
     return Warehouse(spark, warehouse_dir).publish("gold", "daily_price_summary", report)
 
 
@@ -113,7 +113,7 @@ def price_movement(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def station_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report each brand's stations, fuels and average price on the latest date."""
     mart = Mart.over(spark, data_dir)
-    report = reports.station_coverage(mart.reusable_fact, mart.dim_fuel_type, mart.dim_station)
+    report = reports.station_coverage(mart.reusable_fact, mart.dim_fuel_type, mart.weighted_stations)
     return Warehouse(spark, warehouse_dir).publish("gold", "station_coverage", report)
 
 

@@ -107,7 +107,7 @@ def stream_daily_summary(
     """Keep the daily brand and fuel summary live. A price that is replaced leaves no trace in it."""
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     report = warehouse.table("gold", "live_daily_price_summary")
-    stations = materialize_if_large(mart.dim_station.select("station_key", "brand"))
+    stations = materialize_if_large(mart.weighted_stations)
     codes = materialize_if_large(listed_codes(mart.stations))
 
     def summarize(winners: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the comparisons with plain SQL leave open."""
 
+import random
+from datetime import datetime, timedelta
 from functools import cache
 
 import pytest
@@ -10,6 +12,7 @@ from pricemart.plain_sql import plain_sql
 from tests.awkward_feeds import BRAND_ENTITIES
 from tests.builders import frame, land
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.worked_example import TABLES
 
 
 @cache
@@ -49,3 +52,14 @@ def test_an_analysis_starts_from_stored_tables(spark, awkward, awkward_dir, tmp_
     without_prices = land(tmp_path, **(awkward | {"prices_raw": []}))
     result = JOBS[analysis](spark, without_prices, warehouse_dir)
     assert_matches_sql(result, plain_sql()[analysis], awkward_dir)
+
+
+def test_followers_of_stations_that_rise_every_few_seconds(spark, tmp_path):
+    pick = random.Random(1)
+    moment, prices = datetime(2026, 8, 1), []
+    for _ in range(1500):
+        moment += timedelta(seconds=pick.choices([1, 20, 700, 40_000], weights=[30, 8, 3, 1])[0])
+        station = pick.choice(["1001", "1001", "1002"])
+        prices.append((station, "U91", pick.choice([100, 110, 121]), f"{moment:%d/%m/%Y %H:%M:%S}", moment))
+    data_dir = land(tmp_path, stations_raw=TABLES["stations_raw"], prices_raw=prices)
+    assert_matches_sql(JOBS["price_followers"](spark, data_dir), plain_sql()["price_followers"], data_dir)
