@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ _OPTIONS = {
     "warehouse_dir": {"help": "folder of the warehouse"},
     "output_dir": {"help": "folder for the extracts and archives"},
     "run_date": {"type": date.fromisoformat, "help": "default: the date of the newest price load"},
+    "snapshot_time": {"type": datetime.fromisoformat, "help": "default: when the list was loaded"},
     "lookback_days": {"type": int, "help": "days for which late prices are still merged"},
     "full_refresh": {"action": "store_true", "help": "rebuild the fact instead of merging into it"},
     "statement": {"help": "a Spark SQL query"},

@@ -20,14 +20,15 @@ RECENCY = ("last_updated", "loaded_at", "price")
 
 def price_observations(prices: DataFrame) -> DataFrame:
     """One price per station, fuel and instant, with how often and how differently it was sent."""
+    instant = [*SERIES, "last_updated"]
     return greatest_per_key(
         coded_prices(prices),
-        [*SERIES, "last_updated"],
+        instant,
         ["loaded_at", "price"],
         F.expr("min(loaded_at) AS first_loaded_at"),
         F.expr("count(*) AS copies"),
         F.expr("count(DISTINCT price) AS distinct_prices"),
-    ).drop("loaded_at")
+    ).select(*instant, "price", "first_loaded_at", "copies", "distinct_prices")
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Stations: who they are now, which company is behind them, and how they changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.addresses import postcode, suburb
 from pricemart.functions.geo import on_the_map
 from pricemart.functions.parsing import normalize_key
 from pricemart.operators.history import extend_versions, versions
-from pricemart.operators.joins import join_summary, lookup_join
+from pricemart.operators.joins import lookup_join
 from pricemart.operators.ranking import greatest_per_key
 
 ATTRIBUTES = ("station_name", "brand", "address", "latitude", "longitude")
@@ -83,16 +83,16 @@ def station_history(loads: DataFrame, earlier: DataFrame | None = None) -> DataF
     return extend_versions(earlier, states, "station_code", ATTRIBUTES, "loaded_at")
 
 
-def versions_touched(history: DataFrame, load_times: DataFrame) -> DataFrame:
-    """The versions that the loads at ``loaded_at`` began or ended, with a ``merge_action``.
+def versions_touched(history: DataFrame, at: Column) -> DataFrame:
+    """The versions that began or ended at a time, with a ``merge_action``.
 
-    A station's first version was ``inserted``; a later one was ``opened`` when another was
-    ``closed``.
+    A station's first version was ``inserted``; a later one was ``opened`` when another was ``closed``.
     """
-    began = "if(valid_from = min(valid_from) OVER (PARTITION BY station_code), 'inserted', 'opened')"
-    events = history.withColumn("began", F.expr(began)).selectExpr(
-        *history.columns,
-        "stack(2, valid_from, began, valid_to, 'closed') AS (loaded_at, merge_action)",
+    valid_from = F.col("valid_from")
+    action = (
+        F.when(F.col("valid_to") == at, "closed")
+        .when(valid_from != at, None)
+        .when(valid_from == F.min(valid_from).over(Window.partitionBy("station_code")), "inserted")
+        .otherwise("opened")
     )
-    touched = join_summary(events, load_times, ["loaded_at"], "left_semi")
-    return touched.select(*history.columns, "merge_action")
+    return history.withColumn("merge_action", action).where("merge_action IS NOT NULL")

@@ -17,7 +17,14 @@ from pricemart.sources.feeds import Feeds
 from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
 
-__all__ = ["backfill_late_prices", "prices_since", "refresh_fact", "station_snapshot", "update_fact"]
+__all__ = [
+    "backfill_late_prices",
+    "prices_since",
+    "refresh_fact",
+    "snapshot_station_list",
+    "station_snapshot",
+    "update_fact",
+]
 
 
 def merge_fact(
@@ -77,9 +84,10 @@ def extend_history(table: Table, loads: DataFrame) -> Table:
     return table.replace(station_history(loads, table.read() if table.exists() else None))
 
 
-def merge_station_loads(table: Table, loads: DataFrame) -> DataFrame:
-    """``extend_history``, returning the versions that the loads inserted, closed and opened."""
-    return versions_touched(extend_history(table, loads).read(), loads.select("loaded_at").distinct())
+def merge_station_load(table: Table, stations: DataFrame, at: datetime | None) -> DataFrame:
+    """Apply one staged station list as of a time, and return the versions that began or ended then."""
+    history = extend_history(table, stations.withColumn("loaded_at", wall_clock(at))).read()
+    return versions_touched(history, wall_clock(at))
 
 
 def update_fact(
@@ -134,6 +142,14 @@ def station_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return extend_history(table, Mart.over(spark, data_dir).station_loads).read()
 
 
+def snapshot_station_list(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, snapshot_time: datetime | None = None
+) -> DataFrame:
+    """Merge the current station list into the history, and list the versions closed and opened."""
+    mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).station_history
+    return merge_station_load(table, mart.stations, snapshot_time or mart.feeds.newest_load("stations_raw"))
+
+
 def prices_since(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, consumer: str = "default"
 ) -> DataFrame:

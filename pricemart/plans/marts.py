@@ -42,15 +42,7 @@ def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_observations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the feed compacted to one price per station, fuel and instant."""
-    observations = Mart.over(spark, data_dir).observations.select(
-        "station_code",
-        "fuel_type",
-        "last_updated",
-        "price",
-        "first_loaded_at",
-        "copies",
-        "distinct_prices",
-    )
+    observations = Mart.over(spark, data_dir).observations
     return Warehouse(spark, warehouse_dir).publish("silver", "price_observations", observations)
 
 

@@ -5,10 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from pricemart.models.staging import stage_stations
 from pricemart.plain_sql import plain_sql
 from pricemart.plans import incremental, quality
-from tests.builders import frame, land
+from tests.builders import land
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.worked_example import TABLES
 
@@ -73,14 +72,14 @@ def test_a_backfill_restates_only_the_dates_that_change(spark, data_dir, warehou
     assert set(unaffected_files) <= set(warehouse.fact.read().inputFiles())
 
 
-def test_merging_loads_into_the_station_history(spark, warehouse):
-    def load(day: int, **brands: str | None):
+def test_merging_loads_into_the_station_history(spark, tmp_path, warehouse):
+    def load(day: int, **brands: str | None) -> str:
         loaded_at = datetime(2024, 1, day)
         rows = [("id", code, brand, str(day), *[None] * 4, loaded_at) for code, brand in brands.items()]
-        return stage_stations(frame(spark, "stations_raw", rows))
+        return land(tmp_path / str(day), stations_raw=rows)
 
-    def merge(staged):
-        touched = incremental.merge_station_loads(warehouse.station_history, staged)
+    def merge(folder: str):
+        touched = incremental.snapshot_station_list(spark, folder, warehouse.root)
         return touched.select("station_code", "brand", "merge_action")
 
     first = load(1, padded="Acme", rebranded="Acme", absent="Acme", unknown=None, named=None)
