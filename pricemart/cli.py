@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pricemart.catalog import JOBS
 from pricemart.session import build_session
 from pricemart.streaming.runner import Pace
 
+Job = Callable[..., DataFrame]
+
 # How each job parameter is given on the command line.
 _OPTIONS = {
     "data_dir": {"help": "folder with the raw tables"},
@@ -18,6 +20,7 @@ _OPTIONS = {
     "response_dir": {"help": "folder with the sub-folders reference, prices and prices_new"},
     "warehouse_dir": {"help": "folder of the warehouse"},
     "output_dir": {"help": "folder for the extracts and archives"},
+    "tokenizer_dir": {"help": "folder with vocabulary files; default: $TOKENIZER_DIR"},
     "run_date": {"type": date.fromisoformat, "help": "default: the date of the newest price load"},
     "snapshot_time": {"type": datetime.fromisoformat, "help": "default: when the list was loaded"},
     "lookback_days": {"type": int, "help": "days for which late prices are still merged"},
@@ -33,7 +36,7 @@ _OPTIONS = {
 _PACE = ("files_per_batch", "poll_interval")
 
 
-def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
+def _add_job(commands, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(
@@ -47,19 +50,21 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
     command.add_argument("--save-to", help="new folder for the result as Parquet; default: show its start")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="pricemart", description="Retail fuel price analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "pricemart") -> argparse.ArgumentParser:
+    """The parser for a set of jobs."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "pricemart"
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = JOBS[options.pop("job")], options.pop("save_to", None)
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save_to", None)
     if pace := {name: options.pop(name) for name in _PACE if name in options}:
         options["pace"] = Pace(**pace)
     result = job(build_session(), **options)

@@ -82,7 +82,11 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def literal(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested value as one constant. ``lit`` would build an expression for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows as a constant in the plan. ``createDataFrame`` would start Python workers."""
-    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant))
+    return spark.range(1, numPartitions=1).select(F.inline(literal(rows, f"array<struct<{schema}>>")))

@@ -72,13 +72,22 @@ def top_ranked_by_histogram(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number every group's rows from 1. ``order`` must tell a group's rows apart.
 
-    A window does it if every group fits in a task. Otherwise the rows are sorted across the
-    cluster, and each piece of a group starts where the pieces before it end.
+    A window does it if every group fits in a task, and ``number_rows_by_sorting`` otherwise.
     """
     rows = materialize_if_large(rows)
     if fits_in_windows(rows, keys):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return number_rows_by_sorting(rows, keys, order, name).withColumn(name, F.col(name).cast("int"))
 
+
+def number_rows_by_sorting(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number every group's rows from 1, as a long, for groups of any size.
+
+    The rows are sorted across the cluster, and each piece of a group starts where the pieces before
+    it end.
+    """
     placed = materialize(
         rows.orderBy(*keys, *order).selectExpr(
             "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _serial"
@@ -93,5 +102,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         "sum(size) OVER (PARTITION BY _group ORDER BY _piece) - last_serial AS _shift",
     )
     return join_summary(placed, shifts, ["_group", "_piece"]).selectExpr(
-        *rows.columns, f"cast(_serial + _shift AS int) AS {name}"
+        *rows.columns, f"_serial + _shift AS {name}"
     )

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -28,19 +29,24 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, file: str, text: str) -> None:
+def publish_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file so that it appears whole or not at all."""
     file_system, path = _resolve(spark, file)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(f"{file} was created by another writer")
 
 
+@cache
+def _local_scratch_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='pricemart-')}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -51,8 +57,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemart-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch_folder()
     return f"{shared.rstrip('/')}/pricemart-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 

@@ -119,7 +119,7 @@ class Table:
             "schema": rows.schema.jsonValue(),
         }
         target = f"{self.path}/_manifests/{manifest['number']:010d}.json"
-        files.publish_text(self.spark, target, json.dumps(manifest))
+        files.publish_file(self.spark, target, json.dumps(manifest).encode())
         return self
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def test_a_stream_that_stops_in_the_middle_of_a_batch(spark, awkward, tmp_path,
     for name in STREAMED[job]:
         land(data_dir, **during(awkward, name, 0, 4.05))
         land(data_dir, **during(awkward, name, 4.05, DAYS))
-    publish = files.publish_text
+    publish = files.publish_file
 
     def stop_after_a_second_write(session, file, text):
         publish(session, file, text)
@@ -62,7 +62,7 @@ def test_a_stream_that_stops_in_the_middle_of_a_batch(spark, awkward, tmp_path,
             raise InterruptedError("stopped on purpose")
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped on purpose"):
-        patched.setattr(files, "publish_text", stop_after_a_second_write)
+        patched.setattr(files, "publish_file", stop_after_a_second_write)
         JOBS[job](spark, data_dir, warehouse.root, Pace(files_per_batch=1))
     assert_matches_sql(JOBS[job](spark, data_dir, warehouse.root), plain_sql()[job], data_dir)
 
