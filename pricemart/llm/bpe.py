@@ -9,20 +9,21 @@ Spark searches a map entry by entry, so both lookups are arrays of small maps, a
 """
 
 import base64
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import literal
+from pricemart.operators.evaluation import literal, materialize
 
 # How texts are split into words for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LONG_WORD_BYTES = 48
-_NO_RANK = 2**31 - 1
 _PAIR_STRIDE = 1021
 
 
@@ -64,7 +65,7 @@ class Vocabulary:
         return rank_map[(left * _PAIR_STRIDE + right) % len(buckets)][left.cast("string")]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**18) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**19) -> DataFrame:
     """Every document's ``doc_id`` and token ``ids``, without special tokens.
 
     A null or empty text has no ids, and repeated rows and null ids stay as they are. At most
@@ -73,7 +74,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**1
     """
     found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){vocabulary.pattern}"), 0)
     split = docs.select("doc_id", found.alias("words"))
-    buckets = remembered_words // 2 + 1
+    buckets = remembered_words // 3 + 1
     table = _word_table(split, vocabulary, remembered_words, buckets)
 
     def ids_of(word: Column) -> Column:
@@ -86,43 +87,50 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**1
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an unknown id adds nothing."""
-    pieces = vocabulary.pieces()
     # The casts leave the bytes as they are. Joining is linear, whereas a fold of concat is quadratic.
-    return F.array_join(F.transform(ids, lambda id_: F.get(pieces, id_).cast("string")), "").cast("binary")
+    pieces = vocabulary.pieces().cast("array<string>")
+    return F.array_join(F.transform(ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one word.
 
-    The fold's state has the ``ids`` so far and the rank of the pair that starts at each. A rank is
-    null until it has been looked up, so a merge costs only the two lookups beside it.
+    The fold's state has the ``ids`` so far, the ``place`` of the last merge and the ``pairs`` before it.
+    A pair is its rank with its place below that, or null, so the least one is the next to merge. Only
+    the two beside the last merge are looked up anew; without a ``place``, all are.
     """
     byte_values = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
     start = F.transform(byte_values, lambda value: vocabulary.byte_ids()[F.ascii(value)])
 
     def step(state: Column, _: Column) -> Column:
-        ids = state["ids"]
-
-        def looked_up(rank: Column, place: Column) -> Column:
-            return F.coalesce(rank, vocabulary.merged_id(ids[place], F.get(ids, place + 1)), F.lit(_NO_RANK))
-
-        merged = _let(F.transform(state["ranks"], looked_up), lambda ranks: _merge_lowest(ids, ranks))
-        return F.when(state["ranks"].isNull(), state).otherwise(merged)
-
-    unranked = _unranked(F.octet_length(word))
-    return F.aggregate(unranked, _state(start, unranked), step, lambda state: state["ids"])
-
-
-def _state(ids: Column, ranks: Column) -> Column:
-    return F.struct(ids.alias("ids"), ranks.alias("ranks"))
-
-
-def _unranked(pairs: Column) -> Column:
-    return F.array_repeat(F.lit(None).cast("int"), pairs)
+        def pair_at(left: Column, i: Column) -> Column:
+            rank = vocabulary.merged_id(left, F.get(state["ids"], i + 1))
+            return (
+                F.when(i > state["place"], state["pairs"][i + 1] - 1)
+                .when(i < state["place"] - 1, state["pairs"][i])
+                .otherwise(F.shiftleft(rank.cast("long"), 32) + i)
+            )
+
+        merged = _let(F.transform(state["ids"], pair_at), lambda pairs: _merge_lowest(state["ids"], pairs))
+        return F.when(state["done"], state).otherwise(merged)
+
+    steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
+    return F.aggregate(steps, _state(start), step, lambda state: state["ids"])
+
+
+def _state(
+    ids: Column, pairs: Column | None = None, place: Column | None = None, done: bool = False
+) -> Column:
+    return F.struct(
+        ids.alias("ids"),
+        F.lit(pairs).cast("array<long>").alias("pairs"),
+        F.lit(place).cast("int").alias("place"),
+        F.lit(done).alias("done"),
+    )
 
 
-def _merge_lowest(ids: Column, ranks: Column) -> Column:
-    """The state after merging the first pair of the lowest rank; without ranks if there is none.
+def _merge_lowest(ids: Column, pairs: Column) -> Column:
+    """The state after merging the first pair of the lowest rank.
 
     In a long word all such pairs are merged, from left to right. A merge only makes pairs of higher
     rank, so the outcome is the same, but it takes a step for each distinct merge and not for each byte.
@@ -131,63 +139,65 @@ def _merge_lowest(ids: Column, ranks: Column) -> Column:
     def spelled(some_ids: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(some_ids.cast("array<string>"), "  "), F.lit(" "))
 
-    def merge_first(place: Column) -> Column:
-        def id_at(_: Column, i: Column) -> Column:
-            return F.when(i < place, ids[i]).when(i > place, ids[i + 1]).otherwise(ranks[place])
-
-        def rank_at(_: Column, i: Column) -> Column:
-            return F.when(i < place - 1, ranks[i]).when(i > place, ranks[i + 1])
-
-        one_fewer = _unranked(F.size(ids) - 1)
-        return _state(F.transform(one_fewer, id_at), F.transform(one_fewer, rank_at))
-
-    def merge_every(place: Column) -> Column:
-        pair, merged = F.slice(ids, place + 1, 2), F.array(ranks[place])
-        replaced = F.split(F.trim(F.replace(spelled(ids), spelled(pair), spelled(merged))), "  ")
-        return _let(replaced.cast("array<int>"), lambda left: _state(left, _unranked(F.size(left))))
-
     def merge_at(place: Column) -> Column:
+        merged = F.shiftright(pairs[place], 32).cast("int")
+        first = F.transform(
+            F.array_repeat(merged, F.size(ids) - 1),
+            lambda new, i: F.when(i < place, ids[i]).when(i > place, ids[i + 1]).otherwise(new),
+        )
+        every = F.replace(spelled(ids), spelled(F.slice(ids, place + 1, 2)), spelled(F.array(merged)))
         return (
-            F.when(ranks[place] == _NO_RANK, _state(ids, F.lit(None)))
-            .when(F.size(ids) <= _LONG_WORD_BYTES, merge_first(place))
-            .otherwise(merge_every(place))
+            F.when(place.isNull(), _state(ids, done=True))
+            .when(F.size(ids) <= _LONG_WORD_BYTES, _state(first, pairs, place))
+            .otherwise(_state(F.split(F.trim(every), "  ").cast("array<int>")))
         )
 
-    # The place rides below the rank, because array_position is ten times as slow inside a lambda.
-    lowest = F.array_min(F.transform(ranks, lambda rank, place: F.shiftleft(rank.cast("long"), 32) + place))
-    return _let(lowest.bitwiseAND(2**32 - 1).cast("int"), merge_at)
+    return _let(F.array_min(pairs).bitwiseAND(2**32 - 1).cast("int"), merge_at)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)``, computing the value once however often the body uses it: a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
 def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.hash(word), F.lit(buckets))
 
 
-def _word_table(split: DataFrame, vocabulary: Vocabulary, size: int, buckets: int) -> DataFrame:
-    """One value: for each bucket, a map from its share of the ``size`` most frequent words to their ids."""
-    word = F.col("word")
-    frequent = (
+def _frequent_words(split: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` of the most frequent short words, each with its ``count``.
+
+    The cut is read off a histogram of the counts' logarithms, so no task gathers the contenders.
+    """
+    counts = materialize(
         split.select(F.explode_outer("words").alias("word"))
-        .where(F.octet_length(word) <= _LONG_WORD_BYTES)
+        .where(F.octet_length("word") <= _LONG_WORD_BYTES)
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"))
-        .limit(size)
+        .where("count > 1")
+        .withColumn("level", F.floor(16 * F.log2("count")))
     )
+    levels = sorted(counts.groupBy("level").agg(F.count("*")).collect(), reverse=True)
+    taken = accumulate(words for _, words in levels)
+    fitting = [level for (level, _), so_far in zip(levels, taken) if so_far <= size]
+    return counts.where(F.col("level") >= min(fitting, default=math.inf))
+
+
+def _word_table(split: DataFrame, vocabulary: Vocabulary, size: int, buckets: int) -> DataFrame:
+    """One value: for each bucket, a map from its frequent words, the commonest first, to their ids."""
+    word = F.col("word")
     entries = (
-        frequent.select(_bucket(word, buckets).alias("bucket"), "word")
+        _frequent_words(split, size)
+        .withColumn("bucket", _bucket(word, buckets))
         .repartition("bucket")
-        .select("bucket", F.struct("word", encode_word(word, vocabulary).alias("ids")).alias("entry"))
+        .select("bucket", F.struct("count", word, encode_word(word, vocabulary).alias("ids")).alias("entry"))
     )
     every_bucket = split.sparkSession.range(buckets).selectExpr("int(id) AS bucket")
     return (
         entries.unionByName(every_bucket, allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(F.collect_list("entry").alias("entries"))
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "entries"))).alias("buckets"))
-        .select(F.transform("buckets", lambda bucket: F.map_from_entries(bucket["entries"])))
+        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+        .select("bucket", "entries.word", "entries.ids")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "word", "ids"))).alias("buckets"))
+        .select(F.transform("buckets", lambda bucket: F.map_from_arrays(bucket["word"], bucket["ids"])))
     )
