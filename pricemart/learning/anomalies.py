@@ -37,7 +37,8 @@ def with_going_price(daily: DataFrame) -> DataFrame:
     return (
         prices.transform(join_summary, areas.drop("group_size"), local, "left")
         .transform(join_summary, markets.drop("group_size"), MARKET_DAY)
-        .selectExpr(*DAILY_GRAIN, "price", "double(coalesce(area_price, market_price)) AS going_price")
+        .withColumn("going_price", F.expr("double(coalesce(area_price, market_price))"))
+        .select(*DAILY_GRAIN, "price", "market_price", "going_price")
     )
 
 
@@ -66,21 +67,26 @@ def fit_profiles(history: DataFrame) -> DataFrame:
 
 
 def score_observations(observations: DataFrame, going: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each observation of a listed station with its expected price and ``anomaly_score``.
+    """Each observation with its expected price and ``anomaly_score``.
 
     The score is the distance from the expected price in units of the station's scatter. Above
-    ``REVIEW_SCORE`` an observation ``needs_review`` and is given a ``likely_cause``.
+    ``REVIEW_SCORE`` an observation ``needs_review`` and is given a ``likely_cause``. An unlisted station
+    is expected at the market's price, or at its own if nobody else sold the fuel that day.
     """
     expectations = going.join(profiles, list(SERIES), "left").selectExpr(
         *DAILY_GRAIN,
         "going_price * exp(coalesce(offset, 0)) AS expected_price",
-        f"coalesce(scatter, {_PRIOR_SCATTER}D) AS scatter",
-        "coalesce(history_days, 0) AS history_days",
+        "scatter",
+        "history_days",
     )
+    markets = going.select(*MARKET_DAY, "market_price").distinct()
     dated = observations.selectExpr(*SERIES, "last_updated", "price", "to_date(last_updated) AS price_date")
     off_by_tens = "abs(miss - round(miss / ln(10)) * ln(10)) / scatter"
     return (
-        dated.join(expectations, list(DAILY_GRAIN))
+        dated.join(expectations, list(DAILY_GRAIN), "left")
+        .transform(join_summary, markets, MARKET_DAY, "left")
+        .withColumn("expected_price", F.coalesce("expected_price", "market_price", "price"))
+        .fillna({"scatter": _PRIOR_SCATTER, "history_days": 0})
         .withColumn("miss", F.expr("ln(price / expected_price)"))
         .withColumn("anomaly_score", F.expr("abs(miss) / scatter"))
         .selectExpr(

@@ -6,20 +6,15 @@ drop out when every price is measured against the mean of its own market. What r
 system with one unknown per brand.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.analytics import MARKET_DAY
-from pricemart.operators.evaluation import literal_rows, materialize
+from pricemart.operators.evaluation import materialize
 from pricemart.operators.joins import join_summary
 
-# Up to this many brands, the system's matrix takes 2 MB at most and is solved directly.
-DIRECT_SOLVE_BRANDS = 500
-
 _MARKET = ["postcode", *MARKET_DAY]
 _RELATIVE_TOLERANCE = 1e-10
-_MAX_ITERATIONS = 1000
 
 
 def brand_premiums(daily: DataFrame) -> DataFrame:
@@ -30,8 +25,7 @@ def brand_premiums(daily: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS prices"), F.expr("sum(ln(price)) AS total"))
     )
     brands = materialize(_excess_over_market(cells))
-    solve = _solve_directly if brands.count() <= DIRECT_SOLVE_BRANDS else _solve_iteratively
-    return brands.join(solve(cells, brands), "brand").selectExpr(
+    return brands.join(_solve(cells, brands), "brand").selectExpr(
         "brand", "price_count", "exp(effect) AS price_factor"
     )
 
@@ -52,32 +46,11 @@ def _excess_over_market(cells: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame, brands: DataFrame) -> DataFrame:
-    """Sum the normal equations in one pass. The number of brands bounds every list and the matrix."""
-    overlaps = (
-        cells.groupBy(*_MARKET)
-        .agg(
-            F.expr("sort_array(collect_list(struct(brand, prices))) AS mix"),
-            F.expr("sum(prices) AS market_prices"),
-        )
-        .where("size(mix) > 1")
-        .selectExpr("*", "posexplode(mix) AS (place, one)")
-        .selectExpr("one", "market_prices", "explode(slice(mix, 1, place)) AS other")
-        .groupBy(F.expr("one.brand AS one"), F.expr("other.brand AS other"))
-        .agg(F.expr("sum(one.prices / market_prices * other.prices)"))
-    )
-    known = brands.orderBy("brand").collect()
-    place = {row.brand: number for number, row in enumerate(known)}
-    matrix = np.diag([row.diagonal for row in known])
-    for one, other, overlap in overlaps.collect():
-        matrix[place[one], place[other]] = matrix[place[other], place[one]] = -overlap
-    effects = np.linalg.solve(matrix, np.array([row.excess for row in known]))
-    solved = [{"brand": brand, "effect": effect} for brand, effect in zip(place, effects.tolist())]
-    return literal_rows(cells.sparkSession, solved, "brand string, effect double")
-
+def _solve(cells: DataFrame, brands: DataFrame) -> DataFrame:
+    """Preconditioned conjugate gradients, with every vector a table and no matrix at all.
 
-def _solve_iteratively(cells: DataFrame, brands: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a table and no matrix at all."""
+    The penalty makes the system positive definite, so this converges for any number of brands.
+    """
 
     def total(rows: DataFrame, term: str) -> float:
         return rows.agg(F.expr(f"sum({term})")).first()[0]
@@ -88,9 +61,7 @@ def _solve_iteratively(cells: DataFrame, brands: DataFrame) -> DataFrame:
     )
     error = total(state, remaining)
     good_enough = max(error * _RELATIVE_TOLERANCE**2, 1e-30)
-    for _ in range(_MAX_ITERATIONS):
-        if error <= good_enough:
-            return state.select("brand", "effect")
+    while error > good_enough:
         moved = join_summary(cells, state.select("brand", "direction"), ["brand"])
         excess = _excess_over_market(moved.withColumn("total", F.expr("prices * direction")))
         state = materialize(state.join(excess.select("brand", "excess"), "brand"))
@@ -105,4 +76,4 @@ def _solve_iteratively(cells: DataFrame, brands: DataFrame) -> DataFrame:
         error, earlier_error = total(state, remaining), error
         turn = f"residual / diagonal + {error / earlier_error}D * direction"
         state = state.withColumn("direction", F.expr(turn))
-    raise RuntimeError(f"the brand effects did not settle in {_MAX_ITERATIONS} iterations")
+    return state.select("brand", "effect")

@@ -105,9 +105,7 @@ def test_stations_that_are_all_alike_share_a_segment(spark):
     assert_rows(segments.segment_stations(habits, attempts=1).select("segment"), [(0,), (0,)])
 
 
-@pytest.mark.parametrize("direct_limit", [premiums.DIRECT_SOLVE_BRANDS, 0])
-def test_brand_premiums_equal_a_full_least_squares_fit(awkward_daily, monkeypatch, direct_limit):
-    monkeypatch.setattr(premiums, "DIRECT_SOLVE_BRANDS", direct_limit)
+def test_brand_premiums_equal_a_full_least_squares_fit(awkward_daily):
     rows = awkward_daily.where("brand != '' AND postcode IS NOT NULL").toPandas()
     brands = pd.get_dummies(rows.brand.str.lower())
     levels = pd.get_dummies(rows.groupby(["postcode", "fuel_type", "price_date"]).ngroup())
