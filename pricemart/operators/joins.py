@@ -9,7 +9,7 @@ from pricemart.operators.evaluation import is_small, literal_rows, materialize_i
 
 # Rows of one key that a task should take when each finds a few partners, and when each finds many.
 LOOKUP_ROWS_PER_SALT = 500_000
-FAN_OUT_ROWS_PER_SALT = 500
+FAN_OUT_ROWS_PER_SALT = 200
 
 # Only the busiest keys are split, which bounds what is collected and broadcast. Any other key holds
 # less than one in this many rows and is joined as it is.
@@ -31,7 +31,9 @@ def salted_join(
         raise ValueError(f"a {how} join would keep the repeated rows of the other side")
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     rows_per_salt = FAN_OUT_ROWS_PER_SALT if fans_out else LOOKUP_ROWS_PER_SALT
-    salts = [] if is_small(rows) and is_small(other) else _count_salts(rows, key_hash, rows_per_salt)
+    # Small inputs bound the output of a lookup, but say nothing about that of a join that fans out.
+    harmless = not fans_out and is_small(rows) and is_small(other)
+    salts = [] if harmless else _count_salts(rows, key_hash, rows_per_salt)
     if not salts:
         return rows.join(other, list(keys), how)
 
@@ -50,6 +52,10 @@ def salted_join(
         .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
         .drop("_key_hash", "_salts")
     )
+    if fans_out:
+        # Going by input sizes, Spark would broadcast one side or merge the salts into one task again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = dealt.repartition(tasks, *keys, "_salt").hint("merge")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
