@@ -143,17 +143,23 @@ def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
     """Group stations into markets: chains of stations that are at most ``link_km`` apart.
 
     The graph's nodes are patches so small that all their stations are linked anyway. A patch has a
-    bounded number of neighbours, so the graph stays sparse however crowded a town is.
+    bounded number of neighbours, so the graph stays sparse however crowded a town is. One station
+    stands for each patch first; all of its stations are compared only where that leaves doubt.
     """
     patch_level = geo.level_spanning(geo.chord_km(link_km) / math.sqrt(3)) + 1
     if patch_level > geo.FINEST_LEVEL:
         raise ValueError(f"a link distance of {link_km} km is finer than the grid")
     patch = geo.cell_at(patch_level).alias("node")
     stations = materialize(_on_the_map(directory).withColumns(geo.position()).select("*", patch))
-    spots = number_spots(stations)
-    links = _patch_links(neighbourhoods(spots, link_km), spots.select("spot", patch))
-    placed = join_summary(stations, connected_components(links), ["node"], "left").selectExpr(
-        "station_code", "brand", "coalesce(component, node) AS component"
+    patches = _link_representatives(stations, link_km)
+    roughly = materialize(lookup_join(stations, patches, ["node"]).drop("node"))
+    unsettled = roughly.where("in_doubt")
+    spots = number_spots(unsettled)
+    groups = spots.join(unsettled.select(*_COORDINATES, "group").distinct(), list(_COORDINATES))
+    links = _patch_links(neighbourhoods(spots, link_km), groups.selectExpr("spot", "group AS node"))
+    merged = connected_components(links).withColumnRenamed("node", "group")
+    placed = join_summary(roughly, merged, ["group"], "left").selectExpr(
+        "station_code", "brand", "coalesce(component, group) AS component"
     )
     markets = placed.groupBy("component").agg(
         F.expr("min(station_code) AS market_id"),
@@ -163,6 +169,29 @@ def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
     return join_summary(placed, markets, ["component"]).drop("component", "brand")
 
 
+def _link_representatives(stations: DataFrame, link_km: float) -> DataFrame:
+    """Each patch's ``group`` by the links of one station per patch.
+
+    A patch is at most half a link across, so it can be linked only to those whose station is within
+    two links of its own. It is ``in_doubt`` if one of these ended up in another group.
+    """
+    spot = F.min(F.struct(*_COORDINATES)).alias("spot")
+    chosen = materialize(stations.groupBy("node").agg(spot).select("node", "spot.*"))
+    probes = chosen.toDF("other", "from_latitude", "from_longitude")
+    near = radius_join(probes, chosen, radius_km=2 * link_km + geo.SLACK_KM)
+    near = materialize(near.selectExpr("node", "other", f"distance_km <= {link_km}D AS linked"))
+    components = connected_components(near.where("linked"))
+    groups = materialize(
+        chosen.join(components, "node", "left").selectExpr("node", "coalesce(component, node) AS group")
+    )
+    doubts = (
+        near.join(groups.withColumnRenamed("node", "other"), "other")
+        .groupBy("node")
+        .agg(F.expr("min(group) != max(group) AS in_doubt"))
+    )
+    return groups.join(doubts, "node")
+
+
 def _patch_links(near: Neighbourhoods, patches: DataFrame) -> DataFrame:
     """The pairs of patches, as ``node`` and ``other``, with stations in reach of each other."""
 

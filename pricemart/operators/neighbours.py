@@ -6,10 +6,10 @@ that settles the question, and otherwise split into smaller cells. Single points
 cells that hold few of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions import geo
@@ -39,7 +39,7 @@ def _memberships(points: DataFrame, coarsest: int) -> DataFrame:
     )
 
 
-def _boxes(members: DataFrame, size: str) -> DataFrame:
+def _boxes(members: DataFrame, size: str, *totals: Column, keys: Sequence[str] = ()) -> DataFrame:
     """One row per occupied cell: its ``size``, the box around its points, and whether to split it."""
     corners = [
         F.expr(f"{extreme}({axis}) AS {corner}_{axis}")
@@ -48,29 +48,31 @@ def _boxes(members: DataFrame, size: str) -> DataFrame:
     ]
     splittable = f"level + {_LEVELS_PER_SPLIT} <= {geo.FINEST_LEVEL}"
     return (
-        members.groupBy("cell", "parent", "level")
-        .agg(F.expr(f"{size} AS size"), *corners)
+        members.groupBy(*keys, "cell", "parent", "level")
+        .agg(F.expr(f"{size} AS size"), *corners, *totals)
         .withColumn("crowded", F.expr(f"size > {CROWDED_POINTS} AND {splittable}"))
         .drop("level")
     )
 
 
-def _descend(searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _descend(
+    searches: DataFrame, cells: DataFrame, judge: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
+) -> DataFrame:
     """Refine pairs of a probe and a ``cell`` until none needs splitting.
 
     ``judge`` gets the pairs with their cells' columns, drops the hopeless ones and marks the
-    undecided ones as ``split``.
+    undecided ones as ``split``. Each value of the ``keys`` has cells of its own.
     """
     probe = [column for column in searches.columns if column != "cell"]
-    children = cells.selectExpr("parent AS cell", "cell AS child")
+    children = cells.selectExpr(*keys, "parent AS cell", "cell AS child")
     decided = []
     while True:
-        judged = materialize(judge(lookup_join(searches, cells, ["cell"])))
+        judged = materialize(judge(lookup_join(searches, cells, [*keys, "cell"])))
         decided.append(judged.where("NOT split"))
         undecided = judged.where("split").select(*probe, "cell")
         if undecided.isEmpty():
             return union_all(decided)
-        searches = lookup_join(undecided, children, ["cell"]).selectExpr(*probe, "child AS cell")
+        searches = lookup_join(undecided, children, [*keys, "cell"]).selectExpr(*probe, "child AS cell")
 
 
 def number_spots(points: DataFrame) -> DataFrame:
@@ -123,6 +125,53 @@ def neighbourhoods(spots: DataFrame, radius_km: float) -> Neighbourhoods:
     )
 
 
+class TotalsByArea:
+    """Totals of places over any circle, from totals per grid cell that are computed once.
+
+    ``spots`` has one row per ``latitude``, ``longitude`` and ``keys``. ``totals`` gives its other columns
+    an aggregate that can be applied to its own results, such as ``sum`` or ``min``.
+    """
+
+    def __init__(self, spots: DataFrame, keys: Sequence[str], **totals: Callable[[str], Column]):
+        self._keys, self._names = keys, list(totals)
+        self._totals = [total(name).alias(name) for name, total in totals.items()]
+        self._members = materialize(_memberships(spots.withColumns(geo.position()), coarsest=0))
+        self._cells = materialize(_boxes(self._members, "count(*)", *self._totals, keys=keys))
+
+    def within(self, searches: DataFrame) -> DataFrame:
+        """The totals of each distinct search that reaches anything.
+
+        A search has the keys, ``from_latitude``, ``from_longitude`` and ``radius_km``.
+        """
+        return self.parts(searches).groupBy(*searches.columns).agg(*self._totals)
+
+    def parts(self, searches: DataFrame) -> DataFrame:
+        """What each search adds up: the cells inside its circle whole, and single spots along the edge."""
+        radius = geo.EARTH_RADIUS_KM
+        reach = F.expr(f"2 * {radius}D * sin(least(radius_km / {radius}D, pi()) / 2)")
+        probes = searches.withColumns({**geo.position("from_latitude", "from_longitude"), "reach_km": reach})
+
+        def judge(pairs: DataFrame) -> DataFrame:
+            return (
+                pairs.where(f"{_TO_NEAREST} <= reach_km + {geo.SLACK_KM}D")
+                .withColumn("whole", F.expr(f"{_TO_FARTHEST} < reach_km - {geo.SLACK_KM}D"))
+                .selectExpr(*probes.columns, *self._names, "cell", "whole", "crowded AND NOT whole AS split")
+            )
+
+        found = _descend(cells_in_reach(materialize(_at_own_level(probes))), self._cells, judge, self._keys)
+        on_the_edge = found.where("NOT whole").select(*searches.columns, "cell")
+        distance = geo.haversine_km("from_latitude", "from_longitude", "latitude", "longitude")
+        singles = salted_join(on_the_edge, self._members, [*self._keys, "cell"], fans_out=True)
+        parts = (found.where("whole"), singles.where(distance <= F.col("radius_km")))
+        return union_all([part.select(*searches.columns, *self._names) for part in parts])
+
+
+def _at_own_level(probes: DataFrame) -> DataFrame:
+    """Add the finest ``level`` of the tree whose cells are as wide as a probe's ``reach_km``."""
+    level = geo.level_spanning_column("reach_km")
+    return probes.withColumn("level", level - level % _LEVELS_PER_SPLIT)
+
+
 def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
     """For each point, the ``count`` nearest points of another ``kind``, however far away.
 
@@ -157,8 +206,7 @@ def nearest_of_other_kinds(points: DataFrame, count: int) -> DataFrame:
         lookup_join(_memberships(points, coarsest=0).drop("level", "parent"), cells, ["cell"])
         .groupBy(*points.columns)
         .agg(bound.alias("reach_km"))
-        .withColumn("level", geo.level_spanning_column("reach_km"))
-        .withColumn("level", F.expr(f"level - level % {_LEVELS_PER_SPLIT}"))
+        .transform(_at_own_level)
     )
     found = _descend(cells_in_reach(materialize(probes)), cells, judge)
     candidates = members.selectExpr(
