@@ -1,12 +1,14 @@
 """Strict readers for the feeds' text. Junk becomes null and never raises."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricemart.functions import ColumnOrName
 
 # Spark's own casts also take "NaN", "5d" and hexadecimal, and stall on enormous exponents.
-_NUMBER = r"^\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?)\s*+\z"
+_NUMBER = r"^\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?)\s*+\z"
 
 _FULLY_PADDED = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 # The second branch swallows every other form, which is then rewritten to text that no cast takes.
@@ -18,6 +20,11 @@ def try_decimal(text: ColumnOrName, precision: int = 10, scale: int = 6) -> Colu
     return F.regexp_extract(text, _NUMBER, 1).try_cast(f"decimal({precision},{scale})")
 
 
+def decimal_sql(column: str) -> str:
+    """``try_decimal`` of a column as SQL, for views."""
+    return f"try_cast(regexp_extract(`{column}`, r'{_NUMBER}', 1) AS decimal(10,6))"
+
+
 def try_double(text: ColumnOrName) -> Column:
     """Read a decimal number as a double; null if it is none."""
     return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
@@ -35,11 +42,21 @@ def try_timestamp(column: str) -> Column:
     zone and would move times that fall in a daylight-saving gap. Nearly all times are fully padded, and
     cutting those by position takes less than half as long as rewriting them by pattern.
     """
+    return F.expr(timestamp_sql(column))
+
+
+def timestamp_sql(column: str) -> str:
+    """``try_timestamp`` as SQL, for views."""
     day, month, year, time = (f"substr(`{column}`, {span})" for span in ("1, 2", "4, 2", "7, 4", "11"))
-    by_position = F.expr(f"concat({year}, '-', {month}, '-', {day}, {time})")
-    by_pattern = F.regexp_replace(column, _DAY_FIRST, "$3-$2-$1$4")
-    year_first = F.when(F.rlike(column, F.lit(_FULLY_PADDED)), by_position).otherwise(by_pattern)
-    return year_first.try_cast("timestamp_ntz")
+    by_position = f"concat({year}, '-', {month}, '-', {day}, {time})"
+    by_pattern = f"regexp_replace(`{column}`, r'{_DAY_FIRST}', '$3-$2-$1$4')"
+    return f"try_cast(if(`{column}` RLIKE r'{_FULLY_PADDED}', {by_position}, {by_pattern}) AS timestamp_ntz)"
+
+
+def may_fall_on(column: str, day: date) -> Column:
+    """A cheap test on the text that every time on that day passes. Parquet can skip row groups by it."""
+    plain, padded = (f"{day.day}/{day.month:0{width}}/{day.year:04}" for width in (1, 2))
+    return F.col(column).contains(plain) | F.col(column).contains(padded)
 
 
 def normalize_key(text: ColumnOrName) -> Column:

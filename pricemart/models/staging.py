@@ -4,28 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS
-from pricemart.functions.parsing import try_cents, try_decimal, try_timestamp
+from pricemart.functions.parsing import decimal_sql, timestamp_sql, try_cents
 from pricemart.operators.evaluation import computed_once
 
 IS_VALID = "price > 0 AND last_updated IS NOT NULL"
 
+# The staged columns are SQL, so that DataFrames and the catalog's views share one definition.
+STATION_COLUMNS = (
+    "trim(stationid) AS station_id",
+    "trim(code) AS station_code",
+    "trim(brand) AS brand",
+    "trim(brandid) AS brand_id",
+    "trim(name) AS station_name",
+    "trim(address) AS address",
+    f"{decimal_sql('latitude')} AS latitude",
+    f"{decimal_sql('longitude')} AS longitude",
+    "loaded_at",
+)
+PRICE_COLUMNS = (
+    "trim(stationcode) AS station_code",
+    "trim(fueltype) AS fuel_type",
+    "price",
+    f"{timestamp_sql('lastupdated')} AS last_updated",
+    "loaded_at",
+)
+
 
 def stage_stations(raw: DataFrame) -> DataFrame:
     """Trim and rename the station list's text and read its coordinates. No row is dropped.
 
     Only outer spaces go: case and leading zeros tell codes apart.
     """
-    return raw.select(
-        F.trim("stationid").alias("station_id"),
-        F.trim("code").alias("station_code"),
-        F.trim("brand").alias("brand"),
-        F.trim("brandid").alias("brand_id"),
-        F.trim("name").alias("station_name"),
-        F.trim("address").alias("address"),
-        try_decimal("latitude").alias("latitude"),
-        try_decimal("longitude").alias("longitude"),
-        "loaded_at",
-    )
+    return raw.selectExpr(*STATION_COLUMNS)
 
 
 def stage_prices(raw: DataFrame, *keep: str) -> DataFrame:
@@ -33,14 +43,7 @@ def stage_prices(raw: DataFrame, *keep: str) -> DataFrame:
 
     The raw columns named in ``keep`` come first in the result.
     """
-    return raw.select(
-        *keep,
-        F.trim("stationcode").alias("station_code"),
-        F.trim("fueltype").alias("fuel_type"),
-        "price",
-        try_timestamp("lastupdated").alias("last_updated"),
-        "loaded_at",
-    )
+    return raw.selectExpr(*keep, *PRICE_COLUMNS)
 
 
 def as_raw_prices(records: DataFrame) -> DataFrame:

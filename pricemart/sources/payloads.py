@@ -59,10 +59,11 @@ def read_payload_files(spark: SparkSession, folder: str, endpoint: str) -> DataF
 
 
 def _is_complete_json() -> Column:
-    # Spark stops reading after the first value. Only if the body is exactly one value does it get
-    # to a field placed after it.
+    # Spark stops reading after the first value. Only a body that is exactly one value both lets it get
+    # to a field placed after it and makes an array of one element.
     wrapped = F.expr("""concat('{"body":', body, ',"complete":true}')""")
-    return F.from_json(wrapped, "complete boolean", _STRICT)["complete"].isNotNull()
+    alone = F.expr("json_array_length(concat('[', body, ']')) = 1")
+    return F.from_json(wrapped, "complete boolean", _STRICT)["complete"].isNotNull() & alone
 
 
 def _elements(listing: Listing) -> Column:
@@ -75,10 +76,12 @@ def _elements(listing: Listing) -> Column:
             value = value[name]
         return value
 
+    def fields_of(element: Column) -> Column:
+        no_fields = F.when(element.isNotNull(), F.from_json(F.lit("{}"), listing.element_schema))
+        return F.coalesce(F.from_json(element, listing.element_schema, _STRICT), no_fields)
+
     # One element that is no object voids the typed array; such arrays are read one by one.
-    one_by_one = F.transform(
-        array_of("string"), lambda element: F.from_json(element, listing.element_schema, _STRICT)
-    )
+    one_by_one = F.transform(array_of("string"), fields_of)
     typed = array_of(f"struct<{listing.element_schema}>")
     return F.when(_is_complete_json(), F.coalesce(typed, one_by_one, F.array()))
 
