@@ -1,16 +1,16 @@
 """What the feeds lose, delay or get wrong, and what to repair."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.addresses import postcode
-from pricemart.functions.dates import LOOKBACK_DAYS, epoch_seconds
+from pricemart.functions.dates import LOOKBACK_DAYS, epoch_seconds, wall_clock
 from pricemart.functions.geo import on_the_map
 from pricemart.functions.parsing import loose_code, normalize_key, try_decimal
 from pricemart.models.prices import SERIES, daily_winners
-from pricemart.models.staging import IS_VALID, coded_prices, stage_prices
+from pricemart.models.staging import IS_VALID, coded_prices, stage_prices, valid_prices
 from pricemart.models.stations import listed_codes
 from pricemart.operators.evaluation import materialize
 from pricemart.operators.joins import join_summary, lookup_join
@@ -22,12 +22,17 @@ def rejected_prices(raw: DataFrame, stations: DataFrame) -> DataFrame:
         CASE WHEN price IS NULL THEN 'missing_price'
              WHEN price <= 0 THEN 'non_positive_price'
              WHEN last_updated IS NULL THEN 'bad_timestamp'
-             WHEN listed IS NULL THEN 'unknown_station'
         END AS reason"""
-    staged = stage_prices(raw, "stationcode", "fueltype", "lastupdated")
-    listed = listed_codes(stations).withColumn("listed", F.lit(True))
-    judged = lookup_join(staged, listed, ["station_code"], "left").selectExpr(*raw.columns, reason)
-    return judged.where("reason IS NOT NULL")
+    as_sent = ("stationcode", "fueltype", "lastupdated")
+    invalid = stage_prices(raw, *as_sent).selectExpr(*raw.columns, reason).where("reason IS NOT NULL")
+
+    # The unknown codes are few even when the listed ones are many, so the feed is matched with those.
+    coded = raw.selectExpr("*", "struct(trim(stationcode) AS station_code) AS code")
+    listed = listed_codes(stations).selectExpr("struct(station_code) AS code", "true AS listed")
+    in_use = coded.select("code").distinct().join(listed, "code", "left")
+    unknown = materialize(in_use.where("listed IS NULL"))
+    orphans = valid_prices(stage_prices(lookup_join(coded, unknown, ["code"]), *as_sent))
+    return invalid.union(orphans.selectExpr(*raw.columns, "'unknown_station'"))
 
 
 def load_reconciliation(prices: DataFrame, stations: DataFrame) -> DataFrame:
@@ -55,17 +60,26 @@ def load_reconciliation(prices: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def load_volume_alerts(raw: DataFrame, weeks: int = 4) -> DataFrame:
-    """Every hour from the first load to the last, with its rows against the usual number.
+def load_volume_alerts(raw: DataFrame, as_of: datetime | None = None, weeks: int = 4) -> DataFrame:
+    """Every hour from the first load to ``as_of`` or the last load, with its rows against the usual number.
 
     Usual is the mean of the same hour of the week over the ``weeks`` before. An hour is ``missing``
-    without rows, ``low`` below half and ``high`` above twice the usual number, and else ``normal``.
-    Everything after the first count has one row per hour, however large the feed is.
+    without rows, has ``no_history`` in the first week, is ``low`` below half and ``high`` above twice
+    the usual number, and else ``normal``. After the first count there is one row per hour.
     """
-    counts = materialize(
-        raw.groupBy(F.floor(epoch_seconds("loaded_at") / 3600).alias("hour")).agg(F.expr("count(*) AS rows"))
+    loads = raw.selectExpr("loaded_at", "1 AS rows")
+    if as_of:
+        now = raw.sparkSession.range(1).select(wall_clock(as_of), F.lit(0))
+        loads = loads.where(F.col("loaded_at") <= wall_clock(as_of)).union(now)
+    hour = F.floor(epoch_seconds("loaded_at") / 3600).alias("hour")
+    counts = materialize(loads.groupBy(hour).agg(F.expr("sum(rows) AS rows")))
+    # Weeks are listed first, so that a stray load centuries away does not make one enormous array.
+    hours = (
+        counts.agg(F.expr("min(hour) AS first"), F.expr("max(hour) AS last"))
+        .selectExpr("explode(sequence(first, last, 7 * 24)) AS week", "last")
+        .repartition(raw.sparkSession.sparkContext.defaultParallelism, "week")
+        .selectExpr("explode(sequence(week, least(week + 7 * 24 - 1, last))) AS hour")
     )
-    hours = counts.agg(F.expr("sequence(min(hour), max(hour)) AS hours")).selectExpr("explode(hours) AS hour")
     same_hour_before = Window.partitionBy(F.pmod("hour", 7 * 24)).orderBy("hour").rowsBetween(-weeks, -1)
     return (
         hours.join(counts, "hour", "left")
@@ -76,6 +90,7 @@ def load_volume_alerts(raw: DataFrame, weeks: int = 4) -> DataFrame:
             "loaded_rows",
             "usual_rows",
             """CASE WHEN loaded_rows = 0 THEN 'missing'
+                    WHEN usual_rows IS NULL THEN 'no_history'
                     WHEN loaded_rows < usual_rows / 2 THEN 'low'
                     WHEN loaded_rows > usual_rows * 2 THEN 'high'
                     ELSE 'normal' END AS status""",

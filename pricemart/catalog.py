@@ -8,20 +8,24 @@ from pricemart.plans import (
     analysis,
     build,
     extract,
+    handover,
     incremental,
     learning,
     load,
     lookups,
     marts,
+    publishing,
     quality,
+    revisions,
     stored,
 )
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors, requests
 
-_BATCH = (extract, load, marts, build, incremental, stored, quality, lookups, analysis, learning)
+_WRITING = (extract, handover, load, marts, build, incremental, revisions, publishing)
+_READING = (stored, quality, lookups, analysis, learning)
 _STREAMING = (live_marts, monitors, requests)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__
+    name: getattr(module, name) for module in (*_WRITING, *_READING, *_STREAMING) for name in module.__all__
 }

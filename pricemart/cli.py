@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from pricemart.catalog import JOBS
+from pricemart.plans.revisions import REPORTS
 from pricemart.session import build_session
 from pricemart.streaming.runner import Pace
 
@@ -25,6 +26,9 @@ _OPTIONS = {
     "snapshot_time": {"type": datetime.fromisoformat, "help": "default: when the list was loaded"},
     "lookback_days": {"type": int, "help": "days for which late prices are still merged"},
     "full_refresh": {"action": "store_true", "help": "rebuild the fact instead of merging into it"},
+    "despite_faults": {"action": "store_true", "help": "load the lookups even if their checks fail"},
+    "as_of": {"type": datetime.fromisoformat, "help": "default: the time of the newest price load"},
+    "report": {"choices": REPORTS, "help": "the report to rebuild"},
     "statement": {"help": "a Spark SQL query"},
     "consumer": {"help": "whose cursor to use"},
     "test_days": {"type": int, "help": "days held out of training and predicted"},

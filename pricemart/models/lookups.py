@@ -6,14 +6,17 @@ question is answered once and the answer is then handed to all who asked it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.functions.dates import wall_clock
+from pricemart.functions.geo import haversine_km
 from pricemart.functions.parsing import try_double
 from pricemart.models.prices import RECENCY, SERIES
 from pricemart.models.staging import coded_prices
 from pricemart.operators.evaluation import materialize, materialize_if_large
 from pricemart.operators.joins import join_summary, lookup_join, salted_join
+from pricemart.operators.neighbours import TotalsByArea
 from pricemart.operators.ranking import greatest_per_key, number_rows
 from pricemart.operators.series import with_running_max
 from pricemart.operators.spatial import radius_join
@@ -37,10 +40,12 @@ def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFram
     """
     asked = requests.selectExpr("request_id", "trim(stationcode) AS station_code", "requested_at AS moment")
     # Loads after a station's last request can't matter, and those before its first all count alike.
-    periods = asked.groupBy("station_code").agg(F.expr("min(moment) AS first"), F.expr("max(moment) AS last"))
-    relevant = join_summary(prices, periods, ["station_code"]).where("loaded_at <= last")
-    timed = coded_prices(relevant).withColumn("moment", F.greatest("loaded_at", "first"))
-    loads = materialize(greatest_per_key(timed, [*SERIES, "moment"], RECENCY))
+    # That is applied to all requests together first, so the feed is reduced before it is joined.
+    bounds = [F.expr("min(moment) AS first"), F.expr("max(moment) AS last")]
+    first, last = map(wall_clock, asked.agg(*bounds).first())
+    reduced = _loads_between(coded_prices(prices), first, last)
+    per_station = reduced.join(asked.groupBy("station_code").agg(*bounds), "station_code")
+    loads = materialize(_loads_between(per_station, F.col("first"), F.col("last")))
     moments = asked.select("station_code", "moment").distinct()
     questions = lookup_join(moments, loads.select(*SERIES).distinct(), ["station_code"])
     quotes = loads.select(*SERIES, "moment", F.struct(*RECENCY).alias("loaded"))
@@ -53,6 +58,12 @@ def prices_for_station_as_of(requests: DataFrame, prices: DataFrame) -> DataFram
     return salted_join(asked, answers, ["station_code", "moment"]).select(*_STATION_ANSWER)
 
 
+def _loads_between(prices: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The best price of each station, fuel and load up to ``last``; earlier loads count as at ``first``."""
+    timed = prices.where(F.col("loaded_at") <= last).withColumn("moment", F.greatest("loaded_at", first))
+    return greatest_per_key(timed, [*SERIES, "moment"], RECENCY)
+
+
 def read_nearby_requests(requests: DataFrame) -> DataFrame:
     """Add the typed search to each request, and its ``problem`` if it cannot be answered."""
     problem = """
@@ -91,21 +102,23 @@ def prices_nearby(requests: DataFrame, offers: DataFrame) -> DataFrame:
     return _hand_out(asked, question, matches, "if(by_distance, distance_km, double(price))", shown)
 
 
-def cheapest_nearby(requests: DataFrame, offers: DataFrame) -> DataFrame:
+def index_offers(offers: DataFrame) -> TotalsByArea:
+    """The number of sellers of each fuel and the cheapest of them, by area."""
+    offer = F.struct("price", "station_code", "latitude", "longitude")
+    spots = (
+        offers.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+        .groupBy("latitude", "longitude", "fuel_type")
+        .agg(F.expr("count(*) AS matches"), F.min(offer).alias("cheapest"))
+    )
+    return TotalsByArea(spots, ["fuel_type"], matches=F.sum, cheapest=F.min)
+
+
+def cheapest_nearby(requests: DataFrame, offers: TotalsByArea) -> DataFrame:
     """One row per nearby request: a ``status``, the number of matches and the cheapest of them."""
     asked = read_nearby_requests(requests).select("request_id", "problem", *_SEARCH)
     searches = asked.where("problem IS NULL").select(*_SEARCH).distinct()
-    spots = offers.groupBy("latitude", "longitude", "fuel_type").agg(
-        F.expr("count(*) AS sellers"), F.expr("min(struct(price, station_code)) AS best")
-    )
-    answers = (
-        radius_join(searches, spots, ["fuel_type"])
-        .groupBy(*_SEARCH)
-        .agg(
-            F.expr("sum(sellers) AS matches"),
-            F.expr("min(struct(best.price, best.station_code, distance_km)) AS cheapest"),
-        )
-    )
+    distance = haversine_km("from_latitude", "from_longitude", "cheapest.latitude", "cheapest.longitude")
+    answers = offers.within(searches).withColumn("distance_km", distance)
     return salted_join(asked, answers, _SEARCH, "left").selectExpr(
         "request_id",
         """CASE WHEN problem IS NOT NULL THEN 'invalid'
@@ -114,7 +127,7 @@ def cheapest_nearby(requests: DataFrame, offers: DataFrame) -> DataFrame:
         "coalesce(matches, 0) AS match_count",
         "cheapest.station_code",
         "cheapest.price",
-        "cheapest.distance_km",
+        "distance_km",
     )
 
 

@@ -1,11 +1,13 @@
 """The relations that jobs start from, wired to the raw feeds."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricemart.functions.parsing import may_fall_on
 from pricemart.models import prices, staging, star, stations
-from pricemart.operators.evaluation import materialize
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.warehouse import Warehouse
 
@@ -46,8 +48,18 @@ class Mart:
 
     @cached_property
     def history(self) -> DataFrame:
-        """The type-2 station history over all loads."""
-        return self._stored("silver", "station_snapshot") or stations.station_history(self.station_loads)
+        """The type-2 station history over all loads.
+
+        A stored history may have begun after the first load, or missed some, so it never stands in for
+        loads that are at hand. It adds the versions from before and after them.
+        """
+        stored = self._stored("silver", "station_snapshot")
+        if not stored:
+            return stations.station_history(self.station_loads)
+        if not self.feeds.has("station_loads"):
+            return stored
+        known = stored.withColumnRenamed("valid_from", "loaded_at")
+        return stations.station_history(self.station_loads.unionByName(known, allowMissingColumns=True))
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -92,10 +104,21 @@ class Mart:
         return self._stored("gold", "fct_fuel_price") or star.fct_fuel_price(self.daily)
 
     @cached_property
-    def reusable_fact(self) -> DataFrame:
-        """The fact for jobs that read it several times. Its source columns are computed now, once."""
-        narrow = self.daily.select(*prices.DAILY_GRAIN, "price_per_litre_aud")
-        return star.fct_fuel_price(materialize(narrow))
+    def traced_fact(self) -> DataFrame:
+        """The fact from the raw feed with the origin of every price, as it is stored."""
+        return star.fact_of_winners(prices.daily_winners(self.prices), stations.listed_codes(self.stations))
+
+    @cached_property
+    def latest_fact(self) -> DataFrame:
+        """The fact rows of the newest date. Of the raw feed, only that day's prices are shuffled."""
+        if stored := self._stored("gold", "fct_fuel_price"):
+            return star.on_latest_date(stored)
+        codes, day = stations.listed_codes(self.stations), F.to_date("last_updated")
+        last_days = staging.valid_prices(self.prices).groupBy("station_code").agg(F.max(day).alias("day"))
+        latest = last_days.join(codes, "station_code").agg(F.max("day")).first()[0] or date.max
+        likely = staging.stage_prices(self.feeds.read("prices_raw").where(may_fall_on("lastupdated", latest)))
+        winners = prices.daily_winners(likely.where(f"to_date(last_updated) = DATE'{latest}'"))
+        return star.fact_of_winners(winners, codes).drop(prices.ORIGIN)
 
     @cached_property
     def dim_fuel_type(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pricemart.operators.ranking import greatest_per_key
 SERIES = ("station_code", "fuel_type")
 DAILY_GRAIN = (*SERIES, "price_date")
 RECENCY = ("last_updated", "loaded_at", "price")
+ORIGIN = "_origin"
 
 
 def price_observations(prices: DataFrame) -> DataFrame:
@@ -54,14 +55,24 @@ def in_dollars(winners: DataFrame) -> DataFrame:
     return winners.withColumn("price_per_litre_aud", cents_to_dollars(F.col("price")))
 
 
+def with_origin(winners: DataFrame) -> DataFrame:
+    """Add the ``ORIGIN``: what a stored price needs to stand against one that arrives later."""
+    return winners.withColumn(ORIGIN, F.struct(*RECENCY, "fuel_type"))
+
+
 def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """The last valid price of every listed station, fuel and day. Nothing is carried forward.
 
     The feed is reduced before it meets the station list, so a station that floods it weighs no more
     in the join than any other, and station text never passes through the large shuffle.
     """
+    return traced_daily_prices(prices, stations).drop(ORIGIN)
+
+
+def traced_daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
+    """``daily_prices`` with their ``ORIGIN``, as they are stored."""
     return (
-        in_dollars(daily_winners(prices))
+        with_origin(in_dollars(daily_winners(prices)))
         .join(listed_stations(stations), "station_code")
         .select(
             *SERIES,
@@ -74,5 +85,6 @@ def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
             "latitude",
             "longitude",
             "price_date",
+            ORIGIN,
         )
     )

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import year_month
 from pricemart.functions.money import percent_change, price_change, price_range, rounded_avg
-from pricemart.models.star import on_known_dates, on_latest_date, weighted_avg_price, weighted_star, with_fuel
+from pricemart.models.star import (
+    on_known_dates,
+    on_latest_date,
+    weighted_avg_price,
+    weighted_star,
+    with_fuel,
+    with_station_rows,
+)
 from pricemart.operators.ranking import lowest_with_ties
 
 
@@ -77,8 +84,7 @@ def cheapest_station(
         .join(stations.select("station_key").distinct(), "station_key")
         .select("fueltype_name", "station_key", "price_per_litre_aud")
     )
-    return (
-        lowest_with_ties(offers, ["fueltype_name"], "price_per_litre_aud")
-        .join(stations, "station_key")
-        .select("fueltype_name", "station_name", "brand", "address", "price_per_litre_aud")
+    cheapest = lowest_with_ties(offers, ["fueltype_name"], "price_per_litre_aud")
+    return with_station_rows(cheapest, stations).select(
+        "fueltype_name", "station_name", "brand", "address", "price_per_litre_aud"
     )

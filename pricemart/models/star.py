@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import calendar_parts
 from pricemart.functions.keys import date_key, surrogate_key
 from pricemart.functions.money import exact_mean
+from pricemart.models.prices import ORIGIN, daily_winners, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
 from pricemart.operators.joins import lookup_join, salted_join
 
@@ -33,7 +34,7 @@ def dim_station(stations: DataFrame, entities: DataFrame) -> DataFrame:
     Nothing is deduplicated: a repeated code shows here, where the uniqueness check reports it.
     """
     listed, legal = stations.select("station_code", *ATTRIBUTES), entities.drop("station_name", "brand")
-    matched = salted_join(listed, legal, ["station_code"], "left")
+    matched = salted_join(listed, legal, ["station_code"], "left", fans_out=True)
     return matched.select(surrogate_key("station_code").alias("station_key"), "*")
 
 
@@ -56,7 +57,8 @@ def station_weights(stations: DataFrame, entities: DataFrame) -> DataFrame:
 def fct_fuel_price(daily: DataFrame) -> DataFrame:
     """The fact: one row per daily price, with keys computed from its codes and date.
 
-    Unmapped fuels stay in it, where the relationship check finds them.
+    Unmapped fuels stay in it, where the relationship check finds them. Prices that come with their
+    origin keep it.
     """
     return daily.select(
         surrogate_key("station_code", "fuel_type", "price_date").alias("price_key"),
@@ -66,9 +68,26 @@ def fct_fuel_price(daily: DataFrame) -> DataFrame:
         surrogate_key("fuel_type").alias("fueltype_key"),
         "price_date",
         "price_per_litre_aud",
+        *{ORIGIN}.intersection(daily.columns),
     )
 
 
+def fact_of_winners(winners: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Daily winners as fact rows with their origin; with station ``codes``, only theirs."""
+    listed = winners if codes is None else winners.join(codes, "station_code")
+    return fct_fuel_price(with_origin(in_dollars(listed)))
+
+
+def newest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Merge fact rows by their origins: none is lost, and an older price never replaces a newer one."""
+    return fact_of_winners(daily_winners(stored.unionByName(arrived).select("station_code", f"{ORIGIN}.*")))
+
+
+def with_station_rows(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Pair facts with all rows of their station. It is the dimension that a repeated code swells."""
+    return salted_join(stations.drop("station_code"), facts, ["station_key"], fans_out=True)
+
+
 def on_known_dates(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     """The fact rows whose date is in the date dimension.
 
@@ -93,8 +112,7 @@ def price_star_table(
 ) -> DataFrame:
     """The fact joined to all dimensions: a row per fact row and matching station row."""
     return (
-        with_fuel(on_known_dates(fact, dates), fuels)
-        .join(stations.drop("station_code"), "station_key")
+        with_station_rows(with_fuel(on_known_dates(fact, dates), fuels), stations)
         .withColumns(calendar_parts("price_date"))
         .select(
             "price_key",

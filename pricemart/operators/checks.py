@@ -73,39 +73,45 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return join_summary(child, missing, [column], "left_semi")
 
 
+def _sighting(check: Check, in_parent: bool) -> tuple[str, str]:
+    """SQL for which rows matter to a check, and for what is counted of them."""
+    column, labels = check.column_name, ", ".join(f"'{getattr(check, part)}'" for part in _IDENTITY)
+    if check.check_type == NOT_NULL:
+        return f"{column} IS NULL", f"{labels}, '', false"
+    return f"{column} IS NOT NULL", f"{labels}, string({column}), {in_parent}"
+
+
 def count_failures(
     spark: SparkSession, relations: Mapping[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:
     """Run all checks in one query: a row per check with its ``failures`` and ``status``.
 
-    A relation's not-null checks share a scan. Uniqueness counts repeated values; the other checks
-    count rows.
+    All checks of a relation share one scan of it, and all relations share one count of values, in which
+    a parent's keys meet those of its children. Uniqueness counts repeated values; the others count rows.
     """
-    required = defaultdict(list)
-    findings = []
+    by_relation = defaultdict(list)
     for check in checks:
-        rows, column = relations[check.relation_name], check.column_name
-        labels = [f"'{getattr(check, part)}' AS {part}" for part in _IDENTITY]
-        if check.check_type == NOT_NULL:
-            required[check.relation_name].append(column)
-        elif check.check_type == UNIQUE:
-            findings.append(repeated_values(rows, column).selectExpr(*labels, "1L AS failures"))
-        else:
-            missing = missing_keys(rows, column, relations[check.parent])
-            findings.append(missing.selectExpr(*labels, "occurrences AS failures"))
-    findings += [
-        null_cells(relations[name], columns).selectExpr(
-            f"'{name}' AS relation_name", "column_name", f"'{NOT_NULL}' AS check_type", "1L AS failures"
-        )
-        for name, columns in required.items()
+        by_relation[check.relation_name].append(_sighting(check, in_parent=False))
+        if check.parent:
+            by_relation[check.parent].append(_sighting(check, in_parent=True))
+    sightings = [
+        relations[name]
+        .where(" OR ".join(condition for condition, _ in wanted))
+        .selectExpr(f"stack({len(wanted)}, {', '.join(', '.join(row) for row in wanted)})")
+        .toDF("wanted", *_IDENTITY, "value", "in_parent")
+        .where("wanted")
+        for name, wanted in by_relation.items()
     ]
+    failures = f"""CASE WHEN check_type = '{UNIQUE}' THEN bigint(count(*) > 1)
+                        WHEN bool_or(in_parent) THEN 0 ELSE count(*) END AS failures"""
+    findings = [union_all(sightings).groupBy(*_IDENTITY, "value").agg(F.expr(failures))] if checks else []
     declared = literal_rows(
         spark,
         [{**vars(check), "failures": 0} for check in checks],
         "relation_name string, column_name string, check_type string, failures bigint",
     )
     return (
-        union_all([declared, *findings])
+        union_all([declared, *(found.drop("value") for found in findings)])
         .groupBy(*_IDENTITY)
         .agg(F.expr("sum(failures) AS failures"))
         .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))

@@ -25,7 +25,7 @@ def merge_partitions(
         if not table.exists():
             table.replace(rows, batch_id)
         elif touched:
-            table.replace_partitions(combine(table.read(touched), rows), batch_id)
+            table.replace_partitions(combine(table.read(touched, bookkeeping=True), rows), batch_id)
     return touched
 
 

@@ -4,11 +4,13 @@ Given the ``warehouse_dir`` of a build, they start from its stored tables instea
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemart.analytics import competition, intraday, market, network, sketches, trends
 from pricemart.functions.dates import lookback_start
 from pricemart.models import staging
 from pricemart.models.mart import Mart
+from pricemart.models.prices import current_prices
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.warehouse import Warehouse
 
@@ -112,9 +114,14 @@ def cheapest_by_postcode(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def cheapest_plausible_offers(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
-    """Find where each fuel is really cheapest now, leaving out stale and mistyped prices."""
+    """Find where each fuel is really cheapest now, leaving out stale and mistyped prices.
+
+    A fuel code in lower case is a slip for the same fuel, and takes its turn as the current price.
+    """
     mart = Mart.over(spark, data_dir)
-    return market.cheapest_plausible_offers(mart.offers, lookback_start(mart.feeds.today(), max_age_days))
+    current = current_prices(mart.prices.withColumn("fuel_type", F.upper("fuel_type")))
+    offers = current.join(mart.directory, "station_code")
+    return market.cheapest_plausible_offers(offers, lookback_start(mart.feeds.today(), max_age_days))
 
 
 def price_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pricemart.operators.evaluation import concurrently, literal_rows, materiali
 from pricemart.operators.merge import not_yet_loaded
 from pricemart.plans.extract import decoded_prices, decoded_station_lists
 from pricemart.plans.incremental import extend_history, merge_fact
-from pricemart.plans.load import checked_lookups, load_extracts
+from pricemart.plans.load import checked_lookups, load_extracts, lookup_files
 from pricemart.sources import payloads
 from pricemart.sources.csv_files import read_extract_files
 from pricemart.sources.feeds import Feeds
@@ -64,7 +64,7 @@ STAGES = (
         Relation("bronze", "stage_prices", staging.stage_prices, ("prices_raw",), "view"),
     ),
     (
-        Relation("silver", "daily_prices", prices.daily_prices, ("stage_prices", "stage_stations")),
+        Relation("silver", "daily_prices", prices.traced_daily_prices, ("stage_prices", "stage_stations")),
         Relation("silver", "station_entity", stations.station_entity, ("stage_stations", "brand_entities")),
         Relation("silver", "station_snapshot", stations.as_one_load, ("stage_stations",), "history"),
         Relation("gold", "dim_fuel_type", star.dim_fuel_type, ("fuel_types",)),
@@ -81,6 +81,7 @@ STAGES = (
         Relation("gold", "cheapest_station", reports.cheapest_station, _WHOLE_STAR),
     ),
 )
+RELATIONS = {relation.name: relation for stage in STAGES for relation in stage}
 
 
 def _gate_status(relation: Relation, failed_checks: int | None) -> str:
@@ -114,7 +115,7 @@ class Build:
         results = self.warehouse.publish("audit", "check_results", self._check(self.stored))
         layers = literal_rows(
             self.feeds.spark,
-            [{"relation_name": one.name, "layer": one.layer} for stage in STAGES for one in stage],
+            [{"relation_name": one.name, "layer": one.layer} for one in RELATIONS.values()],
             "relation_name string, layer string",
         )
         return layers.join(self._tally(self.stored, results), "relation_name")
@@ -148,8 +149,15 @@ class Build:
         rows = concurrently(self.feeds.spark, *(partial(self._store, one) for one in relations))
         self.stored.update(zip((relation.name for relation in relations), rows))
 
+    def _raw(self, name: str) -> DataFrame:
+        """A raw table. The warehouse keeps the station list, so its dimensions can be rebuilt later."""
+        rows, kept = self.feeds.read_spread(name), self.warehouse.table("bronze", name)
+        if name != "stations_raw" or (kept.exists() and rows.sameSemantics(kept.read())):
+            return rows
+        return kept.replace(rows).read()
+
     def _store(self, relation: Relation) -> DataFrame:
-        read = self.feeds.read_spread if relation.layer == "bronze" else self.stored.get
+        read = self._raw if relation.layer == "bronze" else self.stored.get
         rows = relation.derive(*map(read, relation.inputs))
         match relation.kept_as:
             case "view":
@@ -161,7 +169,8 @@ class Build:
                 fact = self.warehouse.fact
                 return merge_fact(fact, rows, run_date, self.lookback_days, self.full_refresh).read()
             case _:
-                return self.warehouse.publish(relation.layer, relation.name, rows)
+                table = self.warehouse.table(relation.layer, relation.name)
+                return table.replace(rows).read(bookkeeping=True)
 
     def _check(self, names: Collection[str]) -> DataFrame:
         return count_failures(self.feeds.spark, self.stored, checks_on(names, available=self.stored))
@@ -260,8 +269,8 @@ def build_from_csv_files(
     ``prices.csv`` and ``stations.csv`` may lie in sub-folders, one per delivery.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    paths = {name: f"{csv_dir}/{name}.csv" for name in ("fuel_types", "brand_entities")}
-    raw = checked_lookups(paths, warehouse) | load_extracts(read_extract_files(spark, csv_dir), warehouse)
+    raw = checked_lookups(lookup_files(csv_dir), warehouse)
+    raw |= load_extracts(read_extract_files(spark, csv_dir), warehouse)
     return Build(Feeds(spark, csv_dir, raw), warehouse, run_date, lookback_days, full_refresh).run()
 
 

@@ -1,4 +1,7 @@
-"""From landed responses to archives and flat extracts. A failed response never stops a run."""
+"""From landed responses to archives and flat extracts. A failed response never stops a run.
+
+Every output has a fixed path in the output folder, such as ``prices.csv`` or ``archive/prices.jsonl``.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,9 +13,9 @@ from pricemart.models import lookups
 from pricemart.models.mart import Mart
 from pricemart.operators.evaluation import concurrently, materialize, union_all
 from pricemart.sources import payloads
+from pricemart.sources.exports import Export
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.schemas import PRICE_FIELDS, STATION_FIELDS
-from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
 
 __all__ = [
@@ -49,12 +52,12 @@ def decoded_prices(feeds: Feeds, *endpoints: str) -> DataFrame:
     return payloads.decode(landed, payloads.PRICES)
 
 
-def _output(output: Warehouse, name: str) -> Table:
-    return output.table(None, name, _FORMATS[name])
+def _output(output: Warehouse, name: str) -> Export:
+    return Export(output.spark, output.root, name, _FORMATS[name])
 
 
 def _archive(output: Warehouse, name: str, decoded: DataFrame) -> None:
-    output.table("archive", name, "text").replace(payloads.archive_lines(decoded))
+    Export(output.spark, f"{output.root}/archive", name, "text").replace(payloads.archive_lines(decoded))
 
 
 def _extract_stations(feeds: Feeds, output: Warehouse) -> DataFrame:
@@ -122,10 +125,8 @@ def _count_records(output: Warehouse, *names: str) -> DataFrame:
     return union_all(
         [
             _output(output, name)
-            .read()
-            .selectExpr(
-                f"'{name}' AS output_name", f"'{_FORMATS[name]}' AS file_format", "count(*) AS row_count"
-            )
+            .counted()
+            .selectExpr(f"'{name}' AS output_name", f"'{_FORMATS[name]}' AS file_format", "row_count")
             for name in names
         ]
     )

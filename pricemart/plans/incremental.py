@@ -1,18 +1,19 @@
 """Upkeep of what accumulates from run to run: the price fact, the station history and cursors."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS, lookback_start, wall_clock
 from pricemart.models import staging, star
 from pricemart.models.mart import Mart
-from pricemart.models.prices import daily_prices
-from pricemart.models.stations import station_history, versions_touched
-from pricemart.operators.evaluation import materialize
+from pricemart.models.prices import ORIGIN, daily_winners
+from pricemart.models.stations import listed_codes, station_history, versions_touched
+from pricemart.operators.evaluation import concurrently, materialize
 from pricemart.operators.joins import lookup_join
-from pricemart.operators.merge import upsert
+from pricemart.operators.merge import merge_partitions, upsert
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
@@ -57,28 +58,70 @@ def refresh_effects(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def restatement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per date on which two sets of fact rows differ, how many rows were added and repriced.
+def restatement_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per date on which arriving fact rows would change the stored ones, how many they add and reprice.
 
-    A null and an empty fuel code share a key, so a key's prices are compared as a multiset.
+    Both come with their origins, whose fuel codes tell null from empty, as the fact's key does not.
     """
-    cell = ["price_date", "price_key", "price_per_litre_aud"]
-    both = before.selectExpr(*cell, "1 AS old", "0 AS new").union(after.selectExpr(*cell, "0", "1"))
-    counts = [F.expr("sum(old) AS old"), F.expr("sum(new) AS new")]
+
+    def keyed(fact: DataFrame, name: str) -> DataFrame:
+        series = f"struct(station_code, {ORIGIN}.fuel_type) AS series"
+        return fact.selectExpr("price_date", series, f"struct({ORIGIN}, price_per_litre_aud) AS {name}")
+
+    repriced = f"new.{ORIGIN} > old.{ORIGIN} AND new.price_per_litre_aud != old.price_per_litre_aud"
     return (
-        both.groupBy(*cell)
-        .agg(*counts)
-        .groupBy("price_date", "price_key")
-        .agg(*counts, F.expr("sum(least(old, new)) AS same"))
+        keyed(arrived, "new")
+        .join(keyed(stored, "old"), ["price_date", "series"], "left")
         .groupBy("price_date")
-        .agg(
-            F.expr("sum(greatest(new - old, 0)) AS rows_added"),
-            F.expr("sum(least(old, new) - same) AS rows_repriced"),
-        )
+        .agg(F.expr("count_if(old IS NULL) AS rows_added"), F.expr(f"count_if({repriced}) AS rows_repriced"))
         .where("rows_added + rows_repriced > 0")
     )
 
 
+def advance_fact(
+    mart: Mart,
+    warehouse: Warehouse,
+    run_date: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    full_refresh: bool = False,
+) -> Table:
+    """``merge_fact`` for a feed, at the cost of its new loads instead of its whole history.
+
+    Each run keeps the winners of the dates that are still open, future ones and unlisted stations
+    included, with the range of loads that they cover. The next starts from those if the raw table has
+    only grown, so loads must land in time order. A replaced raw table or a longer lookback is read whole.
+    """
+    raw, open_days = mart.feeds.read("prices_raw"), warehouse.table("silver", "open_daily_winners")
+    first_load, last_load = raw.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    run_date = run_date or (last_load or datetime.now()).date()
+    since = F.expr(f"DATE'{lookback_start(run_date, lookback_days)}'")
+    covered = {"open_since": since, "first_load": wall_clock(first_load), "last_load": wall_clock(last_load)}
+
+    def remember(winners: DataFrame) -> Table:
+        return open_days.replace(winners.where(F.col("price_date") >= since).withColumns(covered))
+
+    def merge(winners: DataFrame) -> Table:
+        fact = star.fact_of_winners(winners, listed_codes(mart.stations))
+        return merge_fact(warehouse.fact, fact, run_date, lookback_days, full_refresh)
+
+    if full_refresh or not warehouse.fact.exists():
+        winners = materialize(daily_winners(mart.prices))
+        return concurrently(warehouse.spark, partial(merge, winners), partial(remember, winners))[0]
+    return merge(remember(daily_winners(_contenders(mart, open_days, since, first_load))).read())
+
+
+def _contenders(mart: Mart, open_days: Table, since: Column, first_load: datetime | None) -> DataFrame:
+    """The staged prices that can win a date from ``since`` on: the kept winners and the newer loads."""
+    prices = mart.prices
+    if open_days.exists():
+        same_table = F.col("first_load") == wall_clock(first_load)
+        kept = open_days.read().where(same_table & (F.col("open_since") <= since))
+        if mark := kept.select("last_load").first():
+            newer = prices.where(F.col("loaded_at") >= wall_clock(mark.last_load))
+            prices = newer.unionByName(kept.select(*prices.columns))
+    return staging.valid_prices(prices).where(F.to_date("last_updated") >= since)
+
+
 def extend_history(table: Table, loads: DataFrame) -> Table:
     """Apply staged station loads to the stored history, creating it if there is none."""
     return table.replace(station_history(loads, table.read() if table.exists() else None))
@@ -103,9 +146,8 @@ def update_fact(
     The raw price table may hold all history or only the latest extract. The run date defaults to
     the date of its newest load.
     """
-    mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).fact
-    run_date = run_date or mart.feeds.today()
-    return merge_fact(table, mart.fact, run_date, lookback_days, full_refresh).read()
+    mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return advance_fact(mart, warehouse, run_date, lookback_days, full_refresh).read()
 
 
 def refresh_fact(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
@@ -119,20 +161,16 @@ def backfill_late_prices(
 ) -> DataFrame:
     """Repair an existing fact for prices that came after the lookback, without a full refresh.
 
-    Only the station days with a late price are recomputed, and only the dates that then differ are
-    rewritten. Returns what changed on each.
+    One pass picks out the late prices, and their daily winners stand against the stored rows. Only the
+    dates that then differ are rewritten. Returns what changed on each.
     """
     mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).fact
-    station_day = ["station_code", "price_date"]
-    dated = staging.valid_prices(mart.prices).withColumn("price_date", F.to_date("last_updated"))
-    late = materialize(dated.where(~staging.is_timely(lookback_days)).select(*station_day).distinct())
-    affected = lookup_join(dated, late, station_day)
-    recomputed = materialize(star.fct_fuel_price(daily_prices(affected, mart.stations)))
-
-    stored = lookup_join(table.read(table.partitions_of(recomputed)), recomputed, ["price_key"], "left_semi")
-    changes = materialize(restatement_changes(stored, recomputed))
-    corrections = lookup_join(recomputed, changes, ["price_date"], "left_semi").select(*recomputed.columns)
-    restated = table.read(upsert(table, corrections, ["price_key"]))
+    late = staging.valid_prices(mart.prices).where(~staging.is_timely(lookback_days))
+    arrived = materialize(star.fact_of_winners(daily_winners(late), listed_codes(mart.stations)))
+    stored = table.read(table.partitions_of(arrived), bookkeeping=True)
+    changes = materialize(restatement_changes(stored, arrived))
+    corrections = lookup_join(arrived, changes, ["price_date"], "left_semi")
+    restated = table.read(merge_partitions(table, corrections, star.newest_facts))
     return changes.join(restated.groupBy("price_date").agg(F.expr("count(*) AS rows_after")), "price_date")
 
 

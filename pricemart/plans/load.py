@@ -18,7 +18,9 @@ from pricemart.sources.schemas import PRICE_FIELDS, STATION_FIELDS
 from pricemart.sources.tables import Table
 from pricemart.sources.warehouse import Warehouse
 
-__all__ = ["load_raw_prices", "load_raw_stations"]
+__all__ = ["load_lookup_files", "load_raw_prices", "load_raw_stations"]
+
+LOOKUPS = ("fuel_types", "brand_entities")
 
 
 def _quarantine(table: Table, records: DataFrame) -> None:
@@ -49,18 +51,20 @@ def load_price_files(extracts: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_station_files(extracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make the newest load of station files the raw station table, and return it.
 
-    Older loads would only be replaced again, so they aren't read, and they never replace a newer
-    stored one. Records with the wrong number of fields go to quarantine.
+    Every file is read once, whatever its load, and its records with the wrong number of fields go to
+    quarantine. An older load never replaces a newer stored one.
     """
-    raw = warehouse.table("bronze", "stations_raw")
+    raw, screened = warehouse.table("bronze", "stations_raw"), warehouse.table("audit", "station_files")
     files = extracts.where("file_name = 'stations.csv'")
+    unseen = not_yet_loaded(screened, files, "file_id")
+    _quarantine(warehouse.table("quarantine", "station_records"), csv_records(unseen, STATION_FIELDS))
+    screened.append(unseen.select("file_id", "loaded_at"))
+
     newest = files.agg(F.max("loaded_at")).first()[0]
     stored = raw.read().agg(F.max("loaded_at")).first()[0] if raw.exists() else None
     if stored is None or (newest is not None and newest >= stored):
-        load = files.where(F.col("loaded_at") == wall_clock(newest))
-        with cached(csv_records(load, STATION_FIELDS)) as records:
-            _quarantine(warehouse.table("quarantine", "station_records"), records)
-            raw.replace(records.where("problem IS NULL").select(*STATION_FIELDS, "loaded_at"))
+        records = csv_records(files.where(F.col("loaded_at") == wall_clock(newest)), STATION_FIELDS)
+        raw.replace(records.where("problem IS NULL").select(*STATION_FIELDS, "loaded_at"))
     return raw.read()
 
 
@@ -70,6 +74,11 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, DataFr
     return dict(zip(("prices_raw", "stations_raw"), concurrently(warehouse.spark, *loads)))
 
 
+def lookup_files(csv_dir: str) -> dict[str, str]:
+    """The paths of the two lookups' CSV files in a folder, by lookup."""
+    return {name: f"{csv_dir}/{name}.csv" for name in LOOKUPS}
+
+
 def checked_lookups(
     csv_paths: Mapping[str, str], warehouse: Warehouse, strict: bool = True
 ) -> dict[str, DataFrame]:
@@ -95,6 +104,15 @@ def load_lookups(
     return {name: warehouse.publish("bronze", name, rows) for name, rows in lookups.items()}
 
 
+def load_lookup_files(
+    spark: SparkSession, csv_dir: str, warehouse_dir: str, despite_faults: bool = False
+) -> DataFrame:
+    """Replace the two bronze lookups from their CSV files, and no other relation. Returns their checks."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_lookups(lookup_files(csv_dir), warehouse, strict=not despite_faults)
+    return warehouse.read("audit", "lookup_checks")
+
+
 def load_raw_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the handed-over price files to the raw price table, each exactly once."""
     extracts = Feeds(spark, data_dir).read_spread("csv_extracts")

@@ -1,12 +1,14 @@
 """One relation of the warehouse at a time, straight from the raw feeds.
 
-To refresh them all, use ``build.build_all``, which computes every step once.
+The reports start from the warehouse's fact and dimensions where it has them, so they never disagree
+with those. To refresh everything, use ``build.build_all``, which computes every step once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.models import reports, staging, star
 from pricemart.models.mart import Mart
+from pricemart.operators.evaluation import concurrently, materialize
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.warehouse import Warehouse
 
@@ -78,39 +80,43 @@ def dim_station(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def fct_fuel_price(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the whole price fact, partitioned by date."""
-    return Warehouse(spark, warehouse_dir).fact.replace(Mart.over(spark, data_dir).fact).read()
+    return Warehouse(spark, warehouse_dir).fact.replace(Mart.over(spark, data_dir).traced_fact).read()
 
 
 def price_star_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the fact joined to all of its dimensions, for analysts who want one wide table."""
     mart = Mart.over(spark, data_dir)
-    wide = star.price_star_table(mart.fact, mart.dim_fuel_type, mart.dim_station)
+    wide = star.price_star_table(mart.fact, mart.dim_fuel_type, materialize(mart.dim_station))
     return Warehouse(spark, warehouse_dir).publish("gold", "price_star_table", wide)
 
 
 def daily_price_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report station count and average, lowest and highest price per date, fuel and brand."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     report = reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.weighted_stations)
     return Warehouse(spark, warehouse_dir).publish("gold", "daily_price_summary", report)
 
 
 def price_movement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report how each fuel's average price moved from one priced date to the next."""
-    mart = Mart.over(spark, data_dir)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
     report = reports.price_movement(mart.fact, mart.dim_fuel_type)
     return Warehouse(spark, warehouse_dir).publish("gold", "price_movement", report)
 
 
 def station_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report each brand's stations, fuels and average price on the latest date."""
-    mart = Mart.over(spark, data_dir)
-    report = reports.station_coverage(mart.reusable_fact, mart.dim_fuel_type, mart.weighted_stations)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
+    latest = materialize(mart.latest_fact)
+    report = reports.station_coverage(latest, mart.dim_fuel_type, mart.weighted_stations)
     return Warehouse(spark, warehouse_dir).publish("gold", "station_coverage", report)
 
 
 def cheapest_station(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the cheapest stations for each fuel on the latest date, keeping ties."""
-    mart = Mart.over(spark, data_dir)
-    report = reports.cheapest_station(mart.reusable_fact, mart.dim_fuel_type, mart.dim_station)
+    mart = Mart.over(spark, data_dir, warehouse_dir)
+    latest, stations = concurrently(
+        spark, lambda: materialize(mart.latest_fact), lambda: materialize(mart.dim_station)
+    )
+    report = reports.cheapest_station(latest, mart.dim_fuel_type, stations)
     return Warehouse(spark, warehouse_dir).publish("gold", "cheapest_station", report)

@@ -1,5 +1,7 @@
 """Jobs that check the data and account for what the models drop."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.analytics import feed_health
@@ -30,33 +32,42 @@ __all__ = [
 ]
 
 
-def _star_relations(mart: Mart) -> dict[str, DataFrame]:
+def _star_relations(mart: Mart, fact: DataFrame) -> dict[str, DataFrame]:
     """The relations up to the star schema by name, with those that many checks read computed once."""
-    fact, entities = concurrently(
-        mart.feeds.spark, lambda: materialize(mart.fact), lambda: materialize(mart.entities)
-    )
+
+    def facts() -> tuple[DataFrame, DataFrame]:
+        whole = materialize(fact)
+        return whole, materialize(star.on_latest_date(whole))
+
+    def stations() -> tuple[DataFrame, DataFrame]:
+        matched = materialize(mart.entities)
+        return matched, materialize(star.dim_station(mart.stations, matched))
+
+    (all_facts, latest_facts), (entities, dim_station) = concurrently(mart.feeds.spark, facts, stations)
     return {
         "fuel_types": mart.feeds.read("fuel_types"),
         "brand_entities": mart.feeds.read("brand_entities"),
         "stage_stations": mart.stations,
         "stage_prices": mart.prices,
         "station_entity": entities,
-        "dim_date": star.dim_date(fact),
+        "dim_date": star.dim_date(all_facts),
         "dim_fuel_type": mart.dim_fuel_type,
-        "dim_station": materialize(star.dim_station(mart.stations, entities)),
-        "fct_fuel_price": fact,
+        "dim_station": dim_station,
+        "fct_fuel_price": all_facts,
+        "latest_facts": latest_facts,
+        "station_coverage": reports.station_coverage(latest_facts, mart.dim_fuel_type, dim_station),
     }
 
 
 def run_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every declared check on what a build would make of the feeds, without publishing it."""
-    relations = _star_relations(Mart.over(spark, data_dir))
+    mart = Mart.over(spark, data_dir)
+    relations = _star_relations(mart, mart.fact.drop("price_key", "station_code"))
     fact, fuels, stations = map(relations.get, ("fct_fuel_price", "dim_fuel_type", "dim_station"))
     relations |= {
         "daily_price_summary": reports.daily_price_summary(fact, fuels, stations),
         "price_movement": reports.price_movement(fact, fuels),
-        "station_coverage": reports.station_coverage(fact, fuels, stations),
-        "cheapest_station": reports.cheapest_station(fact, fuels, stations),
+        "cheapest_station": reports.cheapest_station(relations["latest_facts"], fuels, stations),
     }
     results = count_failures(spark, relations, quality.CHECKS)
     return Warehouse(spark, warehouse_dir).publish("audit", "check_results", results)
@@ -71,9 +82,8 @@ def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def check_unique(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the values that break a uniqueness check, including one on the fact's own key."""
-    relations = _star_relations(Mart.over(spark, data_dir))
-    fact, fuels, stations = map(relations.get, ("fct_fuel_price", "dim_fuel_type", "dim_station"))
-    relations["station_coverage"] = reports.station_coverage(fact, fuels, stations)
+    mart = Mart.over(spark, data_dir)
+    relations = _star_relations(mart, mart.fact)
     failing = quality.failing_unique(relations, [*quality.CHECKS, quality.FACT_KEY_CHECK])
     return Warehouse(spark, warehouse_dir).publish("audit", "repeated_values", failing)
 
@@ -107,9 +117,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.load_reconciliation(mart.prices, mart.stations)
 
 
-def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which the price feed delivered nothing, or far less or more than usual."""
-    return feed_health.load_volume_alerts(Feeds(spark, data_dir).read("prices_raw"))
+def load_volume_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Flag the hours in which the price feed delivered nothing, or far less or more than usual.
+
+    Give the present time as ``as_of`` to notice a feed that is down now; the default is its last load.
+    """
+    return feed_health.load_volume_alerts(Feeds(spark, data_dir).read("prices_raw"), as_of)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ WITH hours AS (
 )
 SELECT *,
        CASE WHEN loaded_rows = 0 THEN 'missing'
+            WHEN usual_rows IS NULL THEN 'no_history'
             WHEN loaded_rows < usual_rows / 2 THEN 'low'
             WHEN loaded_rows > usual_rows * 2 THEN 'high'
             ELSE 'normal'

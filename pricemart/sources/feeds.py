@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.operators.evaluation import spread_if_small
+from pricemart.sources import files
 from pricemart.sources.schemas import RAW_SCHEMAS
 
 # The tables that are costly to parse, with the SQL expressions to deal their rows out by.
@@ -31,6 +32,10 @@ class Feeds:
         """The same feeds with some tables taken from elsewhere, such as the bronze layer."""
         return replace(self, substitutes={**self.substitutes, **tables})
 
+    def has(self, name: str) -> bool:
+        """Whether a raw table is there."""
+        return name in self.substitutes or files.exists(self.spark, self._path(name))
+
     def read(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
         if name in self.substitutes:

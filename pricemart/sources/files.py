@@ -13,6 +13,26 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def full_name(spark: SparkSession, location: str) -> str:
+    """A path with its file system and from the root, as any other application would find it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing may be there yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(f"{source} could not be moved to {target}")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last parts of the paths that match a pattern, greatest first. Each is fetched when needed."""
     file_system, path = _resolve(spark, pattern)

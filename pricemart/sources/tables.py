@@ -14,7 +14,8 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from posixpath import basename
 
@@ -24,50 +25,47 @@ from pyspark.sql.types import StructType
 
 from pricemart.sources import files
 
-# Spark's CSV defaults trim values and escape quotes with a backslash; these keep values as they are.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FORMAT_OPTIONS = {"parquet": {}, "text": {}, "csv": _CSV, "json": _JSON}
+# While a stream runs a batch, this property holds the id that the stream's checkpoint gave it.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, optionally with one folder per value of the date ``partition_by``.
 
-    A write may carry a stream's ``batch_id``; writing the same batch again then does nothing.
+    A write may carry a stream's ``batch_id``; that stream writing the same batch again does nothing.
+    Columns whose names start with an underscore are bookkeeping, which readers get only on request.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
-    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._manifest() is not None
+        return self._has_manifest(1)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, bookkeeping: bool = False) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes don't change the result."""
         manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
         folders = manifest["folders"]
         if partitions is not None:
             wanted = {f"{self.partition_by}={value}" for value in partitions}
             folders = [folder for folder in folders if basename(folder) in wanted]
         schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
+        reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, self.file_format).selectExpr(*schema.names)
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders], "parquet")
+        return rows.selectExpr(*(schema if bookkeeping else _public(schema)).names)
+
+    def publish_as(self, name: str) -> None:
+        """Offer the live rows in the catalog as a lasting view, which every later write keeps current."""
+        manifest = self._manifest()
+        if manifest.get("view") == name:
+            self._define_view(manifest)
+        else:
+            self._commit(manifest | {"view": name})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -90,8 +88,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for removal while no job uses the table."""
-        manifest = self._manifest()
-        live = set(manifest["folders"]) if manifest else set()
+        live = set(self._manifest()["folders"]) if self.exists() else set()
         return [
             f"{self.path}/{folder}"
             for write in self._names("write=*")
@@ -102,26 +99,40 @@ class Table:
     def _write(
         self, rows: DataFrame, batch_id: int | None, survives: Callable[[str, set[str]], bool]
     ) -> "Table":
-        previous = self._manifest() or {"number": 0, "folders": [], "batch_id": None}
-        if batch_id is not None and previous["batch_id"] == batch_id:
-            return self
+        previous = self._manifest() if self.exists() else {"number": 0, "folders": []}
+        batches = previous.get("batches", {})
+        if batch_id is not None:
+            stream = self.spark.sparkContext.getLocalProperty(_STREAM_ID) or "no stream"
+            if batches.get(stream) == batch_id:
+                self._define_view(previous)
+                return self
+            batches[stream] = batch_id
         write = f"write=w{uuid.uuid4().hex}"
-        self._arranged(rows).write.options(**_FORMAT_OPTIONS[self.file_format]).save(
-            f"{self.path}/{write}", self.file_format, partitionBy=self.partition_by
-        )
+        self._arranged(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         added = self._data_folders(write)
         written = {basename(folder) for folder in added}
         kept = [folder for folder in previous["folders"] if survives(basename(folder), written)]
-        manifest = {
-            "number": previous["number"] + 1,
-            "folders": kept + added,
-            "batch_id": previous["batch_id"] if batch_id is None else batch_id,
-            "schema": rows.schema.jsonValue(),
-        }
-        target = f"{self.path}/_manifests/{manifest['number']:010d}.json"
-        files.publish_file(self.spark, target, json.dumps(manifest).encode())
+        changes = {"folders": kept + added, "batches": batches, "schema": rows.schema.jsonValue()}
+        self._commit(previous | changes)
         return self
 
+    def _commit(self, manifest: dict) -> None:
+        number = manifest["number"] + 1
+        content = json.dumps(manifest | {"number": number})
+        files.publish_file(self.spark, self._manifest_file(number), content.encode())
+        self._define_view(manifest)
+
+    def _define_view(self, manifest: dict) -> None:
+        if "view" not in manifest:
+            return
+        root, folders = files.full_name(self.spark, self.path), ",".join(manifest["folders"])
+        columns = (
+            f"CAST({field.name if folders else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in _public(StructType.fromJson(manifest["schema"]))
+        )
+        source = f"parquet.`{root}/{{{folders}}}` WITH (basePath = {root!r})" if folders else "range(0)"
+        define_view(self.spark, manifest["view"], columns, source)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Give small dates one file each, and split large ones over many tasks."""
         if not self.partition_by:
@@ -136,9 +147,31 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in self._names(f"{write}/{self.partition_by}=*")]
 
-    def _manifest(self) -> dict | None:
-        newest = next(self._names("_manifests/*.json"), None)
-        return newest and json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{newest}"))
+    def _manifest_file(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:010d}.json"
+
+    def _has_manifest(self, number: int) -> bool:
+        return files.exists(self.spark, self._manifest_file(number))
+
+    def _manifest(self) -> dict:
+        """The newest manifest. Their numbers have no gaps, so it is found by bisection, without a listing."""
+        beyond = 1
+        while self._has_manifest(beyond):
+            beyond *= 2
+        if beyond == 1:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._has_manifest(n))
+        return json.loads(files.read_text(self.spark, self._manifest_file(missing - 1)))
 
     def _names(self, pattern: str) -> Iterator[str]:
         return files.matching_names(self.spark, f"{self.path}/{pattern}")
+
+
+def define_view(spark: SparkSession, name: str, columns: Iterable[str], source: str) -> None:
+    """Create or replace the catalog's view ``schema.name``, and its schema if that is missing."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {source}")
+
+
+def _public(schema: StructType) -> StructType:
+    return StructType([field for field in schema if not field.name.startswith("_")])

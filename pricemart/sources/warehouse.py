@@ -13,7 +13,6 @@ LAYERS = ("bronze", "silver", "gold", "audit", "quarantine")
 # The tables that grow day by day and are restated a few dates at a time, with their date column.
 _PARTITIONED_BY = {
     "fct_fuel_price": "price_date",
-    "timely_daily_winners": "price_date",
     "all_daily_winners": "price_date",
     "live_daily_price_summary": "price_date",
     "hourly_activity": "price_date",
@@ -33,10 +32,10 @@ class Warehouse:
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
 
-    def table(self, layer: str | None, name: str, file_format: str = "parquet") -> Table:
+    def table(self, layer: str | None, name: str) -> Table:
         """A table in a layer, or directly under the root if the layer is None."""
         folder = self.root if layer is None else f"{self.root}/{layer.strip()}"
-        return Table(self.spark, f"{folder}/{name}", _PARTITIONED_BY.get(name), file_format)
+        return Table(self.spark, f"{folder}/{name}", _PARTITIONED_BY.get(name))
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """The tables that the layers hold, by layer and name."""

@@ -5,7 +5,6 @@ greatest, so merging a batch into what is stored gives the same table in any ord
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +65,7 @@ def _restate_days(
 ) -> Callable[[DataFrame, int], None]:
     """A sink for staged prices that restates ``target`` on the dates a batch touches.
 
-    The fact and the reports don't record when a price was set, so by themselves they would let an
+    The reports don't record when a price was set, so by themselves they would let an
     older observation replace a newer one. They are derived from the stored daily ``winners``.
     """
 
@@ -80,10 +79,6 @@ def _restate_days(
     return restate
 
 
-def _as_fact(winners: DataFrame, codes: DataFrame) -> DataFrame:
-    return star.fct_fuel_price(prices.in_dollars(winners).join(codes, "station_code"))
-
-
 def stream_daily_fact(
     spark: SparkSession,
     data_dir: str,
@@ -91,13 +86,20 @@ def stream_daily_fact(
     pace: Pace = CATCH_UP,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Keep the price fact current, ignoring prices that were loaded after their lookback."""
+    """Keep the price fact current, ignoring prices that were loaded after their lookback.
+
+    Each batch is merged with the stored rows, whichever job wrote them, and deletes none.
+    """
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    as_fact = partial(_as_fact, codes=materialize_if_large(listed_codes(mart.stations)))
-    sink = _restate_days(warehouse.table("silver", "timely_daily_winners"), warehouse.fact, as_fact)
+    codes = materialize_if_large(listed_codes(mart.stations))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = star.fact_of_winners(prices.daily_winners(batch), codes)
+        merge_partitions(warehouse.fact, arrived, star.newest_facts, batch_id)
+
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))
     timely = staging.valid_prices(staged).where(staging.is_timely(lookback_days))
-    run_stream(timely.writeStream.foreachBatch(sink), warehouse, "daily_fact", pace)
+    run_stream(timely.writeStream.foreachBatch(merge), warehouse, "daily_fact", pace)
     return warehouse.fact.read()
 
 
@@ -111,7 +113,7 @@ def stream_daily_summary(
     codes = materialize_if_large(listed_codes(mart.stations))
 
     def summarize(winners: DataFrame) -> DataFrame:
-        return reports.daily_price_summary(_as_fact(winners, codes), mart.dim_fuel_type, stations)
+        return reports.daily_price_summary(star.fact_of_winners(winners, codes), mart.dim_fuel_type, stations)
 
     sink = _restate_days(warehouse.table("silver", "all_daily_winners"), report, summarize)
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))

@@ -1,13 +1,14 @@
 """Streams that answer motorists' requests as they come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import as_instant
-from pricemart.models.lookups import cheapest_nearby
+from pricemart.models.lookups import cheapest_nearby, index_offers
 from pricemart.models.mart import Mart
+from pricemart.models.prices import SERIES
 from pricemart.models.staging import stage_prices
-from pricemart.operators.evaluation import cached, materialize
+from pricemart.operators.evaluation import cached, literal
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.warehouse import Warehouse
 from pricemart.streaming.runner import CATCH_UP, Pace, held_to_load_time, run_stream, timely_updates
@@ -16,10 +17,6 @@ __all__ = ["stream_nearby_cheapest", "stream_quote_updates"]
 
 _QUOTE_SECONDS = 3600
 
-# The tasks that share one station's hour. It is part of the stored state, so it cannot be changed
-# for a stream that has a checkpoint.
-_SALTS = 16
-
 
 def stream_nearby_cheapest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
@@ -30,7 +27,7 @@ def stream_nearby_cheapest(
     """
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     answers = warehouse.table("gold", "nearby_cheapest")
-    offers = materialize(mart.offers.select("station_code", "fuel_type", "price", "latitude", "longitude"))
+    offers = index_offers(mart.offers)
     writer = mart.feeds.stream("nearby_requests", pace.files_per_batch).writeStream.foreachBatch(
         lambda batch, batch_id: answers.append(cheapest_nearby(batch, offers), batch_id)
     )
@@ -38,30 +35,41 @@ def stream_nearby_cheapest(
     return answers.read()
 
 
-def _updates_after_requests(requests: DataFrame, updates: DataFrame) -> DataFrame:
-    """Join the two streams on station, hour and a salt, so no key gathers a busy station's rows."""
+def _station_salts(feeds: Feeds, warehouse: Warehouse) -> Column:
+    """Over how many tasks the requests for a row's station are dealt: its share of all, or one.
+
+    The salts are part of the stream's state, so they are measured once, on the requests that have landed
+    at its first start. Fewer stations than there are tasks can have more than one.
+    """
+    table = warehouse.table("streams", "quote_salts")
+    if not table.exists():
+        tasks = int(feeds.spark.conf.get("spark.sql.shuffle.partitions"))
+        requests = feeds.read("station_requests")
+        salts = F.ceil(F.count("*") * tasks / max(requests.count(), 1)).alias("salts")
+        shares = requests.groupBy(F.trim("stationcode").alias("station_code")).agg(salts)
+        table.replace(shares.where("salts > 1 AND station_code IS NOT NULL"))
+    hot = literal(dict(table.read().collect()), "map<string,bigint>")
+    return F.coalesce(hot[F.col("station_code")], F.lit(1))
+
+
+def _updates_after_requests(requests: DataFrame, updates: DataFrame, salts: Column) -> DataFrame:
+    """Join the two streams on station, hour and a salt, so no key gathers a popular station's requests.
+
+    Resent prices are dropped first, and only the updates of a station with several salts are repeated.
+    """
     hour_asked = f"floor(unix_seconds(asked_at) / {_QUOTE_SECONDS})"
     asked = (
-        requests.withColumn("asked_at", as_instant("requested_at"))
+        requests.withColumns({"station_code": F.trim("stationcode"), "asked_at": as_instant("requested_at")})
         .withWatermark("asked_at", f"{_QUOTE_SECONDS} seconds")
+        .withColumn("salt", F.pmod(F.xxhash64("request_id"), salts))
         .withColumn("hour", F.expr(f"explode(array({hour_asked}, {hour_asked} + 1))"))
-        .selectExpr(
-            "trim(stationcode) AS station_code",
-            "hour",
-            f"explode(sequence(0L, {_SALTS - 1})) AS salt",
-            "request_id",
-            "requested_at",
-            "asked_at",
-        )
+        .drop("stationcode")
     )
-    updated = updates.selectExpr(
-        "station_code",
-        f"floor(unix_seconds(updated_at) / {_QUOTE_SECONDS}) AS hour",
-        f"pmod(xxhash64(fuel_type, updated_at, loaded_at, spark_partition_id()), {_SALTS}) AS salt",
-        "fuel_type",
-        "last_updated",
-        "price",
-        "updated_at",
+    updated = (
+        updates.select(*SERIES, "last_updated", "price", "updated_at")
+        .dropDuplicates()
+        .withColumn("hour", F.expr(f"floor(unix_seconds(updated_at) / {_QUOTE_SECONDS})"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     )
     in_time = F.expr(f"updated_at > asked_at AND updated_at <= asked_at + INTERVAL {_QUOTE_SECONDS} SECONDS")
     same_key = [asked[key] == updated[key] for key in ("station_code", "hour", "salt")]
@@ -75,8 +83,8 @@ def stream_quote_updates(
 ) -> DataFrame:
     """Tell everyone who asked for a station's prices about its updates in the following hour.
 
-    Either stream may run ahead of the other. A resent price matches again, so matches are compared
-    with those already stored for their request dates before they are appended.
+    Either stream may run ahead of the other. A request that lands twice matches twice, so matches are
+    compared with those already stored for their request dates before they are appended.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
     table = warehouse.table("gold", "quote_updates")
@@ -90,6 +98,7 @@ def stream_quote_updates(
 
     requests = feeds.stream("station_requests", pace.files_per_batch)
     staged = stage_prices(feeds.stream("prices_raw", pace.files_per_batch))
-    joined = held_to_load_time(_updates_after_requests(requests, timely_updates(staged)), staged)
+    paired = _updates_after_requests(requests, timely_updates(staged), _station_salts(feeds, warehouse))
+    joined = held_to_load_time(paired, staged)
     run_stream(joined.writeStream.foreachBatch(append_new), warehouse, "quote_updates", pace)
     return table.read().drop("request_date")

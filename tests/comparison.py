@@ -1,13 +1,15 @@
 """Compare Spark's results with DuckDB's or with plain Python rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from pricemart.sources.schemas import RAW_SCHEMAS
 
@@ -31,6 +33,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans(check: Callable[[str], None] = lambda plan: None) -> Iterator[list[str]]:
+    """The plans of everything that is written as Parquet within a block, each given to ``check`` first."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan := physical_plan(writer._df))
+        check(plan)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, in a fixed order."""
     return _in_order(frame.collect())

@@ -25,8 +25,9 @@ _SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SETTINGS)
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    catalog_dir = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", _SETTINGS | catalog_dir)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -35,7 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic feeds of about 300 stations."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the sample data's folder")
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,9 @@ import pytest
 
 from pricemart.plain_sql import plain_sql
 from pricemart.plans import incremental, quality
+from pricemart.streaming.marts import stream_daily_fact
 from tests.builders import land
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, written_plans
 from tests.worked_example import TABLES
 
 # The next day's loads. With a lookback of two days, prices from 8 August on are in time.
@@ -108,3 +109,58 @@ def test_a_consumer_gets_every_row_once(spark, tmp_path, warehouse):
     assert (call(), call()) == (13, 0)
     land(tmp_path, prices_raw=NEW_PRICES)
     assert (call(), call("newcomer")) == (8, 21)
+
+
+def test_a_stream_adds_to_a_fact_that_a_batch_job_built(spark, data_dir, tmp_path, warehouse):
+    before = set(rows_of(warehouse.fact.read().select("price_key")))
+    extract_only = land(tmp_path / "extract", **(TABLES | {"prices_raw": NEW_PRICES}))
+    fact = stream_daily_fact(spark, extract_only, warehouse.root)
+    assert before <= set(rows_of(fact.select("price_key")))
+    # 131 was set earlier in its day than the stored price, and must not replace it.
+    assert (new_cents(fact), fact.count()) == ([121, 122, 132, 141], 11)
+
+
+def test_a_run_reads_only_new_loads_and_still_finds_prices_dated_ahead(spark, data_dir, warehouse):
+    ahead_and_unlisted = ("2000", "U91", 145, "20/08/2026 10:00:00", NEXT_DAY)
+    land(data_dir, prices_raw=[ahead_and_unlisted, ("1001", "U91", 0, None, "2026-08-11 06:00:00")])
+    incremental.update_fact(spark, data_dir, warehouse.root)
+
+    set_earlier = ("2000", "U91", 146, "20/08/2026 09:00:00", "2026-08-20 12:00:00")
+    land(data_dir, prices_raw=[set_earlier], stations_raw=[("e", "2000", *[None] * 6, NEXT_DAY)])
+    with written_plans() as plans:
+        fact = incremental.update_fact(spark, data_dir, warehouse.root)
+    assert new_cents(fact) == [145]
+    (scan,) = (plan for plan in plans if "prices_raw" in plan)
+    assert "GreaterThanOrEqual(loaded_at,2026-08-11T06:00)" in scan
+
+
+def test_a_longer_lookback_goes_back_to_the_raw_prices(spark, data_dir, warehouse):
+    incremental.update_fact(spark, land(data_dir, prices_raw=NEW_PRICES), warehouse.root)
+    land(data_dir, prices_raw=[("1001", "U91", 0, None, "2026-08-10 07:00:00")])
+    incremental.update_fact(spark, data_dir, warehouse.root)
+    fact = incremental.update_fact(spark, data_dir, warehouse.root, lookback_days=9)
+    assert_matches_sql(fact, plain_sql()["fct_fuel_price"], data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+class TestWithThePlanForLargeInputs:
+    @pytest.mark.parametrize(
+        ("timely", "late", "changes"),
+        [
+            ({None: 150}, {None: 160, "": 150}, (1, 1, 2)),
+            ({None: 150, "": 160}, {None: 160, "": 150}, (0, 2, 2)),
+        ],
+    )
+    def test_a_backfill_tells_null_from_empty_fuel(self, spark, tmp_path, warehouse, timely, late, changes):
+        def loaded(prices: dict, at: str) -> list[tuple]:
+            return [("1001", fuel, price, "01/08/2026 08:00:00", at) for fuel, price in prices.items()]
+
+        data_dir = land(tmp_path, **(TABLES | {"prices_raw": loaded(timely, "2026-08-01 09:00:00")}))
+        incremental.update_fact(spark, data_dir, warehouse.root)
+        land(data_dir, prices_raw=loaded(late, NEXT_DAY))
+        found = incremental.backfill_late_prices(spark, data_dir, warehouse.root)
+        assert_rows(found, [(date(2026, 8, 1), *changes)])
+
+    def test_orphans_in_the_stored_fact(self, spark, data_dir, warehouse):
+        orphans = quality.check_stored_fact(spark, data_dir, warehouse.root)
+        assert_rows(orphans.select("column_name", "station_code"), [("fueltype_key", "1003")])

@@ -5,11 +5,11 @@ import json
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import urlparse
+from unittest.mock import Mock
 
 import pytest
 
-from pricemart.plans import extract, load
+from pricemart.plans import extract, handover, load
 from pricemart.sources import payloads
 from pricemart.sources.csv_files import csv_records
 from pricemart.sources.feeds import Feeds
@@ -26,10 +26,6 @@ def decode(spark, bodies):
     return payloads.decode(frame(spark, "price_payloads", landed), payloads.PRICES)
 
 
-def live_files(table) -> list[Path]:
-    return [Path(urlparse(file).path) for file in table.read().inputFiles()]
-
-
 def test_bodies_get_their_status(spark):
     # Made up for the test, and most are corrupted on purpose.
     usable = '{"prices": [{"price": 1}]}'
@@ -88,7 +84,9 @@ def test_the_archive_reads_back_as_the_usable_documents(spark, awkward, awkward_
     bodies |= {("reference", number): body for number, _, body in awkward["reference_payloads"]}
     usable = [(row.endpoint, row.payload_id) for row in statuses if row.status == "ok"]
 
-    lines = [json.loads(line) for (line,) in warehouse.table("archive", "payloads", "text").read().collect()]
+    extract.archive_payloads(spark, awkward_dir, warehouse.root)
+    archive = spark.read.text(f"{warehouse.root}/archive", recursiveFileLookup=True)
+    lines = [json.loads(line) for (line,) in archive.collect()]
     assert len(lines) == len(usable)
     archived = {(line["endpoint"], line["payload_id"]): line["document"] for line in lines}
     assert archived == {key: json.loads(bodies[key]) for key in usable}
@@ -99,7 +97,7 @@ def test_the_station_csv_keeps_every_value_and_replaces_the_last(spark, awkward_
     extract.extract_stations(spark, awkward_dir, warehouse.root)
     stations = extract.extract_stations(spark, awkward_dir, warehouse.root).select(*STATION_FIELDS)
     written = Counter()
-    for path in live_files(warehouse.table(None, "stations", "csv")):
+    for path in Path(warehouse.root, "stations.csv").rglob("*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
             header, *records = map(tuple, csv.reader(file))
         assert header == STATION_FIELDS
@@ -190,3 +188,50 @@ def test_a_lookup_with_a_repeated_code_replaces_nothing(tmp_path, warehouse):
     with pytest.raises(ValueError, match="fuel_types.fueltype_code fails unique"):
         load.load_lookups({"fuel_types": str(path)}, warehouse)
     assert not warehouse.table("bronze", "fuel_types").exists()
+
+
+def test_bodies_that_only_begin_like_a_value_and_elements_without_fields(spark):
+    # Made up for the test; the first two are broken on purpose.
+    bodies = ['{"prices":[{"price":1}]},"x":1', '1,"a":2', '{"prices":["",1,null]}']
+    assert_rows(
+        decode(spark, bodies).select("payload_id", "status", "element_count"),
+        [(0, "malformed", 0), (1, "malformed", 0), (2, "ok", 2)],
+    )
+
+
+def test_bad_station_records_of_every_load_are_quarantined_once(spark, warehouse):
+    # Made up for the test; the short records are broken on purpose.
+    good = ",".join(STATION_FIELDS)
+    files = [(day, "stations.csv", datetime(2024, 3, day), f"{good}\n{good}\nday,{day}") for day in (3, 2, 1)]
+    for delivered in (files[:2], files, files):
+        raw = load.load_station_files(frame(spark, "csv_extracts", delivered), warehouse)
+    assert_rows(raw, [(*STATION_FIELDS, datetime(2024, 3, 3))])
+    rejected = warehouse.read("quarantine", "station_records").select("file_id", "record")
+    assert_rows(rejected, [(1, "day,1"), (2, "day,2"), (3, "day,3")])
+
+
+def test_each_call_is_handed_over_and_loaded_once_despite_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    # Made up for the test; one price is unreadable and two calls fail on purpose.
+    days = [datetime(2024, 3, day) for day in (1, 2, 3)]
+    pulls = ['{"prices": [{"price": 1}, {"price": 1}, {"price": "1,5"}]}', '{"prices": [{}]}', "<html>"]
+    lists = [None, json.dumps({"stations": {"items": [{"address": "two\r\nlines"}, {"name": "cr\r"}]}})]
+    data_dir = land(
+        tmp_path,
+        price_payloads=[(n, "prices", day, body) for n, (day, body) in enumerate(zip(days, pulls))],
+        reference_payloads=[(n, day, body) for n, (day, body) in enumerate(zip(days, lists))],
+    )
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(handover, "_counts", Mock(side_effect=InterruptedError))
+        handover.extract_handover(spark, data_dir, warehouse.root)
+    for _ in range(2):
+        assert_rows(
+            handover.extract_handover(spark, data_dir, warehouse.root),
+            [
+                ("prices", days[0], "loaded", 3, 2, 1, 2),
+                ("prices", days[1], "loaded", 1, 1, 0, 3),
+                ("prices", days[2], "skipped", 1, 0, 0, 3),
+                ("stations", days[0], "skipped", 0, 0, 0, 0),
+                ("stations", days[1], "loaded", 2, 2, 0, 2),
+            ],
+        )
+    assert spark.read.csv(f"{warehouse.root}/handover/prices.csv", header=True).count() == 1

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pricemart.sources import files
+from pricemart.sources.exports import Export
 from pricemart.sources.files import scratch_path
 from pricemart.sources.tables import Table
 from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 SCHEMA = "day date, note string"
@@ -67,3 +69,40 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_path(named, "step").startswith("hdfs:///shared/pricemart-app/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_a_stream_with_a_fresh_checkpoint_loses_no_batch(spark, tmp_path):
+    table, landed = Table(spark, str(tmp_path / "notes")), str(tmp_path / "landed")
+    frame(spark, SCHEMA, FIRST_ROWS).write.parquet(landed)
+    writer = spark.readStream.schema(SCHEMA).parquet(landed).writeStream.foreachBatch(table.append)
+    for checkpoint in ("first", "first", "fresh"):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / checkpoint))
+        query.awaitTermination()
+    assert_rows(table.read(), FIRST_ROWS * 2)
+
+
+def test_the_live_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "matching_names")
+    table = Table(spark, str(tmp_path / "numbers"))
+    for number in range(9):
+        assert_rows(table.replace(spark.range(number, number + 1)).read(), [(number,)])
+
+
+def test_a_published_name_follows_every_write(spark, table):
+    table.publish_as("desk.notes")
+    assert_rows(spark.table("desk.notes"), FIRST_ROWS)
+    table.replace_partitions(frame(spark, SCHEMA, [(TUESDAY, "new")]).withColumn("_private", F.lit(1)))
+    assert_rows(spark.newSession().sql("SELECT * FROM desk.notes"), [(MONDAY, "old"), (TUESDAY, "new")])
+    one_day = spark.table("desk.notes").where(F.col("day") == MONDAY)
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
+    table.replace(frame(spark, SCHEMA, []))
+    assert (spark.table("desk.notes").dtypes, spark.table("desk.notes").count()) == (table.read().dtypes, 0)
+
+
+def test_an_export_holds_one_copy_and_survives_a_failed_write(spark, tmp_path):
+    export = Export(spark, str(tmp_path), "notes", "csv")
+    for _ in range(2):
+        export.replace(frame(spark, SCHEMA, FIRST_ROWS))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export.replace(spark.range(1).select(F.raise_error("stopped on purpose").cast("string")))
+    assert_rows(spark.read.csv(str(tmp_path / "notes.csv"), SCHEMA, header=True), FIRST_ROWS)
