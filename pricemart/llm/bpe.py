@@ -1,27 +1,34 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 A word starts as the array of its bytes. A fold merges its lowest-ranked neighbours, as a literal rank
-map gives them, until no pair has a rank. Each of the corpus's most frequent distinct words is folded
-once and then looked up; a rarer word is folded where it stands. Texts and ids are thus never
-shuffled, and the size of the lookup changes only the speed.
+map gives them, until no pair has a rank. Every id comes from that fold.
 
-Spark searches a map entry by entry, so both lookups are arrays of small maps, addressed by a hash.
+Each of the corpus's frequent distinct words is folded once, and tasks copy its ids to wherever it
+occurs; a rarer word is folded where it stands. Texts and ids are thus never shuffled, and the number
+of remembered words changes only the speed.
 """
 
 import base64
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.llm.workers import map_texts
 from pricemart.operators.evaluation import literal, materialize
 
 # How texts are split into words for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A match always starts at a blank before one of these bytes, with which no white space begins.
+_STARTS_NO_SPACE = np.array([code > 0x20 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
 
 _LONG_WORD_BYTES = 48
 _PAIR_STRIDE = 1021
@@ -29,19 +36,18 @@ _PAIR_STRIDE = 1021
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte strings by their rank, which is also their id, and the pattern that finds words.
+    """Byte strings by their rank, which is also their id.
 
     As training leaves them, the pieces include every single byte and rank after their parts.
     """
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def read(cls, file: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def read(cls, file: str) -> "Vocabulary":
         """Read a ``.tiktoken`` file, whose lines hold a piece in base 64 and its rank."""
         lines = map(bytes.split, Path(file).read_bytes().splitlines())
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
     def byte_ids(self) -> Column:
         """The id of each byte value."""
@@ -50,39 +56,55 @@ class Vocabulary:
     def pieces(self) -> Column:
         """The bytes of each id."""
         by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        return literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+        return literal([by_id.get(rank) for rank in range(self.size)], "array<binary>")
 
     def merged_id(self, left: Column, right: Column) -> Column:
         """The rank of two pieces joined, or null if that is no piece."""
-        # With a bucket for every id, the bucket and the left id together determine the right id.
-        buckets: list[dict[int, int]] = [{} for _ in range(max(self.ranks.values()) + 1)]
+        return self._rank_map[(left * _PAIR_STRIDE + right) % self.size][left.cast("string")]
+
+    @cached_property
+    def size(self) -> int:
+        """One more than the highest id."""
+        return max(self.ranks.values()) + 1
+
+    @cached_property
+    def _rank_map(self) -> Column:
+        """An array of small maps, because Spark searches a map entry by entry.
+
+        With a bucket for every id, the bucket and the left id together determine the right id.
+        """
+        buckets: list[dict[int, int]] = [{} for _ in range(self.size)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
-                first, second = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if first is not None and second is not None:
-                    buckets[(first * _PAIR_STRIDE + second) % len(buckets)][first] = rank
-        rank_map = literal(buckets, "array<map<string,int>>")
-        return rank_map[(left * _PAIR_STRIDE + right) % len(buckets)][left.cast("string")]
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    buckets[(left * _PAIR_STRIDE + right) % self.size][left] = rank
+        return literal(buckets, "array<map<string,int>>")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**19) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**20) -> DataFrame:
     """Every document's ``doc_id`` and token ``ids``, without special tokens.
 
     A null or empty text has no ids, and repeated rows and null ids stay as they are. At most
     ``remembered_words`` short words are sent to the executors ready encoded. Which characters are
     letters or digits follows the JVM's version of Unicode.
     """
-    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){vocabulary.pattern}"), 0)
-    split = docs.select("doc_id", found.alias("words"))
-    buckets = remembered_words // 3 + 1
-    table = _word_table(split, vocabulary, remembered_words, buckets)
+    context = docs.sparkSession.sparkContext
+    frequent = _frequent_words(docs, remembered_words).repartition(context.defaultParallelism)
+    encoded = frequent.select("word", _encode_matches(F.col("word"), vocabulary).alias("ids"))
+    known = context.broadcast(encoded.toArrow())
+    pa.default_memory_pool().release_unused()
+    looked_up = map_texts(
+        docs.select("doc_id", "text"),
+        lambda texts: _look_up(texts, known.value),
+        "runs array<array<int>>, rare_words array<string>",
+    )
 
-    def ids_of(word: Column) -> Column:
-        return F.coalesce(F.col("known")[_bucket(word, buckets)][word], encode_word(word, vocabulary))
+    def followed_by(run: Column, rare_word: Column) -> Column:
+        return F.array(run, _encode_matches(F.coalesce(rare_word, F.lit("")), vocabulary))
 
-    # A subquery may not be written inside a lambda, but the optimizer moves it there.
-    with_table = split.withColumn("known", table.scalar())
-    return with_table.select("doc_id", F.flatten(F.transform("words", ids_of)).alias("ids"))
+    parts = F.flatten(F.zip_with("runs", "rare_words", followed_by))
+    return looked_up.select("doc_id", F.flatten(parts).alias("ids"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -105,14 +127,11 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     def step(state: Column, _: Column) -> Column:
         def pair_at(left: Column, i: Column) -> Column:
             rank = vocabulary.merged_id(left, F.get(state["ids"], i + 1))
-            return (
-                F.when(i > state["place"], state["pairs"][i + 1] - 1)
-                .when(i < state["place"] - 1, state["pairs"][i])
-                .otherwise(F.shiftleft(rank.cast("long"), 32) + i)
-            )
+            unmoved = _if(i < state["place"] - 1, state["pairs"][i], F.shiftleft(rank.cast("long"), 32) + i)
+            return _if(i > state["place"], state["pairs"][i + 1] - 1, unmoved)
 
         merged = _let(F.transform(state["ids"], pair_at), lambda pairs: _merge_lowest(state["ids"], pairs))
-        return F.when(state["done"], state).otherwise(merged)
+        return _if(state["done"], state, merged)
 
     steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
     return F.aggregate(steps, _state(start), step, lambda state: state["ids"])
@@ -143,61 +162,83 @@ def _merge_lowest(ids: Column, pairs: Column) -> Column:
         merged = F.shiftright(pairs[place], 32).cast("int")
         first = F.transform(
             F.array_repeat(merged, F.size(ids) - 1),
-            lambda new, i: F.when(i < place, ids[i]).when(i > place, ids[i + 1]).otherwise(new),
+            lambda new, i: _if(i < place, ids[i], _if(i > place, ids[i + 1], new)),
         )
         every = F.replace(spelled(ids), spelled(F.slice(ids, place + 1, 2)), spelled(F.array(merged)))
-        return (
-            F.when(place.isNull(), _state(ids, done=True))
-            .when(F.size(ids) <= _LONG_WORD_BYTES, _state(first, pairs, place))
-            .otherwise(_state(F.split(F.trim(every), "  ").cast("array<int>")))
-        )
+        after_every = _state(F.split(F.trim(every), "  ").cast("array<int>"))
+        shorter = _if(F.size(ids) <= _LONG_WORD_BYTES, _state(first, pairs, place), after_every)
+        return _if(place.isNull(), _state(ids, done=True), shorter)
 
     return _let(F.array_min(pairs).bitwiseAND(2**32 - 1).cast("int"), merge_at)
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Like ``when``, which is slower inside a lambda."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once however often the body uses it: a fold over nothing."""
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
+def _encode_matches(text: Column, vocabulary: Vocabulary) -> Column:
+    matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+    return F.flatten(F.transform(matches, lambda match: encode_word(match, vocabulary)))
 
 
-def _frequent_words(split: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` of the most frequent short words, each with its ``count``.
+def _cut_at_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts as words with their blank and punctuation, and where each text starts and the last ends.
+
+    No match of the split pattern crosses such a cut, so these words can be encoded one by one.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[blanks] = _STARTS_NO_SPACE[data[blanks + 1]]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
+
+
+def _count_words(texts: pa.Array) -> list:
+    words, _ = _cut_at_blanks(texts)
+    return [words.dictionary, np.bincount(words.indices.to_numpy())]
+
+
+def _frequent_words(docs: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` of the most frequent short words.
 
     The cut is read off a histogram of the counts' logarithms, so no task gathers the contenders.
     """
     counts = materialize(
-        split.select(F.explode_outer("words").alias("word"))
+        map_texts(docs.select("text"), _count_words, "word string, count long")
         .where(F.octet_length("word") <= _LONG_WORD_BYTES)
         .groupBy("word")
-        .count()
-        .where("count > 1")
-        .withColumn("level", F.floor(16 * F.log2("count")))
+        .agg(F.floor(16 * F.log2(F.sum("count"))).alias("level"))
+        .where("level > 0")
     )
-    levels = sorted(counts.groupBy("level").agg(F.count("*")).collect(), reverse=True)
+    levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     taken = accumulate(words for _, words in levels)
     fitting = [level for (level, _), so_far in zip(levels, taken) if so_far <= size]
-    return counts.where(F.col("level") >= min(fitting, default=math.inf))
-
-
-def _word_table(split: DataFrame, vocabulary: Vocabulary, size: int, buckets: int) -> DataFrame:
-    """One value: for each bucket, a map from its frequent words, the commonest first, to their ids."""
-    word = F.col("word")
-    entries = (
-        _frequent_words(split, size)
-        .withColumn("bucket", _bucket(word, buckets))
-        .repartition("bucket")
-        .select("bucket", F.struct("count", word, encode_word(word, vocabulary).alias("ids")).alias("entry"))
-    )
-    every_bucket = split.sparkSession.range(buckets).selectExpr("int(id) AS bucket")
-    return (
-        entries.unionByName(every_bucket, allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
-        .select("bucket", "entries.word", "entries.ids")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "word", "ids"))).alias("buckets"))
-        .select(F.transform("buckets", lambda bucket: F.map_from_arrays(bucket["word"], bucket["ids"])))
-    )
+    return counts.where(F.col("level") >= min(fitting, default=math.inf)).select("word")
+
+
+def _look_up(texts: pa.Array, known: pa.Table) -> list:
+    """For each text, the runs of known ids, and the rare word that stands after each run but the last."""
+    words, bounds = _cut_at_blanks(texts)
+    # The batch has far fewer distinct words than the table, so it is the side that gets hashed.
+    in_batch = pc.index_in(known["word"], words.dictionary).fill_null(-1).to_numpy()
+    rows = np.full(len(words.dictionary), -1)
+    rows[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+    ids = known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks().take(words.indices)
+
+    rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+    rare_before = np.searchsorted(rare, bounds)
+    runs = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.append(bounds, rare))), ids.values)
+    return [
+        pa.ListArray.from_arrays(rare_before + np.arange(len(bounds)), runs),
+        pa.ListArray.from_arrays(rare_before, words.take(rare).dictionary_decode()),
+    ]

@@ -72,10 +72,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode each document with the multilingual vocabulary, and digest both results."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     ids = F.col("ids")
+    joined = F.replace(F.replace(F.to_json(ids), F.lit("[")), F.lit("]"))
     return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 

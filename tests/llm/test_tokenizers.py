@@ -14,7 +14,7 @@ from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents
 
 # Made-up fragments whose splitting depends on what follows them.
-FRAGMENTS = [*"  \n\ta'1.é漢🙂", "'re", "'ll", "   ", "the", "<|endoftext|>", "<|", "|>", "x" * 70]
+FRAGMENTS = [*"  \n\t\xa0\u2003a'1.é漢🙂", "'re", "'ll", "   ", "the", "<|endoftext|>", "<|", "|>", "x" * 70]
 
 
 def tangled_texts(count: int) -> list[str]:
@@ -29,7 +29,7 @@ def vocabulary(tokenizer_dir) -> bpe.Vocabulary:
 
 @pytest.fixture(scope="module")
 def library(vocabulary) -> tiktoken.Encoding:
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
+    ranks, pattern = vocabulary.ranks, bpe.SPLIT_PATTERN
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -54,16 +54,20 @@ def test_words_that_are_not_remembered_get_the_same_ids(spark, vocabulary, libra
     assert_rows(found, [(n, library.encode_ordinary(text), text.encode()) for n, text in enumerate(texts)])
 
 
+def test_a_corpus_without_any_word(spark, vocabulary):
+    assert_rows(bpe.encode(documents(spark, [(1, None), (2, "")]), vocabulary), [(1, []), (2, [])])
+
+
 def test_decoding_keeps_parts_of_characters(spark, vocabulary):
     halves = [vocabulary.ranks[b"\xe6"], vocabulary.ranks[b"\xff"]]
     rows = spark.createDataFrame([(halves,), ([],), (None,), ([10**6],)], "ids array<int>")
     assert_rows(rows.select(bpe.decode(F.col("ids"), vocabulary)), [(b"\xe6\xff",), (b"",), (None,), (b"",)])
 
 
-def test_encoding_is_one_projection_of_the_scan(spark, sample_dir, vocabulary):
+def test_texts_and_ids_are_never_shuffled(spark, sample_dir, vocabulary):
     encoded = bpe.encode(spark.read.parquet(f"{sample_dir}/documents.parquet"), vocabulary)
     outline = physical_plan(encoded).partition("\n\n")[0]
-    assert outline.count("Project") == 1 and "Exchange" not in outline
+    assert outline.count("Scan") == 1 and "Exchange" not in outline
 
 
 def test_the_count_job_equals_the_library(spark, odd_dir, odd_docs, tokenizer):
