@@ -10,7 +10,6 @@ import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricemart.llm.workers import map_texts, marked_words, shared_tokenizer, ship_package
+from pricemart.llm.workers import map_texts, marked_words, per_worker, ship_package
 from pricemart.operators.evaluation import materialize
 
 ID_TYPE = np.dtype("<u4")
@@ -40,11 +39,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     if Tokenizer.from_file(tokenizer_file).encode(" \t\n\v\f\r", add_special_tokens=False).ids:
         raise ValueError(f"the tokenizer in {tokenizer_file} keeps white space")
-    load_tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
+    encoder = per_worker(docs.sparkSession, tokenizer_file, _WordEncoder)
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> list:
-        documents = (ids + end for ids in _word_encoder(load_tokenizer()).encode(texts))
+        documents = (ids + end for ids in encoder().encode(texts))
         return [[[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]]
 
     return (
@@ -216,8 +215,3 @@ class _WordEncoder:
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-
-@lru_cache(maxsize=1)
-def _word_encoder(tokenizer: Tokenizer) -> _WordEncoder:
-    return _WordEncoder(tokenizer)

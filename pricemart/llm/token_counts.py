@@ -14,13 +14,14 @@ argument holds for tokenizers that split by a pattern and keep all characters, a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
-from pricemart.llm.workers import map_texts, shared_tokenizer
+from pricemart.llm.workers import map_texts, per_worker
 
 # Characters after a word that may decide where it ends, as in "'re" or a run of spaces.
 _LOOK_AHEAD = 3
@@ -50,11 +51,11 @@ def count_tokens(
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and their overlap need at least one character")
-    load_tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
+    sized = partial(Splicer, chunk_chars=chunk_chars, overlap_chars=overlap_chars)
+    splicer = per_worker(docs.sparkSession, tokenizer_file, sized)
 
     def count(texts: pa.Array) -> list:
-        splicer = Splicer(load_tokenizer(), chunk_chars, overlap_chars)
-        return [pc.binary_length(texts), [sum(map(len, splicer.id_runs(text))) for text in texts.to_pylist()]]
+        return [pc.binary_length(texts), [sum(map(len, splicer().id_runs(t))) for t in texts.to_pylist()]]
 
     return map_texts(docs.select("doc_id", "text"), count, "n_bytes long, n_tokens long")
 

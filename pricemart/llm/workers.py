@@ -5,9 +5,11 @@ import os
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from tokenizers import Tokenizer
 
 from pricemart.sources.files import publish_file, temporary_path
 
+Tool = TypeVar("Tool")
+
 BATCH_BYTES = 4 * 2**20
 
 _PACKAGE = Path(__file__).parent.parent
@@ -73,6 +77,7 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(portion, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -84,16 +89,26 @@ def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.flatten().dictionary_encode(), words.offsets.to_numpy()
 
 
-def shared_tokenizer(spark: SparkSession, file: str) -> Callable[[], Tokenizer]:
-    """Broadcast a ``tokenizers`` file. The result gives a task the tokenizer, which a worker loads once."""
-    definition = spark.sparkContext.broadcast(Path(file).read_text("utf-8"))
-    return lambda: _load_tokenizer(definition.value)
-
+def per_worker(
+    spark: SparkSession, tokenizer_file: str, build: Callable[[Tokenizer], Tool]
+) -> Callable[[], Tool]:
+    """Broadcast a ``tokenizers`` file. The result gives a task what ``build`` makes of the tokenizer.
 
-@lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core.
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    A worker builds that once, and lets go of it with the broadcast when it turns to other work.
+    """
+    shared = spark.sparkContext.broadcast(_Recipe(Path(tokenizer_file).read_text("utf-8"), build))
+    return lambda: shared.value.tool
+
+
+@dataclass
+class _Recipe(Generic[Tool]):
+    definition: str
+    build: Callable[[Tokenizer], Tool]
+
+    @cached_property
+    def tool(self) -> Tool:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core.
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return self.build(tokenizer)
