@@ -55,7 +55,7 @@ def count_tokens(
     splicer = per_worker(docs.sparkSession, tokenizer_file, sized)
 
     def count(texts: pa.Array) -> list:
-        return [pc.binary_length(texts), [sum(map(len, splicer().id_runs(t))) for t in texts.to_pylist()]]
+        return [pc.binary_length(texts), list(map(splicer().count, texts.to_pylist()))]
 
     return map_texts(docs.select("doc_id", "text"), count, "n_bytes long, n_tokens long")
 
@@ -70,6 +70,12 @@ class Splicer:
         special = tokenizer.get_added_tokens_decoder().values()
         self._margin = _LOOK_AHEAD + max((len(token.content) for token in special), default=0)
 
+    def count(self, text: str) -> int:
+        """The text's number of tokens. A single chunk has nothing to splice, and so needs no offsets."""
+        if len(text) <= self._chunk_chars:
+            return len(*self._tokenizer.encode_batch_fast([text], add_special_tokens=False))
+        return sum(map(len, self.id_runs(text)))
+
     def id_runs(self, text: str) -> Iterator[list[int]]:
         """The text's ids, as one run from each splice to the next."""
         overlap = self._overlap_chars
