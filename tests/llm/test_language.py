@@ -25,10 +25,12 @@ def test_accuracy_on_held_out_documents(spark, sample_dir, sample_docs):
 
 def test_odd_documents_and_hidden_labels(spark, odd_dir, odd_docs, tmp_path):
     found = jobs.document_languages(spark, odd_dir)
-    expected = [(id_, is_held_out(id_), not any(map(str.isalpha, text or "")), True) for id_, text, _ in odd_docs]
-    assert_rows(found.selectExpr("doc_id", "held_out", "lang_pred = 'und'", "score BETWEEN 0 AND 1"), expected)
+    assert_rows(
+        found.selectExpr("doc_id", "held_out", "lang_pred = 'und'", "score BETWEEN 0 AND 1"),
+        [(id_, is_held_out(id_), not any(map(str.isalpha, text or "")), True) for id_, text, _ in odd_docs],
+    )
 
-    relabelled = [(id_, text, "wrong" if is_held_out(id_) else lang) for id_, text, lang in reversed(odd_docs)]
+    relabelled = [(id_, text, "wrong" if is_held_out(id_) else lang) for id_, text, lang in odd_docs[::-1]]
     assert_rows(jobs.document_languages(spark, write_documents(tmp_path, relabelled)), rows_of(found))
 
 
@@ -48,8 +50,8 @@ def test_decoding_corrects_a_wrong_bit():
 
 
 def test_many_made_up_languages_and_a_text_that_two_share(spark):
-    chance = random.Random(5)
-    syllables = {f"l{n}": ["".join(chance.choices("aeioubdklmnrst", k=3)) for _ in range(30)] for n in range(9)}
+    chance, letters = random.Random(5), "aeioubdklmnrst"
+    syllables = {f"l{n}": ["".join(chance.choices(letters, k=3)) for _ in range(30)] for n in range(9)}
     syllables["twin"] = syllables["l0"]
 
     def texts(lang: str, seed: int) -> list[str]:

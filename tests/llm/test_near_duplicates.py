@@ -74,7 +74,8 @@ class TestWithThePlanForLargeInputs:
 
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{number}" for number in range(40))
-    rows = [(None, text), (3, text), (3, text), (4, text), (3, text + " more"), (7, None), (8, " "), (None, "x")]
+    rows = [(None, text), (3, text), (3, text), (4, text), (3, text + " more")]
+    rows += [(7, None), (8, " "), (None, "x")]
     kept = drop_near_duplicates(documents(spark, rows).selectExpr("*", "'extra' AS digest", "1 AS row"))
     assert kept.columns == ["doc_id", "text", "lang", "digest", "row"]
     assert Counter(row.doc_id for row in kept.collect()) == {3: 1, 7: 1, 8: 1, None: 1}

@@ -62,7 +62,8 @@ def test_assembled_sequences_hold_the_documents(spark, tokenizer_file):
 
 
 def test_repeated_rows_are_spread_over_the_pools(spark):
-    pieces = spark.range(3_000).selectExpr("7 AS doc_id", "if(id % 3 = 0, 10, 1 + id % 40) AS length", "0 AS offset")
+    length = "if(id % 3 = 0, 10, 1 + id % 40) AS length"
+    pieces = spark.range(3_000).selectExpr("7 AS doc_id", length, "0 AS offset")
     packed = packing.pack(pieces, 100, pool_pieces=500)
     assert packed.columns == ["doc_id", "length", "sequence_id", "offset"] and packed.count() == 3_000
     assert count_gapless_sequences(packed, 100) <= pieces.groupBy().sum("length").first()[0] / 100 + 6

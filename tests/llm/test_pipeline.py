@@ -26,7 +26,8 @@ def test_every_stage_takes_effect_on_odd_documents(spark, odd_dir):
     ids = [row.doc_id for row in docs.collect()]
     assert docs.select("text").distinct().count() == len(ids)
     assert group_near_duplicates(docs).where("NOT kept").isEmpty()
-    assert Counter(row.doc_id for row in pack(spark, docs, odd_dir).where("piece = 0").collect()) == Counter(ids)
+    first_pieces = pack(spark, docs, odd_dir).where("piece = 0").collect()
+    assert Counter(row.doc_id for row in first_pieces) == Counter(ids)
 
 
 def test_the_pipeline_on_an_empty_table(spark, empty_dir):

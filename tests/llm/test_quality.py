@@ -43,7 +43,8 @@ def test_hand_worked_distances(spark):
 
 
 def test_the_verdicts_agree_with_the_labels(spark, sample_dir, sample_docs, references):
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
+    labelled = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    labels = {row["doc_id"]: row["quality"] for row in labelled}
     judged = judge_quality(documents(spark, sample_docs), references).where("NOT base_failed").collect()
     outcomes = Counter((labels[row.doc_id], row.kept) for row in judged if row.doc_id in labels)
     assert outcomes[1, False] <= 0.005 * outcomes[1, True]

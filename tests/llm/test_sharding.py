@@ -37,7 +37,9 @@ def test_shards_are_even_and_equal_texts_share_one(spark, sample_dir):
 
 
 def test_a_square_is_cut_into_its_quarters(spark):
-    grid = spark.range(400).selectExpr("id AS doc_id", "id % 20 AS x", "id DIV 20 * 1000 AS y", "'old' AS shard")
+    grid = spark.range(400).selectExpr(
+        "id AS doc_id", "id % 20 AS x", "id DIV 20 * 1000 AS y", "'old' AS shard"
+    )
     dimensions = [F.col("x"), F.col("y")]
     shards = by_shard(assign_shards(grid, dimensions, F.lit(10), F.col("doc_id"), target_bytes=1000))
     corners = {shard: {(row.x // 10, row.y // 10_000) for row in rows} for shard, rows in shards.items()}
@@ -55,7 +57,8 @@ def test_the_median_is_weighted(spark):
 def test_a_hot_group_is_split_whatever_the_partitioning(spark, doc_id):
     rows = spark.range(6_000).selectExpr(f"{doc_id} AS doc_id", "if(id < 3000, 4000, id) AS x")
     one, other = (
-        assign_shards(rows.repartition(parts), [F.col("x")], F.lit(1), F.col("x"), shards=3) for parts in (2, 5)
+        assign_shards(rows.repartition(parts), [F.col("x")], F.lit(1), F.col("x"), shards=3)
+        for parts in (2, 5)
     )
     assert [len(rows) for rows in by_shard(one).values()] == pytest.approx([2_000] * 3, rel=0.03)
     assert doc_id != "id" or rows_of(one) == rows_of(other)
