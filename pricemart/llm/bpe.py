@@ -22,13 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.llm.words import cut_at_blanks
 from pricemart.llm.workers import map_texts
 from pricemart.operators.evaluation import literal, materialize
 
 # How texts are split into words for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A match always starts at a blank before one of these bytes, with which no white space begins.
-_STARTS_NO_SPACE = np.array([code > 0x20 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
 
 _LONG_WORD_BYTES = 48
 _PAIR_STRIDE = 1021
@@ -187,24 +186,8 @@ def _encode_matches(text: Column, vocabulary: Vocabulary) -> Column:
     return F.flatten(F.transform(matches, lambda match: encode_word(match, vocabulary)))
 
 
-def _cut_at_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All texts as words with their blank and punctuation, and where each text starts and the last ends.
-
-    No match of the split pattern crosses such a cut, so these words can be encoded one by one.
-    """
-    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[blanks] = _STARTS_NO_SPACE[data[blanks + 1]]
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
-
-
 def _count_words(texts: pa.Array) -> list:
-    words, _ = _cut_at_blanks(texts)
+    words, _ = cut_at_blanks(texts)
     return [words.dictionary, np.bincount(words.indices.to_numpy())]
 
 
@@ -228,7 +211,7 @@ def _frequent_words(docs: DataFrame, size: int) -> DataFrame:
 
 def _look_up(texts: pa.Array, known: pa.Table) -> list:
     """For each text, the runs of known ids, and the rare word that stands after each run but the last."""
-    words, bounds = _cut_at_blanks(texts)
+    words, bounds = cut_at_blanks(texts)
     # The batch has far fewer distinct words than the table, so it is the side that gets hashed.
     in_batch = pc.index_in(known["word"], words.dictionary).fill_null(-1).to_numpy()
     rows = np.full(len(words.dictionary), -1)

@@ -10,7 +10,6 @@ import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricemart.llm.workers import map_texts, marked_words, per_worker, ship_package
+from pricemart.llm.words import ID_TYPE, WordEncoder, marked_words
+from pricemart.llm.workers import map_texts, per_worker, ship_package
 from pricemart.operators.evaluation import materialize
 
-ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
-
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it into pieces of ``capacity`` ids and a last one.
@@ -39,11 +34,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     if Tokenizer.from_file(tokenizer_file).encode(" \t\n\v\f\r", add_special_tokens=False).ids:
         raise ValueError(f"the tokenizer in {tokenizer_file} keeps white space")
-    encoder = per_worker(docs.sparkSession, tokenizer_file, _WordEncoder)
+    encoder = per_worker(docs.sparkSession, tokenizer_file, WordEncoder)
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> list:
-        documents = (ids + end for ids in encoder().encode(texts))
+        words, offsets = marked_words(texts)
+        by_text = pa.ListArray.from_arrays(offsets, encoder().encode(words).take(words.indices))
+        documents = (ids + end for ids in pc.binary_join(by_text, b"").to_pylist())
         return [[[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]]
 
     return (
@@ -185,33 +182,3 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[list[int]]:
         sequences[sequence].append(length)
         insort(rooms, (room - length, sequence))
     return sequences
-
-
-class _WordEncoder:
-    """Encodes a batch's distinct words once, and remembers a bounded number of those that recur."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text."""
-        words, offsets = marked_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        recurring = (np.bincount(words.indices.to_numpy()) > 1).tolist()
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([distinct[place] for place in places])):
-                encoded[place] = ids
-                if recurring[place] and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[distinct[place]] = ids
-        by_text = pa.ListArray.from_arrays(offsets, pa.array(encoded, pa.binary()).take(words.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from pricemart.llm.workers import marked_words
+from pricemart.llm.words import marked_words
 
 EMPTY = np.iinfo(np.uint64).max
 

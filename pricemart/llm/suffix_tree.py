@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.workers import map_texts, marked_words
+from pricemart.llm.words import marked_words
+from pricemart.llm.workers import map_texts
 from pricemart.operators.evaluation import materialize
 
 _LONGEST_SYMBOL_BYTES = 64

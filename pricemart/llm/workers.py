@@ -80,15 +80,6 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
-def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in a row, with an empty word before and after those of each text.
-
-    Words are split at ASCII white space. Also returns where each text starts and the last one ends.
-    """
-    words = pc.ascii_split_whitespace(pc.binary_join_element_wise("", texts, "", " "))
-    return words.flatten().dictionary_encode(), words.offsets.to_numpy()
-
-
 def per_worker(
     spark: SparkSession, tokenizer_file: str, build: Callable[[Tokenizer], Tool]
 ) -> Callable[[], Tool]:
