@@ -10,21 +10,30 @@ overlapping chunks, which are spliced where both agree that a word starts. Such
 
 If the overlap holds no such boundary, as inside a very long word, it is doubled until it does. The
 argument holds for tokenizers that split by a pattern and keep all characters, as byte-level ones do.
+
+A text that fits in one chunk has nothing to splice. For the same three reasons its count is the sum
+over its words, so the words that recur are encoded once and remembered.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from pricemart.llm.words import cut_at_blanks
 from pricemart.llm.workers import map_texts, per_worker
 
 # Characters after a word that may decide where it ends, as in "'re" or a run of spaces.
 _LOOK_AHEAD = 3
+_REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED_CHARS = 48
 
 
 @dataclass(frozen=True)
@@ -55,7 +64,7 @@ def count_tokens(
     splicer = per_worker(docs.sparkSession, tokenizer_file, sized)
 
     def count(texts: pa.Array) -> list:
-        return [pc.binary_length(texts), list(map(splicer().count, texts.to_pylist()))]
+        return [pc.binary_length(texts), splicer().count(texts)]
 
     return map_texts(docs.select("doc_id", "text"), count, "n_bytes long, n_tokens long")
 
@@ -67,14 +76,21 @@ class Splicer:
         self._tokenizer = tokenizer
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
-        special = tokenizer.get_added_tokens_decoder().values()
-        self._margin = _LOOK_AHEAD + max((len(token.content) for token in special), default=0)
-
-    def count(self, text: str) -> int:
-        """The text's number of tokens. A single chunk has nothing to splice, and so needs no offsets."""
-        if len(text) <= self._chunk_chars:
-            return len(*self._tokenizer.encode_batch_fast([text], add_special_tokens=False))
-        return sum(map(len, self.id_runs(text)))
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._margin = _LOOK_AHEAD + max(map(len, self._special), default=0)
+        self._words = _WordCounter(tokenizer)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of tokens."""
+        by_words = (pc.utf8_length(texts).to_numpy() <= self._chunk_chars) & _cuts_at_blanks(self._tokenizer)
+        # A special string is taken out before the pattern applies, and may take blanks with it.
+        for special in self._special:
+            by_words &= ~pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        counts = np.zeros(len(texts), np.int64)
+        counts[by_words] = self._words.count(texts.filter(by_words))
+        for place in np.flatnonzero(~by_words):
+            counts[place] = sum(map(len, self.id_runs(texts[place].as_py())))
+        return counts
 
     def id_runs(self, text: str) -> Iterator[list[int]]:
         """The text's ids, as one run from each splice to the next."""
@@ -106,3 +122,41 @@ class Splicer:
             if place in trusted:
                 return trusted[place], token
         return None
+
+
+class _WordCounter:
+    """Counts the tokens of short texts, and remembers those of a bounded number of words that recur."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of tokens. Its rare words keep their blanks, and are encoded in one call."""
+        words, bounds = cut_at_blanks(texts)
+        tokens = self._if_recurring(words)
+        rare = np.flatnonzero(tokens == 0)
+        rests = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare).dictionary_decode())
+        in_rests = np.fromiter(map(self._length, pc.binary_join(rests, "").to_pylist()), np.int64)
+        return np.diff(np.append(0, np.cumsum(tokens))[bounds]) + in_rests
+
+    def _if_recurring(self, words: pa.DictionaryArray) -> np.ndarray:
+        """Each word's number of tokens, or 0 if it is not remembered and occurs only once."""
+        distinct, places = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+        tokens = np.fromiter(map(self._known.get, distinct, repeat(0)), np.int64)
+        for place in np.flatnonzero((tokens == 0) & (np.bincount(places) > 1)).tolist():
+            word = distinct[place]
+            tokens[place] = length = self._length(word)
+            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_CHARS:
+                self._known[word] = length
+        return tokens[places]
+
+    def _length(self, text: str) -> int:
+        return len(*self._tokenizer.encode_batch_fast([text], add_special_tokens=False))
+
+
+def _cuts_at_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer applies the byte-level split pattern to the text as it is written."""
+    split = tokenizer.pre_tokenizer
+    by_pattern = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+    return by_pattern and tokenizer.normalizer is None

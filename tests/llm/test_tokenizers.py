@@ -3,10 +3,12 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Strip
 
 from pricemart.llm import bpe, jobs
 from pricemart.llm.token_counts import Splicer, count_tokens
@@ -95,6 +97,22 @@ def test_the_overlap_widens_across_a_long_word(tokenizer):
     assert max(map(len, runs)) >= 2_500
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 200, 16_384])
+def test_short_and_spliced_texts_in_one_batch_count_as_the_library_does(tokenizer, chunk_chars):
+    plain = [text.replace("<|endoftext|>", " ") for text in tangled_texts(200)]
+    splicer = Splicer(tokenizer, chunk_chars, 40)
+    for texts in (["", *plain, *tangled_texts(40), " ", ""], plain, [""], ["<|endoftext|>"]):
+        expected = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+        assert splicer.count(pa.array(texts)).tolist() == expected
+
+
+def test_a_tokenizer_that_alters_the_text_is_not_given_single_words(tokenizer):
+    stripping, text = Tokenizer.from_str(tokenizer.to_str()), "  The extraordinary petroleum wholesaler "
+    stripping.normalizer = Strip()
+    expected = len(stripping.encode(text, add_special_tokens=False))
+    assert Splicer(stripping, 100, 40).count(pa.array([text])).tolist() == [expected]
+
+
 def test_chunks_must_have_a_size(spark, tokenizer_dir):
     with pytest.raises(ValueError):
         count_tokens(documents(spark, []), f"{tokenizer_dir}/byte_bpe_50k.json", overlap_chars=0)
