@@ -8,6 +8,9 @@ manifest that names the live folders is published last::
     fct_fuel_price/write=wa1.../price_date=2024-03-05/part-....parquet
     fct_fuel_price/_manifests/0000000002.json
 
+The manifest of an append names its own folders and an earlier manifest that it extends, so a stream
+does not slow down as its table grows.
+
 Nothing is ever deleted; ``superseded_folders`` tells a retention job what may go. A table takes one
 writer at a time.
 """
@@ -48,7 +51,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None, bookkeeping: bool = False) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes don't change the result."""
         manifest = self._manifest()
-        folders = manifest["folders"]
+        folders = self._live_folders(manifest)
         if partitions is not None:
             wanted = {f"{self.partition_by}={value}" for value in partitions}
             folders = [folder for folder in folders if basename(folder) in wanted]
@@ -74,21 +77,21 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._write(rows, batch_id, survives=lambda folder, written: False)
+        return self._write(rows, batch_id, lambda previous, added: {"folders": added})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add ``rows`` to the table."""
-        return self._write(rows, batch_id, survives=lambda folder, written: True)
+        return self._write(rows, batch_id, self._after_append)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Make ``rows`` the content of the partitions they belong to; the others aren't touched."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        return self._write(rows, batch_id, survives=lambda folder, written: folder not in written)
+        return self._write(rows, batch_id, self._after_replacing_partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for removal while no job uses the table."""
-        live = set(self._manifest()["folders"]) if self.exists() else set()
+        live = set(self._live_folders(self._manifest())) if self.exists() else set()
         return [
             f"{self.path}/{folder}"
             for write in self._names("write=*")
@@ -97,7 +100,7 @@ class Table:
         ]
 
     def _write(
-        self, rows: DataFrame, batch_id: int | None, survives: Callable[[str, set[str]], bool]
+        self, rows: DataFrame, batch_id: int | None, listing: Callable[[dict, list[str]], dict]
     ) -> "Table":
         previous = self._manifest() if self.exists() else {"number": 0, "folders": []}
         batches = previous.get("batches", {})
@@ -109,13 +112,26 @@ class Table:
             batches[stream] = batch_id
         write = f"write=w{uuid.uuid4().hex}"
         self._arranged(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        added = self._data_folders(write)
-        written = {basename(folder) for folder in added}
-        kept = [folder for folder in previous["folders"] if survives(basename(folder), written)]
-        changes = {"folders": kept + added, "batches": batches, "schema": rows.schema.jsonValue()}
-        self._commit(previous | changes)
+        changes = {"extends": None, "batches": batches, "schema": rows.schema.jsonValue()}
+        self._commit(previous | changes | listing(previous, self._data_folders(write)))
         return self
 
+    def _after_append(self, previous: dict, added: list[str]) -> dict:
+        """Take in the earlier lists that are at most twice as long, so n folders span log n manifests."""
+        folders, extends = added, previous["number"]
+        while extends and len((earlier := self._read_manifest(extends))["folders"]) <= 2 * len(folders):
+            folders, extends = earlier["folders"] + folders, earlier.get("extends")
+        return {"folders": folders, "extends": extends}
+
+    def _after_replacing_partitions(self, previous: dict, added: list[str]) -> dict:
+        written = {basename(folder) for folder in added}
+        kept = [folder for folder in self._live_folders(previous) if basename(folder) not in written]
+        return {"folders": kept + added}
+
+    def _live_folders(self, manifest: dict) -> list[str]:
+        extends = manifest.get("extends")
+        return (self._live_folders(self._read_manifest(extends)) if extends else []) + manifest["folders"]
+
     def _commit(self, manifest: dict) -> None:
         number = manifest["number"] + 1
         content = json.dumps(manifest | {"number": number})
@@ -125,7 +141,7 @@ class Table:
     def _define_view(self, manifest: dict) -> None:
         if "view" not in manifest:
             return
-        root, folders = files.full_name(self.spark, self.path), ",".join(manifest["folders"])
+        root, folders = files.full_name(self.spark, self.path), ",".join(self._live_folders(manifest))
         columns = (
             f"CAST({field.name if folders else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in _public(StructType.fromJson(manifest["schema"]))
@@ -161,7 +177,10 @@ class Table:
         if beyond == 1:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._has_manifest(n))
-        return json.loads(files.read_text(self.spark, self._manifest_file(missing - 1)))
+        return self._read_manifest(missing - 1)
+
+    def _read_manifest(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._manifest_file(number)))
 
     def _names(self, pattern: str) -> Iterator[str]:
         return files.matching_names(self.spark, f"{self.path}/{pattern}")

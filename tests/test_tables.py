@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and scratch files go to the shared folder."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -88,6 +89,28 @@ def test_the_live_version_is_found_without_a_listing(spark, tmp_path, monkeypatc
         assert_rows(table.replace(spark.range(number, number + 1)).read(), [(number,)])
 
 
+def test_appends_do_not_list_all_earlier_folders_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(24):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    listed = [len(json.loads(file.read_text())["folders"]) for file in tmp_path.glob("_manifests/*.json")]
+    assert len(listed) == 24 and sum(listed) < 4 * 24
+    assert_rows(table.read(), [(number,) for number in range(24)])
+    assert table.superseded_folders() == []
+
+
+def test_views_and_replacements_see_the_folders_of_all_appends(spark, table):
+    both_days, monday = [(MONDAY, "more"), (TUESDAY, "more")], [(MONDAY, "last")]
+    for rows in (both_days, monday, []):
+        table.append(frame(spark, SCHEMA, rows))
+    table.publish_as("desk.appended")
+    assert_rows(spark.table("desk.appended"), FIRST_ROWS + both_days + monday)
+    table.replace_partitions(frame(spark, SCHEMA, [(MONDAY, "new")]))
+    assert_rows(table.read(), [(MONDAY, "new"), (TUESDAY, "old"), (TUESDAY, "more")])
+    table.append(frame(spark, SCHEMA, monday)).replace(frame(spark, SCHEMA, FIRST_ROWS))
+    assert_rows(spark.table("desk.appended"), FIRST_ROWS)
+
+
 def test_a_published_name_follows_every_write(spark, table):
     table.publish_as("desk.notes")
     assert_rows(spark.table("desk.notes"), FIRST_ROWS)
