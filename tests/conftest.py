@@ -69,3 +69,10 @@ def as_if_large() -> Iterator[None]:
         patched.setattr(neighbours, "WHOLE_CELL_POINTS", 3)
         patched.setattr(graph, "EDGES_PER_LANE", 2)
         yield
+
+
+@pytest.fixture(params=["small_plan", "large_plan"])
+def either_plan(request) -> None:
+    """Run a test twice: as it is, and with the paths meant for large inputs."""
+    if request.param == "large_plan":
+        request.getfixturevalue("as_if_large")

@@ -23,6 +23,7 @@ def edits(one: str, other: str) -> int:
     return min(swapped, edits(one[1:], other) + 1, edits(one, other[1:]) + 1)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_fuzzy_matches_are_the_nearest_by_code_points(spark):
     brands = ["ACME", "acem", "Acme\t", "A", "Ac", "Acme Go", "zèd", "ZÉD", "z😀😀", "twin", "Twins", "", None]
     expected = []

@@ -81,6 +81,7 @@ def test_with_nothing_to_learn_from_the_forecast_is_the_last_price(spark, tmp_pa
     assert all(row.predicted_price == float(row.prev_price) for row in rows)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_segments_explain_most_of_the_variance(spark, sample_dir, daily):
     found = learning.station_segments(spark, sample_dir).toPandas().set_index("station_code").sort_index()
     cents = (daily.price * 100).round()
@@ -105,6 +106,7 @@ def test_stations_that_are_all_alike_share_a_segment(spark):
     assert_rows(segments.segment_stations(habits, attempts=1).select("segment"), [(0,), (0,)])
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_brand_premiums_equal_a_full_least_squares_fit(awkward_daily):
     rows = awkward_daily.where("brand != '' AND postcode IS NOT NULL").toPandas()
     brands = pd.get_dummies(rows.brand.str.lower())
@@ -116,6 +118,7 @@ def test_brand_premiums_equal_a_full_least_squares_fit(awkward_daily):
     assert_rows(premiums.brand_premiums(awkward_daily), zip(brands.columns, brands.sum(), np.exp(effects)))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_anomaly_scores_find_the_implausible_prices(spark, sample_dir):
     scored = learning.price_anomaly_scores(spark, sample_dir).toPandas()
     implausible = ~scored.price.astype(float).between(50, 500)
