@@ -19,8 +19,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from pricemart.llm.words import cut_at_blanks
 from pricemart.llm.workers import map_texts
@@ -31,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LONG_WORD_BYTES = 48
 _PAIR_STRIDE = 1021
+# The planes of Unicode that hold letters and digits, without the surrogates.
+_SCRIPT_CODES = (range(0xD800), range(0xE000, 0x40000))
 
 
 @dataclass(frozen=True)
@@ -85,12 +89,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**2
     """Every document's ``doc_id`` and token ``ids``, without special tokens.
 
     A null or empty text has no ids, and repeated rows and null ids stay as they are. At most
-    ``remembered_words`` short words are sent to the executors ready encoded. Which characters are
-    letters or digits follows the JVM's version of Unicode.
+    ``remembered_words`` short words are sent to the executors ready encoded.
     """
-    context = docs.sparkSession.sparkContext
+    context, pattern = docs.sparkSession.sparkContext, _jvm_pattern(docs.sparkSession)
+
+    def encode_matches(text: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+        return F.flatten(F.transform(matches, lambda match: encode_word(match, vocabulary)))
+
     frequent = _frequent_words(docs, remembered_words).repartition(context.defaultParallelism)
-    encoded = frequent.select("word", _encode_matches(F.col("word"), vocabulary).alias("ids"))
+    encoded = frequent.select("word", encode_matches(F.col("word")).alias("ids"))
     known = context.broadcast(encoded.toArrow())
     pa.default_memory_pool().release_unused()
     looked_up = map_texts(
@@ -100,7 +108,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = 2**2
     )
 
     def followed_by(run: Column, rare_word: Column) -> Column:
-        return F.array(run, _encode_matches(F.coalesce(rare_word, F.lit("")), vocabulary))
+        return F.array(run, encode_matches(F.coalesce(rare_word, F.lit(""))))
 
     parts = F.flatten(F.zip_with("runs", "rare_words", followed_by))
     return looked_up.select("doc_id", F.flatten(parts).alias("ids"))
@@ -181,9 +189,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def _encode_matches(text: Column, vocabulary: Vocabulary) -> Column:
-    matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-    return F.flatten(F.transform(matches, lambda match: encode_word(match, vocabulary)))
+def _jvm_pattern(spark: SparkSession) -> str:
+    """``SPLIT_PATTERN`` for Spark, with the letters and digits that are newer than the JVM spelled out."""
+    characters = "".join(chr(code) for codes in _SCRIPT_CODES for code in codes)
+    unassigned = F.regexp_replace(F.lit(characters), r"\P{Cn}", "").alias("unassigned")
+    unknown = spark.range(1, numPartitions=1).select(unassigned).first().unassigned
+    pattern = f"(?U){SPLIT_PATTERN}"
+    for category in (r"\p{L}", r"\p{N}"):
+        if newer := Replace(Regex(f"[^{category}]+"), "").normalize_str(unknown):
+            # The test for unassigned characters spares all others the long list of ranges.
+            pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{_as_ranges(newer)}]]]")
+    return pattern
+
+
+def _as_ranges(characters: str) -> str:
+    codes = np.fromiter(map(ord, characters), int)
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+    return "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
 
 
 def _count_words(texts: pa.Array) -> list:

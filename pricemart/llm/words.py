@@ -32,9 +32,9 @@ def cut_at_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
     is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[blanks] = _STARTS_NO_SPACE[data[blanks + 1]]
     is_cut[text_starts] = True
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[blanks] |= _STARTS_NO_SPACE[data[blanks + 1]] & ~is_cut[blanks + 1]
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, text_starts)

@@ -2,15 +2,17 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Strip
 
-from pricemart.llm import bpe, jobs
+from pricemart.llm import bpe, jobs, words
 from pricemart.llm.token_counts import Splicer, count_tokens
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -56,6 +58,23 @@ def test_words_that_are_not_remembered_get_the_same_ids(spark, vocabulary, libra
     assert_rows(found, [(n, library.encode_ordinary(text), text.encode()) for n, text in enumerate(texts)])
 
 
+def test_letters_and_digits_newer_than_the_jvm_split_as_in_tiktoken(spark, vocabulary, library):
+    # Letters and digits of Unicode 14 to 16, a recent emoji, and a code point that is still free.
+    recent = "\u0870\ua7c0\U00011f04\U00031350\U00010d4a\U00011f50\U00016ac0\U0001fae0\U0003fff0"
+    texts = [f"{sign}'s a{sign}'ll 1{sign}'re {sign}.'d" for sign in recent]
+    found = bpe.encode(documents(spark, enumerate(texts)), vocabulary)
+    assert_rows(found, [(n, library.encode_ordinary(text)) for n, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("cut", [words.cut_at_blanks])
+def test_words_split_into_the_same_matches_as_their_whole_text(cut):
+    texts = ["ends in blanks  ", "next", "ends in breaks\n\n", "a", "", "so.\n\nOn, a1", *tangled_texts(500)]
+    found, bounds = cut(pa.array(texts))
+    split = regex.compile(bpe.SPLIT_PATTERN).findall
+    for text, (start, stop) in zip(texts, pairwise(bounds), strict=True):
+        assert [match for word in found[start:stop].to_pylist() for match in split(word)] == split(text)
+
+
 def test_a_corpus_without_any_word(spark, vocabulary):
     assert_rows(bpe.encode(documents(spark, [(1, None), (2, "")]), vocabulary), [(1, []), (2, [])])
 
