@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from pricemart.llm.words import cut_at_blanks
+from pricemart.llm.words import cut_at_blanks_and_marks
 from pricemart.llm.workers import map_texts
 from pricemart.operators.evaluation import literal, materialize
 
@@ -209,7 +209,7 @@ def _as_ranges(characters: str) -> str:
 
 
 def _count_words(texts: pa.Array) -> list:
-    words, _ = cut_at_blanks(texts)
+    words, _ = cut_at_blanks_and_marks(texts)
     return [words.dictionary, np.bincount(words.indices.to_numpy())]
 
 
@@ -233,7 +233,7 @@ def _frequent_words(docs: DataFrame, size: int) -> DataFrame:
 
 def _look_up(texts: pa.Array, known: pa.Table) -> list:
     """For each text, the runs of known ids, and the rare word that stands after each run but the last."""
-    words, bounds = cut_at_blanks(texts)
+    words, bounds = cut_at_blanks_and_marks(texts)
     # The batch has far fewer distinct words than the table, so it is the side that gets hashed.
     in_batch = pc.index_in(known["word"], words.dictionary).fill_null(-1).to_numpy()
     rows = np.full(len(words.dictionary), -1)

@@ -1,5 +1,6 @@
 """The words of a batch of texts, so that a task works once on each distinct word and not on every one."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The bytes with which no white space begins.
 _STARTS_NO_SPACE = np.array([code > 0x20 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _WORDS_PER_CALL = 2_000
 
 
@@ -29,17 +31,45 @@ def cut_at_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     A cut is made before each blank that no white space follows. The split pattern of the byte-level
     vocabularies always starts a match there, so these words can be encoded one by one.
     """
+    return _cut(texts, lambda data, is_start: [_last_spaces(data, is_start, " ")])
+
+
+def cut_at_blanks_and_marks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Like ``cut_at_blanks``, but with far fewer distinct words, as most lose their punctuation.
+
+    A match also ends where a letter meets ASCII punctuation, a digit or a control character, and a line
+    break that no white space follows is a match of its own.
+    """
+
+    def places(data: np.ndarray, is_start: np.ndarray) -> list[np.ndarray]:
+        marks = np.flatnonzero((data < ord("A")) & (data != ord(" ")))
+        breaks = _last_spaces(data, is_start, "\n")
+        return [_last_spaces(data, is_start, " "), marks[_IS_LETTER[data[marks - 1]]], breaks, breaks + 1]
+
+    return _cut(texts, places)
+
+
+def _cut(
+    texts: pa.Array, places: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut between the texts, and at the ``places`` found from their bytes and where each text starts."""
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_starts] = True
-    blanks = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[blanks] |= _STARTS_NO_SPACE[data[blanks + 1]] & ~is_cut[blanks + 1]
+    for some in places(data, is_cut):
+        is_cut[some] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
 
+def _last_spaces(data: np.ndarray, is_start: np.ndarray, space: str) -> np.ndarray:
+    """The places of ``space`` after which the same text goes on with something other than white space."""
+    found = np.flatnonzero(data[:-1] == ord(space))
+    return found[_STARTS_NO_SPACE[data[found + 1]] & ~is_start[found + 1]]
+
+
 class WordEncoder:
     """Encodes a batch's distinct words once, and remembers a bounded number of those that recur."""
 

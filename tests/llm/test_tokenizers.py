@@ -66,7 +66,7 @@ def test_letters_and_digits_newer_than_the_jvm_split_as_in_tiktoken(spark, vocab
     assert_rows(found, [(n, library.encode_ordinary(text)) for n, text in enumerate(texts)])
 
 
-@pytest.mark.parametrize("cut", [words.cut_at_blanks])
+@pytest.mark.parametrize("cut", [words.cut_at_blanks, words.cut_at_blanks_and_marks])
 def test_words_split_into_the_same_matches_as_their_whole_text(cut):
     texts = ["ends in blanks  ", "next", "ends in breaks\n\n", "a", "", "so.\n\nOn, a1", *tangled_texts(500)]
     found, bounds = cut(pa.array(texts))
