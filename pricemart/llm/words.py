@@ -14,6 +14,10 @@ ID_TYPE = np.dtype("<u4")
 _STARTS_NO_SPACE = np.array([code > 0x20 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _WORDS_PER_CALL = 2_000
+_SHORT_WORD = 48
+_STOPS = ".,"
+# Latin, Greek and Cyrillic, whose letters never combine with each other when they are normalized.
+_ALPHABET_CODES = range(0x530)
 
 
 def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -71,29 +75,77 @@ def _last_spaces(data: np.ndarray, is_start: np.ndarray, space: str) -> np.ndarr
 
 
 class WordEncoder:
-    """Encodes a batch's distinct words once, and remembers a bounded number of those that recur."""
+    """Encodes a batch's distinct words once, and remembers a bounded number of those that recur.
+
+    A run of plain letters is remembered without the stops after it, and goes straight to the tokenizer's
+    model: normalizing and splitting it would cost several times as much as merging it.
+    """
 
     def __init__(self, tokenizer: Tokenizer, remembered_words: int = 400_000):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._remembered_words = remembered_words
         self._known: dict[str, bytes] = {}
+        self._spelling = _plain_spelling(tokenizer)
+        self._letters = "".join(map(chr, self._spelling))
 
     def encode(self, words: pa.DictionaryArray) -> pa.BinaryArray:
         """The ids of each word of the dictionary, packed as ``ID_TYPE``."""
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        recurring = (np.bincount(words.indices.to_numpy()) > 1).tolist()
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([distinct[place] for place in places])):
-                encoded[place] = ids
-                if recurring[place] and len(self._known) < self._remembered_words:
-                    self._known[distinct[place]] = ids
-        return pa.array(encoded, pa.binary())
+        written, occurrences = words.dictionary, np.bincount(words.indices.to_numpy())
+        trimmed = pc.ascii_rtrim(written, _STOPS)
+        is_plain = self._is_plain(trimmed)
+        heads = pc.if_else(is_plain, trimmed, written)
+        stops = pc.if_else(is_plain, pc.utf8_ltrim(written, self._letters), "")
+        return pc.binary_join_element_wise(self._ids(heads, occurrences), self._ids(stops, occurrences), b"")
+
+    def _is_plain(self, words: pa.Array) -> pa.BooleanArray:
+        return pc.equal(pc.utf8_ltrim(words, self._letters), "")
+
+    def _ids(self, words: pa.Array, occurrences: np.ndarray) -> pa.BinaryArray:
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        is_new = np.equal(encoded, None)
+        is_plain = self._is_plain(words.dictionary).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        encoded[plain] = np.fromiter(map(self._encode_plain, distinct[plain]), object)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            places = others[start : start + _WORDS_PER_CALL]
+            encoded[places] = np.fromiter(self._encode_words(distinct[places].tolist()), object)
+
+        recurring = np.flatnonzero(is_new & (np.bincount(words.indices.to_numpy(), occurrences) > 1))
+        kept = recurring[: self._remembered_words - len(self._known)]
+        self._known.update(pair for pair in zip(distinct[kept], encoded[kept]) if len(pair[0]) <= _SHORT_WORD)
+        return pa.array(encoded, pa.binary()).take(words.indices)
+
+    def _encode_plain(self, word: str) -> bytes:
+        tokens = self._model.tokenize(word.translate(self._spelling))
+        return np.array([token.id for token in tokens], ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each plain letter.
+
+    A letter is plain if the tokenizer keeps it in one part with its neighbours, spells it alike at any
+    place in that part, and starts a new part at a stop. With an added token that such a word could
+    contain, no letter is.
+    """
+
+    def parts(word: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer is not None else word
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content.rstrip(_STOPS) for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(all(map(str.isalpha, token)) for token in added):
+        return {}
+    spelling = {}
+    for letter in filter(str.isalpha, map(chr, _ALPHABET_CODES)):
+        spelled = "".join(parts(letter))
+        if all(parts(f"{letter}a{letter}{stop}") == [f"{spelled}a{spelled}", stop] for stop in _STOPS):
+            spelling[ord(letter)] = spelled
+    return spelling

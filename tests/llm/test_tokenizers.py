@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -11,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Strip
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pricemart.llm import bpe, jobs, words
 from pricemart.llm.token_counts import Splicer, count_tokens
@@ -75,6 +77,24 @@ def test_words_split_into_the_same_matches_as_their_whole_text(cut):
         assert [match for word in found[start:stop].to_pylist() for match in split(word)] == split(text)
 
 
+@pytest.mark.parametrize("variant", ["as published", "stops stay in words", "a word is an added token"])
+def test_words_encoded_one_by_one_get_the_ids_of_the_library(tokenizer_dir, variant):
+    by_words = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    if variant == "stops stay in words":
+        by_words.pre_tokenizer = WhitespaceSplit()
+    if variant == "a word is an added token":
+        by_words.add_tokens(["ea"])
+    chance, encoder = random.Random(5), words.WordEncoder(by_words, remembered_words=50)
+    signs = [*"aeTH..,,'s1éİΣςẞжЁ漢\u0301\u0374", "the", "<|endoftext|>"]
+    tangled = ["".join(chance.choices(signs, k=chance.randint(1, 6))) for _ in range(5_000)]
+    alphabets = [f"{chr(code)}Th{chr(code) * 2}." for code in range(0x21, 0x600)]
+    for batch in (tangled, alphabets, ["", *tangled], [""]):
+        given = pa.array(batch).dictionary_encode()
+        found = [np.frombuffer(ids, words.ID_TYPE).tolist() for ids in encoder.encode(given).to_pylist()]
+        expected = by_words.encode_batch(given.dictionary.to_pylist(), add_special_tokens=False)
+        assert found == [encoding.ids for encoding in expected]
+
+
 def test_a_corpus_without_any_word(spark, vocabulary):
     assert_rows(bpe.encode(documents(spark, [(1, None), (2, "")]), vocabulary), [(1, []), (2, [])])
 
