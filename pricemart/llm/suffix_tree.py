@@ -6,14 +6,13 @@ the last few tokens, kept only if its prediction diverges from that of its suffi
 explains. A state discounts the counts of the tokens that it lists and hands the rest of its
 probability to its suffix. Each token is scored by the longest state that its history ends in.
 
-The root counts the whole vocabulary, which grows with the corpus and stays a distributed table. The
-states above it are defined by least shares of the training tokens, so their size has a proven bound
-and they can be broadcast, together with the root's counts for frequent words. All other words are
-joined to the table; being rare, none of them makes a hot key.
+The tree grows with the corpus, so it is counted, tested and kept as a distributed table of phrases: a
+phrase is a token after a context of ``depth`` tokens. Each carries what it adds to the prediction of
+its suffix, which makes a text's score a plain sum over the phrases in it. The frequent phrases are
+broadcast. All others are joined to the table; being rare, none of them makes a hot key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,84 +25,71 @@ from pricemart.llm.words import marked_words
 from pricemart.llm.workers import map_texts
 from pricemart.operators.evaluation import materialize
 
-_LONGEST_SYMBOL_BYTES = 64
+# These bound what is broadcast instead of joined. No score depends on them.
+_BROADCAST_SHARE = 2e-6
+_BROADCAST_BYTES = 64
+
 _NONE = -1
+_SURROGATES = range(0xD800, 0xE000)
 
 
 @dataclass(frozen=True)
 class Growth:
     """How far a tree grows.
 
-    A context has up to ``max_depth`` tokens and must precede ``min_context_share`` of all tokens. It
-    lists a token if the two together occur twice and make up ``min_listed_share``, so a level of the
-    tree has at most ``1 / min_listed_share`` entries. A context becomes a state if its occurrences
-    times its Kullback-Leibler divergence exceed ``min_gain`` nats for each probability that it adds.
+    A context has up to ``max_depth`` tokens and lists every token that follows it at least twice. It
+    becomes a state if its occurrences times its Kullback-Leibler divergence exceed ``min_gain`` nats
+    for each probability that it adds.
+
+    A smaller tree can be asked for: a context must then precede ``min_context_share`` of all tokens,
+    and make up ``min_listed_share`` of them together with a token that it lists.
     """
 
     max_depth: int = 3
-    min_context_share: float = 5e-5
-    min_listed_share: float = 5e-7
+    min_context_share: float = 0.0
+    min_listed_share: float = 0.0
     min_gain: float = 1.0
     discount: float = 0.75
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one depth and the tokens listed after them.
+class Shorthand:
+    """Writes phrases briefly and without loss, with a blank between their tokens.
 
-    A context is an entry of the level below, or a symbol at depth 1. An entry's key is its context
-    times the number of symbols, plus its token's symbol. Its ``lift`` is the log10 of its probability
-    over the root's. ``is_state`` and the log10 weight of the ``backoff`` are given by context.
+    Each of the ``words`` becomes its one character in ``signs``. Any other is spelt out after a tab.
     """
 
-    keys: pd.Index
-    lift: np.ndarray
-    is_state: np.ndarray
-    backoff: np.ndarray
-
-
-@dataclass(frozen=True)
-class States:
-    """The bounded part of a tree. A symbol is a place in ``words``, where the empty word is the end."""
-
     words: pa.Array
-    counts: np.ndarray
-    levels: Sequence[Level] = ()
-
-    def symbols(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """Each token's symbol, if it has one."""
-        known = pc.index_in(tokens.dictionary, self.words).fill_null(_NONE)
-        return known.to_numpy().astype(np.int64)[tokens.indices.to_numpy()]
-
-    def keys_after(
-        self, ends: np.ndarray, symbols: np.ndarray, starts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """From the entry that ends at each token to the context before each token, and their joint key."""
-        contexts = np.roll(ends, 1)
-        contexts[starts] = _NONE
-        both = (contexts != _NONE) & (symbols != _NONE)
-        return contexts, np.where(both, contexts * len(self.words) + symbols, _NONE)
-
-    def lifts(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each token, the log10 of its probability in its longest state over that at the root."""
-        lifts, ends = np.zeros(len(symbols)), symbols
-        for level in self.levels:
-            contexts, keys = self.keys_after(ends, symbols, starts)
-            ends = level.keys.get_indexer(keys)
-            in_state = np.flatnonzero((contexts != _NONE) & level.is_state[contexts])
-            backed_off = lifts[in_state] + level.backoff[contexts[in_state]]
-            lifts[in_state] = np.where(ends[in_state] == _NONE, backed_off, level.lift[ends[in_state]])
-        return lifts
+    signs: pa.Array
+    max_depth: int
+
+    def phrases(self, tokens: pa.DictionaryArray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct phrases, and by token and depth the place of the one that ends there, if any."""
+        spelt = pc.binary_join_element_wise("", tokens.dictionary, "\t")
+        words = pc.coalesce(self.signs.take(pc.index_in(tokens.dictionary, self.words)), spelt)
+        ends = symbols = tokens.indices.to_numpy().astype(np.int64)
+        levels, places = [words], np.full((len(symbols), self.max_depth + 1), _NONE, np.int32)
+        places[:, 0] = symbols
+        places[starts] = _NONE
+        for depth in range(1, self.max_depth + 1):
+            ends = np.roll(ends, 1)
+            ends[starts] = _NONE
+            inside = ends != _NONE
+            ends[inside], keys = pd.factorize(ends[inside] * len(words) + symbols[inside])
+            places[inside, depth] = ends[inside] + sum(map(len, levels))
+            contexts, last = np.divmod(keys, len(words))
+            levels.append(pc.binary_join_element_wise(levels[-1].take(contexts), words.take(last), " "))
+        return pa.concat_arrays(levels), places
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Every training ``word`` with its ``count``, their total and number, and the states."""
+    """Every training word and listed ``phrase``, with its ``depth``, ``count`` and log10 ``lift``."""
 
-    word_counts: DataFrame
+    phrases: DataFrame
     train_tokens: int
     vocabulary_size: int
-    states: States
+    shorthand: Shorthand
 
     @property
     def smoothed_total(self) -> int:
@@ -112,31 +98,20 @@ class SuffixTree:
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn from every whole ``text``, in one counting pass for the root and one for each depth.
+    """Learn from every whole ``text``, in one counting pass for the words and one for the phrases.
 
     A null text is empty and so has just its end. Repeated rows count as often as they occur. An empty
     table gives a tree to which every token is the one unseen word, with probability 1.
     """
     texts = docs.select("text")
-    word_counts = materialize(_summed(map_texts(texts, _count_words, "word string, count long"), "word"))
-    tokens, vocabulary_size = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    words = materialize(_summed(map_texts(texts, _count_words, "phrase string, count long")))
+    tokens, vocabulary_size = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    shorthand = _shorthand(_frequent(words, tokens).toArrow(), growth.max_depth)
     listed = F.col("count") >= max(2, growth.min_listed_share * tokens)
-    frequent = word_counts.where(listed & (F.octet_length("word") <= _LONGEST_SYMBOL_BYTES))
-    symbols = frequent.toArrow().sort_by("word")
-    states = States(symbols["word"].combine_chunks().cast(pa.string()), symbols["count"].to_numpy())
-    tree = SuffixTree(word_counts, tokens, vocabulary_size, states)
-
-    grower = _Grower(states, (states.counts + 1) / tree.smoothed_total, growth)
-    for _ in range(growth.max_depth):
-        candidates = grower.counts >= growth.min_context_share * tokens
-        if not candidates.any():
-            break
-        continuations = _count_continuations(texts, grower.states, candidates)
-        entries = continuations.where(listed).toArrow().sort_by("key")
-        if not len(entries):
-            break
-        grower.add_level(entries["key"].to_numpy(), entries["count"].to_numpy())
-    return replace(tree, states=grower.states)
+    counts = materialize(_count_phrases(texts, shorthand).where(listed | ~F.col("phrase").contains(" ")))
+    entries = materialize(_with_suffixes(counts, tokens + vocabulary_size + 1, growth.discount))
+    states = materialize(_states(entries, growth.min_context_share * tokens, growth.min_gain))
+    return SuffixTree(materialize(_with_lifts(entries, states)), tokens, vocabulary_size, shorthand)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -145,63 +120,32 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     Known tokens occurred in training. The scores are the text's log10 probability at the root alone
     and in the whole tree. A null text is empty; repeated rows and null ids each get their own result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree.states)
-    schema = "n_tokens long, log_counts double, lift double, rare_words array<string>"
-    partial = map_texts(docs.select("doc_id", "text"), lambda texts: _score(texts, shared.value), schema)
-    partial = materialize(
-        partial.withColumns({"position": F.monotonically_increasing_id(), "n_rare": F.size("rare_words")})
+    terms = ["bigint(depth = 0) AS n_known", "if(depth = 0, log10(count + 1), 0) AS log_counts", "lift"]
+    frequent = _frequent(tree.phrases, tree.train_tokens).selectExpr("phrase", *terms).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((tree.shorthand, frequent.combine_chunks()))
+    numbered = materialize(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position")))
+    schema = "n_tokens long, n_known long, log_counts double, lift double, rare array<string>"
+    partial = map_texts(numbered, lambda texts: _score(texts, *shared.value), schema)
+
+    # A text's own sums travel with its first rare phrase, so that it is split into phrases only once.
+    # A text without any gets a key of its own, which no phrase has.
+    own = "struct(doc_id, n_tokens, n_known, log_counts, lift)"
+    lookups = partial.selectExpr("*", "posexplode_outer(rare) AS (place, phrase)").selectExpr(
+        "position", "coalesce(phrase, '\\n' || position) AS phrase", f"if(place > 0, NULL, {own}) AS own"
     )
-    rare = (
-        partial.select("position", F.explode("rare_words").alias("word"))
-        .join(tree.word_counts, "word")
+    sums = ("n_known", "log_counts", "lift")
+    totals = (
+        lookups.join(tree.phrases.selectExpr("phrase", *terms), "phrase", "left")
+        .where("own IS NOT NULL OR lift IS NOT NULL")
         .groupBy("position")
-        .agg(F.expr("count(*) AS n_rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
-    )
-    base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * log10({tree.smoothed_total})"
-    return partial.join(rare, "position", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_tokens - n_rare + coalesce(n_rare_known, 0) AS n_known",
-        f"{base} AS base_score",
-        f"{base} + lift AS score",
+        .agg(
+            *(F.expr(f"max(own.{name}) AS {name}") for name in ("doc_id", "n_tokens")),
+            *(F.expr(f"sum(coalesce(own.{name}, 0) + coalesce({name}, 0)) AS {name}") for name in sums),
+        )
     )
-
-
-class _Grower:
-    """Turns the counts of each further depth into smoothed probabilities, and tests its contexts."""
-
-    def __init__(self, states: States, root_probabilities: np.ndarray, growth: Growth):
-        self.states, self.counts = states, states.counts
-        self._root = self._probabilities = root_probabilities
-        self._growth = growth
-        self._suffixes: list[np.ndarray] = []
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the level with these entries. The suffix of a state always becomes a state too."""
-        levels, n_symbols = self.states.levels, len(self.states.words)
-        contexts, symbols = np.divmod(keys, n_symbols)
-        suffixes = symbols
-        if levels:
-            suffixes = levels[-1].keys.get_indexer(self._suffixes[-1][contexts] * n_symbols + symbols)
-
-        def by_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(self.counts))
-
-        own = (counts - self._growth.discount) / self.counts[contexts]
-        inherited = self._probabilities[suffixes]
-        rest = 1 - by_context(own)
-        backoff = rest / (1 - by_context(inherited))
-        divergence = by_context(own * np.log(own / inherited)) + rest * np.log(backoff)
-        is_state = self.counts * divergence > self._growth.min_gain * by_context()
-
-        needed = np.flatnonzero(is_state)
-        for level, links in zip(reversed(levels), reversed(self._suffixes)):
-            needed = links[needed]
-            level.is_state[needed] = True
-        added = Level(pd.Index(keys), np.log10(own / self._root[symbols]), is_state, np.log10(backoff))
-        self.states = replace(self.states, levels=(*levels, added))
-        self.counts, self._probabilities = counts, own
-        self._suffixes.append(suffixes)
+    base = f"log_counts - n_tokens * log10({tree.smoothed_total})"
+    scores = [f"{base} AS base_score", f"{base} + lift AS score"]
+    return totals.selectExpr("doc_id", "n_tokens", "n_known", *scores)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -210,8 +154,23 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return tokens, offsets[:-1]
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sum("count").alias("count"))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
+
+
+def _frequent(phrases: DataFrame, tokens: int) -> DataFrame:
+    """The phrases to broadcast, of which each depth has at most ``1 / _BROADCAST_SHARE``."""
+    short = F.octet_length("phrase") <= _BROADCAST_BYTES
+    return phrases.where(short & (F.col("count") >= max(2, _BROADCAST_SHARE * tokens)))
+
+
+def _shorthand(word_counts: pa.Table, max_depth: int) -> Shorthand:
+    """Give the most frequent words the characters with the fewest bytes."""
+    words = word_counts.sort_by([("count", "descending"), ("phrase", "ascending")])["phrase"]
+    codes = np.arange(len(words)) + ord("!")
+    codes[codes >= _SURROGATES.start] += len(_SURROGATES)
+    signs = pa.array(map(chr, codes), pa.string())
+    return Shorthand(words.combine_chunks().cast(pa.string()), signs, max_depth)
 
 
 def _count_words(texts: pa.Array) -> list:
@@ -219,32 +178,99 @@ def _count_words(texts: pa.Array) -> list:
     return [tokens.dictionary, np.bincount(np.delete(tokens.indices.to_numpy(), starts))]
 
 
-def _count_continuations(texts: DataFrame, states: States, candidates: np.ndarray) -> DataFrame:
-    """The ``count`` of each ``key`` of the next level, for the entries of the last that are candidates."""
-    shared = texts.sparkSession.sparkContext.broadcast((states, candidates))
+def _count_phrases(texts: DataFrame, shorthand: Shorthand) -> DataFrame:
+    """The ``count`` and ``depth`` of every ``phrase`` that occurs."""
+    shared = texts.sparkSession.sparkContext.broadcast(shorthand)
+
+    def count(batch: pa.Array) -> list:
+        phrases, places = shared.value.phrases(*_tokens(batch))
+        return [phrases, np.bincount(places[places != _NONE])]
 
-    def count(batch: pa.Array) -> tuple:
-        known, wanted = shared.value
-        tokens, starts = _tokens(batch)
-        ends = symbols = known.symbols(tokens)
-        for level in known.levels:
-            ends = level.keys.get_indexer(known.keys_after(ends, symbols, starts)[1])
-        contexts, keys = known.keys_after(ends, symbols, starts)
-        return np.unique(keys[(keys != _NONE) & wanted[contexts]], return_counts=True)
+    # Each batch is summed already, and batches share too few phrases to sum them again before the shuffle.
+    counts = _summed(map_texts(texts, count, "phrase string, count long").repartition("phrase"))
+    return counts.withColumn("depth", F.expr("octet_length(phrase) - octet_length(replace(phrase, ' '))"))
 
-    return _summed(map_texts(texts, count, "key long, count long"), "key")
+
+def _with_suffixes(counts: DataFrame, smoothed_total: int, discount: float) -> DataFrame:
+    """Add the ``suffix_count`` of each phrase without its first token, and both counts as smoothed.
+
+    ``own`` and ``inherited`` are probabilities once divided by the two counts of the phrase's context.
+    """
+    suffixes = counts.selectExpr("phrase AS suffix", "count AS suffix_count")
+    inherited = F.col("suffix_count") + F.when(F.col("depth") == 1, 1).otherwise(-discount)
+    listed = (
+        counts.where("depth > 0")
+        .withColumn("suffix", F.expr("substring_index(phrase, ' ', -depth)"))
+        .join(suffixes, "suffix")
+        .drop("suffix")
+        .withColumns({"own": F.col("count") - discount, "inherited": inherited})
+    )
+    words = counts.where("depth = 0").withColumn("suffix_count", F.lit(smoothed_total))
+    return listed.unionByName(words, allowMissingColumns=True)
+
+
+def _listed(entries: DataFrame) -> DataFrame:
+    return entries.where("depth > 0").withColumn("context", F.expr("substring_index(phrase, ' ', depth)"))
+
+
+def _states(entries: DataFrame, min_count: float, min_gain: float) -> DataFrame:
+    """Each ``context`` that diverges or is a suffix of one that does.
+
+    Its ``backoff`` weight, and the ``scale`` of its suffix's count over its own, are given as log10.
+    """
+    sums = _listed(entries).groupBy("context").agg(
+        F.expr("count(*) AS n_listed"),
+        F.expr("sum(own) AS own"),
+        F.expr("sum(inherited) AS inherited"),
+        F.expr("sum(own * ln(own / inherited)) AS surprise"),
+    )
+    candidates = entries.where(F.col("count") >= min_count)
+    gain = F.expr("surprise + own * ln(suffix_count / count) + (count - own) * ln(backoff)")
+    tested = materialize(
+        sums.join(candidates.selectExpr("phrase AS context", "depth", "count", "suffix_count"), "context")
+        .withColumn("backoff", F.expr("(1 - own / count) / (1 - inherited / suffix_count)"))
+        .withColumn("scale", F.expr("log10(suffix_count / count)"))
+        .withColumn("diverges", gain > min_gain * F.col("n_listed"))
+        .selectExpr("context", "depth", "diverges", "scale", "log10(backoff) AS backoff")
+    )
+    needed = (
+        tested.where("diverges")
+        .selectExpr("context", "explode(sequence(1, depth + 1)) AS length")
+        .selectExpr("substring_index(context, ' ', -length) AS context")
+    )
+    return tested.join(needed.distinct(), "context").select("context", "scale", "backoff")
+
+
+def _with_lifts(entries: DataFrame, states: DataFrame) -> DataFrame:
+    """Give each phrase its ``lift``: what an occurrence adds to a text's log10 probability at the root.
+
+    A phrase that is a state pays its backoff for the next token in advance. A phrase that a state lists
+    takes that back, and replaces the probability of its suffix by its own. A text's end pays for the
+    end that stands before it.
+    """
+    columns = ["phrase", "depth", "count"]
+    replaced = (
+        _listed(entries)
+        .join(states, "context", "left")
+        .selectExpr(*columns, "coalesce(log10(own / inherited) + scale - backoff, 0) AS lift")
+        .unionByName(entries.where("depth = 0").selectExpr(*columns, "0D AS lift"))
+    )
+    backoffs = states.selectExpr("context AS phrase", "backoff")
+    lift = "lift + coalesce(backoff, 0) AS lift"
+    return replaced.join(backoffs, "phrase", "left").selectExpr(*columns, lift)
 
 
-def _score(texts: pa.Array, states: States) -> list:
-    """What the states can tell of each text, and the words that must be looked up in the table."""
+def _score(texts: pa.Array, shorthand: Shorthand, frequent: pa.Table) -> list:
+    """Each text's length, its sums over the frequent phrases, and those to be looked up in the table."""
     tokens, starts = _tokens(texts)
-    symbols = states.symbols(tokens)
-    log_counts, is_rare = np.log10(np.append(states.counts, 0) + 1)[symbols], symbols == _NONE
-    log_counts[starts], is_rare[starts] = 0, False
-    rare, bounds = np.flatnonzero(is_rare), np.append(starts, len(symbols))
+    phrases, places = shorthand.phrases(tokens, starts)
+    bounds, present = np.append(starts, len(tokens)).astype(np.int64), np.flatnonzero(places != _NONE)
+    firsts, places = np.searchsorted(present, bounds * places.shape[1]), places.ravel()[present]
+    rows = pc.index_in(phrases, frequent["phrase"].cast(pa.string())).fill_null(_NONE).to_numpy()[places]
+    terms = (np.append(term.to_numpy(), 0) for term in frequent.drop_columns("phrase").columns)
+    rare = np.flatnonzero(rows == _NONE)
     return [
         np.diff(bounds) - 1,
-        np.add.reduceat(log_counts, starts),
-        np.add.reduceat(states.lifts(symbols, starts), starts),
-        pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.take(rare).dictionary_decode()),
+        *(np.add.reduceat(term[rows], firsts[:-1]) for term in terms),
+        pa.ListArray.from_arrays(np.searchsorted(rare, firsts), phrases.take(places[rare])),
     ]

@@ -7,7 +7,7 @@ from zlib import crc32
 
 import pytest
 
-from pricemart.llm import jobs
+from pricemart.llm import jobs, suffix_tree
 from pricemart.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, lowered, words_of
@@ -99,6 +99,26 @@ def test_scores_equal_the_plain_model(spark, growth):
     assert_rows(scored.select("doc_id", "score"), enumerate(map(plain.score, unseen)))
 
 
+@pytest.mark.parametrize("broadcast_share", [0.0, 0.001, 2.0])
+def test_rare_contexts_and_long_words_count_whatever_is_broadcast(spark, monkeypatch, broadcast_share):
+    monkeypatch.setattr(suffix_tree, "_BROADCAST_SHARE", broadcast_share)
+    # Made up for the test; the short words look like the signs that stand for frequent ones.
+    seldom = ["seldom said so", f"one {'long' * 20} word", '! " # é 🙂', ""]
+    training = [*patterned_texts(300, seed=1), "filler " * 60_000, *seldom, *seldom]
+    unseen = [*patterned_texts(50, seed=2), *seldom, "seldom said otherwise"]
+    plain = PlainTree(training, Growth(min_context_share=0, min_listed_share=0))
+    tree = fit_suffix_tree(documents(spark, enumerate(training)))
+    scored = score_texts(documents(spark, enumerate(unseen)), tree)
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(plain.score, unseen)))
+
+
+def test_a_pair_seen_twice_is_listed_among_millions_of_tokens(spark):
+    training = [*["x " * 50_000] * 100, "seldom said", "seldom said", "other", "other"]
+    tree = fit_suffix_tree(documents(spark, enumerate(training)))
+    scored = score_texts(documents(spark, [(1, "seldom said")]), tree)
+    assert_rows(scored.select("score"), [(math.log10(1.25 / 104 * 1.25 / 2 * 1.25 / 2),)])
+
+
 def test_the_tree_predicts_held_out_documents_better_than_its_root(spark, sample_dir):
     held_out = jobs.document_likelihoods(spark, sample_dir).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.05
