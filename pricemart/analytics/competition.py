@@ -172,13 +172,17 @@ def local_markets(directory: DataFrame, link_km: float = 2.0) -> DataFrame:
 def _link_representatives(stations: DataFrame, link_km: float) -> DataFrame:
     """Each patch's ``group`` by the links of one station per patch.
 
-    A patch is at most half a link across, so it can be linked only to those whose station is within
-    two links of its own. It is ``in_doubt`` if one of these ended up in another group.
+    A patch's extent is the distance from that station to its farthest, which is less than a link. Two
+    patches can be linked only if their stations are within a link plus both extents of each other. A
+    patch is ``in_doubt`` if one so near it ended up in another group.
     """
     spot = F.min(F.struct(*_COORDINATES)).alias("spot")
-    chosen = materialize(stations.groupBy("node").agg(spot).select("node", "spot.*"))
-    probes = chosen.toDF("other", "from_latitude", "from_longitude")
-    near = radius_join(probes, chosen, radius_km=2 * link_km + geo.SLACK_KM)
+    extent = F.max(geo.haversine_km("spot.latitude", "spot.longitude", *_COORDINATES)).alias("extent_km")
+    members = join_summary(stations, stations.groupBy("node").agg(spot), ["node"])
+    chosen = materialize(members.groupBy("node", "spot").agg(extent).select("node", "spot.*", "extent_km"))
+    probes = chosen.toDF("other", "from_latitude", "from_longitude", "other_extent_km")
+    near = radius_join(probes, chosen, radius_km=3 * link_km + geo.SLACK_KM)
+    near = near.where(f"distance_km <= {link_km + geo.SLACK_KM}D + extent_km + other_extent_km")
     near = materialize(near.selectExpr("node", "other", f"distance_km <= {link_km}D AS linked"))
     components = connected_components(near.where("linked"))
     groups = materialize(

@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from pricemart.analytics import feed_health
+from pricemart.analytics import competition, feed_health
 from pricemart.catalog import JOBS
 from pricemart.plain_sql import plain_sql
 from tests.awkward_feeds import BRAND_ENTITIES
@@ -55,6 +55,20 @@ def test_an_analysis_starts_from_stored_tables(spark, awkward, awkward_dir, tmp_
     assert_matches_sql(result, plain_sql()[analysis], awkward_dir)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_a_market_spans_patches_whose_representatives_are_over_two_links_apart(spark):
+    # Made-up stations in two patches. A1 and B1 stand for them, 4.21 km apart; A2 is 1.96 km from B2.
+    stations = [
+        ("A1", "Acme", "-33.7812", "151.1022"),
+        ("A2", "Acme", "-33.7770", "151.1158"),
+        ("B2", "Zed", "-33.7661", "151.1324"),
+        ("B1", "Zed", "-33.7664", "151.1441"),
+    ]
+    schema = "station_code string, brand string, latitude decimal(10,6), longitude decimal(10,6)"
+    markets = competition.local_markets(frame(spark, schema, stations))
+    assert_rows(markets, [(code, "A1", 4, 2) for code, *_ in stations])
+
+
 def test_followers_of_stations_that_rise_every_few_seconds(spark, tmp_path):
     pick = random.Random(1)
     moment, prices = datetime(2026, 8, 1), []
