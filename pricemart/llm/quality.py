@@ -33,7 +33,6 @@ CHARACTER_CLASSES = {
 LEAST_SHARES = {"digits": 0.015, "others": 0.01}
 MAX_LANGUAGES = 1_000
 
-_FUNCTION_WORD_CHARS = 5
 _WORD = r"[^\x20\x09-\x0D]+"
 _REFERENCES = "array<struct<lang string, class_shares array<double>, word_shares map<string,double>>>"
 
@@ -170,7 +169,7 @@ def _usual_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[floa
 
 
 def _usual_word_shares(texts: DataFrame, common_words: int) -> dict[str, dict[str, float]]:
-    """By language, the share of each of its most frequent short words that consist of letters.
+    """By language, the share of each of its most frequent words that consist of letters, however long.
 
     Texts are dealt into three piles by their hash, and the median of a word's three counts is used.
     All copies of a text land in one pile and so can't move it. The empty word counts all words.
@@ -180,7 +179,6 @@ def _usual_word_shares(texts: DataFrame, common_words: int) -> dict[str, dict[st
         texts.select("lang", F.pmod(F.xxhash64("text"), F.lit(3)).alias("pile"), _words().alias("words"))
         .selectExpr("lang", "pile", "size(words) AS n_words", "array_append(words, '') AS words")
         .select("lang", "pile", "n_words", F.explode_outer("words").alias("word"))
-        .where(F.length("word") <= _FUNCTION_WORD_CHARS)
         .withColumn("weight", F.expr("if(word = '', n_words, 1)"))
     )
     counts = occurrences.groupBy("lang", "word").agg(

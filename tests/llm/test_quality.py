@@ -64,6 +64,14 @@ def test_each_histogram_rejects_on_its_own_but_only_above_its_guard(spark):
     assert_rows(judged.select("doc_id", "reason"), enumerate(reasons))
 
 
+def test_the_common_words_may_have_any_length(spark):
+    # A made-up language whose commonest words are long.
+    prose = " ".join(["kuitenkin"] * 20 + ["pitka" * 20] * 10 + ["ja"] * 5 + ["on"] * 4)
+    docs = documents(spark, [(number, f"{prose} {number}", "xx") for number in range(30)])
+    (reference,) = fit_references(docs, common_words=3)
+    assert reference.word_shares == pytest.approx({"kuitenkin": 0.5, "pitka" * 20: 0.25, "ja": 0.125})
+
+
 def test_very_many_copies_of_junk_do_not_become_the_norm(spark, sample_docs, references):
     junk = " | ".join(f"buy{number}" for number in range(200)) + " buy now" * 20
     flooded = documents(spark, [*sample_docs, *((-1 - number, junk, "es") for number in range(500))])
