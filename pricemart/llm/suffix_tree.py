@@ -9,28 +9,49 @@ probability to its suffix. Each token is scored by the longest state that its hi
 The tree grows with the corpus, so it is counted, tested and kept as a distributed table of phrases: a
 phrase is a token after a context of ``depth`` tokens. Each carries what it adds to the prediction of
 its suffix, which makes a text's score a plain sum over the phrases in it. The frequent phrases are
-broadcast. All others are joined to the table; being rare, none of them makes a hot key.
+summed in every task and broadcast. All others are grouped by their shortest rare suffix, so one phrase per
+token is shuffled for all depths, and a bucket holds whole branches of the tree.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pricemart.llm.phrases import (
+    PARCEL,
+    SPELT,
+    Frequent,
+    Parcel,
+    Phrases,
+    examples,
+    longer_ids,
+    read_tallies,
+    suffix_ids,
+    sums_by_key,
+    tallies,
+    tallies_by_key,
+)
 from pricemart.llm.words import marked_words
-from pricemart.llm.workers import map_texts
-from pricemart.operators.evaluation import materialize
+from pricemart.llm.workers import BATCH_BYTES, map_batches, map_texts
+from pricemart.operators.evaluation import materialize, materialized, releasing_shuffles, union_all
 
-# These bound what is broadcast instead of joined. No score depends on them.
+# The phrases to broadcast are picked from a sample, and then counted in all texts like any other.
+# These settings only divide the work. No score depends on them.
+_SAMPLE_BYTES = 16 * 2**20
 _BROADCAST_SHARE = 2e-6
 _BROADCAST_BYTES = 64
-
-_NONE = -1
-_SURROGATES = range(0xD800, 0xE000)
+_TOKEN_BYTES = 6
+_BUCKET_BYTES = 5 * 2**20
+_SCORING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -53,43 +74,17 @@ class Growth:
 
 
 @dataclass(frozen=True)
-class Shorthand:
-    """Writes phrases briefly and without loss, with a blank between their tokens.
+class SuffixTree:
+    """Parcels of the rare ``phrases``, valued by their count as a word and their log10 lift.
 
-    Each of the ``words`` becomes its one character in ``signs``. Any other is spelt out after a tab.
+    ``terms`` has the same two for each ``frequent`` node, summed over it and its suffixes.
     """
 
-    words: pa.Array
-    signs: pa.Array
-    max_depth: int
-
-    def phrases(self, tokens: pa.DictionaryArray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The distinct phrases, and by token and depth the place of the one that ends there, if any."""
-        spelt = pc.binary_join_element_wise("", tokens.dictionary, "\t")
-        words = pc.coalesce(self.signs.take(pc.index_in(tokens.dictionary, self.words)), spelt)
-        ends = symbols = tokens.indices.to_numpy().astype(np.int64)
-        levels, places = [words], np.full((len(symbols), self.max_depth + 1), _NONE, np.int32)
-        places[:, 0] = symbols
-        places[starts] = _NONE
-        for depth in range(1, self.max_depth + 1):
-            ends = np.roll(ends, 1)
-            ends[starts] = _NONE
-            inside = ends != _NONE
-            ends[inside], keys = pd.factorize(ends[inside] * len(words) + symbols[inside])
-            places[inside, depth] = ends[inside] + sum(map(len, levels))
-            contexts, last = np.divmod(keys, len(words))
-            levels.append(pc.binary_join_element_wise(levels[-1].take(contexts), words.take(last), " "))
-        return pa.concat_arrays(levels), places
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Every training word and listed ``phrase``, with its ``depth``, ``count`` and log10 ``lift``."""
-
     phrases: DataFrame
     train_tokens: int
     vocabulary_size: int
-    shorthand: Shorthand
+    frequent: Frequent
+    terms: np.ndarray
 
     @property
     def smoothed_total(self) -> int:
@@ -98,20 +93,33 @@ class SuffixTree:
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn from every whole ``text``, in one counting pass for the words and one for the phrases.
+    """Learn from every whole ``text``: one shuffle counts the phrases, smaller ones grow the tree.
 
     A null text is empty and so has just its end. Repeated rows count as often as they occur. An empty
     table gives a tree to which every token is the one unseen word, with probability 1.
     """
-    texts = docs.select("text")
-    words = materialize(_summed(map_texts(texts, _count_words, "phrase string, count long")))
-    tokens, vocabulary_size = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    shorthand = _shorthand(_frequent(words, tokens).toArrow(), growth.max_depth)
-    listed = F.col("count") >= max(2, growth.min_listed_share * tokens)
-    counts = materialize(_count_phrases(texts, shorthand).where(listed | ~F.col("phrase").contains(" ")))
-    entries = materialize(_with_suffixes(counts, tokens + vocabulary_size + 1, growth.discount))
-    states = materialize(_states(entries, growth.min_context_share * tokens, growth.min_gain))
-    return SuffixTree(materialize(_with_lifts(entries, states)), tokens, vocabulary_size, shorthand)
+    texts, broadcast = docs.select("text"), docs.sparkSession.sparkContext.broadcast
+    with releasing_shuffles(docs.sparkSession), ExitStack() as scratch:
+        frequent = _frequent(texts, growth.max_depth + 1)
+        shared = broadcast(frequent)
+        windows = map_texts(texts, lambda batch: _columns(_training_windows(batch, shared.value)), PARCEL)
+        with materialized(_regroup(windows, lambda some: _count(some, shared.value))) as counted:
+            ends, rare_words = _node_totals(counted, frequent, 2)
+            counts = _with_extensions(ends, frequent)
+            tokens, vocabulary_size = int(counts[0]), len(frequent.words) + int(rare_words[0])
+            counts[0] += vocabulary_size + 1
+            grower = _Grower(frequent, counts, tokens, growth)
+            growing = broadcast(grower)
+
+            by_context = _repack(counted, lambda some: growing.value.to_contexts(some))
+            tested = _regroup(by_context, lambda some: growing.value.branches(some))
+            branches = scratch.enter_context(materialized(tested))
+            terms, shifts = grower.trunk(_node_totals(branches, frequent, 5))
+            states = broadcast(shifts)
+            on_the_trunk = _repack(counted, lambda some: growing.value.twigs(some, states.value))
+            lifts = branches.where("bucket >= 0").union(scratch.enter_context(materialized(on_the_trunk)))
+        phrases = materialize(_regroup(lifts, lambda some: growing.value.merged(some)))
+    return SuffixTree(phrases, tokens, vocabulary_size, frequent, terms)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -119,158 +127,329 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Known tokens occurred in training. The scores are the text's log10 probability at the root alone
     and in the whole tree. A null text is empty; repeated rows and null ids each get their own result.
+    A large table is scored in passes, each of which frees its scratch files for the next.
     """
-    terms = ["bigint(depth = 0) AS n_known", "if(depth = 0, log10(count + 1), 0) AS log_counts", "lift"]
-    frequent = _frequent(tree.phrases, tree.train_tokens).selectExpr("phrase", *terms).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((tree.shorthand, frequent.combine_chunks()))
-    numbered = materialize(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position")))
-    schema = "n_tokens long, n_known long, log_counts double, lift double, rare array<string>"
-    partial = map_texts(numbered, lambda texts: _score(texts, *shared.value), schema)
-
-    # A text's own sums travel with its first rare phrase, so that it is split into phrases only once.
-    # A text without any gets a key of its own, which no phrase has.
-    own = "struct(doc_id, n_tokens, n_known, log_counts, lift)"
-    lookups = partial.selectExpr("*", "posexplode_outer(rare) AS (place, phrase)").selectExpr(
-        "position", "coalesce(phrase, '\\n' || position) AS phrase", f"if(place > 0, NULL, {own}) AS own"
-    )
-    sums = ("n_known", "log_counts", "lift")
-    totals = (
-        lookups.join(tree.phrases.selectExpr("phrase", *terms), "phrase", "left")
-        .where("own IS NOT NULL OR lift IS NOT NULL")
-        .groupBy("position")
-        .agg(
-            *(F.expr(f"max(own.{name}) AS {name}") for name in ("doc_id", "n_tokens")),
-            *(F.expr(f"sum(coalesce(own.{name}, 0) + coalesce({name}, 0)) AS {name}") for name in sums),
-        )
-    )
+    shared = docs.sparkSession.sparkContext.broadcast((tree.frequent, tree.terms))
+    size = _size(docs)
+    passes = _SCORING_PASSES if size > _SAMPLE_BYTES else 1
+    buckets = math.ceil(size / passes / _BUCKET_BYTES)
+    # The buckets of a tree that is much smaller than the texts are repeated, to keep each group small.
+    copies = math.ceil(buckets / tree.frequent.buckets)
+    known = tree.phrases.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
+    sums = ("n_tokens", "n_known", "log_counts", "lift")
+    schema = ", ".join(["position long", *(f"{name} double" for name in sums)])
+
+    def totals(some: DataFrame) -> DataFrame:
+        with materialized(some.withColumn("position", F.monotonically_increasing_id())) as numbered:
+            texts = numbered.drop("doc_id")
+            asked = map_batches(texts, lambda batch: _columns(_scored_windows(batch, *shared.value)), PARCEL)
+            both = asked.withColumn("copy", F.pmod(F.hash("packed"), F.lit(copies))).union(known)
+            found = _apply(both, ["bucket", "copy"], lambda group: _answers(group, buckets), PARCEL)
+            summed = _apply(found, ["bucket"], read_tallies, schema)
+            return materialize(summed.join(numbered.drop("text"), "position"))
+
+    with releasing_shuffles(docs.sparkSession):
+        rows, turn = docs.select("doc_id", "text"), F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        scored = union_all([totals(rows.where(turn == number)) for number in range(passes)])
     base = f"log_counts - n_tokens * log10({tree.smoothed_total})"
     scores = [f"{base} AS base_score", f"{base} + lift AS score"]
-    return totals.selectExpr("doc_id", "n_tokens", "n_known", *scores)
+    return scored.selectExpr("doc_id", "bigint(n_tokens) AS n_tokens", "bigint(n_known) AS n_known", *scores)
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All tokens in a row, and the place of the end that stands before each text as its first context."""
-    tokens, offsets = marked_words(pc.ascii_lower(texts))
-    return tokens, offsets[:-1]
+def _size(docs: DataFrame) -> int:
+    """The bytes of all texts and their ends, and at least one."""
+    return docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1L)").first()[0] or 1
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
+def _columns(parcels: Iterable[Parcel]) -> list:
+    return list(map(list, zip(*parcels))) or [[] for _ in PARCEL.split(",")]
 
 
-def _frequent(phrases: DataFrame, tokens: int) -> DataFrame:
-    """The phrases to broadcast, of which each depth has at most ``1 / _BROADCAST_SHARE``."""
-    short = F.octet_length("phrase") <= _BROADCAST_BYTES
-    return phrases.where(short & (F.col("count") >= max(2, _BROADCAST_SHARE * tokens)))
+def _apply(parcels: DataFrame, keys: list[str], compute: Callable, schema: str) -> DataFrame:
+    """Shuffle parcels, and make the columns of ``schema`` from those of each key."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    return parcels.groupBy(*keys).applyInArrow(lambda some: pa.table(compute(some), schema=arrow), schema)
 
 
-def _shorthand(word_counts: pa.Table, max_depth: int) -> Shorthand:
-    """Give the most frequent words the characters with the fewest bytes."""
-    words = word_counts.sort_by([("count", "descending"), ("phrase", "ascending")])["phrase"]
-    codes = np.arange(len(words)) + ord("!")
-    codes[codes >= _SURROGATES.start] += len(_SURROGATES)
-    signs = pa.array(map(chr, codes), pa.string())
-    return Shorthand(words.combine_chunks().cast(pa.string()), signs, max_depth)
+def _map(parcels: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    """Make the columns of ``schema`` from a few parcels at a time, where they are."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 16):
+                yield pa.record_batch(compute(batch.slice(start, 16)), schema=arrow)
 
-def _count_words(texts: pa.Array) -> list:
-    tokens, starts = _tokens(texts)
-    return [tokens.dictionary, np.bincount(np.delete(tokens.indices.to_numpy(), starts))]
+    return parcels.mapInArrow(run, schema)
 
 
-def _count_phrases(texts: DataFrame, shorthand: Shorthand) -> DataFrame:
-    """The ``count`` and ``depth`` of every ``phrase`` that occurs."""
-    shared = texts.sparkSession.sparkContext.broadcast(shorthand)
+def _regroup(parcels: DataFrame, step: Callable[[Phrases], Iterable[Parcel]]) -> DataFrame:
+    """Run a step on all phrases of each bucket. Tallies pass through."""
 
-    def count(batch: pa.Array) -> list:
-        phrases, places = shared.value.phrases(*_tokens(batch))
-        return [phrases, np.bincount(places[places != _NONE])]
+    def compute(some: pa.Table) -> list:
+        return some.columns if some["bucket"][0].as_py() < 0 else _columns(step(Phrases.unpack(some)))
 
-    # Each batch is summed already, and batches share too few phrases to sum them again before the shuffle.
-    counts = _summed(map_texts(texts, count, "phrase string, count long").repartition("phrase"))
-    return counts.withColumn("depth", F.expr("octet_length(phrase) - octet_length(replace(phrase, ' '))"))
+    return _apply(parcels, ["bucket"], compute, PARCEL)
 
 
-def _with_suffixes(counts: DataFrame, smoothed_total: int, discount: float) -> DataFrame:
-    """Add the ``suffix_count`` of each phrase without its first token, and both counts as smoothed.
+def _repack(parcels: DataFrame, step: Callable[[Phrases], Iterable[Parcel]]) -> DataFrame:
+    """Run a step that takes each phrase by itself."""
+    return _map(parcels.where("bucket >= 0"), lambda some: _columns(step(Phrases.unpack(some))), PARCEL)
 
-    ``own`` and ``inherited`` are probabilities once divided by the two counts of the phrase's context.
-    """
-    suffixes = counts.selectExpr("phrase AS suffix", "count AS suffix_count")
-    inherited = F.col("suffix_count") + F.when(F.col("depth") == 1, 1).otherwise(-discount)
-    listed = (
-        counts.where("depth > 0")
-        .withColumn("suffix", F.expr("substring_index(phrase, ' ', -depth)"))
-        .join(suffixes, "suffix")
-        .drop("suffix")
-        .withColumns({"own": F.col("count") - discount, "inherited": inherited})
-    )
-    words = counts.where("depth = 0").withColumn("suffix_count", F.lit(smoothed_total))
-    return listed.unionByName(words, allowMissingColumns=True)
 
+def _node_totals(parcels: DataFrame, frequent: Frequent, columns: int) -> np.ndarray:
+    """Add up the tallies among some parcels: for each of their columns, a row with every node's total."""
+    names = [f"sum_{number}" for number in range(columns)]
+    schema = ", ".join(["node long", *(f"{name} double" for name in names)])
+    summed = _map(parcels.where("bucket < 0"), read_tallies, schema).groupBy("node").sum(*names)
+    nodes, *sums = (column.to_numpy() for column in summed.toArrow().columns)
+    totals = np.zeros((columns, len(frequent.codes)))
+    totals[:, nodes] = sums
+    return totals
 
-def _listed(entries: DataFrame) -> DataFrame:
-    return entries.where("depth > 0").withColumn("context", F.expr("substring_index(phrase, ' ', depth)"))
 
+def _with_extensions(totals: np.ndarray, frequent: Frequent) -> np.ndarray:
+    """Add to each node's total those of all longer nodes that end in it."""
+    totals, suffixes = totals.copy(), frequent.suffixes
+    for level in reversed(frequent.levels):
+        np.add.at(totals, suffixes[level], totals[level])
+    return totals
 
-def _states(entries: DataFrame, min_count: float, min_gain: float) -> DataFrame:
-    """Each ``context`` that diverges or is a suffix of one that does.
 
-    Its ``backoff`` weight, and the ``scale`` of its suffix's count over its own, are given as log10.
-    """
-    sums = _listed(entries).groupBy("context").agg(
-        F.expr("count(*) AS n_listed"),
-        F.expr("sum(own) AS own"),
-        F.expr("sum(inherited) AS inherited"),
-        F.expr("sum(own * ln(own / inherited)) AS surprise"),
-    )
-    candidates = entries.where(F.col("count") >= min_count)
-    gain = F.expr("surprise + own * ln(suffix_count / count) + (count - own) * ln(backoff)")
-    tested = materialize(
-        sums.join(candidates.selectExpr("phrase AS context", "depth", "count", "suffix_count"), "context")
-        .withColumn("backoff", F.expr("(1 - own / count) / (1 - inherited / suffix_count)"))
-        .withColumn("scale", F.expr("log10(suffix_count / count)"))
-        .withColumn("diverges", gain > min_gain * F.col("n_listed"))
-        .selectExpr("context", "depth", "diverges", "scale", "log10(backoff) AS backoff")
-    )
-    needed = (
-        tested.where("diverges")
-        .selectExpr("context", "explode(sequence(1, depth + 1)) AS length")
-        .selectExpr("substring_index(context, ' ', -length) AS context")
-    )
-    return tested.join(needed.distinct(), "context").select("context", "scale", "backoff")
-
-
-def _with_lifts(entries: DataFrame, states: DataFrame) -> DataFrame:
-    """Give each phrase its ``lift``: what an occurrence adds to a text's log10 probability at the root.
+def _frequent(texts: DataFrame, width: int) -> Frequent:
+    """The phrases to broadcast: about ``1 / _BROADCAST_SHARE`` of each depth at most, fewer if long."""
+    size = _size(texts)
+    sampled = min(size, _SAMPLE_BYTES)
+    least = max(2, _BROADCAST_SHARE * sampled / _TOKEN_BYTES)
+    tasks = math.ceil(sampled / BATCH_BYTES)
+    with materialized(texts.sample(sampled / size, seed=0).repartition(tasks)) as sample:
+        word_counts = _summed(map_texts(sample, _count_words, "phrase string, count long"))
+        common = word_counts.where(f"count >= {least} * (1 + octet_length(phrase) div {_BROADCAST_BYTES})")
+        words = common.orderBy(F.desc("count"), "phrase").limit(SPELT - 1).toArrow()["phrase"]
+        buckets = math.ceil(size / _BUCKET_BYTES)
+        frequent = Frequent.of_words(words.combine_chunks().cast(pa.string()), width, buckets)
+        shared = texts.sparkSession.sparkContext.broadcast(frequent)
+        seen = map_texts(sample, lambda batch: _recurring(batch, shared.value), "phrase binary, count long")
+        phrases = _summed(seen).where(F.col("count") >= least).select("phrase").toArrow()["phrase"]
+    codes = np.frombuffer(b"".join(sorted(phrases.to_pylist())), np.int32).reshape(-1, width)
+    for length in range(2, width + 1):
+        frequent = frequent.extended(codes[np.count_nonzero(codes, axis=1) == length])
+    return frequent
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
+
+
+def _count_words(texts: pa.Array) -> list:
+    tokens, offsets = marked_words(pc.ascii_lower(texts))
+    return [tokens.dictionary, np.bincount(np.delete(tokens.indices.to_numpy(), offsets[:-1]))]
+
+
+def _recurring(texts: pa.Array, words: Frequent) -> list:
+    """The phrases of several frequent words that a batch holds more than once, with their counts."""
+    windows, _ = words.windows(texts)
+    counted = _counted(windows)
+    counted = counted.where((counted.depths > 0) & (counted.codes < SPELT).all(axis=1))
+    return [list(map(bytes, counted.codes)), counted.values[:, 0].astype(np.int64)]
+
+
+def _counted(windows: Phrases) -> Phrases:
+    """The words and repeated phrases in which windows end, valued by their count and that of their suffix."""
+    rows, ids = np.arange(len(windows.codes)), windows.codes[:, 0].astype(np.int64)
+    codes, values, suffixes, counts = [], [], np.zeros(len(ids), np.int8), np.zeros(1)
+    for depth, column in enumerate(windows.codes.T):
+        if depth:
+            # A phrase can only be repeated if its suffix is.
+            tokens = column[rows]
+            kept = np.flatnonzero((counts > 1)[ids] & (tokens != 0))
+            rows, suffixes = rows[kept], ids[kept]
+            ids = longer_ids(suffixes, tokens[kept])
+        shorter, counts = counts, np.bincount(ids)
+        wanted = np.flatnonzero(counts > min(depth, 1))
+        places = examples(ids, wanted)
+        codes.append(windows.codes.take(rows[places], 0))
+        codes[-1][:, depth + 1 :] = 0
+        values.append(np.stack([counts[wanted], shorter[suffixes[places]]], 1, dtype=np.float64))
+    return Phrases(np.vstack(codes), np.vstack(values), windows.spelt)
+
+
+def _training_windows(texts: pa.Array, frequent: Frequent) -> Iterator[Parcel]:
+    windows, _ = frequent.windows(texts)
+    nodes, _, before = frequent.longest_suffix(windows.codes)
+    yield from frequent.deal(windows, nodes, before)
+    yield from tallies(nodes, [np.ones(len(nodes)), np.zeros(len(nodes))], frequent.buckets)
+
+
+def _count(windows: Phrases, frequent: Frequent) -> Iterator[Parcel]:
+    """Count a bucket's rare phrases. The number of its distinct words is tallied at the root."""
+    counted = _counted(windows)
+    counted = counted.where(frequent.longest_suffix(counted.codes)[2] != 0)
+    yield from counted.parcels(np.zeros(len(counted.codes), np.uint8))
+    yield from tallies(np.zeros(1), [np.zeros(1), np.array([np.sum(counted.depths == 0)])])
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """Turns counted phrases into lifts: what an occurrence adds to a text's log10 probability at the root.
 
     A phrase that is a state pays its backoff for the next token in advance. A phrase that a state lists
     takes that back, and replaces the probability of its suffix by its own. A text's end pays for the
-    end that stands before it.
+    end that stands before it. ``counts`` are those of the frequent nodes, the root's being smoothed.
     """
-    columns = ["phrase", "depth", "count"]
-    replaced = (
-        _listed(entries)
-        .join(states, "context", "left")
-        .selectExpr(*columns, "coalesce(log10(own / inherited) + scale - backoff, 0) AS lift")
-        .unionByName(entries.where("depth = 0").selectExpr(*columns, "0D AS lift"))
-    )
-    backoffs = states.selectExpr("context AS phrase", "backoff")
-    lift = "lift + coalesce(backoff, 0) AS lift"
-    return replaced.join(backoffs, "phrase", "left").selectExpr(*columns, lift)
-
-
-def _score(texts: pa.Array, shorthand: Shorthand, frequent: pa.Table) -> list:
-    """Each text's length, its sums over the frequent phrases, and those to be looked up in the table."""
-    tokens, starts = _tokens(texts)
-    phrases, places = shorthand.phrases(tokens, starts)
-    bounds, present = np.append(starts, len(tokens)).astype(np.int64), np.flatnonzero(places != _NONE)
-    firsts, places = np.searchsorted(present, bounds * places.shape[1]), places.ravel()[present]
-    rows = pc.index_in(phrases, frequent["phrase"].cast(pa.string())).fill_null(_NONE).to_numpy()[places]
-    terms = (np.append(term.to_numpy(), 0) for term in frequent.drop_columns("phrase").columns)
-    rare = np.flatnonzero(rows == _NONE)
-    return [
-        np.diff(bounds) - 1,
-        *(np.add.reduceat(term[rows], firsts[:-1]) for term in terms),
-        pa.ListArray.from_arrays(np.searchsorted(rare, firsts), phrases.take(places[rare])),
-    ]
+
+    frequent: Frequent
+    counts: np.ndarray
+    tokens: int
+    growth: Growth
+
+    def to_contexts(self, counted: Phrases) -> Iterator[Parcel]:
+        """Send each listed phrase to its context, or tally it if that is frequent.
+
+        A phrase that may be a context goes there too, with no token after it.
+        """
+        entries = self._entries(counted)
+        depths, (nodes, _, before) = entries.depths, self.frequent.longest_suffix(entries.codes[:, 1:])
+        yield from self.frequent.deal(entries, nodes, before)
+        tallied = (depths > 0) & (before == 0)
+        sums = [*self._evidence(entries.where(tallied)), np.zeros(tallied.sum())]
+        yield from tallies(nodes[tallied], sums, self.frequent.buckets)
+
+        contexts = entries.where((depths < self.growth.max_depth) & (entries.values[:, 0] > 1))
+        nodes, _, before = self.frequent.longest_suffix(contexts.codes)
+        yield from self.frequent.deal(replace(contexts, codes=np.roll(contexts.codes, 1, 1)), nodes, before)
+
+    def branches(self, phrases: Phrases) -> Iterator[Parcel]:
+        """The lifts of a bucket's states and what they list, and a tally of the frequent states they need."""
+        codes, is_context = phrases.codes, phrases.codes[:, 0] == 0
+        endings = suffix_ids(codes[:, 1:])
+        context, listed = endings[-1], phrases.where(~is_context)
+
+        def summed(rows: np.ndarray, columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+            return [np.bincount(context[rows], column, context.max() + 1) for column in columns]
+
+        counts = summed(is_context, phrases.values[is_context].T)
+        diverges, backoffs, shifts = self._test(*counts, *summed(~is_context, self._evidence(listed)))
+        diverging = np.flatnonzero(is_context & diverges[context])
+        in_state = np.zeros(len(codes), bool)
+        for length, ids in enumerate(endings, 1):
+            needed = np.bincount(ids[diverging], minlength=ids.max() + 1)[ids] > 0
+            in_state = np.where(codes[:, length] != 0, needed, in_state)
+
+        lifts = backoffs[context]
+        lifts[~is_context] = self._log_ratios(listed) + shifts[context[~is_context]]
+        unshifted = replace(phrases, codes=np.where(is_context[:, None], np.roll(codes, -1, 1), codes))
+        yield from self._deal(unshifted.valued(np.zeros(len(codes)), lifts).where(in_state))
+        nodes = self.frequent.longest_suffix(codes[diverging, 1:])[0]
+        yield from tallies(nodes, [*np.zeros((4, len(nodes))), np.ones(len(nodes))])
+
+    def trunk(self, tallied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The frequent nodes' ``terms``, and their shifts if they are states, from what the rare tallied."""
+        frequent, suffixes = self.frequent, self.frequent.suffixes
+        nodes = Phrases(frequent.codes, np.stack([self.counts, self.counts[suffixes]], 1), pa.array([]))
+        is_listed = (nodes.depths > 0) & self._is_kept(nodes)
+        listed = nodes.where(is_listed)
+        context = frequent.longest_suffix(listed.codes[:, 1:])[0]
+        sums = tallied[:4] + [np.bincount(context, part, len(suffixes)) for part in self._evidence(listed)]
+        diverges, backoffs, shifts = self._test(*nodes.values.T, *sums)
+        is_state = (_with_extensions(tallied[4] + diverges, frequent) > 0) & (nodes.depths >= 0)
+
+        shifts, lifts = np.where(is_state, shifts, np.nan), np.where(is_state, backoffs, 0)
+        lifts[is_listed] += np.nan_to_num(self._log_ratios(listed) + shifts[context])
+        terms = np.stack([self.counts * (nodes.depths == 0), lifts], 1)
+        for level in frequent.levels:
+            terms[level] += terms[suffixes[level]]
+        return terms, shifts
+
+    def twigs(self, counted: Phrases, shifts: np.ndarray) -> Iterator[Parcel]:
+        """The counts of the rare words, and the lifts of the rare phrases that a frequent state lists."""
+        entries = self._entries(counted)
+        is_word, (nodes, _, before) = entries.depths == 0, self.frequent.longest_suffix(entries.codes[:, 1:])
+        lifts = np.where(is_word, 0, self._log_ratios(entries) + shifts[nodes])
+        valued = entries.valued(entries.values[:, 0] * is_word, lifts)
+        return self._deal(valued.where((before == 0) & ~np.isnan(lifts)))
+
+    def merged(self, lifts: Phrases) -> Iterator[Parcel]:
+        """Each phrase of a bucket once, with the sums of its values, in an order that compresses well."""
+        ids = suffix_ids(lifts.codes)[-1]
+        distinct = np.flatnonzero(np.bincount(ids))
+        codes = lifts.codes.take(examples(ids, distinct), 0)
+        sums = np.stack([np.bincount(ids, column)[distinct] for column in lifts.values.T], 1)
+        order = np.lexsort(codes.T[1::-1].astype(np.uint16))
+        return self._deal(Phrases(codes.take(order, 0), sums.take(order, 0), lifts.spelt))
+
+    def _deal(self, phrases: Phrases) -> Iterator[Parcel]:
+        nodes, _, before = self.frequent.longest_suffix(phrases.codes)
+        return self.frequent.deal(phrases, nodes, before)
+
+    def _is_kept(self, counted: Phrases) -> np.ndarray:
+        least = max(2, self.growth.min_listed_share * self.tokens)
+        return (counted.values[:, 0] >= least) | (counted.depths == 0)
+
+    def _entries(self, counted: Phrases) -> Phrases:
+        """The words and listed phrases. A frequent suffix gets its count in all buckets, not just one."""
+        kept = counted.where(self._is_kept(counted))
+        (count, suffix_count), (nodes, lengths, _) = kept.values.T, self.frequent.longest_suffix(kept.codes)
+        return kept.valued(count, np.where(lengths == kept.depths, self.counts[nodes], suffix_count))
+
+    def _smoothed(self, entries: Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """The own and the inherited probability, but for a division by the two counts of the context."""
+        (count, suffix_count), discount = entries.values.T, self.growth.discount
+        return count - discount, suffix_count + np.where(entries.depths > 1, -discount, 1)
+
+    def _log_ratios(self, entries: Phrases) -> np.ndarray:
+        return np.log10(np.divide(*self._smoothed(entries)))
+
+    def _evidence(self, listed: Phrases) -> list[np.ndarray]:
+        """What ``_test`` needs summed over the phrases that a context lists."""
+        own, inherited = self._smoothed(listed)
+        return [np.ones(len(own)), own, inherited, own * np.log(own / inherited)]
+
+    def _test(self, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether contexts diverge, their log10 backoff, and the shift from a listed ratio to its lift."""
+        count, suffix_count, n_listed, own, inherited, surprise = columns
+        with np.errstate(divide="ignore", invalid="ignore"):
+            backoff, scale = (1 - own / count) / (1 - inherited / suffix_count), suffix_count / count
+            gain = surprise + own * np.log(scale) + (count - own) * np.log(backoff)
+            often_enough = (n_listed > 0) & (count >= self.growth.min_context_share * self.tokens)
+            diverges = often_enough & (gain > self.growth.min_gain * n_listed)
+            return diverges, np.log10(backoff), np.log10(scale / backoff)
+
+
+def _scored_windows(batch: pa.RecordBatch, frequent: Frequent, terms: np.ndarray) -> Iterator[Parcel]:
+    """Each text's sums over the frequent phrases, and the windows to look up, valued -1 and its position."""
+    windows, lengths = frequent.windows(batch["text"].cast(pa.string()))
+    nodes, _, before = frequent.longest_suffix(windows.codes)
+    positions, ones = np.repeat(batch["position"].to_numpy(), lengths), np.ones(len(nodes))
+    yield from frequent.deal(windows.valued(-ones, positions.view(np.float64)), nodes, before)
+    counts, lifts = terms.take(nodes, 0).T
+    yield from tallies(positions, [ones, counts > 0, np.log10(counts + 1), lifts], frequent.buckets)
+
+
+def _look_up(phrases: Phrases) -> list[np.ndarray]:
+    """For each text's position, what the tree's phrases in a bucket add to the sums of its windows."""
+    is_asked = phrases.values[:, 0] < 0
+    depths, lifts = np.where(is_asked, -1, phrases.depths), np.zeros(len(is_asked))
+    rows, ids = np.arange(len(is_asked)), phrases.codes[:, 0].astype(np.int64)
+    words = np.flatnonzero(depths == 0)
+    log_counts = np.log10(np.bincount(ids[words], phrases.values[words, 0], ids.max() + 1) + 1)[ids]
+    for depth, column in enumerate(phrases.codes.T):
+        if depth:
+            ids = longer_ids(ids, column[rows])
+        size, ranks = ids.max(initial=0) + 1, depths[rows]
+        here = np.flatnonzero(ranks == depth)
+        lifts[rows] += np.bincount(ids[here], phrases.values[rows[here], 1], size)[ids]
+        goes_on = np.zeros(size, bool)
+        goes_on[ids[ranks > depth]] = True
+        kept = np.flatnonzero(goes_on[ids] & (ranks != depth))
+        rows, ids = rows[kept], ids[kept]
+    hits = np.flatnonzero(is_asked & ((log_counts > 0) | (lifts != 0)))
+    positions, log_counts = phrases.values[hits, 1].view(np.int64), log_counts[hits]
+    return sums_by_key(positions, [np.zeros(len(hits)), log_counts > 0, log_counts, lifts[hits]])
+
+
+def _answers(parcels: pa.Table, buckets: int) -> list:
+    """Send what a bucket of phrases or of tallies adds to each text back to that text's bucket."""
+    is_tally = parcels["bucket"][0].as_py() < 0
+    positions, *sums = read_tallies(parcels) if is_tally else _look_up(Phrases.unpack(parcels))
+    return _columns(tallies_by_key(positions, sums, buckets))

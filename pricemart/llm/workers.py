@@ -71,6 +71,18 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema:
     return rows.withColumn("text", readable_text()).mapInArrow(run, result)
 
 
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+    """Like ``map_texts``, but ``compute`` gets all columns and replaces them by any number of rows."""
+    ship_package(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _bounded(batches):
+            yield pa.record_batch(compute(batch), schema=arrow_schema)
+
+    return rows.withColumn("text", readable_text()).mapInArrow(run, schema)
+
+
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // BATCH_BYTES

@@ -11,12 +11,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.sources.files import temporary_path
+from pricemart.sources.files import passing_path, temporary_path
 
 Result = TypeVar("Result")
 
 SMALL_BYTES = 16 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of a DataFrame together take at most ``SMALL_BYTES``. Runs no job.
@@ -46,6 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the copy is removed."""
+    with passing_path(rows.sparkSession) as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark drops each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """``materialize``, unless the inputs are so small that computing the rows again is cheaper."""
     return rows if is_small(rows) else materialize(rows)

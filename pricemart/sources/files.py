@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -88,3 +89,14 @@ def temporary_path(spark: SparkSession) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return f"{location}/rows"
+
+
+@contextmanager
+def passing_path(spark: SparkSession) -> Iterator[str]:
+    """A new ``temporary_path`` that is removed as soon as a block ends."""
+    location = temporary_path(spark)
+    try:
+        yield location
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)

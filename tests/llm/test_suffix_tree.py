@@ -112,6 +112,23 @@ def test_rare_contexts_and_long_words_count_whatever_is_broadcast(spark, monkeyp
     assert_rows(scored.select("doc_id", "score"), enumerate(map(plain.score, unseen)))
 
 
+@pytest.mark.parametrize("growth", [Growth(), Growth(max_depth=2, min_context_share=0.01)])
+def test_scores_do_not_depend_on_buckets_passes_or_the_sample(spark, monkeypatch, growth):
+    monkeypatch.setattr(suffix_tree, "_SAMPLE_BYTES", 200)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_BYTES", 1_000)
+    training, unseen = patterned_texts(300, seed=1), patterned_texts(1_500, seed=2)
+    tree = fit_suffix_tree(documents(spark, enumerate(training)), growth)
+    scored = score_texts(documents(spark, enumerate(unseen)), tree)
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(PlainTree(training, growth).score, unseen)))
+
+
+def test_phrases_are_kept_many_to_a_row(spark):
+    # Made up for the test: 20,000 different words, each in one text that comes twice.
+    texts = [" ".join(f"w{text}x{place}" for place in range(200)) for text in range(100)] * 2
+    tree = fit_suffix_tree(documents(spark, enumerate([*texts, " ".join(map(str, range(20_000)))])))
+    assert tree.vocabulary_size == 40_001 and 0 < tree.phrases.count() < 200
+
+
 def test_a_pair_seen_twice_is_listed_among_millions_of_tokens(spark):
     training = [*["x " * 50_000] * 100, "seldom said", "seldom said", "other", "other"]
     tree = fit_suffix_tree(documents(spark, enumerate(training)))
