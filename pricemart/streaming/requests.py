@@ -1,14 +1,15 @@
 """Streams that answer motorists' requests as they come in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import as_instant
+from pricemart.functions.dates import as_instant, epoch_seconds
 from pricemart.models.lookups import cheapest_nearby, index_offers
 from pricemart.models.mart import Mart
 from pricemart.models.prices import SERIES
 from pricemart.models.staging import stage_prices
-from pricemart.operators.evaluation import cached, literal
+from pricemart.operators.evaluation import cached
+from pricemart.operators.joins import join_summary, salted_join
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.warehouse import Warehouse
 from pricemart.streaming.runner import CATCH_UP, Pace, held_to_load_time, run_stream, timely_updates
@@ -16,6 +17,8 @@ from pricemart.streaming.runner import CATCH_UP, Pace, held_to_load_time, run_st
 __all__ = ["stream_nearby_cheapest", "stream_quote_updates"]
 
 _QUOTE_SECONDS = 3600
+_REQUEST = ("request_id", "station_code", "requested_at")
+_UPDATE = (*SERIES, "last_updated", "price")
 
 
 def stream_nearby_cheapest(
@@ -35,46 +38,45 @@ def stream_nearby_cheapest(
     return answers.read()
 
 
-def _station_salts(feeds: Feeds, warehouse: Warehouse) -> Column:
-    """Over how many tasks the requests for a row's station are dealt: its share of all, or one.
-
-    The salts are part of the stream's state, so they are measured once, on the requests that have landed
-    at its first start. Fewer stations than there are tasks can have more than one.
-    """
-    table = warehouse.table("streams", "quote_salts")
-    if not table.exists():
-        tasks = int(feeds.spark.conf.get("spark.sql.shuffle.partitions"))
-        requests = feeds.read("station_requests")
-        salts = F.ceil(F.count("*") * tasks / max(requests.count(), 1)).alias("salts")
-        shares = requests.groupBy(F.trim("stationcode").alias("station_code")).agg(salts)
-        table.replace(shares.where("salts > 1 AND station_code IS NOT NULL"))
-    hot = literal(dict(table.read().collect()), "map<string,bigint>")
-    return F.coalesce(hot[F.col("station_code")], F.lit(1))
+def _quote_events(requests: DataFrame, updates: DataFrame) -> DataFrame:
+    """Both streams as one, each row with the ``second`` at which it happened. Only updates have a price."""
+    asked = (
+        requests.withColumns({"station_code": F.trim("stationcode"), "asked_at": as_instant("requested_at")})
+        .withWatermark("asked_at", f"{_QUOTE_SECONDS} seconds")
+        .dropDuplicates([*_REQUEST, "asked_at"])
+        .select(*_REQUEST, epoch_seconds("requested_at").alias("second"))
+    )
+    updated = updates.select(*_UPDATE, F.unix_seconds("updated_at").alias("second"))
+    return asked.unionByName(updated, allowMissingColumns=True)
 
 
-def _updates_after_requests(requests: DataFrame, updates: DataFrame, salts: Column) -> DataFrame:
-    """Join the two streams on station, hour and a salt, so no key gathers a popular station's requests.
+def _updates_after_requests(events: DataFrame, batch_id: int) -> DataFrame:
+    """The distinct matches among ``_quote_events`` of which a batch brought the request or the update.
 
-    Resent prices are dropped first, and only the updates of a station with several salts are repeated.
+    Only the span of time around the batch is read, and only updates in an hour that someone asked about
+    are paired. A popular station's requests are dealt over several tasks.
     """
-    hour_asked = f"floor(unix_seconds(asked_at) / {_QUOTE_SECONDS})"
+    is_new, second = F.col("batch_id") == batch_id, F.col("second")
+    first, last = events.where(is_new).agg(F.min(second), F.max(second)).first()
+    nearby = events.where(second.between((first or 0) - _QUOTE_SECONDS, (last or 0) + _QUOTE_SECONDS))
+    hour, keys = F.floor(second / _QUOTE_SECONDS), ["station_code", "hour"]
     asked = (
-        requests.withColumns({"station_code": F.trim("stationcode"), "asked_at": as_instant("requested_at")})
-        .withWatermark("asked_at", f"{_QUOTE_SECONDS} seconds")
-        .withColumn("salt", F.pmod(F.xxhash64("request_id"), salts))
-        .withColumn("hour", F.expr(f"explode(array({hour_asked}, {hour_asked} + 1))"))
-        .drop("stationcode")
+        nearby.where("price IS NULL")
+        .groupBy(*_REQUEST, second)
+        .agg(F.bool_or(is_new).alias("new_request"))
+        .withColumn("hour", F.explode(F.array(hour, hour + 1)))
+        .withColumnRenamed("second", "asked")
     )
-    updated = (
-        updates.select(*SERIES, "last_updated", "price", "updated_at")
-        .dropDuplicates()
-        .withColumn("hour", F.expr(f"floor(unix_seconds(updated_at) / {_QUOTE_SECONDS})"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    updates = nearby.where("price IS NOT NULL").select(*_UPDATE, second, "batch_id", hour.alias("hour"))
+    wanted = (
+        join_summary(updates, asked.select(*keys).distinct(), keys, "left_semi")
+        .groupBy(*_UPDATE, second, "hour")
+        .agg(F.bool_or(is_new).alias("new_update"))
     )
-    in_time = F.expr(f"updated_at > asked_at AND updated_at <= asked_at + INTERVAL {_QUOTE_SECONDS} SECONDS")
-    same_key = [asked[key] == updated[key] for key in ("station_code", "hour", "salt")]
-    return asked.join(updated, [*same_key, in_time]).select(
-        "request_id", asked["station_code"], "requested_at", "fuel_type", "last_updated", "price"
+    return (
+        salted_join(asked, wanted, keys, fans_out=True)
+        .where(f"(new_request OR new_update) AND second > asked AND second <= asked + {_QUOTE_SECONDS}")
+        .select(*_REQUEST, "fuel_type", "last_updated", "price")
     )
 
 
@@ -83,14 +85,18 @@ def stream_quote_updates(
 ) -> DataFrame:
     """Tell everyone who asked for a station's prices about its updates in the following hour.
 
-    Either stream may run ahead of the other. A request that lands twice matches twice, so matches are
-    compared with those already stored for their request dates before they are appended.
+    Either stream may run ahead of the other, so both are appended to a table, where a price takes a few
+    bytes; a stream-to-stream join would put every price of a batch into its state store. A resent row
+    matches again, so matches are compared with those stored for their request dates.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
-    table = warehouse.table("gold", "quote_updates")
+    table, seen = warehouse.table("gold", "quote_updates"), warehouse.table("streams", "quote_events")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct().withColumn("request_date", F.to_date("requested_at"))) as matches:
+        # A replayed batch must be read again for its state to advance. Its copies add no match.
+        events = seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))).read()
+        paired = _updates_after_requests(events, batch_id)
+        with cached(paired.withColumn("request_date", F.to_date("requested_at"))) as matches:
             if table.exists():
                 told = table.read(table.partitions_of(matches))
                 matches = matches.join(told, matches.columns, "left_anti")
@@ -98,7 +104,6 @@ def stream_quote_updates(
 
     requests = feeds.stream("station_requests", pace.files_per_batch)
     staged = stage_prices(feeds.stream("prices_raw", pace.files_per_batch))
-    paired = _updates_after_requests(requests, timely_updates(staged), _station_salts(feeds, warehouse))
-    joined = held_to_load_time(paired, staged)
-    run_stream(joined.writeStream.foreachBatch(append_new), warehouse, "quote_updates", pace)
+    arriving = held_to_load_time(_quote_events(requests, timely_updates(staged)), staged)
+    run_stream(arriving.writeStream.foreachBatch(append_new), warehouse, "quote_updates", pace)
     return table.read().drop("request_date")

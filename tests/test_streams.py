@@ -79,3 +79,14 @@ def test_either_side_of_the_quote_stream_may_run_ahead(spark, awkward, tmp_path,
         land(tmp_path, **during(awkward, name, split, DAYS))
     result = JOBS[job](spark, str(tmp_path), warehouse.root, Pace(files_per_batch=1))
     assert_matches_sql(result, plain_sql()[job], str(tmp_path))
+
+
+def test_the_quote_stream_keeps_prices_out_of_its_checkpoint(spark, tmp_path, warehouse):
+    # Made up for the test: 50,000 stations send a price, and one of them is asked about.
+    times = "05/03/2024 10:30:00", "2024-03-05 11:00"
+    prices = [(code, "U91", 150 + code % 90, *times) for code in range(50_000)]
+    data_dir = land(tmp_path, prices_raw=prices, station_requests=[(1, "2024-03-05 10:00", "7")])
+    told = JOBS["stream_quote_updates"](spark, data_dir, warehouse.root)
+    assert [(row.request_id, row.price) for row in told.collect()] == [(1, 157)]
+    state = Path(warehouse.stream_checkpoint("quote_updates")).rglob("*")
+    assert sum(file.stat().st_size for file in state if file.is_file()) < 10 * len(prices)
