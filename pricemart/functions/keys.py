@@ -10,13 +10,18 @@ MISSING_PIECE = "*dbt_surrogate_key_null*"
 PIECE_SEPARATOR = "-"
 
 
-def surrogate_key(*columns: str) -> Column:
-    """The MD5 of the columns' text, in lower-case hex. Null and empty pieces hash alike."""
+def key_text(*columns: str) -> Column:
+    """The text that ``surrogate_key`` hashes. It matches the same rows, and is far shorter in a shuffle."""
     pieces = [
         F.expr(f"coalesce(nullif(cast(`{column}` AS string), ''), '{MISSING_PIECE}')")
         for column in columns
     ]
-    return F.md5(F.concat_ws(PIECE_SEPARATOR, *pieces))
+    return F.concat_ws(PIECE_SEPARATOR, *pieces)
+
+
+def surrogate_key(*columns: str) -> Column:
+    """The MD5 of the columns' text, in lower-case hex. Null and empty pieces hash alike."""
+    return F.md5(key_text(*columns))
 
 
 def date_key(day: ColumnOrName) -> Column:

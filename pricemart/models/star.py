@@ -8,7 +8,7 @@ from pricemart.functions.keys import date_key, surrogate_key
 from pricemart.functions.money import exact_mean
 from pricemart.models.prices import ORIGIN, daily_winners, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
-from pricemart.operators.joins import lookup_join, salted_join
+from pricemart.operators.joins import lookup_join, salted_join, with_known_keys
 
 
 def dim_date(daily: DataFrame) -> DataFrame:
@@ -48,17 +48,18 @@ def station_weights(stations: DataFrame, entities: DataFrame) -> DataFrame:
     legal = entities.groupBy("station_code", "abn").agg(F.expr("count(*) AS matches"))
     return listed.join(legal, "station_code", "left").select(
         surrogate_key("station_code").alias("station_key"),
+        "station_code",
         "brand",
         "abn",
         F.expr("listings * coalesce(matches, 1) AS weight"),
     )
 
 
-def fct_fuel_price(daily: DataFrame) -> DataFrame:
+def fct_fuel_price(daily: DataFrame, *keep: str) -> DataFrame:
     """The fact: one row per daily price, with keys computed from its codes and date.
 
     Unmapped fuels stay in it, where the relationship check finds them. Prices that come with their
-    origin keep it.
+    origin keep it. The columns named in ``keep`` come last.
     """
     return daily.select(
         surrogate_key("station_code", "fuel_type", "price_date").alias("price_key"),
@@ -69,15 +70,23 @@ def fct_fuel_price(daily: DataFrame) -> DataFrame:
         "price_date",
         "price_per_litre_aud",
         *{ORIGIN}.intersection(daily.columns),
+        *keep,
     )
 
 
 def fact_of_winners(winners: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Daily winners as fact rows with their origin; with station ``codes``, only theirs."""
-    listed = winners if codes is None else winners.join(codes, "station_code")
+    listed = winners if codes is None else with_known_keys(winners, codes)
     return fct_fuel_price(with_origin(in_dollars(listed)))
 
 
+def from_origin(fact: DataFrame) -> DataFrame:
+    """The same fact rows, derived anew from station, date and origin if they come with one."""
+    if ORIGIN not in fact.columns:
+        return fact
+    return fact_of_winners(fact.select("station_code", "price_date", f"{ORIGIN}.*"))
+
+
 def newest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Merge fact rows by their origins: none is lost, and an older price never replaces a newer one."""
     return fact_of_winners(daily_winners(stored.unionByName(arrived).select("station_code", f"{ORIGIN}.*")))

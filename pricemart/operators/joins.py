@@ -80,6 +80,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
+def with_known_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose keys are among the distinct rows of ``known``, for ``rows`` without hot keys.
+
+    The keys of a large table are measured, since they often fit a broadcast where the table does not.
+    """
+    keys = materialize_if_large(known)
+    return rows.join(F.broadcast(keys) if is_small(keys) else keys, keys.columns)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give every row its group's figures, without gathering a group in one task as a window does.
 

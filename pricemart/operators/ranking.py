@@ -24,13 +24,12 @@ def greatest_per_key(
 
     Nulls are lowest. Every task reduces its own rows first, so a hot key sends one row per task.
     """
-    # Spark sorts to take the maximum of a struct, and its sort is fast while the first column
-    # decides. A leading hash of the whole key nearly always does.
+    # Spark sorts by the keys to take the maximum of a struct, and rows in that order compress well.
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+        rows.groupBy(*keys)
         .agg(F.max(F.struct(*order)).alias("_greatest"), *aggregates)
         .selectExpr("*", "_greatest.*")
-        .drop("_key_hash", "_greatest")
+        .drop("_greatest")
     )
 
 

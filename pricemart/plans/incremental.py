@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS, lookback_start, wall_clock
+from pricemart.functions.keys import key_text
 from pricemart.models import staging, star
 from pricemart.models.mart import Mart
-from pricemart.models.prices import ORIGIN, daily_winners
+from pricemart.models.prices import ORIGIN, SERIES, daily_winners
 from pricemart.models.stations import listed_codes, station_history, versions_touched
 from pricemart.operators.evaluation import concurrently, materialize
 from pricemart.operators.joins import lookup_join
@@ -48,14 +49,27 @@ def merge_fact(
 
 
 def refresh_effects(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The fact ``after`` a refresh, each row marked ``added``, ``repriced`` or ``unchanged``."""
-    known = before.groupBy("price_key").agg(F.expr("collect_set(price_per_litre_aud) AS known"))
-    return after.join(known, "price_key", "left").selectExpr(
-        *after.columns,
-        """CASE WHEN known IS NULL THEN 'added'
-                WHEN array_contains(known, price_per_litre_aud) THEN 'unchanged'
-                ELSE 'repriced' END AS refresh_effect""",
+    """The fact ``after`` a refresh, each row marked ``added``, ``repriced`` or ``unchanged``.
+
+    Both come with their origins. They meet on the text behind ``price_key``, so no hash is shuffled.
+    """
+
+    def unhashed(fact: DataFrame) -> DataFrame:
+        return fact.select("station_code", f"{ORIGIN}.fuel_type", "price_date", "price_per_litre_aud")
+
+    series, key = key_text(*SERIES), ["series", "price_date"]
+    known = (
+        unhashed(before)
+        .select(series.alias("series"), "price_date", "price_per_litre_aud")
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.expr("collect_set(price_per_litre_aud) AS known"))
     )
+    refreshed = unhashed(after).withColumn("series", series)
+    effect = """CASE WHEN known IS NULL THEN 'added'
+                     WHEN array_contains(known, price_per_litre_aud) THEN 'unchanged'
+                     ELSE 'repriced' END AS refresh_effect"""
+    return star.fct_fuel_price(refreshed.join(known, key, "left").selectExpr("*", effect), "refresh_effect")
 
 
 def restatement_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -105,7 +119,8 @@ def advance_fact(
         return merge_fact(warehouse.fact, fact, run_date, lookback_days, full_refresh)
 
     if full_refresh or not warehouse.fact.exists():
-        winners = materialize(daily_winners(mart.prices))
+        # The open dates are picked from the feed again, which spares a stored copy of all winners.
+        winners = daily_winners(mart.prices)
         return concurrently(warehouse.spark, partial(merge, winners), partial(remember, winners))[0]
     return merge(remember(daily_winners(_contenders(mart, open_days, since, first_load))).read())
 
@@ -152,8 +167,10 @@ def update_fact(
 
 def refresh_fact(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Rebuild an existing fact from all prices, and show which rows the lookback had missed."""
-    before = Warehouse(spark, warehouse_dir).fact.read()
-    return refresh_effects(before, update_fact(spark, data_dir, warehouse_dir, full_refresh=True))
+    table = Warehouse(spark, warehouse_dir).fact
+    before = table.read(bookkeeping=True)
+    update_fact(spark, data_dir, warehouse_dir, full_refresh=True)
+    return refresh_effects(before, table.read(bookkeeping=True))
 
 
 def backfill_late_prices(

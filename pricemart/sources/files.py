@@ -8,6 +8,9 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+# Snappy leaves hexadecimal keys and dictionary indices as they are; this codec nearly halves them.
+PARQUET_CODEC = "zstd"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -38,11 +38,17 @@ class Table:
 
     A write may carry a stream's ``batch_id``; that stream writing the same batch again does nothing.
     Columns whose names start with an underscore are bookkeeping, which readers get only on request.
+
+    Within a partition, rows are stored in the order of those ``sort_by`` columns that they have.
+    ``recompute`` derives columns anew from the others once the rows are in place, which keeps them out of
+    the shuffle and the sort. It must return the same rows.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
+    recompute: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -111,7 +117,9 @@ class Table:
                 return self
             batches[stream] = batch_id
         write = f"write=w{uuid.uuid4().hex}"
-        self._arranged(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        self._arranged(rows).write.parquet(
+            f"{self.path}/{write}", partitionBy=self.partition_by, compression=files.PARQUET_CODEC
+        )
         changes = {"extends": None, "batches": batches, "schema": rows.schema.jsonValue()}
         self._commit(previous | changes | listing(previous, self._data_folders(write)))
         return self
@@ -154,9 +162,13 @@ class Table:
         if not self.partition_by:
             return rows
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", self.partition_by)
-        # The batches of a stateful stream run without adaptive execution, and so ignore the hint.
-        return rows.repartitionByRange(self.partition_by, F.xxhash64(*rows.columns))
+            dealt = rows.hint("rebalance", self.partition_by)
+        else:
+            # The batches of a stateful stream run without adaptive execution, and so ignore the hint.
+            dealt = rows.repartitionByRange(self.partition_by, F.xxhash64(*rows.columns))
+        order = (name for name in self.sort_by if name in rows.columns)
+        placed = dealt.sortWithinPartitions(self.partition_by, *order)
+        return self.recompute(placed) if self.recompute else placed
 
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricemart.models.star import from_origin
 from pricemart.sources.files import matching_names, scratch_path
 from pricemart.sources.tables import Table
 
@@ -19,6 +20,9 @@ _PARTITIONED_BY = {
     "quote_updates": "request_date",
 }
 
+# Hash keys are most of a fact row, and compress only where one station's rows lie together.
+_LAYOUTS = {"fct_fuel_price": {"sort_by": ("station_code",), "recompute": from_origin}}
+
 
 class Warehouse:
     """A folder with one sub-folder per layer.
@@ -35,7 +39,7 @@ class Warehouse:
     def table(self, layer: str | None, name: str) -> Table:
         """A table in a layer, or directly under the root if the layer is None."""
         folder = self.root if layer is None else f"{self.root}/{layer.strip()}"
-        return Table(self.spark, f"{folder}/{name}", _PARTITIONED_BY.get(name))
+        return Table(self.spark, f"{folder}/{name}", _PARTITIONED_BY.get(name), **_LAYOUTS.get(name, {}))
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """The tables that the layers hold, by layer and name."""
