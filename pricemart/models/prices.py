@@ -71,20 +71,17 @@ def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
 
 def traced_daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """``daily_prices`` with their ``ORIGIN``, as they are stored."""
-    return (
-        with_origin(in_dollars(daily_winners(prices)))
-        .join(listed_stations(stations), "station_code")
-        .select(
-            *SERIES,
-            "price",
-            "price_per_litre_aud",
-            "last_updated",
-            "brand",
-            "station_name",
-            "address",
-            "latitude",
-            "longitude",
-            "price_date",
-            ORIGIN,
-        )
+    listed = daily_winners(prices).join(listed_stations(stations), "station_code")
+    return with_origin(in_dollars(listed)).select(
+        *SERIES,
+        "price",
+        "price_per_litre_aud",
+        "last_updated",
+        "brand",
+        "station_name",
+        "address",
+        "latitude",
+        "longitude",
+        "price_date",
+        ORIGIN,
     )

@@ -24,3 +24,11 @@ def test_a_refresh_hashes_its_keys_after_the_shuffles(spark, tmp_path, warehouse
         plans.append(physical_plan(incremental.refresh_fact(spark, data_dir, warehouse.root)))
     assert shuffled(plans) and not re.search("_key", "".join(shuffled(plans)))
     assert all(file.endswith(".zstd.parquet") for file in warehouse.fact.read().inputFiles())
+
+
+def test_daily_prices_get_their_origin_after_the_station_join(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mart = Mart.over(session, land(tmp_path, **TABLES))
+    moved = shuffled([physical_plan(prices.traced_daily_prices(mart.prices, mart.stations))])
+    assert moved and not re.search("_origin|price_per_litre_aud", "".join(moved))
