@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import calendar_parts
-from pricemart.functions.keys import date_key, surrogate_key
+from pricemart.functions.keys import date_key, key_text, surrogate_key
 from pricemart.functions.money import exact_mean
 from pricemart.models.prices import ORIGIN, daily_winners, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
@@ -39,7 +39,7 @@ def dim_station(stations: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def station_weights(stations: DataFrame, entities: DataFrame) -> DataFrame:
-    """What aggregates need of ``dim_station``: key, brand, ``abn``, and as ``weight`` their number of rows.
+    """What aggregates need of ``dim_station``: key, code, brand, ``abn``, and their rows as ``weight``.
 
     A code listed under a thousand names has a million rows in the dimension. Here the two counts are
     multiplied instead.
@@ -142,12 +142,20 @@ def price_star_table(
     )
 
 
+def with_short_station_key(rows: DataFrame) -> DataFrame:
+    """Fact or station rows without their code, and with the text behind ``station_key`` in its place."""
+    return rows.withColumn("station_key", key_text("station_code")).drop("station_code")
+
+
 def weighted_star(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
     """The star join for aggregates that need only some station ``columns``.
 
     ``stations`` is the dimension or its ``station_weights``. Rows that agree on the columns are joined
     once, with their number as ``weight``, so a code that is listed many times doesn't multiply the fact.
+    The result's ``station_key`` only tells stations apart: where both sides have codes, it isn't hashed.
     """
+    if "station_code" in fact.columns and "station_code" in stations.columns:
+        fact, stations = with_short_station_key(fact), with_short_station_key(stations)
     rows = "sum(weight)" if "weight" in stations.columns else "count(*)"
     weights = stations.groupBy("station_key", *columns).agg(F.expr(f"{rows} AS weight"))
     return with_fuel(fact, fuels).join(weights, "station_key")

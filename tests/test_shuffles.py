@@ -32,3 +32,9 @@ def test_daily_prices_get_their_origin_after_the_station_join(spark, tmp_path):
     mart = Mart.over(session, land(tmp_path, **TABLES))
     moved = shuffled([physical_plan(prices.traced_daily_prices(mart.prices, mart.stations))])
     assert moved and not re.search("_origin|price_per_litre_aud", "".join(moved))
+
+
+def test_the_summary_meets_the_stations_without_hashing_their_codes(spark, tmp_path):
+    mart = Mart.over(spark, land(tmp_path, **TABLES))
+    plan = physical_plan(reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.weighted_stations))
+    assert "station_key" in plan and not re.search(r"md5\([^\n]{0,120}station_code", plan)
