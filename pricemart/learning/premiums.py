@@ -3,7 +3,7 @@
 The logarithm of a price is modelled as a level for its postcode, fuel and day plus an effect of its
 brand, with a ridge penalty of 1 on the effects. There are nearly as many levels as rows, but they
 drop out when every price is measured against the mean of its own market. What remains is a linear
-system with one unknown per brand.
+system with one unknown per brand. Its coefficients are summed once, so solving it doesn't read the prices.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from pricemart.operators.joins import join_summary
 _MARKET = ["postcode", *MARKET_DAY]
 _RELATIVE_TOLERANCE = 1e-10
 
+# A market with more brands is read in every step instead, which costs less than pairing them all.
+PAIRED_BRANDS = 256
+
 
 def brand_premiums(daily: DataFrame) -> DataFrame:
     """Per lower-cased brand, its ``price_count`` and ``price_factor``: 1.02 means 2% dearer."""
@@ -46,8 +49,26 @@ def _excess_over_market(cells: DataFrame) -> DataFrame:
     )
 
 
+def _coefficients(cells: DataFrame) -> DataFrame:
+    """For brands that share a market, the ``weight`` of the ``other``'s effect in a ``brand``'s excess."""
+    line_up = F.expr("sort_array(collect_list(struct(brand, prices))) AS line_up")
+    markets = cells.repartition(*_MARKET).groupBy(*_MARKET).agg(line_up, F.expr("sum(prices) AS size"))
+    # The same brands meet day after day, so equal line-ups are paired once.
+    halves = (
+        markets.groupBy("line_up", "size")
+        .count()
+        .selectExpr("*", "inline(line_up)")
+        .selectExpr("count", "size", "brand", "prices", "inline(line_up) AS (other, other_prices)")
+        .where("brand <= other")
+        .groupBy("brand", "other")
+        .agg(F.expr("sum(count * prices * (int(brand = other) - other_prices / size)) AS weight"))
+    )
+    both_ways = "array_distinct(array(struct(brand, other), struct(other AS brand, brand AS other)))"
+    return halves.selectExpr(f"inline({both_ways})", "weight")
+
+
 def _solve(cells: DataFrame, brands: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a table and no matrix at all.
+    """Preconditioned conjugate gradients, with every vector and the sparse matrix a table.
 
     The penalty makes the system positive definite, so this converges for any number of brands.
     """
@@ -55,6 +76,19 @@ def _solve(cells: DataFrame, brands: DataFrame) -> DataFrame:
     def total(rows: DataFrame, term: str) -> float:
         return rows.agg(F.expr(f"sum({term})")).first()[0]
 
+    wide = materialize(cells.groupBy(*_MARKET).count().where(f"count > {PAIRED_BRANDS}").drop("count"))
+    unpaired = None if wide.isEmpty() else materialize(lookup_join(cells, wide, _MARKET, "left_semi"))
+    matrix = materialize(_coefficients(lookup_join(cells, wide, _MARKET, "left_anti") if unpaired else cells))
+
+    def excess_along(directions: DataFrame) -> DataFrame:
+        weighted = join_summary(matrix, directions.withColumnRenamed("brand", "other"), ["other"])
+        parts = weighted.selectExpr("brand", "weight * direction AS excess")
+        if unpaired:
+            moved = join_summary(unpaired, directions, ["brand"])
+            direct = _excess_over_market(moved.withColumn("total", F.expr("prices * direction")))
+            parts = parts.union(direct.select("brand", "excess"))
+        return parts.groupBy("brand").agg(F.expr("sum(excess) AS excess"))
+
     remaining = "residual * residual / diagonal"
     state = brands.selectExpr(
         "brand", "diagonal", "0D AS effect", "excess AS residual", "excess / diagonal AS direction"
@@ -62,9 +96,7 @@ def _solve(cells: DataFrame, brands: DataFrame) -> DataFrame:
     error = total(state, remaining)
     good_enough = max(error * _RELATIVE_TOLERANCE**2, 1e-30)
     while error > good_enough:
-        moved = join_summary(cells, state.select("brand", "direction"), ["brand"])
-        excess = _excess_over_market(moved.withColumn("total", F.expr("prices * direction")))
-        state = materialize(state.join(excess.select("brand", "excess"), "brand"))
+        state = materialize(state.join(excess_along(state.select("brand", "direction")), "brand"))
         stride = error / total(state, "direction * (excess + direction)")
         state = state.selectExpr(
             "brand",

@@ -14,7 +14,7 @@ from pricemart.operators.evaluation import materialize
 from pricemart.plain_sql import plain_sql
 from pricemart.plans import analysis, learning
 from tests.builders import frame, land
-from tests.comparison import assert_rows, duckdb_over, rows_of
+from tests.comparison import assert_rows, duckdb_over, rows_of, written_plans
 from tests.worked_example import TABLES
 
 GRAIN = ["station_code", "fuel_type", "price_date"]
@@ -118,6 +118,15 @@ def test_brand_premiums_equal_a_full_least_squares_fit(awkward_daily):
     assert_rows(premiums.brand_premiums(awkward_daily), zip(brands.columns, brands.sum(), np.exp(effects)))
 
 
+def test_brand_premiums_are_solved_without_reading_the_markets_again(awkward_daily, monkeypatch):
+    with written_plans() as plans:
+        paired = rows_of(premiums.brand_premiums(awkward_daily))
+    steps = [plan for plan in plans if "direction" in plan]
+    assert steps and "postcode" not in "".join(steps)
+    monkeypatch.setattr(premiums, "PAIRED_BRANDS", 2)
+    assert_rows(premiums.brand_premiums(awkward_daily), paired)
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_anomaly_scores_find_the_implausible_prices(spark, sample_dir):
     scored = learning.price_anomaly_scores(spark, sample_dir).toPandas()
