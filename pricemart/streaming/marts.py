@@ -29,6 +29,8 @@ __all__ = [
     "stream_station_snapshot",
 ]
 
+SUMMARY_ROWS_PER_TASK = 1_000_000
+
 
 def stream_new_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
@@ -109,11 +111,15 @@ def stream_daily_summary(
     """Keep the daily brand and fuel summary live. A price that is replaced leaves no trace in it."""
     mart, warehouse = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     report = warehouse.table("gold", "live_daily_price_summary")
-    stations = materialize_if_large(mart.weighted_stations)
+    stations = materialize_if_large(star.with_short_station_key(mart.weighted_stations))
     codes = materialize_if_large(listed_codes(mart.stations))
 
     def summarize(winners: DataFrame) -> DataFrame:
-        return reports.daily_price_summary(star.fact_of_winners(winners, codes), mart.dim_fuel_type, stations)
+        # Counting distinct stations holds all of a task's rows in memory, so tasks are sized by rows.
+        tasks = max(winners.count() // SUMMARY_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        fact = star.with_short_station_key(star.fact_of_winners(winners, codes))
+        dealt = fact.repartition(tasks, "station_key")
+        return reports.daily_price_summary(dealt, mart.dim_fuel_type, stations)
 
     sink = _restate_days(warehouse.table("silver", "all_daily_winners"), report, summarize)
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))

@@ -38,3 +38,12 @@ def test_the_summary_meets_the_stations_without_hashing_their_codes(spark, tmp_p
     mart = Mart.over(spark, land(tmp_path, **TABLES))
     plan = physical_plan(reports.daily_price_summary(mart.fact, mart.dim_fuel_type, mart.weighted_stations))
     assert "station_key" in plan and not re.search(r"md5\([^\n]{0,120}station_code", plan)
+
+
+def test_the_live_summary_takes_more_tasks_for_more_prices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_marts, "SUMMARY_ROWS_PER_TASK", 2)
+    # Made up for the test: one price at each of 200 stations.
+    raw = [(code, "U91", 180, "05/03/2024 10:30:00", "2024-03-05 11:00") for code in range(200)]
+    with written_plans() as plans:
+        live_marts.stream_daily_summary(spark, land(tmp_path, **(TABLES | {"prices_raw": raw})))
+    assert re.search(r"hashpartitioning\(station_key#\d+, 101\)", plans[-1])
