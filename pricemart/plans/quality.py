@@ -1,5 +1,6 @@
 """Jobs that check the data and account for what the models drop."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemart.analytics import feed_health
 from pricemart.models import quality, reports, staging, star
 from pricemart.models.mart import Mart
+from pricemart.models.prices import DAILY_GRAIN
 from pricemart.operators.checks import count_failures
 from pricemart.operators.evaluation import concurrently, materialize
 from pricemart.plans.extract import decoded_prices
@@ -32,11 +34,11 @@ __all__ = [
 ]
 
 
-def _star_relations(mart: Mart, fact: DataFrame) -> dict[str, DataFrame]:
+def _star_relations(mart: Mart, computed_fact: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """The relations up to the star schema by name, with those that many checks read computed once."""
 
     def facts() -> tuple[DataFrame, DataFrame]:
-        whole = materialize(fact)
+        whole = computed_fact()
         return whole, materialize(star.on_latest_date(whole))
 
     def stations() -> tuple[DataFrame, DataFrame]:
@@ -62,7 +64,7 @@ def _star_relations(mart: Mart, fact: DataFrame) -> dict[str, DataFrame]:
 def run_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every declared check on what a build would make of the feeds, without publishing it."""
     mart = Mart.over(spark, data_dir)
-    relations = _star_relations(mart, mart.fact.drop("price_key", "station_code"))
+    relations = _star_relations(mart, lambda: materialize(mart.fact.drop("price_key", "station_code")))
     fact, fuels, stations = map(relations.get, ("fct_fuel_price", "dim_fuel_type", "dim_station"))
     relations |= {
         "daily_price_summary": reports.daily_price_summary(fact, fuels, stations),
@@ -83,7 +85,8 @@ def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def check_unique(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the values that break a uniqueness check, including one on the fact's own key."""
     mart = Mart.over(spark, data_dir)
-    relations = _star_relations(mart, mart.fact)
+    daily = materialize(mart.daily.select(*DAILY_GRAIN, "price_per_litre_aud"))
+    relations = _star_relations(mart, lambda: star.fct_fuel_price(daily))
     failing = quality.failing_unique(relations, [*quality.CHECKS, quality.FACT_KEY_CHECK])
     return Warehouse(spark, warehouse_dir).publish("audit", "repeated_values", failing)
 

@@ -47,3 +47,10 @@ def test_the_live_summary_takes_more_tasks_for_more_prices(spark, tmp_path, monk
     with written_plans() as plans:
         live_marts.stream_daily_summary(spark, land(tmp_path, **(TABLES | {"prices_raw": raw})))
     assert re.search(r"hashpartitioning\(station_key#\d+, 101\)", plans[-1])
+
+
+def test_the_uniqueness_check_stores_no_copy_of_all_fact_keys(spark, tmp_path):
+    with written_plans() as plans:
+        quality.check_unique(spark, land(tmp_path, **TABLES))
+    (from_the_feed,) = (plan for plan in plans if "prices_raw" in plan)
+    assert "price_key" not in from_the_feed
