@@ -20,7 +20,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each raw table in a folder."""
     database = duckdb.connect()
-    for name in RAW_SCHEMAS:
+    for name in (*RAW_SCHEMAS, "embeddings"):
         table = Path(data_dir, f"{name}.parquet")
         if table.exists():
             files = table / "*.parquet" if table.is_dir() else table
