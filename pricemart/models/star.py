@@ -143,8 +143,8 @@ def price_star_table(
 
 
 def with_short_station_key(rows: DataFrame) -> DataFrame:
-    """Fact or station rows without their code, and with the text behind ``station_key`` in its place."""
-    return rows.withColumn("station_key", key_text("station_code")).drop("station_code")
+    """Fact or station rows with the text behind ``station_key`` in the place of its hash."""
+    return rows.withColumn("station_key", key_text("station_code"))
 
 
 def weighted_star(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:

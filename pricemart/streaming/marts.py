@@ -118,7 +118,7 @@ def stream_daily_summary(
         # Counting distinct stations holds all of a task's rows in memory, so tasks are sized by rows.
         tasks = max(winners.count() // SUMMARY_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
         fact = star.with_short_station_key(star.fact_of_winners(winners, codes))
-        dealt = fact.repartition(tasks, "station_key")
+        dealt = fact.drop("station_code").repartition(tasks, "station_key")
         return reports.daily_price_summary(dealt, mart.dim_fuel_type, stations)
 
     sink = _restate_days(warehouse.table("silver", "all_daily_winners"), report, summarize)
