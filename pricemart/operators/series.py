@@ -31,13 +31,18 @@ def with_running_max(
     value: str,
     name: str,
     inclusive: bool,
+    days: int = 1,
 ) -> DataFrame:
     """Add the greatest ``value`` so far as ``name``. The first ``order`` column is a timestamp.
 
     With ``inclusive``, the row itself and rows that tie with it count; otherwise only earlier rows
     do. Keys must not be null. ``rows`` is read twice, so it should be cheap or materialized.
+    Series with a row or two a day have far fewer rows to stitch if they are worked several ``days`` at once.
     """
-    dated = rows.withColumn("_day", F.to_date(order[0]))
+    dated = rows.withColumn("_day", F.floor(F.unix_date(F.to_date(order[0])) / days))
+    if days > 1:
+        # The join implies this filter on one side only, which would keep the two from sharing the shuffle.
+        dated = dated.where("_day IS NOT NULL").repartition(*keys, "_day")
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         dated.groupBy(*keys, "_day")

@@ -1,12 +1,13 @@
 """Streams that watch the price feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.money import price_range
-from pricemart.models.prices import SERIES, latest_prices
+from pricemart.models.prices import SERIES
 from pricemart.models.staging import coded_prices, stage_prices
-from pricemart.operators.evaluation import cached
 from pricemart.operators.merge import merge_partitions
 from pricemart.operators.ranking import greatest_per_key
 from pricemart.operators.series import with_running_max
@@ -71,20 +72,27 @@ def stream_hourly_activity(
     return table.read().drop("price_date")
 
 
+def _first_to_arrive(prices: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's greatest row by ``order``; of several, that of the first load with the highest price."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    ranked = coded_prices(prices).withColumn("earliness", epoch - F.col("loaded_at"))
+    first = greatest_per_key(ranked, keys, [*order, "earliness", "price"])
+    return first.withColumn("loaded_at", epoch - F.col("earliness")).drop("earliness")
+
+
 def first_arrivals(prices: DataFrame) -> DataFrame:
     """Each observation as it first arrived; of several in one load, the one with the highest price."""
-    earliness = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - loaded_at")
-    ranked = coded_prices(prices).withColumn("earliness", earliness)
-    first = greatest_per_key(ranked, [*SERIES, "last_updated"], ["earliness", "price", "loaded_at"])
-    return first.drop("earliness")
+    return _first_to_arrive(prices, [*SERIES, "last_updated"])
 
 
 def price_jumps(arrivals: DataFrame, percent: int = 10) -> DataFrame:
     """The ``first_arrivals`` that became current and moved the price by ``percent`` or more."""
-    quoted = arrivals.withColumn("quote", F.struct("last_updated", "price"))
-    order = ["loaded_at", "last_updated"]
+    # With all of a row in its quote, both readings of the rows need the same columns and share a shuffle.
+    quoted = arrivals.select(*SERIES, F.struct("last_updated", "price", "loaded_at").alias("quote"))
+    order = ["quote.loaded_at", "quote.last_updated"]
     return (
-        with_running_max(quoted, SERIES, order, "quote", "replaced", inclusive=False)
+        with_running_max(quoted, SERIES, order, "quote", "replaced", inclusive=False, days=14)
+        .select(*SERIES, "quote.*", "replaced")
         .where("last_updated > replaced.last_updated")
         .where(f"abs(price - replaced.price) * 100 >= replaced.price * {percent:d}")
         .selectExpr(
@@ -113,9 +121,8 @@ def stream_price_jump_alerts(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         known = batch.unionByName(remembered.read()) if remembered.exists() else batch
-        with cached(first_arrivals(known)) as arrivals:
-            alerts.append(price_jumps(arrivals), batch_id)
-            remembered.replace(latest_prices(arrivals), batch_id)
+        alerts.append(price_jumps(first_arrivals(known)), batch_id)
+        remembered.replace(_first_to_arrive(known, SERIES, "last_updated").select(*batch.columns), batch_id)
 
     staged = stage_prices(Feeds(spark, data_dir).stream("prices_raw", pace.files_per_batch))
     run_stream(staged.writeStream.foreachBatch(alert), warehouse, "price_jump_alerts", pace)

@@ -49,6 +49,13 @@ def test_the_live_summary_takes_more_tasks_for_more_prices(spark, tmp_path, monk
     assert re.search(r"hashpartitioning\(station_key#\d+, 101\)", plans[-1])
 
 
+def test_jump_alerts_deal_out_the_arrivals_once(spark, tmp_path):
+    arrivals = monitors.first_arrivals(Mart.over(spark, land(tmp_path, **TABLES)).prices)
+    jumps = monitors.price_jumps(arrivals, percent=0)
+    jumps.collect()
+    assert re.search(r"ReusedExchange.*\nOutput.*quote", physical_plan(jumps))
+
+
 def test_the_uniqueness_check_stores_no_copy_of_all_fact_keys(spark, tmp_path):
     with written_plans() as plans:
         quality.check_unique(spark, land(tmp_path, **TABLES))
