@@ -1,17 +1,18 @@
 """Competition between stations that are close to each other."""
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.analytics import MARKET_DAY
+from pricemart.analytics import MARKET_DAY, rival_prices
 from pricemart.analytics.intraday import sharp_rises
 from pricemart.functions import geo
 from pricemart.functions.dates import epoch_seconds
-from pricemart.functions.money import CENTS, exact_mean
+from pricemart.functions.money import CENTS
 from pricemart.models.prices import DAILY_GRAIN, SERIES
-from pricemart.operators.evaluation import materialize, materialize_if_large
+from pricemart.operators.evaluation import concurrently, materialize, materialize_if_large
 from pricemart.operators.graph import connected_components, page_rank
 from pricemart.operators.joins import join_summary, lookup_join, salted_join
 from pricemart.operators.neighbours import (
@@ -24,7 +25,9 @@ from pricemart.operators.series import with_previous
 from pricemart.operators.spatial import radius_join
 
 _COORDINATES = ("latitude", "longitude")
-_SPOTS_PER_BLOCK = 32
+
+# From this many stations on, a cell's histogram is cheaper to consult than their single prices.
+HISTOGRAM_STATIONS = 1024
 
 # The lengths, in seconds, of the periods by which rises are joined.
 _PERIOD_LENGTHS = (4, 120, 3600, 86_400)
@@ -59,58 +62,50 @@ def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5
     """
     stations = materialize(_on_the_map(directory))
     spots = number_spots(stations)
-    near = neighbourhoods(spots, radius_km)
+    near = neighbourhoods(spots, radius_km, HISTOGRAM_STATIONS)
     station_spots = lookup_join(stations, spots, _COORDINATES).select("station_code", "spot")
-    located = daily.join(station_spots, "station_code")
-    prices = materialize(located.selectExpr(*DAILY_GRAIN, "bigint(price * 100) AS own", "spot"))
-    tallies = _against_single_spots(prices, near.single_spots)
-    if not near.whole_cells.isEmpty():
-        tallies = tallies.unionByName(_against_whole_cells(prices, near).select(*tallies.columns))
+    located = rival_prices.pack(daily.where("fuel_type IS NOT NULL")).join(station_spots, "station_code")
+    packed, audiences = concurrently(
+        daily.sparkSession,
+        partial(materialize, located),
+        partial(materialize, rival_prices.audiences(near.single_spots)),
+    )
+    if near.whole_cells.isEmpty():
+        tallies = rival_prices.against_single_spots(packed, audiences)
+    else:
+        tallies = _against_spots_and_cells(packed, audiences, near)
+
+    def in_cents(hundredths: str) -> Column:
+        return F.expr(f"({hundredths}) * 0.01").cast(CENTS)
 
     # Every station is in its own reach, and is taken out of the figures again.
-    rivals = F.expr("sum(sellers) - 1")
-    lowest = F.expr("least(min(lowest_other), if(sum(equal) > 1, own, NULL)) * 0.01")
-    return (
-        tallies.groupBy(*DAILY_GRAIN, "own")
-        .agg(
-            F.expr("own * 0.01").cast(CENTS).alias("price"),
-            rivals.alias("rival_count"),
-            F.expr("sum(cheaper) AS cheaper_rivals"),
-            lowest.cast(CENTS).alias("lowest_rival_price"),
-            exact_mean(F.expr("sum(gap) * 0.01"), rivals, CENTS).alias("gap_to_rivals"),
-        )
-        .drop("own")
+    rivals = "nullif(sellers - 1, 0)"
+    mean_gap = f"(2 * gap + if(gap < 0, -{rivals}, {rivals})) div (2 * {rivals})"
+    return tallies.select(
+        *DAILY_GRAIN,
+        in_cents("own").alias("price"),
+        F.expr("sellers - 1 AS rival_count"),
+        F.expr("cheaper AS cheaper_rivals"),
+        in_cents("least(lowest_other, if(equal > 1, own, NULL))").alias("lowest_rival_price"),
+        in_cents(mean_gap).alias("gap_to_rivals"),
     )
 
 
-def _against_single_spots(prices: DataFrame, single_spots: DataFrame) -> DataFrame:
-    """Tally each ``own`` price, in hundredths of a cent, against those on single spots in its reach.
-
-    A spot's prices are sent once to each block of neighbouring spots, with a bit set for every spot in
-    the block that reaches them. Pairs of prices arise only inside the join and are never shuffled.
-    """
-    block = F.expr(f"spot div {_SPOTS_PER_BLOCK} AS block")
-    bit = f"shiftleft(1L, int(spot % {_SPOTS_PER_BLOCK}))"
-    audiences = materialize(single_spots.groupBy("other", block).agg(F.expr(f"bit_or({bit}) AS audience")))
-    asked = prices.groupBy(F.expr("spot AS other"), *MARKET_DAY, F.expr("own AS seen")).count()
-    sent = lookup_join(asked, audiences, ["other"]).drop("other")
-    return (
-        salted_join(prices.select("*", block), sent, ["block", *MARKET_DAY], fans_out=True)
-        .where(f"audience & {bit} != 0")
-        .selectExpr(
-            *DAILY_GRAIN,
-            "own",
-            "count AS sellers",
-            "if(seen < own, count, 0) AS cheaper",
-            "if(seen = own, count, 0) AS equal",
-            "nullif(seen, own) AS lowest_other",
-            "(own - seen) * count AS gap",
-        )
+def _against_spots_and_cells(packed: DataFrame, audiences: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """One tally per price. Only the blocks that reach a whole cell have several to add up."""
+    crowded = materialize(near.whole_cells.select(rival_prices.block_of_spot()).distinct())
+    complete, partly = (
+        rival_prices.against_single_spots(packed, lookup_join(audiences, crowded, ["block"], how))
+        for how in ("left_anti", "left_semi")
     )
+    cells = _against_whole_cells(rival_prices.unpack(packed), near).select(*partly.columns)
+    sums = [F.sum(name).alias(name) for name in ("sellers", "cheaper", "equal", "gap")]
+    lowest = F.min("lowest_other").alias("lowest_other")
+    return complete.unionByName(partly.unionByName(cells).groupBy(*DAILY_GRAIN, "own").agg(*sums, lowest))
 
 
 def _against_whole_cells(prices: DataFrame, near: Neighbourhoods) -> DataFrame:
-    """The same tallies against crowded cells, at one row per cell however many stations it holds.
+    """The tallies against crowded cells, at one row per cell however many stations it holds.
 
     Each distinct price that is asked in or near a cell is placed in the cell's histogram once.
     """

@@ -8,20 +8,23 @@ regression each gives the size of the slide and of the jump.
 from datetime import date, timedelta
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.money import SHARP_RISE, is_sharp_rise
 from pricemart.models.prices import DAILY_GRAIN, SERIES
-from pricemart.operators.evaluation import cached, concurrently
+from pricemart.operators.evaluation import concurrently
+
+_CHANGE = "(double(price) / was.level - 1)"
 
 # A move by more than this fraction is taken for a typing error.
 _PLAUSIBLE_CHANGE = 0.5
+_RIDGE_PENALTY = 1e-4
 
 # Where a series stands in its cycle. "was" is its state after the previous priced day.
 _CYCLE_FEATURES = (
@@ -49,53 +52,58 @@ _MOVE_FEATURES = (
 )
 
 
-def _vector(features: tuple[str, ...], limit: float) -> Column:
-    clipped = (f"least(greatest(double({feature}), -{limit}D), {limit}D)" for feature in features)
-    return array_to_vector(F.expr(f"array({', '.join(clipped)})"))
+def _clipped(features: tuple[str, ...], limit: float) -> list[str]:
+    return [f"least(greatest(double({feature}), -{limit}D), {limit}D)" for feature in features]
 
 
 def with_history(daily: DataFrame) -> DataFrame:
     """Every daily price that has an earlier one, with what was known of its series before it.
 
-    Only earlier dates enter ``was``, so later prices can't leak into a prediction.
+    Only earlier dates enter ``was``, so later prices can't leak into a prediction. The rows come in a
+    fixed arrangement, so that equal training data gives an equal forest.
     """
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY day"
     so_far, recently = f"OVER ({in_order})", f"OVER ({in_order} RANGE 21 PRECEDING)"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     lags = [f"lag(cents, {back}, 0) {so_far} AS back_{back}" for back in (1, 2)]
     usual = "greatest(least(cents, back_1), least(greatest(cents, back_1), back_2))"
     mistyped = f"back_2 > 0 AND abs(cents - {usual}) > {_PLAUSIBLE_CHANGE} * {usual}"
-    state = "day, level, step, slide, low, high, last_rise, mean_cycle, last_cycle, last_trough"
+    rise_day = "if(rose, day, NULL)"
+    state = """day - gap AS day, before AS level, step, slide, low, high, last_rise,
+               mean_cycle, last_cycle, last_trough"""
     return (
-        daily.selectExpr(*DAILY_GRAIN, "price", "double(price) AS cents", "unix_date(price_date) AS day")
+        daily.select(*DAILY_GRAIN, "price")
+        .repartition(partitions, *SERIES)
+        .selectExpr("*", "double(price) AS cents", "unix_date(price_date) AS day")
         .selectExpr("*", *lags)
         .selectExpr("*", f"if({mistyped}, {usual}, cents) AS level")
         .selectExpr("*", f"lag(level) {so_far} AS before", f"day - lag(day) {so_far} AS gap")
-        .selectExpr("*", "coalesce(level / before - 1, 0) AS step", f"level >= {SHARP_RISE} * before AS rose")
+        .selectExpr("*", "coalesce(level / before - 1, 0) AS change")
+        .selectExpr("*", f"level >= {SHARP_RISE} * before AS rose")
         .selectExpr(
             "*",
-            f"coalesce(avg(if(rose, NULL, step / gap)) {so_far}, 0) AS slide",
-            f"min(level) {recently} AS low",
-            f"max(level) {recently} AS high",
-            f"min(if(rose, day, NULL)) {so_far} AS first_rise",
-            f"max(if(rose, day, NULL)) {so_far} AS last_rise",
-            f"count_if(rose) {so_far} AS rises",
-            f"last(if(rose, before, NULL), true) {so_far} AS last_trough",
+            f"coalesce(avg(if(rose, NULL, change / gap)) {earlier}, 0) AS slide",
+            f"min(level) {recently} AS lowest",
+            f"max(level) {recently} AS highest",
+            f"min({rise_day}) {earlier} AS first_rise",
+            f"max({rise_day}) {earlier} AS last_rise",
+            f"count_if(rose) {earlier} AS rises",
+            f"last(if(rose, before, NULL), true) {earlier} AS last_trough",
         )
-        .selectExpr("*", f"if(rose, day - lag(last_rise) {so_far}, NULL) AS cycle")
         .selectExpr(
             "*",
             "try_divide(last_rise - first_rise, rises - 1) AS mean_cycle",
-            f"last(cycle, true) {so_far} AS last_cycle",
-        )
-        .selectExpr(
-            *DAILY_GRAIN,
-            "day",
-            "price",
+            f"last({rise_day} - last_rise, true) {earlier} AS last_cycle",
+            f"lag(change) {so_far} AS step",
+            f"lag(lowest) {so_far} AS low",
+            f"lag(highest) {so_far} AS high",
             f"lag(price) {so_far} AS prev_price",
-            f"lag(struct({state})) {so_far} AS was",
         )
+        .selectExpr(*DAILY_GRAIN, "day", "price", "prev_price", f"struct({state}) AS was")
         .where("prev_price IS NOT NULL")
         .withColumn("is_rise", is_sharp_rise(F.col("price"), F.col("prev_price")))
+        .withColumn("cycle_features", array_to_vector(F.array(*map(F.expr, _clipped(_CYCLE_FEATURES, 99)))))
     )
 
 
@@ -105,32 +113,12 @@ def first_test_date(daily: DataFrame, test_days: int) -> date:
     return newest - timedelta(days=test_days - 1)
 
 
-def _with_features(history: DataFrame) -> DataFrame:
-    return history.withColumns(
-        {
-            "cycle_features": _vector(_CYCLE_FEATURES, limit=99),
-            "move_features": _vector(_MOVE_FEATURES, limit=_PLAUSIBLE_CHANGE),
-        }
-    )
-
-
-def _examples(history: DataFrame) -> DataFrame:
-    """Labelled rows in a fixed arrangement, so that equal training data gives an equal forest."""
-    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = history.repartition(partitions, *SERIES).sortWithinPartitions(*DAILY_GRAIN)
-    return _with_features(arranged).selectExpr(
-        "cycle_features",
-        "move_features",
-        "double(is_rise) AS rose",
-        "double(price) / was.level - 1 AS change",
-    )
-
-
 def _constant(value: float, column: str) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {value}D AS {column} FROM __THIS__")
 
 
-def _fit_classifier(examples: DataFrame) -> Transformer:
+def _fit_classifier(history: DataFrame) -> Transformer:
+    examples = history.selectExpr("cycle_features", "double(is_rise) AS rose")
     if examples.where("rose = 1").isEmpty():
         return _constant(0.0, "rise_probability")
     return RandomForestClassifier(
@@ -144,36 +132,53 @@ def _fit_classifier(examples: DataFrame) -> Transformer:
     ).fit(examples)
 
 
-def _fit_move(examples: DataFrame, column: str) -> Transformer:
-    if examples.isEmpty():
+def _fit_move(history: DataFrame, column: str) -> Transformer:
+    """A ridge regression of the change, on standardized values as in MLlib's ``LinearRegression``.
+
+    Sums of products take one aggregation, where that estimator would build every row's vector twice.
+    """
+    features = _clipped(_MOVE_FEATURES, _PLAUSIBLE_CHANGE)
+    terms = ["1D", *features, _CHANGE]
+    left, right = np.triu_indices(len(terms))
+    values = history.selectExpr(*(f"{term} AS x{place}" for place, term in enumerate(terms)))
+    sums = values.selectExpr(*(f"sum(x{one} * x{other})" for one, other in zip(left, right))).first()
+    if sums[0] is None:
         return _constant(0.0, column)
-    return LinearRegression(
-        featuresCol="move_features", labelCol="change", predictionCol=column, regParam=1e-4
-    ).fit(examples)
+    moments = np.empty((len(terms), len(terms)))
+    moments[left, right] = moments[right, left] = np.array(tuple(sums)) / sums[0]
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    variance = covariance.diagonal()
+    if variance[-1] <= 0:
+        return _constant(float(means[-1]), column)
+    # A feature that never varies gets no weight under any penalty, but needs one to keep the system regular.
+    penalty = np.where(variance[:-1] > 1e-15, variance[:-1], 1) * _RIDGE_PENALTY / np.sqrt(variance[-1])
+    weights = np.linalg.solve(covariance[:-1, :-1] + np.diag(penalty), covariance[:-1, -1])
+    formula = " + ".join(f"{weight}D * {feature}" for weight, feature in zip(weights.tolist(), features))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return SQLTransformer(statement=f"SELECT *, {formula} + {intercept}D AS {column} FROM __THIS__")
 
 
 def fit_rise_model(history: DataFrame) -> PipelineModel:
-    """Learn the chance of a sharp rise from rows of ``with_history``."""
-    with cached(_examples(history).select("cycle_features", "rose")) as examples:
-        return PipelineModel([_fit_classifier(examples)])
+    """Learn the chance of a sharp rise from rows of ``with_history``, which should be cached."""
+    return PipelineModel([_fit_classifier(history)])
 
 
 def fit_price_model(history: DataFrame) -> PipelineModel:
-    """Learn the chance of a sharp rise and the sizes of slides and jumps."""
-    with cached(_examples(history)) as examples:
-        plausible = examples.where(f"abs(change) < {_PLAUSIBLE_CHANGE}")
-        jumped = f"change + 1 >= {SHARP_RISE}"
-        stages = concurrently(
-            history.sparkSession,
-            partial(_fit_classifier, examples),
-            partial(_fit_move, plausible.where(f"NOT {jumped}"), "slide"),
-            partial(_fit_move, plausible.where(jumped), "jump"),
-        )
+    """Learn the chance of a sharp rise and the sizes of slides and jumps. ``history`` should be cached."""
+    plausible = history.where(f"abs({_CHANGE}) < {_PLAUSIBLE_CHANGE}")
+    jumped = f"{_CHANGE} + 1 >= {SHARP_RISE}"
+    stages = concurrently(
+        history.sparkSession,
+        partial(_fit_classifier, history),
+        partial(_fit_move, plausible.where(f"NOT {jumped}"), "slide"),
+        partial(_fit_move, plausible.where(jumped), "jump"),
+    )
     return PipelineModel(stages)
 
 
 def _score(model: PipelineModel, history: DataFrame) -> DataFrame:
-    scored = model.transform(_with_features(history))
+    scored = model.transform(history)
     if "rise_probability" in scored.columns:
         return scored
     return scored.withColumn("rise_probability", vector_to_array(F.col("probability"))[1])

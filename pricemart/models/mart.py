@@ -94,9 +94,11 @@ class Mart:
     @cached_property
     def market_prices(self) -> DataFrame:
         """The daily prices that name a fuel, with their stations' directory entries."""
-        daily = self._stored("silver", "daily_prices") or prices.in_dollars(prices.daily_winners(self.prices))
-        named = daily.where("fuel_type != ''").select(*prices.DAILY_GRAIN, "price", "price_per_litre_aud")
-        return named.join(self.directory, "station_code")
+        columns = (*prices.DAILY_GRAIN, "price", "price_per_litre_aud")
+        if stored := self._stored("silver", "daily_prices"):
+            return stored.where("fuel_type != ''").select(*columns).join(self.directory, "station_code")
+        listed = prices.listed_winners(self.prices.where("fuel_type != ''"), self.directory)
+        return prices.in_dollars(listed).select(*columns, *self.directory.drop("station_code").columns)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -106,7 +108,7 @@ class Mart:
     @cached_property
     def traced_fact(self) -> DataFrame:
         """The fact from the raw feed with the origin of every price, as it is stored."""
-        return star.fact_of_winners(prices.daily_winners(self.prices), stations.listed_codes(self.stations))
+        return star.fact_of_winners(prices.listed_winners(self.prices, stations.listed_codes(self.stations)))
 
     @cached_property
     def latest_fact(self) -> DataFrame:

@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 from pricemart.functions.money import cents_to_dollars
 from pricemart.models.staging import coded_prices, valid_prices
 from pricemart.models.stations import listed_stations
+from pricemart.operators.evaluation import computed_once, is_small
+from pricemart.operators.joins import has_hot_key
 from pricemart.operators.ranking import greatest_per_key
 
 SERIES = ("station_code", "fuel_type")
 DAILY_GRAIN = (*SERIES, "price_date")
 RECENCY = ("last_updated", "loaded_at", "price")
 ORIGIN = "_origin"
+LOAD_TIME = "_loaded_at"
+
+# One number that lines prices up by station, fuel and day, and sorts much faster than their text.
+# It only arranges rows, so two series may share it.
+_PLACE = """shiftleft(bigint(hash(station_code)), 32)
+            | shiftleft(hash(fuel_type) & 65535L, 16)
+            | (unix_date(to_date(last_updated)) & 65535L)"""
 
 
 def price_observations(prices: DataFrame) -> DataFrame:
@@ -44,10 +53,37 @@ def current_prices(prices: DataFrame) -> DataFrame:
     return latest_prices(prices).drop("loaded_at")
 
 
-def daily_winners(prices: DataFrame) -> DataFrame:
-    """The winning row of every station, fuel and day. Null and empty fuel codes count as fuels."""
-    dated = valid_prices(prices).withColumn("price_date", F.to_date("last_updated"))
-    return greatest_per_key(dated, DAILY_GRAIN, RECENCY)
+def daily_winners(prices: DataFrame, by_station: bool = False) -> DataFrame:
+    """The winning row of every station, fuel and day. Null and empty fuel codes count as fuels.
+
+    With ``by_station``, each station's winners come out together, ready to be joined or grouped by it.
+    """
+    day = F.to_date("last_updated")
+    if not by_station:
+        return greatest_per_key(valid_prices(prices).withColumn("price_date", day), DAILY_GRAIN, RECENCY)
+    dealt = _dealt_by_station(prices).withColumns({"_place": F.expr(_PLACE), "price_date": day})
+    return greatest_per_key(dealt, ["_place", *DAILY_GRAIN], RECENCY).drop("_place")
+
+
+def _dealt_by_station(prices: DataFrame) -> DataFrame:
+    """The valid prices, partitioned by station. One that floods the feed sends only its daily winners."""
+    contenders = valid_prices(prices).select(*SERIES, *RECENCY)
+    if (floods := has_hot_key(prices, "station_code")) is not None:
+        reduced = daily_winners(prices.where(floods)).drop("price_date")
+        contenders = contenders.where(~floods).unionByName(reduced)
+    # In this order the rows compress to about half. Unshielded, the optimizer would drop the sort.
+    in_order = contenders.sortWithinPartitions(F.expr(_PLACE))
+    return in_order.withColumn("price", computed_once(F.col("price"))).repartition("station_code")
+
+
+def listed_winners(prices: DataFrame, listed: DataFrame) -> DataFrame:
+    """The daily winners of the stations in ``listed``, which has one row per code, with its columns.
+
+    A large feed is shuffled once, by station, for both the contest and the join.
+    """
+    if is_small(prices):
+        return daily_winners(prices).join(listed, "station_code")
+    return daily_winners(prices, by_station=True).join(listed.hint("shuffle_hash"), "station_code")
 
 
 def in_dollars(winners: DataFrame) -> DataFrame:
@@ -66,13 +102,12 @@ def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
     The feed is reduced before it meets the station list, so a station that floods it weighs no more
     in the join than any other, and station text never passes through the large shuffle.
     """
-    return traced_daily_prices(prices, stations).drop(ORIGIN)
+    return traced_daily_prices(prices, stations).drop(LOAD_TIME)
 
 
 def traced_daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
-    """``daily_prices`` with their ``ORIGIN``, as they are stored."""
-    listed = daily_winners(prices).join(listed_stations(stations), "station_code")
-    return with_origin(in_dollars(listed)).select(
+    """``daily_prices`` as they are stored: with the ``LOAD_TIME``, which completes their origin."""
+    return in_dollars(listed_winners(prices, listed_stations(stations))).select(
         *SERIES,
         "price",
         "price_per_litre_aud",
@@ -83,5 +118,5 @@ def traced_daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         "price_date",
-        ORIGIN,
+        F.col("loaded_at").alias(LOAD_TIME),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import calendar_parts
 from pricemart.functions.keys import date_key, key_text, surrogate_key
 from pricemart.functions.money import exact_mean
-from pricemart.models.prices import ORIGIN, daily_winners, in_dollars, with_origin
+from pricemart.models.prices import LOAD_TIME, ORIGIN, daily_winners, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
 from pricemart.operators.joins import lookup_join, salted_join, with_known_keys
 
@@ -59,8 +59,10 @@ def fct_fuel_price(daily: DataFrame, *keep: str) -> DataFrame:
     """The fact: one row per daily price, with keys computed from its codes and date.
 
     Unmapped fuels stay in it, where the relationship check finds them. Prices that come with their
-    origin keep it. The columns named in ``keep`` come last.
+    origin, or with the load time that completes it, keep it. The columns named in ``keep`` come last.
     """
+    if LOAD_TIME in daily.columns:
+        daily = with_origin(daily.withColumnRenamed(LOAD_TIME, "loaded_at"))
     return daily.select(
         surrogate_key("station_code", "fuel_type", "price_date").alias("price_key"),
         date_key("price_date").alias("date_key"),
@@ -89,7 +91,9 @@ def from_origin(fact: DataFrame) -> DataFrame:
 
 def newest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Merge fact rows by their origins: none is lost, and an older price never replaces a newer one."""
-    return fact_of_winners(daily_winners(stored.unionByName(arrived).select("station_code", f"{ORIGIN}.*")))
+    both = stored.unionByName(arrived).select("station_code", f"{ORIGIN}.*")
+    # Each side is reduced already. Dealt by station, the rows keep the stored order, which compresses well.
+    return fact_of_winners(daily_winners(both.repartition("station_code")))
 
 
 def with_station_rows(facts: DataFrame, stations: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ def _count_salts(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[
     return [row.asDict() for row in busiest.take(_SALTED_KEYS)]
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """A test for the rows whose ``key`` is too frequent for one task, null included; None if none is."""
+    key_hash = f"xxhash64(`{key}`)"
+    hot = [f"{found['_key_hash']}L" for found in _count_salts(rows, F.expr(key_hash), LOOKUP_ROWS_PER_SALT)]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows``: by broadcast if its files are small, otherwise by salted shuffle.
 

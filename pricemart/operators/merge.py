@@ -19,12 +19,13 @@ def merge_partitions(
     """Restate the partitions that ``rows`` touch as ``combine(stored, rows)``, and name them.
 
     Other partitions are neither read nor written, so the cost follows the change, not the table.
+    The first rows, which may be a whole history, are written without a cached copy.
     """
+    if not table.exists():
+        return table.partitions_of(table.replace(rows, batch_id).read())
     with cached(rows):
         touched = table.partitions_of(rows)
-        if not table.exists():
-            table.replace(rows, batch_id)
-        elif touched:
+        if touched:
             table.replace_partitions(combine(table.read(touched, bookkeeping=True), rows), batch_id)
     return touched
 

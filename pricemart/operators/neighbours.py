@@ -94,13 +94,17 @@ class Neighbourhoods(NamedTuple):
     """One of those cells holds a ``spot``."""
 
 
-def neighbourhoods(spots: DataFrame, radius_km: float) -> Neighbourhoods:
-    """Describe what lies within ``radius_km`` of each of ``number_spots``."""
+def neighbourhoods(spots: DataFrame, radius_km: float, whole_from: int | None = None) -> Neighbourhoods:
+    """Describe what lies within ``radius_km`` of each of ``number_spots``.
+
+    A cell is taken whole only if it has ``whole_from`` points, by default ``WHOLE_CELL_POINTS``.
+    """
+    whole_from = whole_from or WHOLE_CELL_POINTS
     reach, coarsest = geo.chord_km(radius_km), geo.level_spanning(radius_km)
     members = _memberships(spots, coarsest)
 
     def judge(pairs: DataFrame) -> DataFrame:
-        inside = f"size >= {WHOLE_CELL_POINTS} AND {_TO_FARTHEST} < {reach - geo.SLACK_KM}D"
+        inside = f"size >= {whole_from} AND {_TO_FARTHEST} < {reach - geo.SLACK_KM}D"
         return (
             pairs.where(f"{_TO_NEAREST} <= {reach + geo.SLACK_KM}D")
             .withColumn("whole", F.expr(inside))

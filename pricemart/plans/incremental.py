@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS, lookback_start, wall_clock
 from pricemart.functions.keys import key_text
+from pricemart.functions.money import cents_to_dollars
 from pricemart.models import staging, star
 from pricemart.models.mart import Mart
-from pricemart.models.prices import ORIGIN, SERIES, daily_winners
+from pricemart.models.prices import ORIGIN, RECENCY, SERIES, daily_winners
 from pricemart.models.stations import listed_codes, station_history, versions_touched
 from pricemart.operators.evaluation import concurrently, materialize
 from pricemart.operators.joins import lookup_join
@@ -76,18 +77,23 @@ def restatement_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per date on which arriving fact rows would change the stored ones, how many they add and reprice.
 
     Both come with their origins, whose fuel codes tell null from empty, as the fact's key does not.
+    Only stations and origins are shuffled; dates and dollars follow from them.
     """
 
-    def keyed(fact: DataFrame, name: str) -> DataFrame:
-        series = f"struct(station_code, {ORIGIN}.fuel_type) AS series"
-        return fact.selectExpr("price_date", series, f"struct({ORIGIN}, price_per_litre_aud) AS {name}")
+    def origins(fact: DataFrame, is_new: bool) -> DataFrame:
+        return fact.select("station_code", f"{ORIGIN}.*", F.lit(is_new).alias("is_new"))
 
-    repriced = f"new.{ORIGIN} > old.{ORIGIN} AND new.price_per_litre_aud != old.price_per_litre_aud"
+    is_new, origin = F.col("is_new"), F.struct(*RECENCY)
+    old, new = F.col("old"), F.col("new")
+    repriced = (new > old) & (cents_to_dollars(new["price"]) != cents_to_dollars(old["price"]))
     return (
-        keyed(arrived, "new")
-        .join(keyed(stored, "old"), ["price_date", "series"], "left")
+        origins(stored, False)
+        .unionByName(origins(arrived, True))
+        .repartition("station_code")
+        .groupBy(*SERIES, F.to_date("last_updated").alias("price_date"))
+        .agg(F.max(F.when(~is_new, origin)).alias("old"), F.max(F.when(is_new, origin)).alias("new"))
         .groupBy("price_date")
-        .agg(F.expr("count_if(old IS NULL) AS rows_added"), F.expr(f"count_if({repriced}) AS rows_repriced"))
+        .agg(F.expr("count_if(old IS NULL) AS rows_added"), F.count_if(repriced).alias("rows_repriced"))
         .where("rows_added + rows_repriced > 0")
     )
 
@@ -114,15 +120,15 @@ def advance_fact(
     def remember(winners: DataFrame) -> Table:
         return open_days.replace(winners.where(F.col("price_date") >= since).withColumns(covered))
 
-    def merge(winners: DataFrame) -> Table:
-        fact = star.fact_of_winners(winners, listed_codes(mart.stations))
+    def merge(fact: DataFrame) -> Table:
         return merge_fact(warehouse.fact, fact, run_date, lookback_days, full_refresh)
 
     if full_refresh or not warehouse.fact.exists():
         # The open dates are picked from the feed again, which spares a stored copy of all winners.
-        winners = daily_winners(mart.prices)
-        return concurrently(warehouse.spark, partial(merge, winners), partial(remember, winners))[0]
-    return merge(remember(daily_winners(_contenders(mart, open_days, since, first_load))).read())
+        steps = partial(merge, mart.traced_fact), partial(remember, daily_winners(mart.prices))
+        return concurrently(warehouse.spark, *steps)[0]
+    winners = remember(daily_winners(_contenders(mart, open_days, since, first_load))).read()
+    return merge(star.fact_of_winners(winners, listed_codes(mart.stations)))
 
 
 def _contenders(mart: Mart, open_days: Table, since: Column, first_load: datetime | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pricemart.functions.dates import lookback_start
 from pricemart.learning import anomalies, next_price, premiums, segments
 from pricemart.models.mart import Mart
 from pricemart.models.prices import DAILY_GRAIN
-from pricemart.operators.evaluation import materialize
+from pricemart.operators.evaluation import cached, materialize
 from pricemart.sources.warehouse import Warehouse
 
 __all__ = [
@@ -29,9 +29,11 @@ def _train_before_test_period(
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on the earlier dates and store the model; return it as stored, with the held-out rows."""
     daily = materialize(mart.market_prices.select(*DAILY_GRAIN, "price"))
-    held_out = f"price_date >= DATE'{next_price.first_test_date(daily, test_days)}'"
-    fit(next_price.with_history(daily.where(f"NOT {held_out}"))).save(model_path)
-    return PipelineModel.load(model_path), next_price.with_history(daily).where(held_out)
+    is_held_out = f"price_date >= DATE'{next_price.first_test_date(daily, test_days)}'"
+    with cached(next_price.with_history(daily)) as history:
+        held_out = materialize(history.where(is_held_out))
+        fit(history.where(f"NOT {is_held_out}")).save(model_path)
+    return PipelineModel.load(model_path), held_out
 
 
 def price_forecast(

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from pricemart.analytics import competition
 from pricemart.operators import evaluation, graph, joins, neighbours, ranking
 from pricemart.session import build_session
 from pricemart.sources.warehouse import Warehouse
@@ -67,6 +68,7 @@ def as_if_large() -> Iterator[None]:
         patched.setattr(ranking, "WINDOW_ROWS", 2)
         patched.setattr(neighbours, "CROWDED_POINTS", 3)
         patched.setattr(neighbours, "WHOLE_CELL_POINTS", 3)
+        patched.setattr(competition, "HISTOGRAM_STATIONS", 3)
         patched.setattr(graph, "EDGES_PER_LANE", 2)
         yield
 
