@@ -20,11 +20,18 @@ from pricemart.operators.ranking import lowest_with_ties
 
 
 def daily_price_summary(
-    fact: DataFrame, fuels: DataFrame, stations: DataFrame, dates: DataFrame | None = None
+    fact: DataFrame,
+    fuels: DataFrame,
+    stations: DataFrame,
+    dates: DataFrame | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
-    """Station count and average, lowest and highest price per date, fuel and brand."""
+    """Station count and average, lowest and highest price per date, fuel and brand.
+
+    A fact that is already ``dealt`` out by station keeps its tasks.
+    """
     return (
-        weighted_star(on_known_dates(fact, dates), fuels, stations, "brand")
+        weighted_star(on_known_dates(fact, dates), fuels, stations, "brand", by_station=not dealt)
         .groupBy("price_date", "fueltype_name", "product_category", "brand")
         .agg(
             F.expr("count(DISTINCT station_key) AS station_count"),

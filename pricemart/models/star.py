@@ -8,6 +8,7 @@ from pricemart.functions.keys import date_key, key_text, surrogate_key
 from pricemart.functions.money import exact_mean
 from pricemart.models.prices import LOAD_TIME, ORIGIN, daily_winners, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
+from pricemart.operators.evaluation import is_small, tasks_for
 from pricemart.operators.joins import lookup_join, salted_join, with_known_keys
 
 
@@ -151,17 +152,24 @@ def with_short_station_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("station_key", key_text("station_code"))
 
 
-def weighted_star(fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
+def weighted_star(
+    fact: DataFrame, fuels: DataFrame, stations: DataFrame, *columns: str, by_station: bool = False
+) -> DataFrame:
     """The star join for aggregates that need only some station ``columns``.
 
     ``stations`` is the dimension or its ``station_weights``. Rows that agree on the columns are joined
     once, with their number as ``weight``, so a code that is listed many times doesn't multiply the fact.
     The result's ``station_key`` only tells stations apart: where both sides have codes, it isn't hashed.
+    With ``by_station``, a large fact is shuffled once for both the join and a count of distinct stations.
     """
     if "station_code" in fact.columns and "station_code" in stations.columns:
         fact, stations = with_short_station_key(fact), with_short_station_key(stations)
     rows = "sum(weight)" if "weight" in stations.columns else "count(*)"
     weights = stations.groupBy("station_key", *columns).agg(F.expr(f"{rows} AS weight"))
+    if by_station and not is_small(fact):
+        # The fuels' names come after the shuffle, since their keys compress better.
+        dealt = fact.repartition(tasks_for(fact), "station_key")
+        return with_fuel(dealt.join(weights.hint("shuffle_hash"), "station_key"), fuels)
     return with_fuel(fact, fuels).join(weights, "station_key")
 
 

@@ -17,17 +17,34 @@ Result = TypeVar("Result")
 
 SMALL_BYTES = 16 * 2**20
 
+# This much Parquet holds some two million prices, which a task sorts or groups without spilling.
+INPUT_BYTES_PER_TASK = 16 * 2**20
+# Spark gives an input of unknown size more than this.
+_KNOWN_BYTES = 2**50
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())]
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of a DataFrame together take at most ``SMALL_BYTES``. Runs no job.
 
     It goes by the sizes of the files to be read. An input of unknown size counts as large.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
-    return sum(sizes) <= SMALL_BYTES
+    return sum(_input_sizes(rows)) <= SMALL_BYTES
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal rows out to: the session's shuffle partitions, or more for larger inputs.
+
+    Left to itself, Spark merges tasks by their compressed bytes, and rows that compress well then spill.
+    """
+    size = sum(size for size in _input_sizes(rows) if size <= _KNOWN_BYTES)
+    return max(size // INPUT_BYTES_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread_if_small(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -119,7 +119,7 @@ def stream_daily_summary(
         tasks = max(winners.count() // SUMMARY_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
         fact = star.with_short_station_key(star.fact_of_winners(winners, codes))
         dealt = fact.drop("station_code").repartition(tasks, "station_key")
-        return reports.daily_price_summary(dealt, mart.dim_fuel_type, stations)
+        return reports.daily_price_summary(dealt, mart.dim_fuel_type, stations, dealt=True)
 
     sink = _restate_days(warehouse.table("silver", "all_daily_winners"), report, summarize)
     staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))

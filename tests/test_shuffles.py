@@ -2,13 +2,17 @@
 
 import re
 
-from pricemart.models import prices, reports
+import pytest
+
+from pricemart.models import prices, reports, star
 from pricemart.models.mart import Mart
-from pricemart.plans import incremental, marts, quality
+from pricemart.operators import evaluation
+from pricemart.plain_sql import plain_sql
+from pricemart.plans import build, incremental, marts, quality
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors
 from tests.builders import land
-from tests.comparison import physical_plan, written_plans
+from tests.comparison import assert_matches_sql, physical_plan, written_plans
 from tests.worked_example import TABLES
 
 
@@ -17,6 +21,26 @@ def shuffled(plans: list[str]) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\n(.*\n.*)", "\n".join(plans))
 
 
+def station_tasks(plans: list[str]) -> list[int]:
+    """The numbers of tasks of the shuffles by station that Spark may not merge."""
+    fixed = r"hashpartitioning\(station_\w+#\d+, (\d+)\), REPARTITION_BY_NUM"
+    return [int(tasks) for tasks in re.findall(fixed, "".join(shuffled(plans)))]
+
+
+def names_travel_with_prices(plans: list[str]) -> bool:
+    """Whether any shuffle carries a fuel's category beside each single price."""
+    return any("product_category" in moved and "station_key" in moved for moved in shuffled(plans))
+
+
+@pytest.fixture
+def large_feed(tmp_path, monkeypatch) -> str:
+    """The worked example, with prices that count as large beside small lookups."""
+    for module in (prices, star):
+        monkeypatch.setattr(module, "is_small", lambda rows: False, raising=False)
+    monkeypatch.setattr(evaluation, "INPUT_BYTES_PER_TASK", 150, raising=False)
+    return land(tmp_path / "feeds", **TABLES)
+
+
 def test_a_refresh_hashes_its_keys_after_the_shuffles(spark, tmp_path, warehouse):
     data_dir = land(tmp_path, **TABLES)
     with written_plans() as plans:
@@ -61,3 +85,13 @@ def test_the_uniqueness_check_stores_no_copy_of_all_fact_keys(spark, tmp_path):
         quality.check_unique(spark, land(tmp_path, **TABLES))
     (from_the_feed,) = (plan for plan in plans if "prices_raw" in plan)
     assert "price_key" not in from_the_feed
+
+
+def test_the_daily_build_sizes_the_summary_by_the_fact(spark, large_feed, warehouse):
+    with written_plans() as plans:
+        build.append_and_build(spark, large_feed, warehouse.root)
+    summary = [plan for plan in plans if "AS lowest_price" in plan]
+    (tasks,) = station_tasks(summary)
+    assert tasks > 8 and not names_travel_with_prices(summary)
+    stored = warehouse.read("gold", "daily_price_summary")
+    assert_matches_sql(stored, plain_sql()["daily_price_summary"], large_feed)
