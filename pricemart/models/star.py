@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import calendar_parts
 from pricemart.functions.keys import date_key, key_text, surrogate_key
 from pricemart.functions.money import exact_mean
-from pricemart.models.prices import LOAD_TIME, ORIGIN, daily_winners, in_dollars, with_origin
+from pricemart.models.prices import LOAD_TIME, ORIGIN, RECENCY, SERIES, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
 from pricemart.operators.evaluation import is_small, tasks_for
 from pricemart.operators.joins import lookup_join, salted_join, with_known_keys
+from pricemart.operators.ranking import greatest_per_key
 
 
 def dim_date(daily: DataFrame) -> DataFrame:
@@ -91,10 +92,14 @@ def from_origin(fact: DataFrame) -> DataFrame:
 
 
 def newest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge fact rows by their origins: none is lost, and an older price never replaces a newer one."""
-    both = stored.unionByName(arrived).select("station_code", f"{ORIGIN}.*")
-    # Each side is reduced already. Dealt by station, the rows keep the stored order, which compresses well.
-    return fact_of_winners(daily_winners(both.repartition("station_code")))
+    """Merge fact rows by their origins: none is lost, and an older price never replaces a newer one.
+
+    The result is dealt out by date, large dates in ranges of stations, so it can be stored as it lies.
+    """
+    both = stored.unionByName(arrived).select("price_date", "station_code", f"{ORIGIN}.*")
+    # Each side is reduced already. Dealt in ranges, the rows keep the stored order, which compresses well.
+    dealt = both.repartitionByRange("price_date", "station_code")
+    return fact_of_winners(greatest_per_key(dealt, ["price_date", *SERIES], RECENCY))
 
 
 def with_station_rows(facts: DataFrame, stations: DataFrame) -> DataFrame:

@@ -15,18 +15,20 @@ def merge_partitions(
     rows: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     batch_id: int | None = None,
+    by_date: bool = False,
 ) -> list[str]:
     """Restate the partitions that ``rows`` touch as ``combine(stored, rows)``, and name them.
 
     Other partitions are neither read nor written, so the cost follows the change, not the table.
     The first rows, which may be a whole history, are written without a cached copy.
+    If ``combine`` deals its result out ``by_date``, that is written without another shuffle.
     """
     if not table.exists():
         return table.partitions_of(table.replace(rows, batch_id).read())
     with cached(rows):
         touched = table.partitions_of(rows)
         if touched:
-            table.replace_partitions(combine(table.read(touched, bookkeeping=True), rows), batch_id)
+            table.replace_partitions(combine(table.read(touched, bookkeeping=True), rows), batch_id, by_date)
     return touched
 
 

@@ -189,11 +189,12 @@ def backfill_late_prices(
     """
     mart, table = Mart.over(spark, data_dir), Warehouse(spark, warehouse_dir).fact
     late = staging.valid_prices(mart.prices).where(~staging.is_timely(lookback_days))
-    arrived = materialize(star.fact_of_winners(daily_winners(late), listed_codes(mart.stations)))
+    late_facts = star.fact_of_winners(daily_winners(late), listed_codes(mart.stations))
+    arrived = star.from_origin(materialize(late_facts.select("station_code", "price_date", ORIGIN)))
     stored = table.read(table.partitions_of(arrived), bookkeeping=True)
     changes = materialize(restatement_changes(stored, arrived))
     corrections = lookup_join(arrived, changes, ["price_date"], "left_semi")
-    restated = table.read(merge_partitions(table, corrections, star.newest_facts))
+    restated = table.read(merge_partitions(table, corrections, star.newest_facts, by_date=True))
     return changes.join(restated.groupBy("price_date").agg(F.expr("count(*) AS rows_after")), "price_date")
 
 

@@ -89,11 +89,16 @@ class Table:
         """Add ``rows`` to the table."""
         return self._write(rows, batch_id, self._after_append)
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Make ``rows`` the content of the partitions they belong to; the others aren't touched."""
+    def replace_partitions(
+        self, rows: DataFrame, batch_id: int | None = None, by_date: bool = False
+    ) -> "Table":
+        """Make ``rows`` the content of the partitions they belong to; the others aren't touched.
+
+        Rows that are already dealt out ``by_date`` are written without another shuffle.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        return self._write(rows, batch_id, self._after_replacing_partitions)
+        return self._write(rows, batch_id, self._after_replacing_partitions, by_date)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for removal while no job uses the table."""
@@ -106,7 +111,11 @@ class Table:
         ]
 
     def _write(
-        self, rows: DataFrame, batch_id: int | None, listing: Callable[[dict, list[str]], dict]
+        self,
+        rows: DataFrame,
+        batch_id: int | None,
+        listing: Callable[[dict, list[str]], dict],
+        by_date: bool = False,
     ) -> "Table":
         previous = self._manifest() if self.exists() else {"number": 0, "folders": []}
         batches = previous.get("batches", {})
@@ -117,7 +126,7 @@ class Table:
                 return self
             batches[stream] = batch_id
         write = f"write=w{uuid.uuid4().hex}"
-        self._arranged(rows).write.parquet(
+        self._arranged(rows, by_date).write.parquet(
             f"{self.path}/{write}", partitionBy=self.partition_by, compression=files.PARQUET_CODEC
         )
         changes = {"extends": None, "batches": batches, "schema": rows.schema.jsonValue()}
@@ -157,11 +166,13 @@ class Table:
         source = f"parquet.`{root}/{{{folders}}}` WITH (basePath = {root!r})" if folders else "range(0)"
         define_view(self.spark, manifest["view"], columns, source)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, by_date: bool = False) -> DataFrame:
         """Give small dates one file each, and split large ones over many tasks."""
         if not self.partition_by:
             return rows
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if by_date:
+            dealt = rows
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             dealt = rows.hint("rebalance", self.partition_by)
         else:
             # The batches of a stateful stream run without adaptive execution, and so ignore the hint.

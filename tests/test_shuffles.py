@@ -1,6 +1,7 @@
 """What passes through the shuffles of the large tables: no hashes, no copies, and each row once."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -12,7 +13,7 @@ from pricemart.plans import build, incremental, marts, quality
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors
 from tests.builders import land
-from tests.comparison import assert_matches_sql, physical_plan, written_plans
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan, written_plans
 from tests.worked_example import TABLES
 
 
@@ -95,3 +96,15 @@ def test_the_daily_build_sizes_the_summary_by_the_fact(spark, large_feed, wareho
     assert tasks > 8 and not names_travel_with_prices(summary)
     stored = warehouse.read("gold", "daily_price_summary")
     assert_matches_sql(stored, plain_sql()["daily_price_summary"], large_feed)
+
+
+def test_a_backfill_shuffles_the_dates_that_it_rewrites_once(spark, tmp_path, warehouse):
+    data_dir = land(tmp_path, **TABLES)
+    incremental.update_fact(spark, data_dir, warehouse.root)
+    late = [("1001", fuel, 111, "07/08/2026 23:00:00", "2026-08-20 06:00") for fuel in ("U91", "", None)]
+    with written_plans() as plans:
+        changes = incremental.backfill_late_prices(spark, land(data_dir, prices_raw=late), warehouse.root)
+    assert sum("station_code" in moved for moved in shuffled(plans[-1:])) == 1
+    assert "md5" not in "".join(plans[:-1])
+    assert_rows(changes, [(date(2026, 8, 7), 2, 1, 4)])
+    assert_matches_sql(warehouse.fact.read(), plain_sql()["fct_fuel_price"], data_dir)
