@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.money import cents_to_dollars
 from pricemart.models.staging import coded_prices, valid_prices
 from pricemart.models.stations import listed_stations
-from pricemart.operators.evaluation import computed_once, is_small
+from pricemart.operators.evaluation import computed_once, is_small, tasks_for
 from pricemart.operators.joins import has_hot_key
 from pricemart.operators.ranking import greatest_per_key
 
@@ -73,7 +73,8 @@ def _dealt_by_station(prices: DataFrame) -> DataFrame:
         contenders = contenders.where(~floods).unionByName(reduced)
     # In this order the rows compress to about half. Unshielded, the optimizer would drop the sort.
     in_order = contenders.sortWithinPartitions(F.expr(_PLACE))
-    return in_order.withColumn("price", computed_once(F.col("price"))).repartition("station_code")
+    shielded = in_order.withColumn("price", computed_once(F.col("price")))
+    return shielded.repartition(tasks_for(prices), "station_code")
 
 
 def listed_winners(prices: DataFrame, listed: DataFrame) -> DataFrame:

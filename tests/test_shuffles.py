@@ -108,3 +108,15 @@ def test_a_backfill_shuffles_the_dates_that_it_rewrites_once(spark, tmp_path, wa
     assert "md5" not in "".join(plans[:-1])
     assert_rows(changes, [(date(2026, 8, 7), 2, 1, 4)])
     assert_matches_sql(warehouse.fact.read(), plain_sql()["fct_fuel_price"], data_dir)
+
+
+def test_a_first_run_takes_more_tasks_for_a_larger_feed(spark, large_feed):
+    tasks = []
+    for _ in range(2):
+        with written_plans() as plans:
+            fact = incremental.update_fact(spark, large_feed)
+        assert_matches_sql(fact, plain_sql()["fct_fuel_price"], large_feed)
+        tasks += station_tasks(plans)
+        land(large_feed, prices_raw=TABLES["prices_raw"])
+    fewer, more = tasks
+    assert more >= 2 * fewer
