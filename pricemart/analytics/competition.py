@@ -68,7 +68,7 @@ def local_price_gap(daily: DataFrame, directory: DataFrame, radius_km: float = 5
     packed, audiences = concurrently(
         daily.sparkSession,
         partial(materialize, located),
-        partial(materialize, rival_prices.audiences(near.single_spots)),
+        partial(materialize, rival_prices.audiences(near.single_spots, spots)),
     )
     if near.whole_cells.isEmpty():
         tallies = rival_prices.against_single_spots(packed, audiences)

@@ -12,6 +12,8 @@ from pricemart.operators.joins import lookup_join
 
 SPOTS_PER_BLOCK = 32
 PERIOD_DAYS = 64
+# A block with more stations than this is tallied in several parts.
+STATIONS_PER_PART = 4096
 
 # A quote is a day of the period times this, plus the price in hundredths of a cent, which is less.
 _DAY = 2**34
@@ -27,10 +29,16 @@ def block_of_spot() -> Column:
     return F.expr(f"spot div {SPOTS_PER_BLOCK} AS block")
 
 
-def audiences(single_spots: DataFrame) -> DataFrame:
-    """Per ``other`` spot and ``block``, the ``audience``: a bit for each spot of the block that reaches it."""
-    bits = F.expr(f"bit_or(shiftleft(1L, int(spot % {SPOTS_PER_BLOCK}))) AS audience")
-    return single_spots.groupBy("other", block_of_spot()).agg(bits)
+def audiences(single_spots: DataFrame, spots: DataFrame) -> DataFrame:
+    """Per ``other`` spot and ``block``, the ``audience``: a bit for each of the block's spots in reach.
+
+    A spot that is only seen as part of a whole cell has no audience, but its prices must still come to
+    their own block to be tallied. ``parts`` is the number of parts that the block is tallied in.
+    """
+    bit = f"shiftleft(1L, int(spot % {SPOTS_PER_BLOCK}))"
+    bits = single_spots.select(block_of_spot(), F.expr(f"stack(2, other, {bit}, spot, 0L) AS (other, bit)"))
+    parts = spots.groupBy(block_of_spot()).agg(F.expr(f"ceil(sum(points) / {STATIONS_PER_PART}) AS parts"))
+    return bits.groupBy("other", "block").agg(F.expr("bit_or(bit) AS audience")).join(parts, "block")
 
 
 def pack(daily: DataFrame) -> DataFrame:
@@ -71,6 +79,8 @@ def against_single_spots(packed: DataFrame, reached: DataFrame) -> DataFrame:
         for seat in np.unique(seats[seats >= 0]).tolist():
             # Sorted by fuel, day and price, each market is a run of what this spot sees.
             seen, places = quotes[(audience & (1 << seat)) != 0], np.flatnonzero(seats == seat)
+            if not seen.size:
+                continue
             asked, prices = quotes[places], seen & (_DAY - 1)
             own = asked % _DAY
             start, below, above, end = seen.searchsorted([asked - own, asked, asked + 1, asked - own + _DAY])
@@ -95,13 +105,16 @@ def against_single_spots(packed: DataFrame, reached: DataFrame) -> DataFrame:
             }
         )
 
-    sent = lookup_join(packed.withColumnRenamed("spot", "other"), reached, ["other"])
-    seat = f"int(if(other div {SPOTS_PER_BLOCK} = block, other % {SPOTS_PER_BLOCK}, -1)) AS seat"
+    own_part = "pmod(xxhash64(station_code), parts)"
+    part = F.expr(f"explode(if(audience = 0, array({own_part}), sequence(0L, parts - 1)))")
+    sent = lookup_join(packed.withColumnRenamed("spot", "other"), reached, ["other"]).withColumn("part", part)
+    at_home = f"other div {SPOTS_PER_BLOCK} = block AND part = {own_part}"
+    seat = f"int(if({at_home}, other % {SPOTS_PER_BLOCK}, -1)) AS seat"
     # The arrays are small for the work they cause, so Spark must not merge the tasks by their size.
     tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sent.selectExpr("block", "period", *SERIES, "quotes", "audience", seat)
-        .repartition(tasks, "block", "period")
-        .groupBy("block", "period")
+        sent.selectExpr("block", "part", "period", *SERIES, "quotes", "audience", seat)
+        .repartition(tasks, "block", "part", "period")
+        .groupBy("block", "part", "period")
         .applyInArrow(tally, _TALLIES)
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,20 @@ def test_only_the_doubtful_edge_of_a_town_is_compared_station_by_station(spark,
     markets = competition.local_markets(town(spark, 4_000, just_outside))
     assert_rows(markets.select("market_id", "market_size").distinct(), [("0", 4_000), ("alone", 1)])
     assert 0 < compared[0] < 4_000 / 5
+
+
+def test_a_crowd_on_one_spot_is_compared_with_the_single_rivals_around_it(spark):
+    # Made up for the test: "near" lies 4.4 km from the crowd, and "far" another 1.1 km beyond.
+    crowd = [(code, "Acme", "U91", 180, "1.0", "1.0") for code in range(5_000)]
+    others = [("near", "Zed", "U91", 130, "1.04", "1.0"), ("far", "Zed", "U91", 120, "1.05", "1.0")]
+    stations = materialize(frame(spark, TOWN, crowd + others))
+    daily = stations.selectExpr("station_code", "fuel_type", "DATE'2024-03-05' AS price_date", "price")
+    gaps = competition.local_price_gap(daily, stations)
+    assert_rows(
+        gaps.groupBy("price", "rival_count", "cheaper_rivals", "lowest_rival_price", "gap_to_rivals").count(),
+        [
+            (120, 1, 0, 130, Decimal("-10"), 1),
+            (130, 5_001, 1, 120, Decimal("-49.99"), 1),
+            (180, 5_000, 1, 130, Decimal("0.01"), 5_000),
+        ],
+    )
