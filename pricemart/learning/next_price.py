@@ -118,7 +118,9 @@ def _constant(value: float, column: str) -> Transformer:
 
 
 def _fit_classifier(history: DataFrame) -> Transformer:
-    examples = history.selectExpr("cycle_features", "double(is_rise) AS rose")
+    # Told the number of classes, the estimator spares itself a pass over the history.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    examples = history.select("cycle_features", F.expr("double(is_rise)").alias("rose", metadata=two_classes))
     if examples.where("rose = 1").isEmpty():
         return _constant(0.0, "rise_probability")
     return RandomForestClassifier(

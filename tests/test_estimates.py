@@ -75,6 +75,14 @@ def test_later_prices_do_not_change_a_forecast(awkward_daily):
     assert_rows(forecast(awkward_daily.withColumn("price", doubled)), rows_of(forecast(awkward_daily)))
 
 
+def test_the_forest_gets_every_row_and_need_not_count_its_classes(awkward_daily, monkeypatch):
+    monkeypatch.setattr(next_price.RandomForestClassifier, "fit", lambda forest, examples: examples)
+    history = next_price.with_history(awkward_daily)
+    (examples,) = next_price.fit_rise_model(history).stages
+    assert examples.schema["rose"].metadata["ml_attr"]["num_vals"] == 2
+    assert examples.count() == history.count()
+
+
 def test_with_nothing_to_learn_from_the_forecast_is_the_last_price(spark, tmp_path):
     rows = learning.price_forecast(spark, land(tmp_path, **TABLES)).collect()
     assert len(rows) == 3
