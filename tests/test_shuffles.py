@@ -120,3 +120,13 @@ def test_a_first_run_takes_more_tasks_for_a_larger_feed(spark, large_feed):
         land(large_feed, prices_raw=TABLES["prices_raw"])
     fewer, more = tasks
     assert more >= 2 * fewer
+
+
+def test_only_the_first_run_deals_out_the_whole_feed(spark, large_feed, warehouse):
+    next_day = [("1001", "U91", 171, "10/08/2026 05:00:00", "2026-08-10 06:00")]
+    with written_plans() as plans:
+        incremental.update_fact(spark, large_feed, warehouse.root)
+        fact = incremental.update_fact(spark, land(large_feed, prices_raw=next_day), warehouse.root)
+    (tasks,) = station_tasks(plans)
+    assert tasks > 8
+    assert_matches_sql(fact, plain_sql()["fct_fuel_price"], large_feed)
