@@ -9,7 +9,7 @@ from pricemart.models import prices, reports, star
 from pricemart.models.mart import Mart
 from pricemart.operators import evaluation
 from pricemart.plain_sql import plain_sql
-from pricemart.plans import build, incremental, marts, quality
+from pricemart.plans import build, incremental, marts, quality, revisions
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors
 from tests.builders import land
@@ -130,3 +130,10 @@ def test_only_the_first_run_deals_out_the_whole_feed(spark, large_feed, warehous
     (tasks,) = station_tasks(plans)
     assert tasks > 8
     assert_matches_sql(fact, plain_sql()["fct_fuel_price"], large_feed)
+
+
+def test_a_rebuild_after_new_lookups_keeps_their_names_out_of_the_shuffle(spark, large_feed, warehouse):
+    build.Build(Mart.over(spark, large_feed).feeds, warehouse).store_all()
+    with written_plans() as plans:
+        revisions.rebuild_after_lookups(spark, warehouse.root)
+    assert len(station_tasks(plans)) == 1 and not names_travel_with_prices(plans)
