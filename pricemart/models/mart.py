@@ -91,6 +91,13 @@ class Mart:
         """The last valid price per listed station, fuel and day."""
         return self._stored("silver", "daily_prices") or prices.daily_prices(self.prices, self.stations)
 
+    @cached_property
+    def priced_dates(self) -> DataFrame:
+        """The distinct dates of the daily prices."""
+        if stored := self._stored("silver", "daily_prices"):
+            return stored.select("price_date").distinct()
+        return prices.priced_dates(self.prices, stations.listed_codes(self.stations))
+
     @cached_property
     def market_prices(self) -> DataFrame:
         """The daily prices that name a fuel, with their stations' directory entries."""

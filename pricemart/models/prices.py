@@ -87,6 +87,25 @@ def listed_winners(prices: DataFrame, listed: DataFrame) -> DataFrame:
     return daily_winners(prices, by_station=True).join(listed.hint("shuffle_hash"), "station_code")
 
 
+def priced_dates(prices: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each ``price_date`` on which a station among ``codes`` has a daily price.
+
+    No price is shuffled: a station's dates travel as the bits of one number per 64 days.
+    """
+    day = "unix_date(to_date(last_updated))"
+    return (
+        valid_prices(prices)
+        .groupBy("station_code", F.expr(f"{day} & -64 AS period"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {day} & 63)) AS days"))
+        .join(codes, "station_code")
+        .groupBy("period")
+        .agg(F.expr("bit_or(days) AS days"))
+        .withColumn("day", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(days, day) = 1")
+        .selectExpr("date_from_unix_date(period + day) AS price_date")
+    )
+
+
 def in_dollars(winners: DataFrame) -> DataFrame:
     """Add the price in dollars."""
     return winners.withColumn("price_per_litre_aud", cents_to_dollars(F.col("price")))

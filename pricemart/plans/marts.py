@@ -62,7 +62,7 @@ def station_entity(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the calendar dimension for the dates that have prices."""
-    dates = star.dim_date(Mart.over(spark, data_dir).daily)
+    dates = star.dim_date(Mart.over(spark, data_dir).priced_dates)
     return Warehouse(spark, warehouse_dir).publish("gold", "dim_date", dates)
 
 

@@ -137,3 +137,14 @@ def test_a_rebuild_after_new_lookups_keeps_their_names_out_of_the_shuffle(spark,
     with written_plans() as plans:
         revisions.rebuild_after_lookups(spark, warehouse.root)
     assert len(station_tasks(plans)) == 1 and not names_travel_with_prices(plans)
+
+
+def test_the_calendar_is_found_without_shuffling_prices(spark, large_feed):
+    # Made up for the test: dates far off or at the ends of a period, and one of an unlisted station.
+    days = ("01/01/1900", "31/12/1969", "01/01/1970", "05/03/1970", "06/03/1970", "31/12/9999")
+    sent = [("1001", day) for day in days] + [("9999", "02/01/1970")]
+    raw = [(code, None, 150, f"{day} 10:00:00", "2026-08-09") for code, day in sent]
+    with written_plans() as plans:
+        dates = marts.dim_date(spark, land(large_feed, prices_raw=raw))
+    assert "last_updated" not in "".join(shuffled(plans)) and dates.count() == 3 + len(days)
+    assert_matches_sql(dates, plain_sql()["dim_date"], large_feed)
