@@ -41,7 +41,8 @@ class Table:
 
     Within a partition, rows are stored in the order of those ``sort_by`` columns that they have.
     ``recompute`` derives columns anew from the others once the rows are in place, which keeps them out of
-    the shuffle and the sort. It must return the same rows.
+    the shuffle and the sort. It must return the same rows. The text in ``key_columns`` has too many values
+    for a dictionary, and is stored as its difference from the row before.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     recompute: Callable[[DataFrame], DataFrame] | None = None
+    key_columns: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -126,7 +128,7 @@ class Table:
                 return self
             batches[stream] = batch_id
         write = f"write=w{uuid.uuid4().hex}"
-        self._arranged(rows, by_date).write.parquet(
+        self._arranged(rows, by_date).write.options(**self._encodings()).parquet(
             f"{self.path}/{write}", partitionBy=self.partition_by, compression=files.PARQUET_CODEC
         )
         changes = {"extends": None, "batches": batches, "schema": rows.schema.jsonValue()}
@@ -181,6 +183,12 @@ class Table:
         placed = dealt.sortWithinPartitions(self.partition_by, *order)
         return self.recompute(placed) if self.recompute else placed
 
+    def _encodings(self) -> dict[str, str]:
+        if not self.key_columns:
+            return {}
+        no_dictionaries = {f"parquet.enable.dictionary#{name}": "false" for name in self.key_columns}
+        return no_dictionaries | {"parquet.writer.version": "PARQUET_2_0"}
+
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]

@@ -21,7 +21,13 @@ _PARTITIONED_BY = {
 }
 
 # Hash keys are most of a fact row, and compress only where one station's rows lie together.
-_LAYOUTS = {"fct_fuel_price": {"sort_by": ("station_code",), "recompute": from_origin}}
+_LAYOUTS = {
+    "fct_fuel_price": {
+        "sort_by": ("station_code",),
+        "recompute": from_origin,
+        "key_columns": ("price_key", "station_code", "station_key"),
+    },
+}
 
 
 class Warehouse:

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricemart.models import prices, reports, star
@@ -33,6 +34,13 @@ def names_travel_with_prices(plans: list[str]) -> bool:
     return any("product_category" in moved and "station_key" in moved for moved in shuffled(plans))
 
 
+def stored_as_differences(rows) -> set[str]:
+    """The text columns that a table's largest file holds as differences from the row before."""
+    files = (pq.read_metadata(file.removeprefix("file://")) for file in rows.inputFiles())
+    columns = max(files, key=lambda file: file.num_rows).row_group(0).to_dict()["columns"]
+    return {column["path_in_schema"] for column in columns if "DELTA_BYTE_ARRAY" in column["encodings"]}
+
+
 @pytest.fixture
 def large_feed(tmp_path, monkeypatch) -> str:
     """The worked example, with prices that count as large beside small lookups."""
@@ -148,3 +156,8 @@ def test_the_calendar_is_found_without_shuffling_prices(spark, large_feed):
         dates = marts.dim_date(spark, land(large_feed, prices_raw=raw))
     assert "last_updated" not in "".join(shuffled(plans)) and dates.count() == 3 + len(days)
     assert_matches_sql(dates, plain_sql()["dim_date"], large_feed)
+
+
+def test_the_fact_stores_its_keys_without_dictionaries(spark, tmp_path):
+    fact = marts.fct_fuel_price(spark, land(tmp_path, **TABLES))
+    assert stored_as_differences(fact) >= {"price_key", "station_code", "station_key"}
