@@ -94,7 +94,7 @@ def check_unique(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def store_orphan_facts(mart: Mart, warehouse: Warehouse) -> DataFrame:
     """Store the rows of the stored fact that the dimensions of ``mart`` have no match for."""
     dimensions = {
-        "dim_date": star.dim_date(mart.daily),
+        "dim_date": star.dim_date(mart.priced_dates),
         "dim_fuel_type": mart.dim_fuel_type,
         "dim_station": mart.dim_station,
     }

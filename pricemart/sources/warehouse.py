@@ -27,6 +27,7 @@ _LAYOUTS = {
         "recompute": from_origin,
         "key_columns": ("price_key", "station_code", "station_key"),
     },
+    "orphan_facts": {"key_columns": ("price_key", "station_code")},
 }
 
 

@@ -161,3 +161,12 @@ def test_the_calendar_is_found_without_shuffling_prices(spark, large_feed):
 def test_the_fact_stores_its_keys_without_dictionaries(spark, tmp_path):
     fact = marts.fct_fuel_price(spark, land(tmp_path, **TABLES))
     assert stored_as_differences(fact) >= {"price_key", "station_code", "station_key"}
+
+
+def test_the_relationship_check_shuffles_no_prices(spark, large_feed, warehouse):
+    marts.fct_fuel_price(spark, large_feed, warehouse.root)
+    with written_plans() as plans:
+        orphans = quality.check_stored_fact(spark, large_feed, warehouse.root)
+    assert "last_updated" not in "".join(shuffled(plans))
+    assert stored_as_differences(orphans) >= {"price_key", "station_code"}
+    assert_rows(orphans.select("column_name", "station_code"), [("fueltype_key", "1003")])
