@@ -96,12 +96,12 @@ def stream_daily_fact(
     codes = materialize_if_large(listed_codes(mart.stations))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = star.fact_of_winners(prices.daily_winners(batch), codes)
-        merge_partitions(warehouse.fact, arrived, star.newest_facts, batch_id)
+        timely = staging.valid_prices(staging.stage_prices(batch)).where(staging.is_timely(lookback_days))
+        arrived = star.fact_of_winners(prices.listed_winners(timely, codes))
+        merge_partitions(warehouse.fact, arrived, star.newest_facts, batch_id, by_date=True)
 
-    staged = staging.stage_prices(mart.feeds.stream("prices_raw", pace.files_per_batch))
-    timely = staging.valid_prices(staged).where(staging.is_timely(lookback_days))
-    run_stream(timely.writeStream.foreachBatch(merge), warehouse, "daily_fact", pace)
+    landed = mart.feeds.stream("prices_raw", pace.files_per_batch)
+    run_stream(landed.writeStream.foreachBatch(merge), warehouse, "daily_fact", pace)
     return warehouse.fact.read()
 
 

@@ -170,3 +170,14 @@ def test_the_relationship_check_shuffles_no_prices(spark, large_feed, warehouse)
     assert "last_updated" not in "".join(shuffled(plans))
     assert stored_as_differences(orphans) >= {"price_key", "station_code"}
     assert_rows(orphans.select("column_name", "station_code"), [("fueltype_key", "1003")])
+
+
+def test_the_live_fact_picks_winners_and_meets_stations_in_one_shuffle(spark, large_feed, warehouse):
+    with written_plans() as plans:
+        live_marts.stream_daily_fact(spark, large_feed, warehouse.root)
+    assert len(station_tasks(plans)) == 1
+    land(large_feed, prices_raw=[("1001", "U91", 171, "09/08/2026 23:00:00", "2026-08-10 06:00")])
+    with written_plans() as plans:
+        fact = live_marts.stream_daily_fact(spark, large_feed, warehouse.root)
+    assert "REBALANCE" not in plans[-1]
+    assert (fact.count(), fact.where("price_per_litre_aud = 1.71").count()) == (6, 1)
