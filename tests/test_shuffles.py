@@ -181,3 +181,11 @@ def test_the_live_fact_picks_winners_and_meets_stations_in_one_shuffle(spark, la
         fact = live_marts.stream_daily_fact(spark, large_feed, warehouse.root)
     assert "REBALANCE" not in plans[-1]
     assert (fact.count(), fact.where("price_per_litre_aud = 1.71").count()) == (6, 1)
+
+
+def test_a_build_deals_out_the_feed_and_the_fact_by_their_sizes(spark, large_feed, warehouse):
+    with written_plans() as plans:
+        build.build_all(spark, large_feed, warehouse.root)
+    for_the_feed, for_the_fact = station_tasks(plans)
+    assert min(for_the_feed, for_the_fact) > 8
+    assert_matches_sql(warehouse.read("silver", "daily_prices"), plain_sql()["daily_prices"], large_feed)
