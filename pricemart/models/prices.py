@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.money import cents_to_dollars
 from pricemart.models.staging import coded_prices, valid_prices
 from pricemart.models.stations import listed_stations
-from pricemart.operators.evaluation import computed_once, is_small, tasks_for
+from pricemart.operators.evaluation import is_small, tasks_for
 from pricemart.operators.joins import has_hot_key
 from pricemart.operators.ranking import greatest_per_key
 
@@ -66,15 +66,17 @@ def daily_winners(prices: DataFrame, by_station: bool = False) -> DataFrame:
 
 
 def _dealt_by_station(prices: DataFrame) -> DataFrame:
-    """The valid prices, partitioned by station. One that floods the feed sends only its daily winners."""
-    contenders = valid_prices(prices).select(*SERIES, *RECENCY)
+    """The valid prices, partitioned by station. One that floods the feed sends only its daily winners.
+
+    The others go straight from the scan into the shuffle. A task that reads large files holds far more
+    rows than it can sort in memory, and spilling them costs more bytes than their order would save.
+    """
+    # With the columns in this order, the rows compress best.
+    contenders = valid_prices(prices).select("loaded_at", *SERIES, "price", "last_updated")
     if (floods := has_hot_key(prices, "station_code")) is not None:
         reduced = daily_winners(prices.where(floods)).drop("price_date")
         contenders = contenders.where(~floods).unionByName(reduced)
-    # In this order the rows compress to about half. Unshielded, the optimizer would drop the sort.
-    in_order = contenders.sortWithinPartitions(F.expr(_PLACE))
-    shielded = in_order.withColumn("price", computed_once(F.col("price")))
-    return shielded.repartition(tasks_for(prices), "station_code")
+    return contenders.repartition(tasks_for(prices), "station_code")
 
 
 def listed_winners(prices: DataFrame, listed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pricemart.plans import build, incremental, marts, quality, revisions
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors
 from tests.builders import land
-from tests.comparison import assert_matches_sql, assert_rows, physical_plan, written_plans
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of, written_plans
 from tests.worked_example import TABLES
 
 
@@ -189,3 +189,11 @@ def test_a_build_deals_out_the_feed_and_the_fact_by_their_sizes(spark, large_fee
     for_the_feed, for_the_fact = station_tasks(plans)
     assert min(for_the_feed, for_the_fact) > 8
     assert_matches_sql(warehouse.read("silver", "daily_prices"), plain_sql()["daily_prices"], large_feed)
+
+
+def test_the_feed_is_sorted_only_after_it_is_dealt_out(spark, tmp_path):
+    staged = Mart.over(spark, land(tmp_path, **TABLES)).prices
+    winners = prices.daily_winners(staged, by_station=True)
+    steps = re.findall(r"^\(\d+\) (Sort|Exchange)$", physical_plan(winners), re.MULTILINE)
+    assert steps.count("Sort") == 1 and steps[-2:] == ["Exchange", "Sort"]
+    assert_rows(winners, rows_of(prices.daily_winners(staged)))
