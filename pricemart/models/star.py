@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import calendar_parts
 from pricemart.functions.keys import date_key, key_text, surrogate_key
-from pricemart.functions.money import exact_mean
+from pricemart.functions.money import DOLLARS, exact_mean
 from pricemart.models.prices import LOAD_TIME, ORIGIN, RECENCY, SERIES, in_dollars, with_origin
 from pricemart.models.stations import ATTRIBUTES
 from pricemart.operators.evaluation import is_small, tasks_for
 from pricemart.operators.joins import lookup_join, salted_join, with_known_keys
-from pricemart.operators.ranking import greatest_per_key
+from pricemart.operators.ranking import greatest_per_key, number_rows
+
+# More tenths of a cent than a dollar price can have; it stands for a missing price.
+_NO_PRICE = 10**DOLLARS.precision
 
 
 def dim_date(daily: DataFrame) -> DataFrame:
@@ -172,12 +175,32 @@ def weighted_star(
     rows = "sum(weight)" if "weight" in stations.columns else "count(*)"
     weights = stations.groupBy("station_key", *columns).agg(F.expr(f"{rows} AS weight"))
     if by_station and not is_small(fact):
-        # The fuels' names come after the shuffle, since their keys compress better.
-        dealt = fact.repartition(tasks_for(fact), "station_key")
-        return with_fuel(dealt.join(weights.hint("shuffle_hash"), "station_key"), fuels)
+        return _star_by_station(fact, fuels, weights)
     return with_fuel(fact, fuels).join(weights, "station_key")
 
 
+def _star_by_station(fact: DataFrame, fuels: DataFrame, weights: DataFrame) -> DataFrame:
+    """Join fuels and station weights to a large fact, which is dealt out by station.
+
+    Fuel and price cross the shuffle as one whole number, and unmapped fuels don't cross it at all.
+    """
+    keys = fuels.selectExpr("0 AS _all", "fueltype_key").distinct()
+    numbers = number_rows(keys, ["_all"], ["fueltype_key"], "_fuel").drop("_all")
+    base = keys.count() + 1
+    packed = F.expr(f"coalesce(bigint(price_per_litre_aud * 1000), {_NO_PRICE}) * {base} + _fuel")
+    fuel = f"pmod(_offer, {base})"
+    price = F.expr(f"nullif((_offer - {fuel}) DIV {base}, {_NO_PRICE}) * 0.001").cast(DOLLARS)
+    offers = (
+        with_fuel(fact, numbers)
+        .withColumn("_offer", packed)
+        .drop("fueltype_key", "_fuel", "price_per_litre_aud")
+        .repartition(tasks_for(fact), "station_key")
+        .join(weights.hint("shuffle_hash"), "station_key")
+        .withColumns({"_fuel": F.expr(fuel).cast("int"), "price_per_litre_aud": price})
+    )
+    return lookup_join(offers, with_fuel(fuels, numbers), ["_fuel"]).drop("_fuel", "_offer")
+
+
 def weighted_totals() -> list[Column]:
     """Aggregates over ``weighted_star``: ``price_total`` and ``price_count``, which add up further."""
     return [

@@ -13,7 +13,7 @@ from pricemart.plain_sql import plain_sql
 from pricemart.plans import build, incremental, marts, quality, revisions
 from pricemart.streaming import marts as live_marts
 from pricemart.streaming import monitors
-from tests.builders import land
+from tests.builders import frame, land
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of, written_plans
 from tests.worked_example import TABLES
 
@@ -197,3 +197,29 @@ def test_the_feed_is_sorted_only_after_it_is_dealt_out(spark, tmp_path):
     steps = re.findall(r"^\(\d+\) (Sort|Exchange)$", physical_plan(winners), re.MULTILINE)
     assert steps.count("Sort") == 1 and steps[-2:] == ["Exchange", "Sort"]
     assert_rows(winners, rows_of(prices.daily_winners(staged)))
+
+
+def test_a_rebuilt_summary_shuffles_fuel_and_price_as_one_number(spark, large_feed, warehouse):
+    build.Build(Mart.over(spark, large_feed).feeds, warehouse).store_all()
+    with written_plans() as plans:
+        summary = revisions.rebuild_report(spark, warehouse.root, "daily_price_summary")
+    (dealt,) = (moved for moved in shuffled(plans) if "REPARTITION_BY_NUM" in moved)
+    assert dealt.startswith("Input [3]") and "fueltype_key" not in dealt
+    assert_matches_sql(summary, plain_sql()["daily_price_summary"], large_feed)
+
+
+def test_every_price_and_fuel_survives_the_shuffle_by_station(spark, monkeypatch):
+    # Made up for the test: the ends of the price range, and fuel keys that repeat, are null or unmapped.
+    amounts = (None, "0", "0.001", "-0.001", "1.799", "999999999.999", "-999999999.999")
+    sold = [("s", fuel, amount) for fuel in ("a", "b", "c", "unmapped", None) for amount in amounts]
+    named = [("a", "Unleaded"), ("b", "Diesel"), ("b", "Gas oil"), ("c", None), (None, "Unknown")]
+    fact = frame(spark, "station_key string, fueltype_key string, price_per_litre_aud decimal(12,3)", sold)
+    fuels = evaluation.materialize(frame(spark, "fueltype_key string, fueltype_name string", named))
+    stations = frame(spark, "station_key string, brand string", [("s", "Acme"), ("s", "Acme")])
+    plain = star.weighted_star(fact, fuels, stations, "brand")
+    monkeypatch.setattr(star, "is_small", lambda rows: False)
+    for small_bytes in (evaluation.SMALL_BYTES, -1):
+        monkeypatch.setattr(evaluation, "SMALL_BYTES", small_bytes)
+        dealt = star.weighted_star(fact, fuels, stations, "brand", by_station=True)
+        assert sorted(dealt.dtypes) == sorted(plain.dtypes)
+        assert_rows(dealt.select(*plain.columns), rows_of(plain))
