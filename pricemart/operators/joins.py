@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.evaluation import is_small, literal_rows, materialize_if_large
+from pricemart.operators.evaluation import is_small, literal_rows, materialize_if_large, tasks_for
 
 # Rows of one key that a task should take when each finds a few partners, and when each finds many.
 LOOKUP_ROWS_PER_SALT = 500_000
@@ -16,6 +16,10 @@ FAN_OUT_ROWS_PER_SALT = 200
 _SALTED_KEYS = 10_000
 _MAX_SALTS = 4096
 
+# Enough buckets that ordinary keys leave each far below the rows of one hot key.
+_MIN_BUCKETS = 2**14
+_BUCKETS_PER_TASK = 64
+
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", fans_out: bool = False
@@ -71,10 +75,14 @@ def _count_salts(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[
 
 
 def has_hot_key(rows: DataFrame, key: str) -> Column | None:
-    """A test for the rows whose ``key`` is too frequent for one task, null included; None if none is."""
-    key_hash = f"xxhash64(`{key}`)"
-    hot = [f"{found['_key_hash']}L" for found in _count_salts(rows, F.expr(key_hash), LOOKUP_ROWS_PER_SALT)]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    """A test for the rows whose ``key`` is too frequent for one task, null included; None if none is.
+
+    Keys are counted in buckets, or else every task would send a count of every key. So the few keys that
+    share a hot key's bucket pass the test too.
+    """
+    bucket = f"pmod(xxhash64(`{key}`), {max(_BUCKETS_PER_TASK * tasks_for(rows), _MIN_BUCKETS)})"
+    hot = [f"{found['_key_hash']}L" for found in _count_salts(rows, F.expr(bucket), LOOKUP_ROWS_PER_SALT)]
+    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from pricemart.models import prices, reports, star
 from pricemart.models.mart import Mart
-from pricemart.operators import evaluation
+from pricemart.operators import evaluation, joins
 from pricemart.plain_sql import plain_sql
 from pricemart.plans import build, incremental, marts, quality, revisions
 from pricemart.streaming import marts as live_marts
@@ -223,3 +223,23 @@ def test_every_price_and_fuel_survives_the_shuffle_by_station(spark, monkeypatch
         dealt = star.weighted_star(fact, fuels, stations, "brand", by_station=True)
         assert sorted(dealt.dtypes) == sorted(plain.dtypes)
         assert_rows(dealt.select(*plain.columns), rows_of(plain))
+
+
+def test_a_flooding_station_is_found_without_a_count_of_every_station(spark, tmp_path, monkeypatch):
+    counts, count_salts = [], joins._count_salts
+
+    def record(rows, key, rows_per_salt):
+        counts.append(rows.select(key).distinct().count())
+        return count_salts(rows, key, rows_per_salt)
+
+    monkeypatch.setattr(joins, "_count_salts", record)
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 100)
+    # Made up for the test: one price at each of 60,000 stations, and 200 more at one of them.
+    sent = [(code, 180) for code in range(60_000)] + [(5, price) for price in range(1, 201)]
+    raw = [(code, "U91", price, "05/03/2024 10:30:00", "2024-03-05 11:00") for code, price in sent]
+    staged = Mart.over(spark, land(tmp_path, prices_raw=raw)).prices
+    flooding = rows_of(staged.where(joins.has_hot_key(staged, "station_code")).select("station_code"))
+    assert flooding.count(("5",)) == 201 and len(flooding) < 220
+    assert max(counts) < 60_000 / 3
+    winners = prices.daily_winners(staged, by_station=True).groupBy("price").count()
+    assert_rows(winners, [(180, 59_999), (200, 1)])
