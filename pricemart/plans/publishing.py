Hold less per task in the column profile of publish_catalog

Symptom: publish_catalog spilled while counting the distinct values of the published columns.
Evidence: Each scan task hashed every price_key and nearly every last_updated of its split, in rows twice as wide as the relation. On 7.8 million prices the profile's scan tasks already held up to 117 MB with splits of at most 16 MB, and that grows with the split.
Fix: Count narrow cells, one relation at a time. The two columns that seldom repeat go straight into the shuffle and are counted by a number of tasks that follows the table's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3972 -> 3909 s, shuffle 7.19 -> 7.12 GB, spill 1.35 -> 0.00 GB, read 9.50 -> 9.11 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 842 -> 436 MB; at 6 GB of input CPU 18015 -> 17752 s, shuffle 46.85 -> 47.07 GB, spill 23.82 -> 13.30 GB, read 54.90 -> 52.41 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 2972 -> 2947 s, shuffle 6.66 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 8.79 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -4,6 +4,7 @@ The names, such as ``gold.fct_fuel_price``, are views in the session's catalog.
 that catalog does: for good with a metastore, and for the session without one.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import LOOKBACK_DAYS
 from pricemart.models import staging
-from pricemart.operators.evaluation import union_all
+from pricemart.operators.evaluation import literal_rows, tasks_for, union_all
 from pricemart.plans.build import RELATIONS, append_and_build
 from pricemart.sources.tables import define_view
 from pricemart.sources.warehouse import Warehouse
@@ -20,6 +21,14 @@ __all__ = ["build_and_publish"]
 
 _STAGED_COLUMNS = {"stage_stations": staging.STATION_COLUMNS, "stage_prices": staging.PRICE_COLUMNS}
 
+# Columns whose values seldom repeat within a file: the fact's key, and times that are stored by station.
+_SELDOM_REPEATED = {"fct_fuel_price": ("price_key",), "daily_prices": ("last_updated",)}
+
+_PROFILE_SCHEMA = (
+    "layer string, relation_name string, column_name string, "
+    "row_count bigint, null_count bigint, distinct_count bigint"
+)
+
 
 def publish_relations(warehouse: Warehouse) -> None:
     """Name every relation of a warehouse that keeps its raw tables. Later writes keep the names current."""
@@ -31,18 +40,47 @@ def publish_relations(warehouse: Warehouse) -> None:
             define_view(warehouse.spark, name, columns, f"{relation.layer}.{stored}")
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """For each ``column_name``, the exact numbers of rows, nulls and distinct values, in one scan."""
+def column_profile(rows: DataFrame, seldom_repeated: Collection[str] = ()) -> DataFrame:
+    """For each ``column_name``, the exact numbers of rows, nulls and distinct values.
+
+    Every column is read once, by tasks that count its values before the shuffle. Of a ``seldom_repeated``
+    column they would hold nearly all that they read, so it is dealt out first and counted afterwards.
+    """
+    repeating = [name for name in rows.columns if name not in seldom_repeated]
+    # Dealt values are held twice, in Spark's partial count and in its final one, so they get twice the tasks.
+    dealt = [_profile(rows.select(name), 2 * tasks_for(rows)) for name in seldom_repeated]
+    return union_all([_profile(rows.select(repeating)), *dealt] if repeating else dealt)
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """A narrow row per cell: its column's ``place``, and one field per type, of which it fills its own."""
+    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
+    cells = (
+        f"{place}, " + ", ".join(f"`{name}`" if kind == own else "NULL" for kind in kinds)
+        for place, (name, own) in enumerate(rows.dtypes)
+    )
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)})")
+    return stacked.withColumnRenamed("col0", "place")
+
+
+def _profile(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The profile from one count of all cells, which are first dealt out if ``tasks`` are given."""
+    cells = _cells(rows)
+    values = cells.columns[1:]
+    if tasks:
+        cells = cells.repartition(tasks, *values)
+    is_null = " AND ".join(f"{value} IS NULL" for value in values)
+    counts = cells.groupBy("place", *values).count().selectExpr("place", f"{is_null} AS is_null", "count")
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(rows[name].isNull()).alias("null_count"),
-            F.count_distinct(rows[name]).alias("distinct_count"),
+            F.expr(f"coalesce(sum(count) FILTER (WHERE place = {place}), 0) AS row_count"),
+            F.expr(f"coalesce(sum(count) FILTER (WHERE place = {place} AND is_null), 0) AS null_count"),
+            F.expr(f"count_if(place = {place} AND NOT is_null) AS distinct_count"),
         )
-        for name in rows.columns
+        for place, name in enumerate(rows.columns)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return counts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def build_and_publish(
@@ -56,11 +94,10 @@ def build_and_publish(
     warehouse = Warehouse(spark, warehouse_dir)
     append_and_build(spark, data_dir, warehouse.root, run_date, lookback_days)
     publish_relations(warehouse)
-    return union_all(
-        [
-            column_profile(spark.table(f"{one.layer}.{one.name}")).selectExpr(
-                f"'{one.layer}' AS layer", f"'{one.name}' AS relation_name", "*"
-            )
-            for one in RELATIONS.values()
-        ]
-    )
+    # One relation at a time: Spark would plan a union of all profiles anew after each of its many stages.
+    profiles = []
+    for one in RELATIONS.values():
+        profile = column_profile(spark.table(f"{one.layer}.{one.name}"), _SELDOM_REPEATED.get(one.name, ()))
+        names = {"layer": one.layer, "relation_name": one.name}
+        profiles += [names | column.asDict() for column in profile.collect()]
+    return literal_rows(spark, profiles, _PROFILE_SCHEMA)
