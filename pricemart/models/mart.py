@@ -16,11 +16,13 @@ class Mart:
     """Lazy DataFrames over a set of feeds. Spark computes only what a job goes on to use.
 
     Relations that a ``built`` warehouse holds are read from it, which spares the pass over the raw feed.
+    A job that knows the feed's ``floods`` spares ``traced_fact`` the search for them.
     """
 
-    def __init__(self, feeds: Feeds, built: Warehouse | None = None):
+    def __init__(self, feeds: Feeds, built: Warehouse | None = None, floods: prices.Floods | None = None):
         self.feeds = feeds
         self.built = built
+        self.floods = floods
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> "Mart":
@@ -115,7 +117,8 @@ class Mart:
     @cached_property
     def traced_fact(self) -> DataFrame:
         """The fact from the raw feed with the origin of every price, as it is stored."""
-        return star.fact_of_winners(prices.listed_winners(self.prices, stations.listed_codes(self.stations)))
+        codes = stations.listed_codes(self.stations)
+        return star.fact_of_winners(prices.listed_winners(self.prices, codes, self.floods))
 
     @cached_property
     def latest_fact(self) -> DataFrame:

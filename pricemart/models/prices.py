@@ -5,7 +5,9 @@ a later load a correction, then the highest price. Invalid rows are removed firs
 a valid one.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.money import cents_to_dollars
@@ -28,6 +30,14 @@ _PLACE = """shiftleft(bigint(hash(station_code)), 32)
             | (unix_date(to_date(last_updated)) & 65535L)"""
 
 
+@dataclass(frozen=True)
+class Floods:
+    """A ``test`` for the stations that flood a feed, and their daily ``winners``; None if none does."""
+
+    test: Column | None = None
+    winners: DataFrame | None = None
+
+
 def price_observations(prices: DataFrame) -> DataFrame:
     """One price per station, fuel and instant, with how often and how differently it was sent."""
     instant = [*SERIES, "last_updated"]
@@ -53,19 +63,25 @@ def current_prices(prices: DataFrame) -> DataFrame:
     return latest_prices(prices).drop("loaded_at")
 
 
-def daily_winners(prices: DataFrame, by_station: bool = False) -> DataFrame:
+def daily_winners(prices: DataFrame, by_station: bool = False, floods: Floods | None = None) -> DataFrame:
     """The winning row of every station, fuel and day. Null and empty fuel codes count as fuels.
 
     With ``by_station``, each station's winners come out together, ready to be joined or grouped by it.
+    That takes a single pass if the feed's ``floods`` are known already.
     """
     day = F.to_date("last_updated")
     if not by_station:
         return greatest_per_key(valid_prices(prices).withColumn("price_date", day), DAILY_GRAIN, RECENCY)
-    dealt = _dealt_by_station(prices).withColumns({"_place": F.expr(_PLACE), "price_date": day})
+    dealt = _dealt_by_station(prices, floods).withColumns({"_place": F.expr(_PLACE), "price_date": day})
     return greatest_per_key(dealt, ["_place", *DAILY_GRAIN], RECENCY).drop("_place")
 
 
-def _dealt_by_station(prices: DataFrame) -> DataFrame:
+def _find_floods(prices: DataFrame) -> Floods:
+    test = has_hot_key(prices, "station_code")
+    return Floods() if test is None else Floods(test, daily_winners(prices.where(test)))
+
+
+def _dealt_by_station(prices: DataFrame, floods: Floods | None) -> DataFrame:
     """The valid prices, partitioned by station. One that floods the feed sends only its daily winners.
 
     The others go straight from the scan into the shuffle. A task that reads large files holds far more
@@ -73,20 +89,21 @@ def _dealt_by_station(prices: DataFrame) -> DataFrame:
     """
     # With the columns in this order, the rows compress best.
     contenders = valid_prices(prices).select("loaded_at", *SERIES, "price", "last_updated")
-    if (floods := has_hot_key(prices, "station_code")) is not None:
-        reduced = daily_winners(prices.where(floods)).drop("price_date")
-        contenders = contenders.where(~floods).unionByName(reduced)
+    floods = floods or _find_floods(prices)
+    if floods.test is not None:
+        contenders = contenders.where(~floods.test).unionByName(floods.winners.select(*contenders.columns))
     return contenders.repartition(tasks_for(prices), "station_code")
 
 
-def listed_winners(prices: DataFrame, listed: DataFrame) -> DataFrame:
+def listed_winners(prices: DataFrame, listed: DataFrame, floods: Floods | None = None) -> DataFrame:
     """The daily winners of the stations in ``listed``, which has one row per code, with its columns.
 
     A large feed is shuffled once, by station, for both the contest and the join.
     """
     if is_small(prices):
         return daily_winners(prices).join(listed, "station_code")
-    return daily_winners(prices, by_station=True).join(listed.hint("shuffle_hash"), "station_code")
+    winners = daily_winners(prices, by_station=True, floods=floods)
+    return winners.join(listed.hint("shuffle_hash"), "station_code")
 
 
 def priced_dates(prices: DataFrame, codes: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ _MAX_SALTS = 4096
 # Enough buckets that ordinary keys leave each far below the rows of one hot key.
 _MIN_BUCKETS = 2**14
 _BUCKETS_PER_TASK = 64
+_BUCKET_ROWS = "_bucket_rows"
 
 
 def salted_join(
@@ -64,9 +65,10 @@ def salted_join(
 
 
 def _count_salts(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[dict]:
+    count = F.sum(_BUCKET_ROWS) if _BUCKET_ROWS in rows.columns else F.count("*")
     busiest = (
         rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
+        .agg(count.alias("count"))
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"))
         .selectExpr("_key_hash", f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) AS _salts")
@@ -74,14 +76,25 @@ def _count_salts(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[
     return [row.asDict() for row in busiest.take(_SALTED_KEYS)]
 
 
-def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+def _bucket(rows: DataFrame, key: str) -> str:
+    return f"pmod(xxhash64(`{key}`), {max(_BUCKETS_PER_TASK * tasks_for(rows), _MIN_BUCKETS)})"
+
+
+def bucket_counts(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """What ``has_hot_key`` counts, with other ``aggregates`` per bucket that can share its pass."""
+    buckets = rows.groupBy(F.expr(_bucket(rows, key)).alias("_bucket"))
+    return buckets.agg(F.count("*").alias(_BUCKET_ROWS), *aggregates)
+
+
+def has_hot_key(rows: DataFrame, key: str, counts: DataFrame | None = None) -> Column | None:
     """A test for the rows whose ``key`` is too frequent for one task, null included; None if none is.
 
     Keys are counted in buckets, or else every task would send a count of every key. So the few keys that
-    share a hot key's bucket pass the test too.
+    share a hot key's bucket pass the test too. Given their ``bucket_counts``, the rows aren't read.
     """
-    bucket = f"pmod(xxhash64(`{key}`), {max(_BUCKETS_PER_TASK * tasks_for(rows), _MIN_BUCKETS)})"
-    hot = [f"{found['_key_hash']}L" for found in _count_salts(rows, F.expr(bucket), LOOKUP_ROWS_PER_SALT)]
+    bucket = _bucket(rows, key)
+    counted, by = (rows, F.expr(bucket)) if counts is None else (counts, F.col("_bucket"))
+    hot = [f"{found['_key_hash']}L" for found in _count_salts(counted, by, LOOKUP_ROWS_PER_SALT)]
     return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
 
 

@@ -11,10 +11,10 @@ from pricemart.functions.keys import key_text
 from pricemart.functions.money import cents_to_dollars
 from pricemart.models import staging, star
 from pricemart.models.mart import Mart
-from pricemart.models.prices import ORIGIN, RECENCY, SERIES, daily_winners
+from pricemart.models.prices import ORIGIN, RECENCY, SERIES, Floods, daily_winners
 from pricemart.models.stations import listed_codes, station_history, versions_touched
-from pricemart.operators.evaluation import concurrently, materialize
-from pricemart.operators.joins import lookup_join
+from pricemart.operators.evaluation import concurrently, is_small, materialize
+from pricemart.operators.joins import bucket_counts, has_hot_key, lookup_join
 from pricemart.operators.merge import merge_partitions, upsert
 from pricemart.sources.feeds import Feeds
 from pricemart.sources.tables import Table
@@ -110,27 +110,49 @@ def advance_fact(
     Each run keeps the winners of the dates that are still open, future ones and unlisted stations
     included, with the range of loads that they cover. The next starts from those if the raw table has
     only grown, so loads must land in time order. A replaced raw table or a longer lookback is read whole.
+
+    A run from scratch also keeps all winners of the stations that flood the feed, and the fact takes them
+    from there, so that they need no pass of their own.
     """
     raw, open_days = mart.feeds.read("prices_raw"), warehouse.table("silver", "open_daily_winners")
-    first_load, last_load = raw.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    from_scratch, floods = full_refresh or not warehouse.fact.exists(), None
+    if from_scratch and not is_small(raw):
+        first_load, last_load, floods = _load_range_and_floods(mart.prices)
+    else:
+        first_load, last_load = raw.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     run_date = run_date or (last_load or datetime.now()).date()
     since = F.expr(f"DATE'{lookback_start(run_date, lookback_days)}'")
     covered = {"open_since": since, "first_load": wall_clock(first_load), "last_load": wall_clock(last_load)}
+    is_open = F.col("price_date") >= since
 
     def remember(winners: DataFrame) -> Table:
-        return open_days.replace(winners.where(F.col("price_date") >= since).withColumns(covered))
+        wanted = is_open if floods is None else is_open | floods
+        return open_days.replace(winners.where(wanted).withColumns(covered))
 
     def merge(fact: DataFrame) -> Table:
         return merge_fact(warehouse.fact, fact, run_date, lookback_days, full_refresh)
 
-    if full_refresh or not warehouse.fact.exists():
+    if floods is not None:
+        reduced = remember(daily_winners(mart.prices)).read().where(floods)
+        return merge(Mart(mart.feeds, floods=Floods(floods, reduced)).traced_fact)
+    if from_scratch:
         # The open dates are picked from the feed again, which spares a stored copy of all winners.
-        steps = partial(merge, mart.traced_fact), partial(remember, daily_winners(mart.prices))
+        fact = Mart(mart.feeds, floods=Floods()).traced_fact
+        steps = partial(merge, fact), partial(remember, daily_winners(mart.prices))
         return concurrently(warehouse.spark, *steps)[0]
     winners = remember(daily_winners(_contenders(mart, open_days, since, first_load))).read()
     return merge(star.fact_of_winners(winners, listed_codes(mart.stations)))
 
 
+def _load_range_and_floods(prices: DataFrame) -> tuple[datetime | None, datetime | None, Column | None]:
+    """From one pass: a feed's first and last load, and a test for the stations that flood it, if any do."""
+    first, last = F.expr("min(loaded_at) AS first_load"), F.expr("max(loaded_at) AS last_load")
+    # One row per bucket is little enough to be added up without another shuffle.
+    counts = materialize(bucket_counts(prices, "station_code", first, last)).coalesce(1)
+    first_load, last_load = counts.agg(F.min("first_load"), F.max("last_load")).first()
+    return first_load, last_load, has_hot_key(prices, "station_code", counts)
+
+
 def _contenders(mart: Mart, open_days: Table, since: Column, first_load: datetime | None) -> DataFrame:
     """The staged prices that can win a date from ``since`` on: the kept winners and the newer loads."""
     prices = mart.prices
