Drop the scans that build_incremental can do without

Symptom: build_incremental read the raw prices 13 times and the whole fact 12 times: 161.8 million rows for 7.8 million prices.
Evidence: Each build scanned the fact three times to learn its newest date, and the feed once for flooding stations and again for nulls. The append scanned the deliveries for a range of load times by which Spark skips no file.
Fix: The latest-date reports read the partition that the manifest names as newest, one count of the feed serves the flood search and the not-null rules, and the range is looked up only for keys that can skip files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3746 -> 3378 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 7.20 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 21884 -> 16518 s, shuffle 32.71 -> 32.73 GB, spill 13.03 -> 13.03 GB, read 43.91 -> 41.40 GB, longest task 61 -> 37 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 4184 -> 3089 s, shuffle 4.55 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 6.98 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -76,8 +76,9 @@ def daily_winners(prices: DataFrame, by_station: bool = False, floods: Floods |
     return greatest_per_key(dealt, ["_place", *DAILY_GRAIN], RECENCY).drop("_place")
 
 
-def _find_floods(prices: DataFrame) -> Floods:
-    test = has_hot_key(prices, "station_code")
+def find_floods(prices: DataFrame, counts: DataFrame | None = None) -> Floods:
+    """The stations that flood a feed, going by its ``bucket_counts`` of stations if those are at hand."""
+    test = has_hot_key(prices, "station_code", counts)
     return Floods() if test is None else Floods(test, daily_winners(prices.where(test)))
 
 
@@ -89,7 +90,7 @@ def _dealt_by_station(prices: DataFrame, floods: Floods | None) -> DataFrame:
     """
     # With the columns in this order, the rows compress best.
     contenders = valid_prices(prices).select("loaded_at", *SERIES, "price", "last_updated")
-    floods = floods or _find_floods(prices)
+    floods = floods or find_floods(prices)
     if floods.test is not None:
         contenders = contenders.where(~floods.test).unionByName(floods.winners.select(*contenders.columns))
     return contenders.repartition(tasks_for(prices), "station_code")
@@ -144,9 +145,9 @@ def daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
     return traced_daily_prices(prices, stations).drop(LOAD_TIME)
 
 
-def traced_daily_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
+def traced_daily_prices(prices: DataFrame, stations: DataFrame, floods: Floods | None = None) -> DataFrame:
     """``daily_prices`` as they are stored: with the ``LOAD_TIME``, which completes their origin."""
-    return in_dollars(listed_winners(prices, listed_stations(stations))).select(
+    return in_dollars(listed_winners(prices, listed_stations(stations), floods)).select(
         *SERIES,
         "price",
         "price_per_litre_aud",

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from pricemart.operators.evaluation import cached
 from pricemart.operators.joins import join_summary
@@ -49,10 +50,14 @@ def not_yet_loaded(table: Table, deliveries: DataFrame, key: str) -> DataFrame:
 
     The table itself is the record of what was loaded, so there is no ledger to fall out of step
     with it. Only the range of keys on offer is looked up, which lets Parquet skip older files.
+    Spark skips none by a wall-clock time, so for such a key the range isn't worth a pass to find it.
     """
     if not table.exists():
         return deliveries
-    bounds = deliveries.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
-    low, high = (F.lit(bound).cast(deliveries.schema[key].dataType) for bound in bounds)
-    loaded = table.read().where(F.col(key).between(low, high)).select(key).distinct()
+    stored, key_type = table.read(), deliveries.schema[key].dataType
+    if key_type != TimestampNTZType():
+        bounds = deliveries.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
+        low, high = (F.lit(bound).cast(key_type) for bound in bounds)
+        stored = stored.where(F.col(key).between(low, high))
+    loaded = stored.select(key).distinct()
     return join_summary(deliveries, loaded, [key], "left_anti").select(*deliveries.columns)

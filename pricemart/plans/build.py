@@ -7,7 +7,7 @@ and can be repeated, so a build that stopped anywhere is finished by running it
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import LOOKBACK_DAYS
 from pricemart.models import prices, reports, staging, star, stations
 from pricemart.models.quality import checks_on
-from pricemart.operators.checks import count_failures
-from pricemart.operators.evaluation import concurrently, literal_rows, materialize, union_all
+from pricemart.operators.checks import NOT_NULL, Check, count_failures
+from pricemart.operators.evaluation import concurrently, is_small, literal_rows, materialize, union_all
+from pricemart.operators.joins import bucket_counts
 from pricemart.operators.merge import not_yet_loaded
 from pricemart.plans.extract import decoded_prices, decoded_station_lists
 from pricemart.plans.incremental import extend_history, merge_fact
@@ -83,6 +84,9 @@ STAGES = (
 )
 RELATIONS = {relation.name: relation for stage in STAGES for relation in stage}
 
+_LATEST_DATE_REPORTS = ("station_coverage", "cheapest_station")
+_FEED_NULL_CHECKS = [check for check in checks_on(["stage_prices"]) if check.check_type == NOT_NULL]
+
 
 def _gate_status(relation: Relation, failed_checks: int | None) -> str:
     if failed_checks is None:
@@ -102,6 +106,7 @@ class Build:
     lookback_days: int = LOOKBACK_DAYS
     full_refresh: bool = False
     stored: dict[str, DataFrame] = field(default_factory=dict, init=False)
+    runs_checks: bool = field(default=False, init=False)
 
     def store_all(self) -> dict[str, DataFrame]:
         """Store every relation, unchecked, and return them as stored."""
@@ -111,6 +116,7 @@ class Build:
 
     def run(self) -> DataFrame:
         """Store every relation, then run all checks. Returns rows and failed checks per relation."""
+        self.runs_checks = True
         self.store_all()
         results = self.warehouse.publish("audit", "check_results", self._check(self.stored))
         layers = literal_rows(
@@ -126,6 +132,7 @@ class Build:
         Faults in the staging views are the raw feeds' own and only warn. The station history is left
         alone, since a version cannot be taken back.
         """
+        self.runs_checks = True
         outcomes, blocked = [], set()
         for stage in STAGES:
             wanted = [relation for relation in stage if relation.kept_as != "history"]
@@ -156,9 +163,36 @@ class Build:
             return rows
         return kept.replace(rows).read()
 
-    def _store(self, relation: Relation) -> DataFrame:
+    @cached_property
+    def _feed_counts(self) -> DataFrame | None:
+        """The rows and nulls of a large price feed by bucket of stations, if the build runs checks.
+
+        This one pass serves both the search for flooding stations and the feed's not-null checks.
+        """
+        feed, columns = self.stored["stage_prices"], [check.column_name for check in _FEED_NULL_CHECKS]
+        if not self.runs_checks or is_small(feed):
+            return None
+        nulls = (F.count_if(F.isnull(name)).alias(name) for name in columns)
+        return materialize(bucket_counts(feed, "station_code", *nulls)).coalesce(1)
+
+    def _feed_failures(self) -> dict[Check, int]:
+        if self._feed_counts is None:
+            return {}
+        totals = self._feed_counts.agg(*(F.sum(check.column_name) for check in _FEED_NULL_CHECKS)).first()
+        return {check: total or 0 for check, total in zip(_FEED_NULL_CHECKS, totals)}
+
+    def _derive(self, relation: Relation) -> DataFrame:
         read = self._raw if relation.layer == "bronze" else self.stored.get
-        rows = relation.derive(*map(read, relation.inputs))
+        inputs = {name: read(name) for name in relation.inputs}
+        if relation.name in _LATEST_DATE_REPORTS:
+            inputs["fct_fuel_price"] = self.warehouse.fact.read_latest()
+        if relation.name == "daily_prices" and self._feed_counts is not None:
+            floods = prices.find_floods(inputs["stage_prices"], self._feed_counts)
+            return relation.derive(*inputs.values(), floods=floods)
+        return relation.derive(*inputs.values())
+
+    def _store(self, relation: Relation) -> DataFrame:
+        rows = self._derive(relation)
         match relation.kept_as:
             case "view":
                 return self.warehouse.publish_view(relation.layer, relation.name, rows)
@@ -173,7 +207,8 @@ class Build:
                 return table.replace(rows).read(bookkeeping=True)
 
     def _check(self, names: Collection[str]) -> DataFrame:
-        return count_failures(self.feeds.spark, self.stored, checks_on(names, available=self.stored))
+        counted = self._feed_failures() if "stage_prices" in names else {}
+        return count_failures(self.feeds.spark, self.stored, checks_on(names, available=self.stored), counted)
 
     def _tally(self, names: Collection[str], results: DataFrame) -> DataFrame:
         failures = results.selectExpr(

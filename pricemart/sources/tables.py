@@ -70,6 +70,11 @@ class Table:
         rows = reader.load([f"{self.path}/{folder}" for folder in folders], "parquet")
         return rows.selectExpr(*(schema if bookkeeping else _public(schema)).names)
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest date, which is found among the folders' names and not by a scan."""
+        values = (basename(folder).partition("=")[2] for folder in self._live_folders(self._manifest()))
+        return self.read(sorted(value for value in values if value[0].isdigit())[-1:])
+
     def publish_as(self, name: str) -> None:
         """Offer the live rows in the catalog as a lasting view, which every later write keeps current."""
         manifest = self._manifest()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pricemart.models import prices
 from pricemart.operators import joins
 from pricemart.plain_sql import plain_sql
-from pricemart.plans import incremental
+from pricemart.plans import build, incremental
+from pricemart.sources.feeds import Feeds
 from tests.builders import land
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan, written_plans
 from tests.worked_example import LOADED, TABLES
@@ -53,7 +55,7 @@ def session(spark):
 @pytest.fixture
 def large_feed(monkeypatch) -> None:
     """Any feed counts as large, and a station with over 40 prices floods it."""
-    for module in (prices, incremental):
+    for module in (prices, incremental, build):
         monkeypatch.setattr(module, "is_small", lambda rows: False, raising=False)
     monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 40)
 
@@ -85,3 +87,29 @@ def test_an_empty_feed_gives_an_empty_fact(spark, tmp_path, warehouse):
     data_dir = land(tmp_path, **(TABLES | {"prices_raw": []}))
     assert incremental.update_fact(spark, data_dir, warehouse.root).isEmpty()
     assert incremental.refresh_fact(spark, data_dir, warehouse.root).isEmpty()
+
+
+@pytest.mark.usefixtures("large_feed")
+def test_a_daily_build_spares_passes_over_the_feed_and_the_fact(session, tmp_path, warehouse):
+    data_dir = land(tmp_path, **(TABLES | {"prices_raw": FLOOD}))
+    build.append_loads(Feeds(session, data_dir), warehouse)
+    land(data_dir, prices_raw=[(*row[:-1], NEXT_DAY) for row in TABLES["prices_raw"]])
+    with scans() as read:
+        build.append_and_build(session, data_dir, warehouse.root, date(2026, 8, 10))
+    assert_matches_sql(warehouse.read("silver", "daily_prices"), plain_sql()["daily_prices"], data_dir)
+    assert_matches_sql(warehouse.read("audit", "check_results"), plain_sql()["run_checks"], data_dir)
+    for report in ("station_coverage", "cheapest_station"):
+        assert_matches_sql(warehouse.read("gold", report), plain_sql()[report], data_dir)
+    delivered = sum("prices_raw.parquet" in scan for scan in read)
+    # For the loads that it holds, the counts, the flooding stations and the other stations.
+    stored_feed = sum("bronze/prices_raw" in scan for scan in read)
+    # For the summary, the movement and the checks. A plan shortens several dates' folders to "n entries".
+    whole_fact = sum("gold/fct_fuel_price" in scan and " entries]" in scan for scan in read)
+    assert (delivered, stored_feed, whole_fact) == (1, 4, 3)
+
+
+@pytest.mark.usefixtures("large_feed")
+def test_a_build_of_an_empty_feed_has_no_latest_date_and_fails_no_check(spark, tmp_path, warehouse):
+    build.build_all(spark, land(tmp_path, **(TABLES | {"prices_raw": []})), warehouse.root)
+    assert warehouse.read("gold", "cheapest_station").isEmpty()
+    assert_rows(warehouse.read("audit", "check_results").groupBy("failures").count(), [(0, 39)])
